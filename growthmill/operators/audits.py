@@ -40,7 +40,7 @@ def key_conflicts(df: DataFrame, key: str, owner: str, separator: str = ", ") ->
     claims = df.select(key, F.col(owner).cast("string")).dropna()
     hot = find_hot_keys(claims, [key])
     piece = plan_slices(claims, [key], [F.col(owner)], hot).slice if hot else F.lit(0)
-    contested = lookup_join(claims, contested_keys(claims, key, owner), [key], "left_semi", hot=hot)
+    contested = lookup_join(claims, contested_keys(claims, key, owner), [key], "left_semi")
 
     def joined_in_order(place: str, text: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))["text"], separator)

@@ -12,7 +12,6 @@ from growthmill.functions import text
 from growthmill.operators.changes import update_rows
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.profiling import columns_of_type, present_value
-from growthmill.operators.skew import HotKeys
 
 
 def missing_to_null(df: DataFrame) -> DataFrame:
@@ -37,10 +36,11 @@ def move_misplaced(df: DataFrame, source: str, target: str, marker: str, placeho
 
 
 def apply_corrections(
-    df: DataFrame, corrections: DataFrame, key: str, column: str, hot: HotKeys | None = None
+    df: DataFrame, corrections: DataFrame, key: str, column: str, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Override a column with the non-null values of ``corrections``, which has at most one row per key."""
-    corrected = lookup_join(df, corrections.select(key, F.col(column).alias("_corrected")), [key], "left", hot=hot)
+    overrides = corrections.select(key, F.col(column).alias("_corrected"))
+    corrected = lookup_join(df, overrides, [key], "left", sample_from=sample_from)
     return corrected.withColumn(column, F.coalesce("_corrected", column)).drop("_corrected")
 
 

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.operators.joins import lookup_join
-from growthmill.operators.skew import find_hot_keys
-from growthmill.workspace import materialize_and_measure
+from growthmill.workspace import materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,11 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
     while True:
         # Collapsing before the shuffle leaves a hub one edge per partition to send.
-        gathered = _collapse_partitions(_collapse_partitions(links).repartition("node"))
-        links, found = materialize_and_measure(gathered, edges=F.count("*"))
+        links = materialize(_collapse_partitions(_collapse_partitions(links).repartition("node")))
         if _only_stars(links):
-            return _label_stars(links, found["edges"])
-        links = _skip_a_level(links, found["edges"])
+            return _label_stars(links)
+        links = _skip_a_level(links)
 
 
 def _collapse_partitions(links: DataFrame) -> DataFrame:
@@ -62,10 +60,10 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([nodes.take(members), nodes.take(smallest[members])], schema=links.schema)
 
 
-def _skip_a_level(links: DataFrame, edges: int) -> DataFrame:
+def _skip_a_level(links: DataFrame) -> DataFrame:
     """The large star: point every edge at the smallest node that its target points at."""
     onward = links.groupBy("node").agg(F.min("target")).toDF("target", "onward")
-    joined = lookup_join(links, onward, ["target"], "left", hot=find_hot_keys(links, ["target"], edges))
+    joined = lookup_join(links, onward, ["target"], "left")
     return joined.select("node", F.coalesce("onward", "target").alias("target"))
 
 
@@ -76,8 +74,8 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.where(F.col("points") & (F.col("edges") > 1)).isEmpty()
 
 
-def _label_stars(links: DataFrame, edges: int) -> DataFrame:
+def _label_stars(links: DataFrame) -> DataFrame:
     members = links.toDF("node", "component")
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
     centres = sizes.select(F.col("component").alias("node"), "component", "size")
-    return lookup_join(members, sizes, ["component"], hot=find_hot_keys(members, ["component"], edges)).union(centres)
+    return lookup_join(members, sizes, ["component"]).union(centres)

@@ -11,7 +11,7 @@ from growthmill.functions.numbers import finite, or_zero
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.ordered import running_sum, with_running
 from growthmill.operators.reshaping import count_rows
-from growthmill.operators.skew import find_hot_keys
+from growthmill.operators.skew import HOT_KEY_ROWS, HotKeys
 from growthmill.workspace import materialize_and_measure
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -30,10 +30,10 @@ def describe(
     tally, size = materialize_and_measure(
         numbers.groupBy("group", "value").agg(F.count(value).alias("rows")), rows=F.count("*")
     )
-    hot = find_hot_keys(tally, ["group"], size["rows"])
     totals = tally.groupBy("group").agg(
         F.sum(rows).alias("value_count"), F.try_divide(F.sum(value * rows), F.sum(rows)).alias("mean_value")
     )
+    hot = HotKeys() if size["rows"] < HOT_KEY_ROWS else None
     ranked = with_running(tally, ["group"], ["value"], {"through": running_sum(rows)}, hot)
 
     def value_at(rank: Column) -> Column:
@@ -46,7 +46,7 @@ def describe(
 
     squares = F.sum(rows * (value - F.col("mean_value")) ** 2)
     summary = (
-        lookup_join(ranked, totals, ["group"], hot=hot)
+        lookup_join(ranked, totals, ["group"], sample_from=tally)
         .groupBy("group", "value_count", "mean_value")
         .agg(
             F.sqrt(F.try_divide(squares, total - 1)).alias("std_dev"),

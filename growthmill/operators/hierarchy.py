@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions.numbers import or_zero
-from growthmill.operators.changes import update_rows
 from growthmill.operators.joins import lookup_join
-from growthmill.operators.skew import find_hot_keys
 from growthmill.workspace import materialize, materialize_and_measure
 
 CLIMBING, ROOTED, BROKEN = "climbing", "rooted", "broken"
@@ -60,13 +58,12 @@ class Ancestry:
         own = self._ending(ROOTED).join(amounts, "id", "left").select("id", or_zero("amount").alias("own"))
         sums = own.withColumn("total", F.col("own"))
         for links in self.passes[:-1]:
-            jumps = links.where(F.col("state") == CLIMBING).select("id", "ancestor")
             sums = (
-                sums.join(jumps, "id", "left")
-                .select(F.posexplode(F.array("id", "ancestor")).alias("passed_up", "id"), "own", "total")
-                .where(F.col("id").isNotNull())
+                sums.join(links.where(f"state = '{CLIMBING}'"), "id", "left")
+                .selectExpr("posexplode(array(id, ancestor)) AS (passed_up, id)", "own", "total")
+                .where("id IS NOT NULL")
                 .groupBy("id")
-                .agg(F.max(F.when(F.col("passed_up") == 0, F.col("own"))).alias("own"), F.sum("total").alias("total"))
+                .agg(F.expr("max(own) FILTER (WHERE passed_up = 0) AS own"), F.expr("sum(total) AS total"))
             )
         return sums
 
@@ -84,45 +81,42 @@ def trace_ancestry(nodes: DataFrame) -> Ancestry:
         F.col("id").alias("lowest"),
         F.when(is_root, ROOTED).otherwise(CLIMBING).alias("state"),
     )
-    passes, climbing = [links], None
+    progress = {
+        "climbing": F.count_if(F.col("state") == CLIMBING),
+        "longest": or_zero(F.max(F.when(F.col("state") != CLIMBING, F.col("depth")))),
+    }
+    passes = [links]
     while True:
-        links, found = materialize_and_measure(
-            _double(links, climbing),
-            climbing=F.count_if(F.col("state") == CLIMBING),
-            longest=or_zero(F.max(F.when(F.col("state") != CLIMBING, F.col("depth")))),
-        )
+        links, found = materialize_and_measure(_double(links), **progress)
         limit = 2 ** len(passes) - 1
         passes.append(links)
-        climbing = found["climbing"]
         # Chain lengths leave no gaps: if no chain is as long as this pass could finish, none is longer.
-        if climbing == 0 or found["longest"] < limit:
-            return Ancestry(passes, climbing)
+        if found["climbing"] == 0 or found["longest"] < limit:
+            return Ancestry(passes, found["climbing"])
 
 
-def _double(links: DataFrame, climbing: int | None) -> DataFrame:
+def _double(links: DataFrame) -> DataFrame:
     """Extend each climbing node's path by the path of the ancestor it has reached."""
-    is_climbing, above = F.col("state") == CLIMBING, F.col("above")
     # Finished nodes look themselves up; otherwise whole trees would crowd onto their roots' keys.
-    asking = links.withColumn("wanted", F.when(is_climbing, F.col("ancestor")).otherwise(F.col("id")))
-    paths = links.select(F.col("id").alias("wanted"), F.struct("ancestor", "depth", "lowest", "state").alias("above"))
-    joined = lookup_join(asking, paths, ["wanted"], "left", hot=find_hot_keys(asking, ["wanted"], climbing))
-    extended = {
-        "ancestor": F.coalesce(above["ancestor"], "ancestor"),
-        "depth": F.col("depth") + or_zero(above["depth"]),
-        "lowest": F.least(above["lowest"], "lowest"),
-        "state": F.coalesce(above["state"], F.lit(BROKEN)),
-    }
-    return update_rows(joined, is_climbing, extended).select(*links.columns)
+    asking = links.selectExpr("*", f"state = '{CLIMBING}' AS climbing", "if(climbing, ancestor, id) AS wanted")
+    paths = links.selectExpr("id AS wanted", "struct(ancestor, depth, lowest, state) AS above")
+    return lookup_join(asking, paths, ["wanted"], "left").selectExpr(
+        "id",
+        "if(climbing, coalesce(above.ancestor, ancestor), ancestor) AS ancestor",
+        "if(climbing, depth + coalesce(above.depth, 0), depth) AS depth",
+        "least(above.lowest, lowest) AS lowest",
+        f"coalesce(above.state, '{BROKEN}') AS state",
+    )
 
 
 def _loops(links: DataFrame, size: int, reach: int) -> DataFrame:
     """Classify nodes whose chains never end, doubling until every path has gone all the way around its loop."""
     while reach < size and not _has_circled(links):
-        links, reach = materialize(_double(links, size)), 2 * reach
+        links, reach = materialize(_double(links)), 2 * reach
     on_loop = _reached(links)
     loop_of = on_loop.select(F.col("id").alias("ancestor"), F.col("lowest").alias("cause"))
     return (
-        lookup_join(links.select("id", "ancestor"), loop_of, ["ancestor"], hot=find_hot_keys(links, ["ancestor"], size))
+        lookup_join(links.select("id", "ancestor"), loop_of, ["ancestor"])
         .join(on_loop.select("id", F.lit("in_loop").alias("problem")), "id", "left")
         .select("id", F.coalesce("problem", F.lit("under_loop")).alias("problem"), "cause")
     )

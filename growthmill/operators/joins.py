@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from growthmill.operators.skew import HotKeys, find_hot_keys
+from growthmill.operators.skew import HotKeys, find_hot_keys, fits_broadcast
 from growthmill.workspace import shuffle_width
 
 SALT = "_salt"
@@ -29,17 +29,19 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    hot: HotKeys | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of skewed ``facts`` to a ``lookup`` of any size.
 
-    The rows of each hot key are scattered over many tasks by a salt, and only those keys' lookup rows are
-    repeated for every salt. Spark's own skew handling does not cover a lookup that was just aggregated on the
-    join key, which is the usual case here. Pass ``hot`` when the keys are known, or cheaper to find upstream.
-    The salt reads every plain column of ``facts``, so select the needed ones first.
+    A lookup within the session's broadcast limit needs no shuffle and so no care. Beyond it, the rows of each hot
+    key are scattered over many tasks by a salt, and only those keys' lookup rows are repeated for every salt.
+    Spark's own skew handling does not cover a lookup that was just aggregated on the join key, the usual case here.
+
+    ``sample_from`` is a cheaper table with the same hot keys as ``facts``. The salt reads every plain column of
+    ``facts``, so select the needed ones first.
     """
     keys = list(keys)
-    hot = find_hot_keys(facts, keys) if hot is None else hot
+    hot = HotKeys() if fits_broadcast(lookup) else find_hot_keys(facts if sample_from is None else sample_from, keys)
     if hot:
         salts = min(MAX_SALTS, SALTS_PER_TASK * shuffle_width(facts.sparkSession))
         # The partition number separates exact copies. Unlike a random salt, both parts repeat when a task is retried.

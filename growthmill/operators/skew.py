@@ -21,6 +21,7 @@ HOT_KEY_ROWS = 5_000
 # A key outside the largest thousand holds under a thousandth of the table, which one task can take.
 MAX_HOT_KEYS = 1_000
 
+MIN_SLICE_ROWS = 500
 MAX_SLICES = 10_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
@@ -31,8 +32,10 @@ EXACT_TIMES = {
 }
 
 
-def _key_hash(keys: Sequence[Column | str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit, so that it will broadcast the table in a join."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 @dataclass(frozen=True)
@@ -43,31 +46,29 @@ class HotKeys:
     rows: int = 0
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.rows > 0
 
     def matches(self, keys: Sequence[Column | str]) -> Column:
-        """Whether a row's key is one of them; never null."""
-        return _key_hash(keys).isin(*self.hashes)
+        """Whether a row's key is one of them; never null. With no ``keys`` the whole table is one key."""
+        return F.xxhash64(*keys).isin(*self.hashes) if keys else F.lit(True)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], known_rows: int | None = None) -> HotKeys:
-    """Estimate the largest keys from a sample. With no ``keys`` the whole table counts as one.
-
-    No job runs if ``known_rows`` shows that the table is too small to have a hot key.
-    """
-    if known_rows is not None and known_rows < HOT_KEY_ROWS:
-        return HotKeys()
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Estimate the largest keys from a sample. With no ``keys``, any table that fills two slices is hot."""
+    if not keys:
+        rows = df.count()
+        return HotKeys(rows=rows if rows >= 2 * MIN_SLICE_ROWS else 0)
     largest = (
         df.select(*keys)
         .sample(KEY_SAMPLE_FRACTION, seed=0)
-        .groupBy(_key_hash(keys).alias("hash"))
-        .agg((F.count("*") / KEY_SAMPLE_FRACTION).cast("bigint").alias("rows"))
-        .where(F.col("rows") >= HOT_KEY_ROWS)
-        .orderBy(F.desc("rows"))
+        .groupBy(F.xxhash64(*keys))
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * KEY_SAMPLE_FRACTION)
+        .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .collect()
     )
-    return HotKeys(tuple(key["hash"] for key in largest), sum(key["rows"] for key in largest))
+    sampled = dict(largest.collect())
+    return HotKeys(tuple(sampled), int(sum(sampled.values()) / KEY_SAMPLE_FRACTION))
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ class Slicing:
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys) -> Slicing:
     """Choose cut points for the ``hot`` keys from a sample of bounded size."""
-    wanted = min(MAX_SLICES, SLICES_PER_TASK * shuffle_width(df.sparkSession), 2 * hot.rows // HOT_KEY_ROWS)
+    wanted = min(MAX_SLICES, SLICES_PER_TASK * shuffle_width(df.sparkSession), hot.rows // MIN_SLICE_ROWS)
     sample_size = wanted * SAMPLES_PER_SLICE
     position = F.struct(*keys, *(part.alias(f"_order{index}") for index, part in enumerate(order)))
     positions = df.where(hot.matches(keys)).select(position.alias("position"))

@@ -9,7 +9,6 @@ from growthmill.functions.numbers import nan_to_null
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.ranking import top_k
 from growthmill.operators.reshaping import count_rows, stack, value_counts
-from growthmill.operators.skew import find_hot_keys
 from growthmill.plans.store.model import Store
 
 FEATURED_GENRE = "PROMO"
@@ -21,10 +20,10 @@ def catalogue_listing(store: Store) -> DataFrame:
     artists = store.artists().withColumn("known_artist_id", F.col("artist_id"))
     albums = lookup_join(store.albums(), artists, ["artist_id"], "left")
     names = store.tracks().select("track_id", "track_name")
-    tracks = lookup_join(sold.distinct(), names, ["track_id"], hot=find_hot_keys(sold, ["track_id"]))
+    tracks = lookup_join(sold.distinct(), names, ["track_id"], sample_from=sold)
 
     # An outer join cannot be salted on its optional side, so albums without tracks are added separately.
-    with_tracks = lookup_join(tracks, albums, ["album_id"], hot=find_hot_keys(sold, ["album_id"]))
+    with_tracks = lookup_join(tracks, albums, ["album_id"], sample_from=sold)
     without_tracks = albums.join(tracks.select("album_id").distinct(), "album_id", "left_anti")
     order = [F.asc_nulls_last(name) for name in ("known_artist_id", "album_name", "track_name", "album_id", "track_id")]
     listing = stack([with_tracks, without_tracks]).orderBy(*order)

@@ -16,7 +16,7 @@ from growthmill.sources import files
 from growthmill.sources.csv_files import read_csv, write_csv
 from growthmill.sources.stored import KeyedTable, StoredTable
 from growthmill.sources.tables import SCHEMAS
-from growthmill.workspace import materialize_and_measure, run_concurrently
+from growthmill.workspace import materialize, run_concurrently
 
 EVENT_SCHEMA = SCHEMAS["subscription_events"]
 DELIVERY_PREFIX = "delivery="
@@ -82,12 +82,11 @@ class EventWarehouse:
         if not pending:
             return
         batch = hashlib.sha256("/".join(pending).encode()).hexdigest()[:16]
-        rows, seen = materialize_and_measure(self._read(inbox, pending), months=F.collect_set("event_month"))
+        rows = materialize(self._read(inbox, pending))
         is_good = F.col("reason").isNull()
 
         def merge_events() -> None:
-            touched = F.col("event_month").isin(list(seen["months"]))
-            self.events.accumulate(_first_arrivals(rows.where(is_good)), batch, _first_arrivals, within=touched)
+            self.events.accumulate(_first_arrivals(rows.where(is_good)), batch, _first_arrivals)
 
         def set_bad_rows_aside() -> None:
             already_there = self.quarantine.read().select("delivery").distinct()

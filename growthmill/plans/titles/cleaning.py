@@ -11,7 +11,6 @@ from growthmill.functions import text
 from growthmill.functions.dates import parse_date
 from growthmill.operators.cleaning import apply_corrections, flag_problems, map_text, missing_to_null, move_misplaced
 from growthmill.operators.ordered import forward_fill
-from growthmill.operators.skew import find_hot_keys
 
 UNKNOWN = "Unknown"
 DEFAULTS = {"director": UNKNOWN, "cast_list": UNKNOWN, "country": UNKNOWN, "rating": UNKNOWN, "duration": "0 min"}
@@ -61,10 +60,10 @@ def newest_corrections(corrections: DataFrame) -> DataFrame:
 
 def clean_titles(titles: DataFrame, corrections: DataFrame) -> DataFrame:
     """The repaired titles with editors' corrections, which change ``duration_minutes`` only."""
-    # Sampled from the input, because sampling the repaired rows would run the forward fill twice.
-    hot = find_hot_keys(titles.select(text.strip(F.col("show_id")).alias("show_id")), ["show_id"])
+    # Hot ids are looked for in the input, because sampling the repaired rows would run the forward fill twice.
+    ids = titles.select(text.strip(F.col("show_id")).alias("show_id"))
     repaired = repair_titles(titles).drop("misplaced_duration")
-    return apply_corrections(repaired, newest_corrections(corrections), "show_id", "duration_minutes", hot)
+    return apply_corrections(repaired, newest_corrections(corrections), "show_id", "duration_minutes", sample_from=ids)
 
 
 def title_anomalies(titles: DataFrame, today: dt.date) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from growthmill.operators.joins import join_null_safe
 from growthmill.sources import files
-from growthmill.workspace import materialize
+from growthmill.workspace import materialize_and_measure
 
 COMMIT = "commit"
 DELETED = "_deleted"
@@ -149,19 +149,19 @@ class KeyedTable:
         if len(self._versions.current_batches()) > self.compact_after:
             self._versions.replace(self.read().withColumn(DELETED, F.lit(False)), f"{batch}-compacted")
 
-    def accumulate(
-        self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame], within: Column | None = None
-    ) -> None:
-        """Fold ``rows``, one per key, into the stored rows of the same keys.
+    def accumulate(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold ``rows``, one per key, into the stored rows of the same keys, reading only their partitions.
 
-        ``combine`` is given the old and new rows together and reduces them to one per key. ``within`` is a
-        condition on the keys that all new rows meet; stored partitions outside it are not read.
+        ``combine`` is given the old and new rows together and reduces them to one per key.
         """
         applied = self.batches()
         if batch in applied:
             return
         if applied:
-            rows = materialize(rows)
+            partition_values = {name: F.collect_set(name) for name in self._versions.partition_by}
+            rows, touched = materialize_and_measure(rows, **partition_values)
             stored = self.read(matching=rows)
-            rows = combine(rows.unionByName(stored if within is None else stored.where(within)))
+            for name, values in touched.items():
+                stored = stored.where(F.col(name).isin(list(values)) | F.col(name).isNull())
+            rows = combine(rows.unionByName(stored))
         self.upsert(rows, batch)

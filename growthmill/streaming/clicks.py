@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthmill.functions.dates import hour_start
+from growthmill.functions.dates import hour_start, month_start
 from growthmill.functions.numbers import MONEY_TOTAL, money_sum
+from growthmill.operators.skew import fits_broadcast
 from growthmill.plans.billing import pricing
 from growthmill.sources.stored import KeyedTable
 from growthmill.sources.tables import SCHEMAS
 from growthmill.streaming.distinct_log import DistinctLog
 from growthmill.streaming.live_table import LiveTable
 
-JOB_DAY = ["job_id", "click_date"]
+JOB_DAY = ["job_id", "click_date", "click_month"]
 
 
 class ClickRevenue(LiveTable):
@@ -23,12 +24,20 @@ class ClickRevenue(LiveTable):
         super().__init__(spark, path)
         self.jobs = jobs
         self.price_log = price_log
-        schema = f"job_id bigint, click_date date, click_count bigint, revenue {MONEY_TOTAL}"
-        self.table = KeyedTable(spark, f"{path}/revenue", schema, JOB_DAY)
+        schema = f"job_id bigint, click_date date, click_count bigint, revenue {MONEY_TOTAL}, click_month date"
+        self.table = KeyedTable(spark, f"{path}/revenue", schema, JOB_DAY, partition_by=["click_month"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        ledger = pricing.priced_clicks(rows, self.jobs, self.price_log)
-        self.table.accumulate(pricing.daily_job_revenue(ledger), batch, _add_up)
+        jobs, price_log, clicked = self.jobs, self.price_log, rows.select("job_id").distinct()
+        if not fits_broadcast(price_log) and fits_broadcast(clicked):
+            # A small batch should not shuffle the prices of every job there is.
+            jobs = jobs.join(clicked.toDF("id"), "id", "left_semi")
+            price_log = price_log.join(clicked, "job_id", "left_semi")
+        totals = pricing.daily_job_revenue(pricing.priced_clicks(rows, jobs, price_log))
+        self.table.accumulate(totals.withColumn("click_month", month_start(F.col("click_date"))), batch, _add_up)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("click_month")
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from growthmill.operators.audits import contested_keys
 from growthmill.operators.joins import join_null_safe, join_within_days, lookup_join
 from growthmill.operators.reshaping import stack
-from growthmill.operators.skew import find_hot_keys
 from growthmill.plans.acquisition.attribution import ATTRIBUTION_DAYS, first_installs
 from growthmill.sources.stored import KeyedTable, StoredTable
 from growthmill.sources.tables import SCHEMAS
@@ -38,12 +37,9 @@ class FirstInstalls(LiveTable):
     def apply(self, rows: DataFrame, batch: str) -> None:
         self._history.append(rows.distinct(), batch)
         arrived, history = self._history.read_batch(batch), self._history.read()
-        hot_ids, hot_users = run_concurrently(
-            self.spark, [lambda: find_hot_keys(history, ["install_id"]), lambda: find_hot_keys(history, ["user_id"])]
-        )
 
         def by_id(installs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-            return lookup_join(installs, ids, ["install_id"], how, hot=hot_ids)
+            return lookup_join(installs, ids, ["install_id"], how, sample_from=history)
 
         claims = history.select("install_id", "user_id")
         undecided = arrived.select("install_id").distinct().join(self._contested.read(batch), "install_id", "left_anti")
@@ -51,7 +47,7 @@ class FirstInstalls(LiveTable):
 
         withdrawn = by_id(claims, self._contested.read_batch(batch), "left_semi")
         users = materialize(stack([arrived, withdrawn]).select("user_id").distinct())
-        theirs = lookup_join(history, users, ["user_id"], "left_semi", null_safe=True, hot=hot_users)
+        theirs = lookup_join(history, users, ["user_id"], "left_semi", null_safe=True)
         firsts = first_installs(by_id(theirs, self._contested.read(), "left_anti"))
         revised = join_null_safe(users, firsts, ["user_id"], "left")
         self.table.upsert(revised, batch, delete_where=F.col("install_id").isNull())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from growthmill.sources.stored import KeyedTable, StoredTable
+from growthmill.workspace import scratch_scope
 
 
 class LiveTable(abc.ABC):
@@ -62,7 +63,8 @@ class LiveTable(abc.ABC):
         if batch in self.table.batches():
             # Spark saves a batch's aggregation state only while its output is being consumed.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             self.apply(rows, batch)
 
 

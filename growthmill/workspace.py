@@ -7,10 +7,12 @@ their true size.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -24,6 +26,8 @@ CONCURRENT_ACTIONS = 6
 
 T = TypeVar("T")
 
+_made_in_scope: contextvars.ContextVar[list[tuple[Any, Any]]] = contextvars.ContextVar("scratch folders")
+
 
 @functools.cache
 def _single_machine_folder() -> str:
@@ -42,14 +46,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It lasts until the application ends."""
+    """Make a new, empty folder in the shared folder. It lasts as long as the application or its scope."""
     path = f"{shared_folder(spark)}/growthmill-{label}-{uuid.uuid4().hex}"
     system, location = files.locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _made_in_scope.get([]).append((system, location))
     return path
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that an endless job does not pile them up."""
+    made: list[tuple[Any, Any]] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for system, location in made:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table, which cuts the lineage."""
     spark = df.sparkSession
@@ -60,6 +79,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As :func:`materialize`, also returning whole-table ``aggregates`` gathered during the write."""
+    if not aggregates:
+        return materialize(df), {}
     observation = Observation()
     table = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return table, observation.get
@@ -73,5 +94,6 @@ def shuffle_width(spark: SparkSession) -> int:
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions together, so that the small stages of one do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(contextvars.copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]

@@ -6,13 +6,16 @@ import datetime as dt
 import functools
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,9 +47,24 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) ->
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(SCHEMAS.get(schema, schema)))
 
 
-def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as plain tuples, in the DataFrame's order."""
-    return [tuple(row[name] for name in columns) if columns else tuple(row) for row in df.collect()]
+def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
+    """Make a data folder with these rows for the named input tables and no rows for the others."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, ())), table_path(str(folder), name))
+    return str(folder)
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    partitions = df.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"]
+    sizes = Counter(partitions.to_pylist()).values()
+    return max(sizes) / sum(sizes)
+
+
+def published(folder: Path | str) -> set[str]:
+    """The names of the tables in a job's output folder."""
+    return {name for name in os.listdir(folder) if name[0] not in "_."}
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -61,7 +79,7 @@ def _same_value(actual: object, expected: object) -> bool:
 
 
 def _plain(row: Sequence) -> tuple:
-    """Dates and times as text and decimals as floats' equals, so that expectations are easy to write."""
+    """Dates, times and fractional decimals as text, so that expectations are easy to write."""
 
     def plain(value: object) -> object:
         if isinstance(value, dt.date):
@@ -84,9 +102,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-@functools.cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view over every table of a data folder."""
+    """A new connection to an in-process DuckDB with a view over every table of a data folder."""
+    return _open_database(data_dir).cursor()
+
+
+@functools.cache
+def _open_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))
@@ -98,12 +120,13 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over a data folder."""
-    return database(data_dir).sql(statement).fetchall()
+    return database(data_dir).execute(statement).fetchall()
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     """Check a result's column names, column types and rows against a DuckDB statement."""
-    expected = database(data_dir).sql(statement)
+    connection = database(data_dir)
+    expected = connection.sql(statement)
     spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
     types = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert df.dtypes == list(zip(expected.columns, types)), f"{df.dtypes} != {list(zip(expected.columns, types))}"
