@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,14 @@ def present_value(field: StructField) -> Column:
     return F.col(field.name)
 
 
-def _per_column(df: DataFrame, names: Sequence[str], measure: Callable[[StructField], list[Column]]) -> DataFrame:
-    rows = (F.struct(F.lit(name).alias("column_name"), *measure(df.schema[name])) for name in names)
+def _no_text(df: DataFrame) -> DataFrame:
+    """A text column without rows, from which a profile of no columns takes its schema."""
+    return df.select(F.lit("").alias("text")).limit(0)
+
+
+def per_column(df: DataFrame, measure: Callable[[StructField], list[Column]]) -> DataFrame:
+    """One row for each column, with ``column_name`` and the named aggregates that ``measure`` gives for it."""
+    rows = (F.struct(F.lit(field.name).alias("column_name"), *measure(field)) for field in df.schema)
     return df.agg(F.array(*rows).alias("profile")).select(F.inline("profile"))
 
 
@@ -45,7 +51,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     total = F.col("total_rows")
     missing = total - F.col("filled_values")
-    return _per_column(df, df.columns, measure).withColumns(
+    return per_column(df, measure).withColumns(
         {"missing_values": missing, "missing_pct": rounded_percent(missing, total, places=2, half_even=True)}
     )
 
@@ -59,13 +65,14 @@ def whitespace_profile(df: DataFrame) -> DataFrame:
             F.count_if(text.is_padded(F.col(field.name))).alias("padded_values"),
         ]
 
-    return _per_column(df, columns_of_type(df, StringType), measure)
+    names = columns_of_type(df, StringType)
+    return per_column(df.select(*names), measure) if names else per_column(_no_text(df), measure).limit(0)
 
 
 def category_domains(df: DataFrame) -> DataFrame:
     """Every value of every text column, null included, with its count and its share of the filled values."""
-    value = F.col("category_value")
-    cells = df.unpivot([], columns_of_type(df, StringType), "column_name", "category_value")
+    value, names = F.col("category_value"), columns_of_type(df, StringType)
+    cells = (df.select(*names) if names else _no_text(df)).unpivot([], None, "column_name", "category_value")
     counts = count_rows(cells, ["column_name", "category_value"])
     filled = F.when(value.isNotNull(), F.col("row_count"))
     one_per_column = F.broadcast(counts.groupBy("column_name").agg(F.sum(filled).alias("filled")))
@@ -84,5 +91,5 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         nulls = df.sparkSession.range(1, numPartitions=1).select(*(F.lit(None).alias(name) for name in names))
         return numbers.union(nulls).unpivot([], names, "column_name", "number")
 
-    every_cell = stack_labelled({name: cells(table) for name, table in tables.items()})
+    every_cell = stack_labelled({name: cells(df) for name, df in tables.items() if columns_of_type(df, NumericType)})
     return describe(every_cell, ["table_name", "column_name"], "number")

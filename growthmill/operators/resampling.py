@@ -81,7 +81,8 @@ def with_rate_interval(
     @F.pandas_udf("array<double>")
     def interval(groups: pd.DataFrame) -> pd.Series:
         def of_group(seed: int, trials: int, successes: int, replicates: int) -> np.ndarray:
-            return np.quantile(_generator(seed).binomial(trials, successes / trials, replicates), _tails(level)) / trials
+            resampled = _generator(seed).binomial(trials, successes / trials, replicates)
+            return np.quantile(resampled, _tails(level)) / trials
 
         return pd.Series([of_group(*group) if group.trials else None for group in groups.itertuples(index=False)])
 

@@ -36,7 +36,8 @@ def reinstall_rates(clean: DataFrame, firsts: DataFrame, by: Sequence[str]) -> D
     return (
         stack([clean.select(*by, F.lit(1).alias("install")), firsts.select(*by, F.lit(1).alias("first"))])
         .groupBy(*by)
-        .agg(F.count("install").alias("total_installs"), (F.count("install") - F.count("first")).alias("reinstall_count"))
+        .agg(F.count("install").alias("total_installs"), F.count("first").alias("first_installs"))
+        .select(*by, total, (total - F.col("first_installs")).alias("reinstall_count"))
         .withColumn("reinstall_rate_percent", rounded_percent(reinstalls, total))
     )
 
@@ -142,7 +143,8 @@ def roi_by_source(attributed: DataFrame, costs: DataFrame) -> DataFrame:
 
 def total_last(roi: DataFrame) -> DataFrame:
     """Sort an ROI table by source, with the total at the end."""
-    return roi.orderBy(F.col("traffic_source").eqNullSafe(TOTAL_LABEL), F.asc_nulls_last("traffic_source"), "total_cost")
+    source = F.col("traffic_source")
+    return roi.orderBy(source.eqNullSafe(TOTAL_LABEL), source.asc_nulls_last(), "total_cost")
 
 
 def daily_scorecard(attributed: DataFrame, costs: DataFrame) -> DataFrame:
@@ -164,4 +166,4 @@ def daily_scorecard(attributed: DataFrame, costs: DataFrame) -> DataFrame:
 def source_reach(installs: DataFrame) -> DataFrame:
     """Per traffic source and day: raw install rows, and estimated distinct users that day and up to it."""
     reach = distinct_to_date(installs, ["traffic_source"], "installed_date", "user_id")
-    return reach.withColumnsRenamed({"row_count": "install_rows", "that_day": "daily_users", "to_date": "users_to_date"})
+    return reach.toDF("traffic_source", "installed_date", "install_rows", "daily_users", "users_to_date")

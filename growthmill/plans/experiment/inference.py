@@ -26,7 +26,8 @@ def bootstrap_intervals(users: DataFrame, seed: int, replicates: Sequence[int] =
     sized = conversion_counts(in_trial(users)).select(
         "test_group", F.explode(F.lit(list(replicates))).alias("replicates"), "users", "converted_users", "rate"
     )
-    return with_rate_interval(sized, ["test_group", "replicates"], "users", "converted_users", F.col("replicates"), seed)
+    keys = ["test_group", "replicates"]
+    return with_rate_interval(sized, keys, "users", "converted_users", F.col("replicates"), seed)
 
 
 def permuted_outcomes(users: DataFrame, outcome: str, seed: int, replicates: int = REPLICATES) -> DataFrame:

@@ -78,7 +78,8 @@ def permutation_test_exposure(spark: SparkSession, data_dir: str, seed: int = DE
 
 def permutation_null_histogram(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The distribution of the conversion difference when arms are assigned at random."""
-    return inference.null_histogram(materialize(inference.permuted_outcomes(_users(spark, data_dir), "converted", seed)))
+    permuted = inference.permuted_outcomes(_users(spark, data_dir), "converted", seed)
+    return inference.null_histogram(materialize(permuted))
 
 
 def ab_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ FROM (
 """
 
 CURRENT_ROOMS = f"""{_TIMED}
-SELECT room_id, time AS last_modified, min(time) OVER (PARTITION BY room_id) AS first_seen, known_price AS price, reviews
+SELECT room_id, time AS last_modified, min(time) OVER (PARTITION BY room_id) AS first_seen, known_price AS price,
+       reviews
 FROM timed WHERE time IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY room_id ORDER BY time DESC, known_price DESC NULLS LAST, reviews DESC NULLS LAST

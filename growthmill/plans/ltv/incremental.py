@@ -35,7 +35,8 @@ class LtvStore:
         self._ltv = StoredTable(
             spark,
             f"{path}/ltv",
-            f"cohort_month date, period_index int, events bigint, period_revenue {MONEY_TOTAL}, ltv_actual {MONEY_TOTAL}",
+            "cohort_month date, period_index int, events bigint, "
+            f"period_revenue {MONEY_TOTAL}, ltv_actual {MONEY_TOTAL}",
         )
 
     def read(self, before: str | None = None) -> DataFrame:

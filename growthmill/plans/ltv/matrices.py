@@ -16,7 +16,7 @@ ACTUAL_COLUMNS, FORECAST_COLUMNS = PERIOD_COLUMNS[:OBSERVED_PERIODS], PERIOD_COL
 
 
 def ltv_matrix(combined: DataFrame) -> DataFrame:
-    """Pivot ``actual_and_forecast``: actual LTV in the observed periods, forecasts after them, 0 where there is none."""
+    """Pivot ``actual_and_forecast``: actuals in the observed periods, forecasts after them, and 0 for neither."""
     is_observed = F.col("period_index") < OBSERVED_PERIODS
     shown = F.when(is_observed, F.col("ltv_actual").cast("double")).otherwise(F.col("ltv_pred_linear"))
     return pivot_sums(combined, ["cohort_month"], "period_index", dict(enumerate(PERIOD_COLUMNS)), shown)

@@ -96,7 +96,8 @@ def saturation_forecast(histories: DataFrame, horizon: int = HORIZON) -> DataFra
     return (
         histories.where(F.size("history") >= MIN_POINTS)
         .withColumn("fit", fit("history"))
-        .select("cohort_month", F.size("history").alias("points"), F.element_at("history", -1).alias("ltv_latest"), "fit.*")
+        .withColumns({"points": F.size("history"), "ltv_latest": F.element_at("history", -1)})
+        .select("cohort_month", "points", "ltv_latest", "fit.*")
         .withColumns(
             {
                 "ltv_predicted": -ceiling * F.expm1(-(((points + horizon) / pace) ** shape)),

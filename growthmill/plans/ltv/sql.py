@@ -110,7 +110,8 @@ POOLED_FORECAST = f"""{_STEPS}, growths AS (
     FROM ltv GROUP BY cohort_month
 )
 SELECT cohort_month, period_index, growth,
-       if(count(growth) OVER so_far = count(*) OVER so_far, reached * product(growth) OVER so_far, NULL) AS ltv_predicted
+       if(count(growth) OVER so_far = count(*) OVER so_far, reached * product(growth) OVER so_far, NULL)
+           AS ltv_predicted
 FROM open_periods LEFT JOIN growths USING (period_index)
 WINDOW so_far AS (PARTITION BY cohort_month ORDER BY period_index)
 """

@@ -10,7 +10,9 @@ _RAW_COLUMNS = [
 DUPLICATE_COUNTS = union_all(
     f"""SELECT '{table}' AS table_name, coalesce(sum(copies), 0)::BIGINT AS total_rows,
                count(*) FILTER (copies > 1) AS duplicate_groups, total_rows - count(*) AS surplus_rows
-        FROM (SELECT COLUMNS(lambda c: c NOT IN ('row_id', 'row_index')), count(*) AS copies FROM {table} GROUP BY ALL)"""
+        FROM (
+            SELECT COLUMNS(lambda c: c NOT IN ('row_id', 'row_index')), count(*) AS copies FROM {table} GROUP BY ALL
+        )"""
     for table in ("installs", "cards", "costs", "listings", "titles", "ab_users")
 )
 

@@ -62,7 +62,8 @@ class StoreTables:
         """Insert a genre under the next free id, unless there is one of that name."""
         genres = self.genres.read()
         namesake = genres.where(F.col("genre") == name)
-        self.genres.append(self._numbered([name], genres, "genre_id", "genre").join(namesake, "genre", "left_anti"), change)
+        candidate = self._numbered([name], genres, "genre_id", "genre")
+        self.genres.append(candidate.join(namesake, "genre", "left_anti"), change)
 
     def set_genre(self, change: str, track_ids: Sequence[int], genre: str) -> None:
         """Move tracks to the genre stored under a name."""

@@ -7,7 +7,9 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from growthmill.operators.profiling import per_column
 from growthmill.operators.reshaping import stack_labelled
 from growthmill.sources.catalog import Database
 from growthmill.sources.reports import ReportFolder
@@ -24,6 +26,8 @@ NEW_TABLES = {
     "supplier_track": "supplier_track_id int, supplier_id int, track_id int",
 }
 
+DISCOUNT = "discount"
+
 FINAL_TABLES = ("invoice", "music_track", *NEW_TABLES)
 
 
@@ -36,7 +40,7 @@ def migrate(database: Database) -> None:
     """Bring the starting tables, or any half-migrated state of them, to the final schema."""
     for table, columns in NEW_TABLES.items():
         database.create_table(table, columns)
-    database.add_column("invoice", "discount", "decimal(5,2)", default_sql="0.00")
+    database.add_column("invoice", DISCOUNT, "decimal(5,2)", default_sql="0.00")
     database.rename_table("track", "music_track")
     database.drop_table("album")
 
@@ -45,19 +49,17 @@ def describe_tables(database: Database) -> DataFrame:
     """Every column of the migrated tables as read back, with the counts that show that no row or value was lost."""
 
     def describe(table: DataFrame) -> DataFrame:
-        def facts(position: int, name: str, data_type: str) -> Column:
-            at_default = F.count_if(F.col(name) == 0) if name == "discount" else F.lit(None).cast("bigint")
-            return F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("column_position"),
-                F.lit(data_type).alias("data_type"),
+        def facts(field: StructField) -> list[Column]:
+            at_default = F.count_if(F.col(DISCOUNT) == 0) if field.name == DISCOUNT else F.lit(None).cast("bigint")
+            return [
+                F.lit(table.columns.index(field.name) + 1).alias("column_position"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
                 F.count("*").alias("row_count"),
-                F.count(name).alias("non_null"),
+                F.count(field.name).alias("non_null"),
                 at_default.alias("default_rows"),
-            )
+            ]
 
-        columns = (facts(position, *column) for position, column in enumerate(table.dtypes, start=1))
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return per_column(table, facts)
 
     return stack_labelled({name: describe(database.read(name)) for name in FINAL_TABLES})
 

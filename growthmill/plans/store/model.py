@@ -38,7 +38,11 @@ class Store:
 
     def customers(self) -> DataFrame:
         return self._read(
-            "customer", customer_id="c_custkey", customer_name="c_name", segment="c_mktsegment", country_id="c_nationkey"
+            "customer",
+            customer_id="c_custkey",
+            customer_name="c_name",
+            segment="c_mktsegment",
+            country_id="c_nationkey",
         )
 
     def invoices(self) -> DataFrame:

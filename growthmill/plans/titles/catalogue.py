@@ -35,7 +35,9 @@ RATING_EXPLANATIONS = {
 }
 
 # English function words, left out of word counts by default.
-STOP_WORDS = tuple("a after an and as at by for from her his in into is of on s the their this to when who with".split())
+STOP_WORDS = tuple(
+    "a after an and as at by for from her his in into is of on s the their this to when who with".split()
+)
 
 
 def _tidy(column: str) -> Column:

@@ -26,7 +26,8 @@ def filled_dates(titles: DataFrame) -> DataFrame:
     """Each row's ``date_added`` text, or else that of the nearest earlier row, with the row that it came from."""
     date = text.empty_to_null(F.col("date_added"))
     source = F.when(date.isNotNull(), F.struct("date_added", F.col("row_id").alias("source_row_id")))
-    return forward_fill(titles.select("row_id", source.alias("source")), "source", ["row_id"]).select("row_id", "source.*")
+    filled = forward_fill(titles.select("row_id", source.alias("source")), "source", ["row_id"])
+    return filled.select("row_id", "source.*")
 
 
 def repair_titles(titles: DataFrame) -> DataFrame:

@@ -111,7 +111,8 @@ GROUP BY rating ORDER BY title_count DESC, rating LIMIT 15
 """
 
 RELEASES_PER_YEAR = f"""{_TIDY}
-SELECT release_year, count(*) FILTER (title_type = 'Movie') AS movie, count(*) FILTER (title_type = 'TV Show') AS tv_show
+SELECT release_year, count(*) FILTER (title_type = 'Movie') AS movie,
+       count(*) FILTER (title_type = 'TV Show') AS tv_show
 FROM tidy WHERE release_year IS NOT NULL GROUP BY release_year HAVING movie + tv_show > 10
 """
 
@@ -127,5 +128,6 @@ WHERE word NOT IN {STOP_WORDS} GROUP BY ALL
 """
 
 WORD_FREQUENCIES = f"""
-SELECT word, count(*) AS frequency FROM (SELECT {_WORDS} AS word FROM titles) WHERE word NOT IN {STOP_WORDS} GROUP BY ALL
+SELECT word, count(*) AS frequency FROM (SELECT {_WORDS} AS word FROM titles)
+WHERE word NOT IN {STOP_WORDS} GROUP BY ALL
 """

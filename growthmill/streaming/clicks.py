@@ -41,7 +41,9 @@ class ClickRevenue(LiveTable):
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*JOB_DAY).agg(F.sum("click_count").alias("click_count"), money_sum("revenue").alias("revenue"))
+    return totals.groupBy(*JOB_DAY).agg(
+        F.sum("click_count").alias("click_count"), money_sum("revenue").alias("revenue")
+    )
 
 
 class DistinctClicks(LiveTable):

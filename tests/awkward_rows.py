@@ -145,11 +145,11 @@ def _title(row, date, **others):
 
 
 TITLES = [
-    _title(-5, None, title_type=" Movie", rating="74 min", description="The café, the CAFÉ! x_1 ²", listed_in="A, B, A"),
+    _title(-5, None, title_type=" Movie", rating="74 min", description="The café the CAFÉ! x_1 ²", listed_in="A, B, A"),
     _title(0, "", title_type="movie", director="Ann Bo,, Cy ,Ann Bo", country=" ", listed_in="A,  B,C, "),
     _title(3, f"{EM_SPACE}march 5, 2021", title_type="TV Show", duration="3 Seasons", director="Cy,", rating="R "),
     _title(4, None, title_type="Movie", duration="1 h 30 min", director="Unknown, Cy", country="Peru,Unknown, Peru"),
-    _title(10**12, "junk", title='He said "no", twice\\', duration="90min", rating="XX", description="-a-\nline\rbreak"),
+    _title(10**12, "junk", title='Say "no", twice\\', duration="90min", rating="XX", description="-a-\nline\rbreak"),
     _title(10**12 + 1, None, duration="251 min", rating=" ", listed_in="B", description=""),
     _title(10**12 + 2, "February 30, 2020", duration=" ", cast_list=""),
     _title(10**12 + 3, "Mar 5, 2021", duration="2 seasons", rating="minor"),
@@ -172,7 +172,7 @@ PART = [
     (33, "loose", "b", None, 1, 2.0),
     (40, "hit", "b", "promo ", 1, 3.0),
 ]
-ORDERS = [{"o_orderkey": order, "o_custkey": customer} for order, customer in [(1, 1), (2, 2), (3, 3), (4, None), (5, 9)]]
+ORDERS = [{"o_orderkey": order, "o_custkey": customer} for order, customer in enumerate([1, 2, 3, None, 9], start=1)]
 LINEITEM = [
     dict(zip(("l_orderkey", "l_partkey", "l_suppkey", "l_quantity"), line))
     for line in [

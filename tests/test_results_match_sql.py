@@ -30,7 +30,9 @@ SENSITIVE_TO_SKEW = {
 
 # For each table, values that a second copy of its rows is given.
 HOT_VALUES = {
-    "installs": "if(hash(user_id) % 4 = 0, -install_id, 0) AS install_id, if(hash(user_id) % 4 = 0, 'x', user_id) AS user_id",
+    "installs": (
+        "if(hash(user_id) % 4 = 0, -install_id, 0) AS install_id, if(hash(user_id) % 4 = 0, 'x', user_id) AS user_id"
+    ),
     "cards": "'x' AS user_id",
     "job_clicks": "1001 AS job_id",
     "price_log": "1001 AS job_id",
