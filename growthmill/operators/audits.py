@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from growthmill.functions.numbers import or_zero
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.reshaping import count_rows, stack_labelled, value_counts
-from growthmill.operators.skew import find_hot_keys, plan_slices
+from growthmill.operators.skew import SLICE, find_hot_keys, plan_slices
 
 
 def duplicate_counts(df: DataFrame) -> DataFrame:
@@ -38,20 +38,21 @@ def key_conflicts(df: DataFrame, key: str, owner: str, separator: str = ", ") ->
     Spark limits to 2 GB. :func:`key_claims` gives the same facts as rows, at any size.
     """
     claims = df.select(key, F.col(owner).cast("string")).dropna()
-    hot = find_hot_keys(claims, [key])
-    piece = plan_slices(claims, [key], [F.col(owner)], hot).slice if hot else F.lit(0)
-    contested = lookup_join(claims, contested_keys(claims, key, owner), [key], "left_semi")
+    counted = key_claims(claims, key, owner)
+    if hot := find_hot_keys(claims, [key]):
+        pieces = plan_slices(claims, [key], [F.col(owner)], hot).assign(counted)
+    else:
+        pieces = counted.withColumn(SLICE, F.lit(0))
 
     def joined_in_order(place: str, text: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))["text"], separator)
 
     repeats = F.repeat(F.concat(F.lit(separator), owner), (F.col("row_count") - 1).cast("int"))
     return (
-        count_rows(contested, [key, owner])
-        .groupBy(key, piece.alias("_piece"))
+        pieces.groupBy(key, SLICE)
         .agg(F.count("*").alias("owner_count"), joined_in_order(owner, F.concat(owner, repeats)).alias("owners"))
         .groupBy(key)
-        .agg(F.sum("owner_count").alias("owner_count"), joined_in_order("_piece", F.col("owners")).alias("owners"))
+        .agg(F.sum("owner_count").alias("owner_count"), joined_in_order(SLICE, F.col("owners")).alias("owners"))
     )
 
 

@@ -35,17 +35,14 @@ def move_misplaced(df: DataFrame, source: str, target: str, marker: str, placeho
     return update_rows(df, text.contains(F.col(source), marker), {target: F.col(source), source: F.lit(placeholder)})
 
 
-def apply_corrections(
-    df: DataFrame, corrections: DataFrame, key: str, column: str, sample_from: DataFrame | None = None
-) -> DataFrame:
+def apply_corrections(df: DataFrame, corrections: DataFrame, key: str, column: str) -> DataFrame:
     """Override a column with the non-null values of ``corrections``, which has at most one row per key."""
     overrides = corrections.select(key, F.col(column).alias("_corrected"))
-    corrected = lookup_join(df, overrides, [key], "left", sample_from=sample_from)
+    corrected = lookup_join(df, overrides, [key], "left")
     return corrected.withColumn(column, F.coalesce("_corrected", column)).drop("_corrected")
 
 
 def flag_problems(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row for each row and rule that is true of it, with the rule's name in the column ``problem``."""
     found = F.array(*(F.when(condition, name) for name, condition in rules.items()))
-    suspects = df.where(F.greatest(F.lit(False), *rules.values()))
-    return suspects.withColumn("problem", F.explode(found)).where(F.col("problem").isNotNull())
+    return df.withColumn("problem", F.explode(found)).where(F.col("problem").isNotNull())

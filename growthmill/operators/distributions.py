@@ -11,8 +11,7 @@ from growthmill.functions.numbers import finite, or_zero
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.ordered import running_sum, with_running
 from growthmill.operators.reshaping import count_rows
-from growthmill.operators.skew import HOT_KEY_ROWS, HotKeys
-from growthmill.workspace import materialize_and_measure
+from growthmill.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -27,14 +26,11 @@ def describe(
     """
     value, rows, total = F.col("value"), F.col("rows"), F.col("value_count")
     numbers = df.select(F.struct(F.lit(0), *keys).alias("group"), finite(F.col(column)).alias("value"))
-    tally, size = materialize_and_measure(
-        numbers.groupBy("group", "value").agg(F.count(value).alias("rows")), rows=F.count("*")
-    )
+    tally = materialize(numbers.groupBy("group", "value").agg(F.count(value).alias("rows")))
     totals = tally.groupBy("group").agg(
         F.sum(rows).alias("value_count"), F.try_divide(F.sum(value * rows), F.sum(rows)).alias("mean_value")
     )
-    hot = HotKeys() if size["rows"] < HOT_KEY_ROWS else None
-    ranked = with_running(tally, ["group"], ["value"], {"through": running_sum(rows)}, hot)
+    ranked = with_running(tally, ["group"], ["value"], {"through": running_sum(rows)})
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("through") > rank, value))

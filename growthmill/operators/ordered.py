@@ -11,30 +11,37 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from growthmill.operators.joins import join_null_safe
-from growthmill.operators.skew import HotKeys, Slicing, find_hot_keys, plan_slices
+from growthmill.operators.skew import SLICE, Slicing, find_hot_keys, plan_slices
 from growthmill.workspace import materialize
 
-SLICE = "_slice"
 TIE_BREAK = "_tie_break"
 IS_EVENT = "_is_event"
 IS_GAP = "_is_gap"
+PREVIOUS_EVENT = "_previous_event"
 
 
 @dataclass(frozen=True)
 class Running:
-    """A computation over the rows so far that can be done in pieces. Rows with a null ``value`` are ignored."""
+    """A computation over the rows so far that can be done in pieces. Rows with a null ``value`` are ignored.
+
+    ``so_far`` is its window function, and ``of_slice`` the same as an aggregate of a whole slice, given each row's
+    value and place in the order. ``join`` combines the results of an earlier and a later stretch of rows.
+    """
 
     value: Column
     so_far: Callable[[Column], Column]
-    """The window function."""
     of_slice: Callable[[Column, Column], Column]
-    """The same as an aggregate of a whole slice, given each row's value and place in the order."""
     join: Callable[[Column, Column], Column]
-    """The result for two adjoining stretches, given that of the earlier and the later."""
+    includes_current_row: bool = True
+
+    def over(self, ordered: WindowSpec) -> Column:
+        """The computation as a window expression."""
+        last_row = Window.currentRow if self.includes_current_row else -1
+        return self.so_far(self.value).over(ordered.rowsBetween(Window.unboundedPreceding, last_row))
 
 
 def running_sum(value: Column) -> Running:
@@ -67,47 +74,44 @@ def earliest(value: Column) -> Running:
     )
 
 
+def greatest_before(value: Column) -> Running:
+    """The greatest value of the earlier rows."""
+    return Running(
+        value, so_far=F.max, of_slice=lambda values, _: F.max(values), join=F.greatest, includes_current_row=False
+    )
+
+
 def with_running(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Mapping[str, Running],
-    hot: HotKeys | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """Add or replace ``columns``, each computed over a key's rows up to and including the current one.
+    """Add or replace ``columns``, each computed over a key's rows up to the current one.
 
     ``order`` is ascending with nulls first, and rows that tie in it must be interchangeable. Null is a key like
     any other, and with no ``keys`` the computation runs down the whole table.
     """
     order = [F.col(part) if isinstance(part, str) else part for part in order]
-    hot = find_hot_keys(df, keys) if hot is None else hot
+    hot = find_hot_keys(df, keys)
     if not hot:
-        window = _rows_so_far(keys, order)
-        return df.withColumns({name: each.so_far(each.value).over(window) for name, each in columns.items()})
+        whole_key = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({name: each.over(whole_key) for name, each in columns.items()})
 
     slicing = plan_slices(df, keys, order, hot)
     if slicing.has_heavy_ties:
         df, order = _with_tie_break(df, hot.matches(keys)), [*order, F.col(TIE_BREAK)]
         slicing = plan_slices(df, keys, order, hot)
 
-    window = _rows_so_far([*keys, SLICE], order)
-    sliced = df.withColumn(SLICE, slicing.slice).withColumns(
-        {f"_within_{name}": each.so_far(each.value).over(window) for name, each in columns.items()}
-    )
+    sliced, one_slice = slicing.assign(df), Window.partitionBy(*keys, SLICE).orderBy(*order)
+    within = sliced.withColumns({f"_within_{name}": each.over(one_slice) for name, each in columns.items()})
     # At most one row per hot key and cut point, both of which have fixed limits.
-    carried = F.broadcast(_carried_into_slices(df.where(hot.matches(keys)), keys, order, columns, slicing))
-    whole = {
-        name: each.join(F.col(f"_carried_{name}"), F.col(f"_within_{name}")).cast(
-            sliced.schema[f"_within_{name}"].dataType
-        )
-        for name, each in columns.items()
-    }
-    result = join_null_safe(sliced, carried, [*keys, SLICE], "left").withColumns(whole)
-    return result.select(*dict.fromkeys([*df.columns, *columns])).drop(TIE_BREAK)
+    carried = F.broadcast(_carried_into_slices(sliced.where(hot.matches(keys)), keys, order, columns, slicing))
 
+    def whole(name: str) -> Column:
+        combined = columns[name].join(F.col(f"_carried_{name}"), F.col(f"_within_{name}"))
+        return combined.cast(within.schema[f"_within_{name}"].dataType).alias(name)
 
-def _rows_so_far(keys: Sequence[str], order: Sequence[Column]) -> Window:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = [name for name in dict.fromkeys([*df.columns, *columns]) if name != TIE_BREAK]
+    joined = join_null_safe(within, carried, [*keys, SLICE], "left")
+    return joined.select(*(whole(name) if name in columns else name for name in names))
 
 
 def _with_tie_break(df: DataFrame, is_hot: Column) -> DataFrame:
@@ -124,16 +128,12 @@ def _carried_into_slices(
     contributes = functools.reduce(operator.or_, (each.value.isNotNull() for each in columns.values()))
     contributions = hot_rows.where(contributes).select(
         *keys,
-        slicing.slice.alias(SLICE),
+        SLICE,
         F.struct(*order).alias("_place"),
         *(each.value.alias(name) for name, each in carried.items()),
     )
     # A slice that starts at a cut needs a row even if nothing in it contributes.
-    after_cuts = (
-        hot_rows.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(slicing.cuts).alias("index", "cut"))
-        .select(*(F.col("cut")[key].alias(key) for key in keys), (F.col("index") + 1).alias(SLICE))
-    )
+    after_cuts = slicing.slices_after_cuts(hot_rows.sparkSession, keys)
     per_slice = (
         contributions.unionByName(after_cuts, allowMissingColumns=True)
         .groupBy(*keys, SLICE)
@@ -155,13 +155,21 @@ def forward_fill(df: DataFrame, column: str, order: Sequence[str], keys: Sequenc
     return complete.unionByName(filled.where(IS_GAP).drop(IS_GAP))
 
 
-def asof_join(events: DataFrame, histories: Mapping[str, DataFrame], keys: Sequence[str], time: str) -> DataFrame:
+def asof_join(
+    events: DataFrame,
+    histories: Mapping[str, DataFrame],
+    keys: Sequence[str],
+    time: str,
+    once_per_instant: bool = False,
+) -> DataFrame:
     """Give every event the row of each history that was in force at its time.
 
     Each history becomes one struct column, named as in ``histories``, which holds its non-key columns and is
     null if the key has no row at or before the event. Among simultaneous rows the greatest wins, compared column
     by column with null lowest. A history without the ``time`` column is in force at all times. Null keys match
     nothing. Events and histories are merged into one timeline, so the work is a sort, not events times changes.
+
+    With ``once_per_instant``, only one of a key's simultaneous events is kept, at no further shuffle.
     """
     timeline = events.withColumn(IS_EVENT, F.lit(True))
     for name, history in histories.items():
@@ -170,4 +178,9 @@ def asof_join(events: DataFrame, histories: Mapping[str, DataFrame], keys: Seque
         entries = history.dropna(subset=placed_by).select(*placed_by, F.lit(False).alias(IS_EVENT), entry.alias(name))
         timeline = timeline.unionByName(entries, allowMissingColumns=True)
     in_force = {name: latest(F.col(name)) for name in histories}
-    return with_running(timeline, keys, [time, IS_EVENT, *histories], in_force).where(IS_EVENT).drop(IS_EVENT)
+    keep = F.col(IS_EVENT)
+    if once_per_instant:
+        in_force[PREVIOUS_EVENT] = greatest_before(F.when(keep, F.col(time)))
+        keep &= F.coalesce(F.col(PREVIOUS_EVENT) < F.col(time), F.lit(True))
+    matched = with_running(timeline, keys, [time, IS_EVENT, *histories], in_force)
+    return matched.where(keep).drop(IS_EVENT, PREVIOUS_EVENT)

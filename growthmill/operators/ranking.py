@@ -16,7 +16,8 @@ PLACE = "place"
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in an order, numbered from 1 in the column ``place``."""
-    return df.orderBy(*order).limit(k).withColumn(PLACE, F.row_number().over(Window.orderBy(*order)))
+    at_most_k_rows = df.orderBy(*order).limit(k)
+    return at_most_k_rows.withColumn(PLACE, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

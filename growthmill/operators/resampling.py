@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VALUES_PER_BLOCK = 1_000
 REPLICATES_PER_CHUNK = 250
+DRAWS_PER_TASK = 250_000
 
 # Sums are decimal so that they do not depend on the order of addition, and so that ties are recognised.
 EXACT = "decimal(38,9)"
@@ -60,10 +61,29 @@ def _generator(*numbers: int) -> np.random.Generator:
     return np.random.default_rng([int(number) % 2**64 for number in numbers])
 
 
-def _tails(level: float) -> list[float]:
+def interval_ends(level: float) -> list[float]:
+    """The two fractions between which a central interval lies."""
     return [(1 - level) / 2, (1 + level) / 2]
 
 
+def resampled_successes(
+    keys: Sequence[str], trials: str, successes: str, replicates: Column | int, seed: int
+) -> Column:
+    """For a row of counts that ``keys`` identify, an array with the successes of each bootstrap resample.
+
+    With two outcomes the tally is just ``trials`` and ``successes``, and a resample's successes are binomial.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def resample(groups: pd.DataFrame) -> pd.Series:
+        def of_group(seed: int, trials: int, successes: int, replicates: int) -> np.ndarray:
+            return _generator(seed).binomial(trials, successes / max(trials, 1), replicates)
+
+        return pd.Series([of_group(*group) for group in groups.itertuples(index=False)])
+
+    return resample(F.struct(F.xxhash64(F.lit(seed), *keys), trials, successes, F.lit(replicates)))
+
+
 def with_rate_interval(
     counts: DataFrame,
     keys: Sequence[str],
@@ -73,29 +93,17 @@ def with_rate_interval(
     seed: int = 0,
     level: float = 0.95,
 ) -> DataFrame:
-    """Add ``ci_lower`` and ``ci_upper``, the percentile-bootstrap interval of each row's success rate.
+    """Add ``ci_lower`` and ``ci_upper``, the percentile-bootstrap interval of each row's success rate."""
+    draws = F.col("_draws")
 
-    With two outcomes the tally is just ``trials`` and ``successes``, and a resample's successes are binomial.
-    """
-
-    @F.pandas_udf("array<double>")
-    def interval(groups: pd.DataFrame) -> pd.Series:
-        def of_group(seed: int, trials: int, successes: int, replicates: int) -> np.ndarray:
-            resampled = _generator(seed).binomial(trials, successes / trials, replicates)
-            return np.quantile(resampled, _tails(level)) / trials
-
-        return pd.Series([of_group(*group) if group.trials else None for group in groups.itertuples(index=False)])
+    def rate_at(fraction: float) -> Column:
+        rank = (F.size(draws) - 1) * fraction
+        below, above = draws[F.floor(rank)], draws[F.ceil(rank)]
+        return F.try_divide(below + (above - below) * (rank - F.floor(rank)), trials)
 
-    group = F.struct(
-        F.xxhash64(F.lit(seed), *keys).alias("seed"),
-        F.col(trials).alias("trials"),
-        F.col(successes).alias("successes"),
-        F.lit(replicates).alias("replicates"),
-    )
-    bounds = F.col("_bounds")
-    return counts.withColumn("_bounds", interval(group)).select(
-        *counts.columns, bounds[0].alias("ci_lower"), bounds[1].alias("ci_upper")
-    )
+    lower, upper = map(rate_at, interval_ends(level))
+    in_order = F.sort_array(resampled_successes(keys, trials, successes, replicates, seed))
+    return counts.withColumn("_draws", in_order).withColumns({"ci_lower": lower, "ci_upper": upper}).drop("_draws")
 
 
 def bootstrap_mean_interval(
@@ -111,7 +119,7 @@ def bootstrap_mean_interval(
         F.max(value).alias("largest"),
     )
     sums = _resampled_sums(tally, found["values"], draw_with_replacement, replicates, seed)
-    bounds = sums.groupBy("group").agg(F.percentile(F.col("total").cast("double"), _tails(level)).alias("bounds"))
+    bounds = sums.groupBy("group").agg(F.percentile("total", interval_ends(level)).alias("bounds"))
 
     def as_mean(total: Column) -> Column:
         # Division can overshoot the range of the values by a last binary digit.
@@ -191,27 +199,29 @@ def _resampled_sums(tally: DataFrame, values: int, draw: Draw, replicates: int,
     )
 
     @F.pandas_udf("array<double>")
-    def block_sums(tasks: pd.DataFrame) -> pd.Series:
-        def of_task(task: tuple) -> np.ndarray:
-            sizes = np.full(min(REPLICATES_PER_CHUNK, replicates - task.start), task.drawn)
+    def block_sums(chunks: pd.DataFrame) -> pd.Series:
+        def of_chunk(chunk: tuple) -> np.ndarray:
+            sizes = np.full(min(REPLICATES_PER_CHUNK, replicates - chunk.start), chunk.drawn)
             # Every block of the group repeats this draw from the same seed, so their shares agree.
-            shares = draw(_generator(task.seed, task.start), task.block_rows, sizes)[:, task.at]
-            taken = draw(_generator(task.seed, task.start, 1 + task.at), task.value_rows, shares)
-            return (taken * task.value).sum(axis=1)
+            shares = draw(_generator(chunk.seed, chunk.start), chunk.block_rows, sizes)[:, chunk.at]
+            taken = draw(_generator(chunk.seed, chunk.start, 1 + chunk.at), chunk.value_rows, shares)
+            return (taken * chunk.value).sum(axis=1)
 
-        return pd.Series([of_task(task) for task in tasks.itertuples(index=False)])
+        return pd.Series([of_chunk(chunk) for chunk in chunks.itertuples(index=False)])
 
-    task = F.struct(
+    chunk = F.struct(
         F.xxhash64(F.lit(seed), "group").alias("seed"),
         F.col("entries.value").alias("value"),
         F.col("entries.rows").alias("value_rows"),
         *("start", "drawn", "block_rows", "at"),
     )
+    # These rows are small but laborious, so Spark's own sizing by bytes would give them too few tasks.
+    tasks = min(1 + values * replicates // DRAWS_PER_TASK, shuffle_width(tally.sparkSession))
     return (
         blocks.join(layout, ["group", "block"])
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1), F.lit(REPLICATES_PER_CHUNK))))
-        .repartition(shuffle_width(tally.sparkSession), "group", "block", "start")
-        .select("group", "start", F.posexplode(block_sums(task)).alias("offset", "part"))
+        .repartition(tasks, "group", "block", "start")
+        .select("group", "start", F.posexplode(block_sums(chunk)).alias("offset", "part"))
         .groupBy("group", (F.col("start") + F.col("offset")).alias("replicate"))
         .agg(F.sum(F.col("part").cast(EXACT)).alias("total"))
     )

@@ -9,12 +9,14 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from growthmill.workspace import shuffle_width
 
+SLICE = "_slice"
+
 KEY_SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 5_000
 
@@ -54,10 +56,15 @@ class HotKeys:
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate the largest keys from a sample. With no ``keys``, any table that fills two slices is hot."""
+    """Estimate the largest keys from a sample. With no ``keys``, any table that fills two slices is hot.
+
+    A table that the session would broadcast fits one task whole, so it is not sampled and has no hot keys.
+    """
     if not keys:
         rows = df.count()
         return HotKeys(rows=rows if rows >= 2 * MIN_SLICE_ROWS else 0)
+    if fits_broadcast(df):
+        return HotKeys()
     largest = (
         df.select(*keys)
         .sample(KEY_SAMPLE_FRACTION, seed=0)
@@ -75,46 +82,50 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
 class Slicing:
     """Cut points that divide the rows of hot keys into consecutive slices of about equal size.
 
-    ``slice`` numbers a row's slice: it never falls along a key's order, and is 0 for keys that are not hot.
-    ``cuts`` is a constant array of ``(key, order)`` positions; the one at index ``i`` ends slice ``i``.
-    ``has_heavy_ties`` says that rows sharing a single position would overfill a slice.
+    ``position`` is a hot row's key and order as one struct, and null for other rows. ``cuts`` are ascending
+    positions as JSON; the one at index ``i`` ends slice ``i``. ``has_heavy_ties`` says that the rows which share
+    some single position would overfill a slice.
     """
 
-    slice: Column
-    cuts: Column
+    position: Column
+    position_type: DataType
+    cuts: Sequence[str]
     has_heavy_ties: bool
 
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add the column ``_slice``, which never falls along a key's order and is 0 for keys that are not hot.
+
+        It is a binary search among the cuts. One projection per step keeps the search in generated code.
+        """
+        node, position = F.col(SLICE), F.col("_position")
+        df = df.withColumns({"_position": self.position.cast(self.position_type), SLICE: F.lit(0)})
+        for height in reversed(range(len(self.cuts).bit_length())):
+            midpoints = self._constant(self.cuts[2**height - 1 :: 2 ** (height + 1)])
+            df = df.withColumn(SLICE, 2 * node + F.when(position > F.get(midpoints, node), 1).otherwise(0))
+        return df.drop("_position")
+
+    def slices_after_cuts(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """For every cut, the key that it falls in and the ``_slice`` that it starts."""
+        cuts = spark.range(1, numPartitions=1).select(F.posexplode(self._constant(self.cuts)).alias("index", "cut"))
+        return cuts.select(*(F.col("cut")[key].alias(key) for key in keys), (F.col("index") + 1).alias(SLICE))
+
+    def _constant(self, cuts: Sequence[str]) -> Column:
+        """An array of positions. It travels as one text, which Spark folds into a constant of the right types."""
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.position_type), EXACT_TIMES)
+
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys) -> Slicing:
     """Choose cut points for the ``hot`` keys from a sample of bounded size."""
     wanted = min(MAX_SLICES, SLICES_PER_TASK * shuffle_width(df.sparkSession), hot.rows // MIN_SLICE_ROWS)
     sample_size = wanted * SAMPLES_PER_SLICE
-    position = F.struct(*keys, *(part.alias(f"_order{index}") for index, part in enumerate(order)))
-    positions = df.where(hot.matches(keys)).select(position.alias("position"))
-    sample = (
-        positions.sample(sample_size / hot.rows, seed=0)
-        .orderBy("position")
-        .limit(2 * sample_size)
-        .select(F.to_json("position", EXACT_TIMES))
-    )
+    parts = (part.alias(f"_order{index}") for index, part in enumerate(order))
+    position = F.when(hot.matches(keys), F.struct(*keys, *parts))
+    positions = df.where(hot.matches(keys)).sample(sample_size / hot.rows, seed=0).select(position.alias("position"))
+    sample = positions.orderBy("position").limit(2 * sample_size).select(F.to_json("position", EXACT_TIMES))
     sampled = [text for (text,) in sample.collect()]
-    chosen = list(dict.fromkeys(sampled[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]))
-
-    # The cuts travel as one JSON text, which Spark folds into a constant of the right types.
-    cut_type = ArrayType(positions.schema["position"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(chosen)}]"), cut_type, EXACT_TIMES))
     return Slicing(
-        slice=F.when(hot.matches(keys), _count_below(cuts, len(chosen), position)).otherwise(0),
-        cuts=cuts,
+        position,
+        positions.schema["position"].dataType.toNullable(),
+        cuts=list(dict.fromkeys(sampled[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])),
         has_heavy_ties=max(Counter(sampled).values(), default=0) > 2 * SAMPLES_PER_SLICE,
     )
-
-
-def _count_below(ordered: Column, size: int, value: Column) -> Column:
-    """Binary search: how many elements of a sorted array are smaller than the value."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, count + stride - 1) < value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

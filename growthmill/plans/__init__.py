@@ -7,7 +7,7 @@ results stated in plain DuckDB SQL, which the tests compare against.
 
 import datetime as dt
 
-# The day that ready-made queries treat as today unless they are given another.
+# The day that queries and jobs treat as today unless they are given another. The command line uses the clock.
 REPORTING_DAY = dt.date(2025, 2, 20)
 
 DEFAULT_SEED = 42

@@ -16,11 +16,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthmill.functions.numbers import money_ratio, money_sum, or_zero, rounded_percent
-from growthmill.operators.reshaping import stack
+from growthmill.operators.reshaping import count_rows, stack
 from growthmill.operators.sketches import distinct_to_date
 from growthmill.plans.acquisition.attribution import ATTRIBUTION_DAYS, REVENUE, with_cards
 
@@ -91,6 +91,20 @@ def conversion_overall(firsts: DataFrame, cards: DataFrame, days: int = 3) -> Da
     return conversion_rates(firsts, cards, [], days).withColumnRenamed("total_installs", "total_first_installs")
 
 
+def activation_delays(firsts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Per source, the days from users' first install to their first card, for choosing an attribution window.
+
+    The delay is negative for a card that came first. ``cumulative_pct`` is the share of these users up to it.
+    """
+    first_cards = cards.groupBy("user_id").agg(F.min("activated_card_date").alias("activated")).dropna()
+    delay = F.datediff("activated", "installed_date").alias("days_to_activation")
+    counts = count_rows(firsts.join(first_cards, "user_id"), ["traffic_source", delay], "users")
+    # A source has one row per length of delay, so its window is no longer than twice the calendar.
+    source = Window.partitionBy("traffic_source")
+    so_far, everyone = F.sum("users").over(source.orderBy("days_to_activation")), F.sum("users").over(source)
+    return counts.withColumn("cumulative_pct", rounded_percent(so_far, everyone))
+
+
 def cac_by_cohort(
     firsts: DataFrame, distinct_cards: DataFrame, costs: DataFrame, days: int = ATTRIBUTION_DAYS
 ) -> DataFrame:

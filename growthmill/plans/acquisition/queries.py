@@ -94,6 +94,11 @@ def conversion_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.conversion_overall(_firsts(spark, data_dir), read_table(spark, data_dir, "cards"))
 
 
+def activation_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each traffic source's users take to activate their first card."""
+    return metrics.activation_delays(_firsts(spark, data_dir), read_table(spark, data_dir, "cards"))
+
+
 def cac_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of one card for each daily cohort, cheapest first."""
     costs = read_table(spark, data_dir, "costs")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.operators.audits import duplicate_counts, key_claims
 from growthmill.operators.reshaping import stack_labelled
+from growthmill.plans import REPORTING_DAY
 from growthmill.plans.acquisition import attribution, feed_checks, metrics
 from growthmill.sources.reports import ReportFolder
 from growthmill.sources.tables import read_table, table_path
@@ -15,7 +16,7 @@ from growthmill.sources.tables import read_table, table_path
 INPUTS = ("installs", "cards", "costs")
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, today: dt.date) -> DataFrame:
+def run(spark: SparkSession, input_dir: str, output_dir: str, today: dt.date = REPORTING_DAY) -> DataFrame:
     """Write the report and return its ROI table.
 
     Clean installs and first installs are the two expensive steps. Each is stored once and read by all metrics.

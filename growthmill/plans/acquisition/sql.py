@@ -62,6 +62,18 @@ CONVERSION_BY_OS = _conversion("os,", keep="os IS NOT NULL")
 
 CONVERSION_OVERALL = _conversion("", days=3, total="total_first_installs")
 
+ACTIVATION_DELAYS = f"""{_STEPS}, waits AS (
+    SELECT user_id, traffic_source, min(activated_card_date - installed_date)::INT AS days_to_activation
+    FROM firsts JOIN cards USING (user_id) WHERE activated_card_date IS NOT NULL GROUP BY ALL
+), ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY traffic_source ORDER BY days_to_activation) AS so_far,
+           count(*) OVER (PARTITION BY traffic_source) AS everyone
+    FROM waits
+)
+SELECT traffic_source, days_to_activation, count(*) AS users, {rounded_percent("so_far", "everyone")} AS cumulative_pct
+FROM ranked GROUP BY ALL
+"""
+
 CAC_BY_COHORT = f"""{_STEPS}
 SELECT *, {rounded_ratio("total_cost", "activated_users", 2, "DECIMAL(22,2)")} AS cac
 FROM (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from growthmill.functions.numbers import MONEY_TOTAL, money_sum, or_zero
 from growthmill.operators.hierarchy import trace_ancestry
 from growthmill.operators.joins import lookup_join
-from growthmill.plans.billing import pricing
 
 
 class CategoryForest:
@@ -50,12 +49,8 @@ class CategoryForest:
             F.col("total").cast(MONEY_TOTAL).alias("subtree_revenue"),
         )
 
-    def reconcile(self, all_clicks: DataFrame) -> DataFrame:
-        """Account per day for every click of ``price_all_clicks``: rolled up, or the first reason why not."""
-        unbilled = F.when(~F.col("known_job"), "unknown_job").when(F.col("applied_click_price").isNull(), "no_price")
-        daily = pricing.revenue(
-            all_clicks, [F.to_date("date_time").alias("click_date"), "category_id", unbilled.alias("unbilled")]
-        )
+    def reconcile(self, daily: DataFrame) -> DataFrame:
+        """Account for every click of ``daily_category_outcomes``: rolled up, or the first reason why not."""
         placement = F.when(F.col("root_category_id").isNull(), "no_root").otherwise("rolled_up")
         billed = F.when(F.col("unbilled").isNull(), F.col("total_revenue"))
         return (

@@ -19,13 +19,15 @@ from growthmill.operators.reshaping import stack
 PRICE_ENDS, PRICE_STARTS, CLICK = range(3)
 
 
-def price_all_clicks(clicks: DataFrame, jobs: DataFrame, price_log: DataFrame) -> DataFrame:
+def price_all_clicks(
+    clicks: DataFrame, jobs: DataFrame, price_log: DataFrame, once_per_instant: bool = False
+) -> DataFrame:
     """As :func:`priced_clicks`, but keeping clicks on unknown jobs, which ``known_job`` marks."""
     histories = {
         "job": jobs.select(F.col("id").alias("job_id"), "click_price", "category_id"),
         "logged": price_log.select("job_id", "date_time", "click_price"),
     }
-    return asof_join(clicks, histories, ["job_id"], "date_time").select(
+    return asof_join(clicks, histories, ["job_id"], "date_time", once_per_instant).select(
         *clicks.columns,
         "job.category_id",
         F.coalesce("logged.click_price", "job.click_price").alias("applied_click_price"),
@@ -35,14 +37,15 @@ def price_all_clicks(clicks: DataFrame, jobs: DataFrame, price_log: DataFrame) -
     )
 
 
-def priced_clicks(clicks: DataFrame, jobs: DataFrame, price_log: DataFrame) -> DataFrame:
-    """The billing ledger: every click on a known job, with its category, its price and where that came from."""
-    return price_all_clicks(clicks.dropna(subset="job_id"), jobs, price_log).where("known_job").drop("known_job")
+def priced_clicks(
+    clicks: DataFrame, jobs: DataFrame, price_log: DataFrame, once_per_instant: bool = False
+) -> DataFrame:
+    """The billing ledger: every click on a known job, with its category, its price and where that came from.
 
-
-def once_per_instant(ledger: DataFrame) -> DataFrame:
-    """Bill simultaneous clicks on one job as a single click."""
-    return ledger.select("job_id", "date_time", "applied_click_price").distinct()
+    With ``once_per_instant``, simultaneous clicks on one job are billed as a single click.
+    """
+    ledger = price_all_clicks(clicks.where(F.col("job_id").isNotNull()), jobs, price_log, once_per_instant)
+    return ledger.where("known_job").drop("known_job")
 
 
 def revenue(ledger: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -58,6 +61,12 @@ def daily_job_revenue(ledger: DataFrame) -> DataFrame:
     return daily.withColumn("revenue", or_zero("total_revenue")).drop("total_revenue")
 
 
+def daily_category_outcomes(all_clicks: DataFrame) -> DataFrame:
+    """The ``revenue`` of :func:`price_all_clicks` per day, category and reason for being ``unbilled``, if any."""
+    unbilled = F.when(~F.col("known_job"), "unknown_job").when(F.col("applied_click_price").isNull(), "no_price")
+    return revenue(all_clicks, [F.to_date("date_time").alias("click_date"), "category_id", unbilled.alias("unbilled")])
+
+
 def price_history(price_log: DataFrame, clicks: DataFrame) -> DataFrame:
     """Turn price changes into intervals ``[valid_from, valid_to)``, each with its price and its clicks.
 
@@ -68,7 +77,7 @@ def price_history(price_log: DataFrame, clicks: DataFrame) -> DataFrame:
     timeline = stack(
         [
             price_log.withColumn("role", F.explode(F.lit([PRICE_ENDS, PRICE_STARTS]))),
-            clicks.dropna(subset="job_id").withColumn("role", F.lit(CLICK)),
+            clicks.where(F.col("job_id").isNotNull()).withColumn("role", F.lit(CLICK)),
         ]
     )
     interval = {"valid_from": latest(F.when(role == PRICE_STARTS, time))}

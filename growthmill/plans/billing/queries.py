@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.plans.billing import pricing, report
 from growthmill.plans.billing.categories import CategoryForest
 from growthmill.plans.billing.price_merge import JobPrices
 from growthmill.sources.tables import read_table, read_tables
-from growthmill.workspace import scratch_folder
+from growthmill.workspace import materialize, run_concurrently, scratch_folder
 
 PRICING_INPUTS = ("job_clicks", "jobs", "price_log")
 
@@ -17,6 +19,22 @@ def _forest(spark: SparkSession, data_dir: str) -> CategoryForest:
     return CategoryForest(read_table(spark, data_dir, "categories"))
 
 
+def _category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.revenue(priced_clicks(spark, data_dir), ["category_id"])
+
+
+def _daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.daily_category_outcomes(pricing.price_all_clicks(*read_tables(spark, data_dir, *PRICING_INPUTS)))
+
+
+def _forest_and(
+    summary: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str
+) -> tuple[CategoryForest, DataFrame]:
+    """Summarise the clicks while the forest is traced, whose many short passes leave most of a cluster idle."""
+    steps = [lambda: _forest(spark, data_dir), lambda: materialize(summary(spark, data_dir))]
+    return tuple(run_concurrently(spark, steps))
+
+
 def click_billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole billing report in scratch space and return revenue per root category."""
     return report.run(spark, data_dir, scratch_folder(spark, "billing"))
@@ -34,22 +52,26 @@ def click_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_revenue_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue when simultaneous clicks on a job are billed once."""
-    return pricing.revenue(pricing.once_per_instant(priced_clicks(spark, data_dir)))
+    ledger = pricing.priced_clicks(*read_tables(spark, data_dir, *PRICING_INPUTS), once_per_instant=True)
+    return pricing.revenue(ledger)
 
 
 def revenue_by_root_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per root category, without writing the rest of the report."""
-    return _forest(spark, data_dir).revenue_by_root(pricing.revenue(priced_clicks(spark, data_dir), ["category_id"]))
+    forest, by_category = _forest_and(_category_revenue, spark, data_dir)
+    return forest.revenue_by_root(by_category)
 
 
 def category_subtree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rooted category's own revenue and that of its whole subtree."""
-    return _forest(spark, data_dir).revenue_by_subtree(pricing.revenue(priced_clicks(spark, data_dir), ["category_id"]))
+    forest, by_category = _forest_and(_category_revenue, spark, data_dir)
+    return forest.revenue_by_subtree(by_category)
 
 
 def click_billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the clicks that reach the category roll-up and those that do not, by reason."""
-    return _forest(spark, data_dir).reconcile(pricing.price_all_clicks(*read_tables(spark, data_dir, *PRICING_INPUTS)))
+    forest, outcomes = _forest_and(_daily_outcomes, spark, data_dir)
+    return forest.reconcile(outcomes)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.numbers import chi_square_tail
 from growthmill.operators.distributions import histogram
-from growthmill.operators.resampling import permutation_p_value, permuted_differences, with_rate_interval
+from growthmill.operators.resampling import (
+    interval_ends,
+    permutation_p_value,
+    permuted_differences,
+    resampled_successes,
+    with_rate_interval,
+)
 from growthmill.plans.experiment.conversion import ARMS, TREATMENT, arms_side_by_side, conversion_counts, in_trial
 
 REPLICATES = 5_000
 STABILITY_REPLICATES = (100, 500, 1_000, 5_000, 10_000)
 SMALLEST_REPORTED_P_VALUE = 1e-12
 
+# The lift over the control that the campaign set out to achieve.
+TARGET_LIFT_PCT = 10.0
+
 
 def _of_arm(arm: str, column: str) -> Column:
     return F.when(F.col("test_group") == arm, F.col(column))
@@ -30,6 +39,27 @@ def bootstrap_intervals(users: DataFrame, seed: int, replicates: Sequence[int] =
     return with_rate_interval(sized, keys, "users", "converted_users", F.col("replicates"), seed)
 
 
+def lift_interval(users: DataFrame, seed: int, target_pct: float = TARGET_LIFT_PCT) -> DataFrame:
+    """One row: 95% bootstrap intervals of the difference and the lift, and how often the lift meets its target.
+
+    Each arm is resampled by itself. A resample in which the control never converts has no lift and is left out
+    of the lift's figures.
+    """
+    draws = resampled_successes(["test_group"], "users", "converted_users", REPLICATES, seed)
+    resamples = (
+        conversion_counts(in_trial(users))
+        .select("test_group", "users", F.posexplode(draws))
+        .toDF("test_group", "users", "replicate", "converted_users")
+    )
+    bounds = (
+        F.percentile(figure, fraction).alias(f"{name}_{end}")
+        for name, figure in {"diff": "observed_diff", "lift_pct": "lift_pct"}.items()
+        for end, fraction in zip(("lower", "upper"), interval_ends(0.95))
+    )
+    on_target = F.avg((F.col("lift_pct") >= target_pct).cast("int")).alias("share_meeting_target")
+    return arms_side_by_side(resamples, ["replicate"]).agg(*bounds, on_target)
+
+
 def permuted_outcomes(users: DataFrame, outcome: str, seed: int, replicates: int = REPLICATES) -> DataFrame:
     """The difference in the mean outcome, adverts minus control, under random reassignments of the arms."""
     return permuted_differences(in_trial(users, outcome), F.col("test_group") == TREATMENT, outcome, replicates, seed)

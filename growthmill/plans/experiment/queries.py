@@ -45,6 +45,11 @@ def ab_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.arms_side_by_side(conversion.conversion_counts(conversion.in_trial(_users(spark, data_dir))))
 
 
+def ab_lift_interval(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How uncertain the difference and the lift are, and how likely the lift is to meet its 10% target."""
+    return inference.lift_interval(_users(spark, data_dir), seed)
+
+
 def ab_segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift over the control, overall and for each weekday and hour."""
     return conversion.segment_lift(_users(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from growthmill.operators import profiling
 from growthmill.operators.audits import duplicate_counts
+from growthmill.plans import DEFAULT_SEED
 from growthmill.plans.experiment import conversion, inference
 from growthmill.sources.csv_files import read_csv
 from growthmill.sources.reports import ReportFolder
@@ -15,7 +16,7 @@ from growthmill.sources.tables import SCHEMAS
 PREVIEW_ROWS = 5
 
 
-def run(spark: SparkSession, input_csv: str, output_dir: str, seed: int) -> DataFrame:
+def run(spark: SparkSession, input_csv: str, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the report for a CSV export of the experiment and return its final figures."""
     report = ReportFolder(spark, output_dir, [input_csv], seed=seed)
     users = report.write("users", lambda: read_csv(spark, input_csv, SCHEMAS["ab_users"]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from growthmill.operators.audits import duplicate_counts
 from growthmill.operators.cleaning import empty_columns, missing_to_null
 from growthmill.operators.profiling import column_profile, whitespace_profile
+from growthmill.plans import REPORTING_DAY
 from growthmill.plans.listings import cleaning
 from growthmill.sources.csv_files import read_csv, write_csv
 from growthmill.sources.reports import ReportFolder
@@ -17,7 +18,7 @@ from growthmill.sources.tables import SCHEMAS
 from growthmill.workspace import materialize, run_concurrently
 
 
-def run(spark: SparkSession, input_csv: str, output_dir: str, today: dt.date) -> DataFrame:
+def run(spark: SparkSession, input_csv: str, output_dir: str, today: dt.date = REPORTING_DAY) -> DataFrame:
     """Clean a CSV file or folder of listings into ``<output_dir>/cleaned`` and return the cleaned rows.
 
     Columns that are empty throughout are left out of the written files. The returned rows keep a fixed schema

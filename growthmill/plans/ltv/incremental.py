@@ -63,16 +63,21 @@ class LtvStore:
         self._ltv.replace(cohorts.with_running_value(cells), batch)
 
     def _earlier_first_purchases(self, new_events: DataFrame, batch: str) -> DataFrame:
-        known = self._buyers.read(before=batch).select("uuid", F.col("first_purchase_ts").alias("replaced_ts"))
-        candidates = cohorts.first_purchases(new_events).join(known, "uuid", "left")
+        offered = cohorts.first_purchases(new_events)
+        known = self._buyers.read(before=batch, matching=offered).select("uuid", "first_purchase_ts")
+        candidates = offered.join(known.toDF("uuid", "replaced_ts"), "uuid", "left")
         return candidates.where(F.col("replaced_ts").isNull() | (F.col("first_purchase_ts") < F.col("replaced_ts")))
 
     def _additions(self, batch: str) -> DataFrame:
-        placed = cohorts.assign_cohorts(self._events.read_batch(batch), self._buyers.read())
+        events = self._events.read_batch(batch)
+        placed = cohorts.assign_cohorts(events, self._buyers.read(matching=events.select("uuid").distinct()))
         return placed.select(*CELL, F.lit(1).alias("events"), F.col("revenue_usd").alias("period_revenue"))
 
     def _moves(self, batch: str) -> DataFrame:
-        history = lookup_join(self._events.read(before=batch), self._buyers.read_batch(batch), ["uuid"])
+        moved = self._buyers.read_batch(batch)
+        # Nothing before the earliest new first purchase can matter, which lets the scan skip older files.
+        recent_enough = F.col("event_timestamp") >= moved.agg(F.min("first_purchase_ts")).scalar()
+        history = lookup_join(self._events.read(before=batch).where(recent_enough), moved, ["uuid"])
         out_and_in = F.create_map(F.lit(-1), "replaced_ts", F.lit(1), "first_purchase_ts")
         placed = cohorts.place_in_cohorts(
             history.select(*EVENT_COLUMNS, F.explode(out_and_in).alias("events", "first_purchase_ts"))

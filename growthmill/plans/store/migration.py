@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 
 from growthmill.operators.profiling import per_column
 from growthmill.operators.reshaping import stack_labelled
-from growthmill.sources.catalog import Database
+from growthmill.sources.catalog import Database, declared_type
 from growthmill.sources.reports import ReportFolder
 from growthmill.sources.tables import read_table, table_path
 
@@ -53,7 +53,7 @@ def describe_tables(database: Database) -> DataFrame:
             at_default = F.count_if(F.col(DISCOUNT) == 0) if field.name == DISCOUNT else F.lit(None).cast("bigint")
             return [
                 F.lit(table.columns.index(field.name) + 1).alias("column_position"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.lit(declared_type(field)).alias("data_type"),
                 F.count("*").alias("row_count"),
                 F.count(field.name).alias("non_null"),
                 at_default.alias("default_rows"),

@@ -26,6 +26,11 @@ def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.payment_funnel(_events(spark, data_dir))
 
 
+def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each product's trials that lead to a purchase."""
+    return state.trial_conversion(_events(spark, data_dir))
+
+
 def renewal_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many subscriptions of each product reach each renewal, and what it earns."""
     return funnel.renewal_retention(_events(spark, data_dir))

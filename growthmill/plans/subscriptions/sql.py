@@ -45,6 +45,18 @@ SELECT uuid, current_product_id, min(if(event_name = 'trial', time, NULL)) AS tr
 FROM flagged LEFT JOIN chosen USING (uuid) GROUP BY ALL
 """
 
+TRIAL_CONVERSION = f"""
+SELECT *, {rounded_percent("paid", "trials")} AS conversion_pct
+FROM (
+    SELECT trial.product_id, count(DISTINCT trial.uuid) AS trials, count(DISTINCT later.uuid) AS paid
+    FROM subscription_events AS trial LEFT JOIN subscription_events AS later
+      ON later.uuid = trial.uuid AND later.product_id = trial.product_id AND later.event_name = 'purchase'
+     AND later.event_timestamp >= trial.event_timestamp
+    WHERE trial.event_name = 'trial' AND trial.uuid IS NOT NULL AND trial.product_id IS NOT NULL
+    GROUP BY ALL
+)
+"""
+
 RENEWAL_RETENTION = f"""{_STEPS}, steps AS (
     SELECT product_id, renewal_number, count(*) AS subscriptions,
            coalesce(sum(revenue_usd), 0)::DECIMAL(22,2) AS revenue_usd,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions.dates import add_days, midnight
-from growthmill.functions.numbers import money_sum
+from growthmill.functions.numbers import money_sum, rounded_percent
 from growthmill.operators.ranking import first_per_key, nulls_last
 from growthmill.plans.subscriptions.events import (
     CANCELLATION,
@@ -54,6 +54,15 @@ def active_subscriptions(events: DataFrame, today: dt.date) -> DataFrame:
     return current.withColumnRenamed("product_id", "current_product_id")
 
 
+def trial_conversion(events: DataFrame) -> DataFrame:
+    """Per product: the subscriptions that had a trial, and how many of them paid at or after its start."""
+    trials = subscription_state(events.dropna(subset=SUBSCRIPTION)).where(F.col("trial_started_time").isNotNull())
+    paid = F.count_if(F.col("last_purchase_time") >= F.col("trial_started_time"))
+    return trials.groupBy("product_id").agg(
+        F.count("*").alias("trials"), paid.alias("paid"), rounded_percent(paid, F.count("*")).alias("conversion_pct")
+    )
+
+
 def user_summary(events: DataFrame) -> DataFrame:
     """One row per user: milestones, net revenue and the current subscription, expired or not.
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions import text
+from growthmill.operators.ordered import running_sum, with_running
 from growthmill.operators.ranking import PLACE, top_k, top_k_per_group
 from growthmill.operators.reshaping import count_rows, crosstab, stack, value_counts
 from growthmill.operators.sketches import frequent_items
@@ -119,8 +120,9 @@ def overview(types: DataFrame, genres: DataFrame, genres_by_type: DataFrame) ->
         genres_by_type.select(by_type_section, "genre", TITLE_COUNT),
     ]
     entries = stack(section.toDF("section", "label", TITLE_COUNT) for section in sections)
-    place = F.row_number().over(Window.partitionBy("section").orderBy(*_most_titles_first("label")))
-    return entries.withColumn(PLACE, place)
+    # Every type is listed, and nothing limits how many there are.
+    numbered = with_running(entries, ["section"], [-F.col(TITLE_COUNT), "label"], {PLACE: running_sum(F.lit(1))})
+    return numbered.withColumn(PLACE, F.col(PLACE).cast("int"))
 
 
 def _one_row_per_word(titles: DataFrame, stop_words: Collection[str]) -> DataFrame:

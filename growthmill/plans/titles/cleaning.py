@@ -59,15 +59,13 @@ def newest_corrections(corrections: DataFrame) -> DataFrame:
     return given.groupBy("show_id").agg(F.max_by("duration_minutes", "correction_id").alias("duration_minutes"))
 
 
-def clean_titles(titles: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The repaired titles with editors' corrections, which change ``duration_minutes`` only."""
-    # Hot ids are looked for in the input, because sampling the repaired rows would run the forward fill twice.
-    ids = titles.select(text.strip(F.col("show_id")).alias("show_id"))
-    repaired = repair_titles(titles).drop("misplaced_duration")
-    return apply_corrections(repaired, newest_corrections(corrections), "show_id", "duration_minutes", sample_from=ids)
+def correct_titles(repaired: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Finish cleaning: apply the editors' corrections, which change ``duration_minutes`` only."""
+    titles = repaired.drop("misplaced_duration")
+    return apply_corrections(titles, newest_corrections(corrections), "show_id", "duration_minutes")
 
 
-def title_anomalies(titles: DataFrame, today: dt.date) -> DataFrame:
+def title_anomalies(repaired: DataFrame, today: dt.date) -> DataFrame:
     """What editors should correct: one row per title and problem, with the year or minutes ``observed``."""
     year, minutes = F.col("year_added"), F.col("duration_minutes")
     year_rules = {"future_year": year > today.year, "old_year": year < EARLIEST_PLAUSIBLE_YEAR}
@@ -77,5 +75,5 @@ def title_anomalies(titles: DataFrame, today: dt.date) -> DataFrame:
         "misplaced_duration": F.col("misplaced_duration"),
     }
     observed = F.when(F.col("problem").isin(*year_rules), year).otherwise(minutes)
-    flagged = flag_problems(repair_titles(titles), year_rules | duration_rules)
+    flagged = flag_problems(repaired, year_rules | duration_rules)
     return flagged.select("row_id", "problem", observed.alias("observed"))

@@ -28,7 +28,8 @@ def clean_titles(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_
 def catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the cleaned titles to the exploration job as CSV, and return the type split and leading genres."""
     folder = scratch_folder(spark, "catalogue")
-    write_csv(cleaning.clean_titles(*read_tables(spark, data_dir, "titles", "title_corrections")), f"{folder}/cleaned")
+    titles, corrections = read_tables(spark, data_dir, "titles", "title_corrections")
+    write_csv(cleaning.correct_titles(cleaning.repair_titles(titles), corrections), f"{folder}/cleaned")
     return report.run_exploration(spark, f"{folder}/cleaned", f"{folder}/report")
 
 
@@ -44,7 +45,7 @@ def title_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_anomalies(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DAY) -> DataFrame:
     """The rows with implausible dates or running times, or with a duration in the rating column."""
-    return cleaning.title_anomalies(_titles(spark, data_dir), today)
+    return cleaning.title_anomalies(cleaning.repair_titles(_titles(spark, data_dir)), today)
 
 
 def content_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

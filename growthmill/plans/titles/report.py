@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from growthmill.operators.audits import duplicate_counts
 from growthmill.operators.profiling import column_profile, numeric_summary, whitespace_profile
+from growthmill.plans import REPORTING_DAY
 from growthmill.plans.titles import catalogue, cleaning
 from growthmill.sources.csv_files import read_csv, write_csv
 from growthmill.sources.reports import ReportFolder
@@ -23,7 +24,9 @@ CLEANED_SCHEMA = (
 )
 
 
-def run_cleaning(spark: SparkSession, input_csv: str, corrections: str, output_dir: str, today: dt.date) -> DataFrame:
+def run_cleaning(
+    spark: SparkSession, input_csv: str, corrections: str, output_dir: str, today: dt.date = REPORTING_DAY
+) -> DataFrame:
     """Clean a CSV export of titles into ``<output_dir>/cleaned`` and return the cleaned rows.
 
     ``corrections`` is the location of the editors' Parquet table. Nothing is published if padded text is left.
@@ -32,25 +35,29 @@ def run_cleaning(spark: SparkSession, input_csv: str, corrections: str, output_d
     raw = materialize(read_csv(spark, input_csv, SCHEMAS["titles"]))
     edits = spark.read.schema(SCHEMAS["title_corrections"]).parquet(corrections)
 
-    def check_input() -> None:
-        report.write_all(
-            anomalies=lambda: cleaning.title_anomalies(raw, today),
-            duplicates=lambda: duplicate_counts(raw.drop("row_id")),
-            missing_values=lambda: column_profile(raw),
-        )
-
-    cleaned, _ = run_concurrently(spark, [lambda: materialize(cleaning.clean_titles(raw, edits)), check_input])
+    repaired, *_ = run_concurrently(
+        spark,
+        [
+            lambda: materialize(cleaning.repair_titles(raw)),
+            lambda: report.write("duplicates", lambda: duplicate_counts(raw.drop("row_id"))),
+            lambda: report.write("missing_values", lambda: column_profile(raw)),
+        ],
+    )
+    cleaned = cleaning.correct_titles(repaired, edits)
 
     def check_and_publish() -> None:
-        padding = report.write("padding_check", lambda: whitespace_profile(cleaned))
+        padding = report.write("padding_check", lambda: whitespace_profile(repaired))
         if not padding.where(F.col("padded_values") > 0).isEmpty():
             raise RuntimeError(f"Padded text survived cleaning; see {report.location('padding_check')}.")
         write_csv(cleaned, report.location("cleaned"))
 
-    def summarise() -> None:
-        report.write("numeric_summary", lambda: numeric_summary({"titles": cleaned.drop("row_id")}))
+    def describe_output() -> None:
+        report.write_all(
+            numeric_summary=lambda: numeric_summary({"titles": cleaned.drop("row_id")}),
+            anomalies=lambda: cleaning.title_anomalies(repaired, today),
+        )
 
-    run_concurrently(spark, [check_and_publish, summarise])
+    run_concurrently(spark, [check_and_publish, describe_output])
     return cleaned
 
 

@@ -6,6 +6,7 @@ Tables are external: the catalog holds their definitions, and dropping or renami
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from growthmill.sources import files
 
@@ -18,6 +19,11 @@ def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def declared_type(field: StructField) -> str:
+    """A column's type as it was declared. A DataFrame's schema shows ``varchar(n)`` as plain ``string``."""
+    return field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", field.dataType.simpleString())
+
+
 class Database:
     """A catalog database whose Parquet tables lie under one folder."""
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthmill.plans.experiment.conversion import conversion_counts, in_trial
+from growthmill.plans.experiment.conversion import ARMS, conversion_counts, in_trial
 from growthmill.sources.stored import StoredTable
 from growthmill.streaming.live_table import LiveTable
 
@@ -21,6 +23,10 @@ class ConversionMonitor(LiveTable):
         super().__init__(spark, path)
         self.table = StoredTable(spark, f"{path}/figures", FIGURES_SCHEMA)
 
+    def stream_settings(self) -> Mapping[str, str]:
+        """Rows are counted before the shuffle, and more state stores than arms would stay empty."""
+        return {"spark.sql.shuffle.partitions": str(len(ARMS))}
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         rate = F.col("rate")
         return conversion_counts(in_trial(*streams)).withColumn("std_error", F.sqrt(rate * (1 - rate) / F.col("users")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import abc
 import contextlib
+import threading
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from growthmill.sources.stored import KeyedTable, StoredTable
 from growthmill.workspace import scratch_scope
 
+_STARTING = threading.Lock()
+
 
 class LiveTable(abc.ABC):
     """A stored ``table`` that a stream keeps current. The tables and the stream's checkpoint lie under ``path``.
@@ -22,12 +25,15 @@ class LiveTable(abc.ABC):
 
     table: StoredTable | KeyedTable
     output_mode = "append"
-    stream_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
+    def stream_settings(self) -> Mapping[str, str]:
+        """Session settings that should hold for this stream only."""
+        return {}
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output :meth:`apply` receives."""
         (stream,) = streams
@@ -50,7 +56,7 @@ class LiveTable(abc.ABC):
             .foreachBatch(self._apply_once)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _unless_configured(self.spark, self.stream_settings):
+        with _configured(self.spark, self.stream_settings()):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -69,13 +75,17 @@ class LiveTable(abc.ABC):
 
 
 @contextlib.contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting stream to copy them."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings just long enough for one starting stream to copy them."""
+    with _STARTING:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

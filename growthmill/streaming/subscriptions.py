@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.functions.numbers import MONEY_TOTAL
@@ -15,6 +17,13 @@ STATE_SCHEMA = (
     f"net_revenue_usd {MONEY_TOTAL}, expiration_time timestamp_ntz, cancellation_time timestamp_ntz"
 )
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class SubscriptionStates(LiveTable):
     """Every subscription's purchases, revenue, expiry and cancellation.
@@ -24,17 +33,16 @@ class SubscriptionStates(LiveTable):
     """
 
     output_mode = "update"
-    stream_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self.table = KeyedTable(spark, f"{path}/subscriptions", STATE_SCHEMA, SUBSCRIPTION)
 
+    def stream_settings(self) -> Mapping[str, str]:
+        """One state store per core, on disk, as far as the session has not chosen otherwise."""
+        preferred = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {key: value for key, value in preferred.items() if self.spark.conf.get(key, None) is None}
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return subscription_state(*streams).select(*self.table.columns)
 

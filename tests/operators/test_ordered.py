@@ -49,7 +49,8 @@ def test_forward_fill_equals_pandas_despite_gaps_in_the_order(at_scale):
     assert_rows(forward_fill(table, "value", ["position"]), expected.itertuples(index=False))
 
 
-def test_asof_join_equals_a_search_of_the_whole_history(at_scale):
+@pytest.mark.parametrize("once_per_instant", [False, True])
+def test_asof_join_equals_a_search_of_the_whole_history(at_scale, once_per_instant):
     chance = random.Random(1)
     keys = [1] * 12 + [2, 3, 4, None]
     events = [(chance.choice(keys), chance.randrange(300)) for _ in range(12_000)] + [(9, 5), (1, None)]
@@ -66,6 +67,8 @@ def test_asof_join_equals_a_search_of_the_whole_history(at_scale):
         {"change": frame(at_scale, "key int, time int, price int", [*history, (1, None, 7)])},
         ["key"],
         "time",
+        once_per_instant,
     )
     actual = [(key, time, change and tuple(change)) for key, time, change in joined.collect()]
-    assert_rows(actual, [(key, time, in_force(key, time)) for key, time in events])
+    kept = set(events) if once_per_instant else events
+    assert_rows(actual, [(key, time, in_force(key, time)) for key, time in kept])

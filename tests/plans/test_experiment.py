@@ -94,6 +94,21 @@ def test_intervals_settle_as_replicates_grow(spark, data):
         assert [lower, upper] == pytest.approx(exact, abs=noise)
 
 
+def test_the_lift_interval_agrees_with_resampling_rows(spark):
+    data_dir, generator = sample_data("sf0.01"), np.random.default_rng(0)
+    ad, psa = (generator.choice(np.arange(n) < wins, (5_000, n)).mean(axis=1) for n, wins in arm_counts(data_dir))
+    lifts = 100 * (ad - psa)[psa > 0] / psa[psa > 0]
+    (found,) = queries.ab_lift_interval(spark, data_dir).collect()
+    for name, values in {"diff": ad - psa, "lift_pct": lifts}.items():
+        shares_below = [(values < found[f"{name}_{end}"]).mean() for end in ("lower", "upper")]
+        assert shares_below == pytest.approx([0.025, 0.975], abs=0.012)
+    assert found["share_meeting_target"] == pytest.approx((lifts >= 10).mean(), abs=0.03)
+
+
+def test_there_is_no_lift_over_a_control_that_never_converts(spark, awkward_data):
+    assert_rows(queries.ab_lift_interval(spark, awkward_data), [(0.0, 1.0, None, None, None)])
+
+
 def test_the_null_histogram_follows_the_exact_distribution(spark, data):
     exact, bins = exact_null_distribution(data), queries.permutation_null_histogram(spark, data).collect()
     assert [row["bin"] for row in bins] == list(range(1, 51))

@@ -43,6 +43,7 @@ def test_the_migration_reaches_one_state_however_it_is_interrupted(spark, awkwar
     assert columns["invoice", "discount"] == (7, "decimal(5,2)", len(ORDERS), len(ORDERS), len(ORDERS))
     assert columns["music_track", "p_name"] == (2, "string", len(PART), len(PART) - 1, None)
     assert columns["supplier_track", "track_id"] == (3, "int", 0, 0, None)
+    assert columns["store_supplier", "phone"] == (5, "varchar(20)", 0, 0, None)
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         spark.sql(f"INSERT INTO {database.qualified('store_supplier')} (phone) VALUES (repeat('5', 21))")
 

@@ -33,6 +33,7 @@ QUERIES = {
     acquisition.conversion_daily_by_os: acquisition_sql.CONVERSION_DAILY_BY_OS,
     acquisition.conversion_by_os: acquisition_sql.CONVERSION_BY_OS,
     acquisition.conversion_overall: acquisition_sql.CONVERSION_OVERALL,
+    acquisition.activation_delays: acquisition_sql.ACTIVATION_DELAYS,
     acquisition.cac_by_cohort: acquisition_sql.CAC_BY_COHORT,
     acquisition.recent_activations: acquisition_sql.RECENT_ACTIVATIONS,
     acquisition.approval_rates: acquisition_sql.APPROVAL_RATES,
@@ -49,6 +50,7 @@ QUERIES = {
     billing.category_roots: billing_sql.CATEGORY_ROOTS,
     billing.category_tree_audit: billing_sql.ROOTLESS_CATEGORIES,
     subscriptions.payment_funnel: subscriptions_sql.PAYMENT_FUNNEL,
+    subscriptions.trial_conversion: subscriptions_sql.TRIAL_CONVERSION,
     subscriptions.renewal_retention: subscriptions_sql.RENEWAL_RETENTION,
     subscriptions.subscription_bounds: subscriptions_sql.SUBSCRIPTION_BOUNDS,
     subscriptions.active_subscriptions: subscriptions_sql.ACTIVE_SUBSCRIPTIONS,
