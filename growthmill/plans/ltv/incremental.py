@@ -64,13 +64,13 @@ class LtvStore:
 
     def _earlier_first_purchases(self, new_events: DataFrame, batch: str) -> DataFrame:
         offered = cohorts.first_purchases(new_events)
-        known = self._buyers.read(before=batch, matching=offered).select("uuid", "first_purchase_ts")
+        known = self._buyers.read_keys(offered, before=batch).select("uuid", "first_purchase_ts")
         candidates = offered.join(known.toDF("uuid", "replaced_ts"), "uuid", "left")
         return candidates.where(F.col("replaced_ts").isNull() | (F.col("first_purchase_ts") < F.col("replaced_ts")))
 
     def _additions(self, batch: str) -> DataFrame:
         events = self._events.read_batch(batch)
-        placed = cohorts.assign_cohorts(events, self._buyers.read(matching=events.select("uuid").distinct()))
+        placed = cohorts.assign_cohorts(events, self._buyers.read_keys(events.select("uuid").distinct()))
         return placed.select(*CELL, F.lit(1).alias("events"), F.col("revenue_usd").alias("period_revenue"))
 
     def _moves(self, batch: str) -> DataFrame:

@@ -22,21 +22,27 @@ class Store:
         return read_table(self.spark, self.data_dir, table).select(*columns.values()).toDF(*columns)
 
     def artists(self) -> DataFrame:
+        """Every artist."""
         return self._read("nation", artist_id="n_nationkey", artist="n_name", region_id="n_regionkey")
 
     def countries(self) -> DataFrame:
+        """The countries that customers and suppliers are in."""
         return self._read("nation", country_id="n_nationkey", country="n_name")
 
     def albums(self) -> DataFrame:
+        """Every album with the id of its artist."""
         return self._read("supplier", album_id="s_suppkey", album_name="s_name", artist_id="s_nationkey")
 
     def suppliers(self) -> DataFrame:
+        """Every supplier with the id of its country."""
         return self._read("supplier", supplier_id="s_suppkey", supplier_name="s_name", country_id="s_nationkey")
 
     def tracks(self) -> DataFrame:
+        """Every track with its genre and price."""
         return self._read("part", track_id="p_partkey", track_name="p_name", genre="p_type", unit_price="p_retailprice")
 
     def customers(self) -> DataFrame:
+        """Every customer with their segment and the id of their country."""
         return self._read(
             "customer",
             customer_id="c_custkey",
@@ -46,9 +52,11 @@ class Store:
         )
 
     def invoices(self) -> DataFrame:
+        """Every invoice with the id of its customer."""
         return self._read("orders", invoice_id="o_orderkey", customer_id="o_custkey")
 
     def invoice_lines(self) -> DataFrame:
+        """Every line sold: a quantity of one track, from one album, on one invoice."""
         return self._read(
             "lineitem", invoice_id="l_orderkey", track_id="l_partkey", album_id="l_suppkey", quantity="l_quantity"
         )

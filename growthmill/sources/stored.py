@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from growthmill.operators.joins import join_null_safe
@@ -21,7 +22,8 @@ from growthmill.workspace import materialize_and_measure
 
 COMMIT = "commit"
 DELETED = "_deleted"
-COMMIT_FOLDER = re.compile(rf"{COMMIT}=\d+\.(?P<kind>whole|added)\.(?P<batch>[\w-]+)")
+WHOLE, ADDED = "whole", "added"
+COMMIT_FOLDER = re.compile(rf"{COMMIT}=\d+\.(?P<kind>{WHOLE}|{ADDED})\.(?P<batch>[\w-]+)")
 
 # A keyed table is rewritten whole after this many upserts, which bounds the versions that a key can have.
 UPSERTS_BETWEEN_COMPACTIONS = 16
@@ -33,75 +35,83 @@ class _Commit(NamedTuple):
     batch: str
 
 
-class StoredTable:
-    """A table that batches append to or replace."""
+class _CommitFolders:
+    """The numbered folders under one path, each holding the rows of one batch."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = schema
         self.partition_by = list(partition_by)
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows, unless this batch is in the table already."""
-        self._commit(rows, "added", batch)
-
-    def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make ``rows`` the whole table, unless this batch is in it already. They may be derived from it."""
-        self._commit(rows, "whole", batch)
-
-    def batches(self) -> list[str]:
-        """The batches applied so far, oldest first."""
-        return [commit.batch for commit in self._commits()]
-
-    def current_batches(self, before: str | None = None) -> list[str]:
-        """The batches whose rows make up the table: the last replacement and everything since."""
-        return [commit.batch for commit in self._current(before)]
-
-    def read(self, before: str | None = None, with_commit: bool = False) -> DataFrame:
-        """The table now, or as it stood ``before`` a batch.
-
-        A job that changes several tables reads them as they stood before its batch, so a replay computes the
-        same changes however far the first attempt got. ``with_commit`` adds a column that orders the batches.
-        """
-        rows = self._scan(self._current(before))
-        return rows if with_commit else rows.drop(COMMIT)
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([commit for commit in self._commits() if commit.batch == batch]).drop(COMMIT)
-
-    def _commits(self) -> list[_Commit]:
+    def all(self) -> list[_Commit]:
+        """Every commit, oldest first."""
         matches = (COMMIT_FOLDER.fullmatch(name) for name in files.list_names(self.spark, self.path))
         return [_Commit(f"{self.path}/{match[0]}", match["kind"], match["batch"]) for match in matches if match]
 
-    def _current(self, before: str | None) -> list[_Commit]:
-        commits = list(itertools.takewhile(lambda commit: commit.batch != before, self._commits()))
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "whole"), default=0)
-        return commits[start:]
+    def current(self, before: str | None = None) -> list[_Commit]:
+        """The last commit of a whole table and those after it, stopping short of the batch ``before``."""
+        commits = list(itertools.takewhile(lambda commit: commit.batch != before, self.all()))
+        return commits[max((index for index, commit in enumerate(commits) if commit.kind == WHOLE), default=0) :]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def named(self, batch: str) -> list[_Commit]:
+        """The commit of one batch, if there is one."""
+        return [commit for commit in self.all() if commit.batch == batch]
+
+    def scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows of some commits, with the name of each one's folder in the column ``commit``."""
         schema = StructType([*self.schema, StructField(COMMIT, StringType())])
         if not commits:
-            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).select(*schema.names)
+        return reader.parquet(*(commit.folder for commit in commits)).to(schema)
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
-        applied = self.batches()
-        if batch in applied:
+    def write(self, rows: DataFrame, kind: str, batch: str) -> None:
+        """Publish the next commit, unless the batch has one."""
+        commits = self.all()
+        if any(commit.batch == batch for commit in commits):
             return
-        folder = f"{COMMIT}={len(applied):010d}.{kind}.{batch}"
+        folder = f"{COMMIT}={len(commits):010d}.{kind}.{batch}"
         if not COMMIT_FOLDER.fullmatch(folder):
             raise ValueError(f"A batch name may hold only letters, digits, '_' and '-': {batch!r}")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.to(self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         files.publish(self.spark, f"{self.path}/{folder}", rows.write.partitionBy(*self.partition_by).parquet)
 
 
+class StoredTable:
+    """A table that batches append to or replace."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        self.schema = StructType.fromDDL(schema)
+        self._commits = _CommitFolders(spark, path, self.schema, partition_by)
+
+    def batches(self) -> list[str]:
+        """The batches applied so far, oldest first."""
+        return [commit.batch for commit in self._commits.all()]
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table now, or as it stood ``before`` a batch.
+
+        A job that changes several tables reads them as they stood before its batch, so a replay computes the
+        same changes however far the first attempt got.
+        """
+        return self._commits.scan(self._commits.current(before)).drop(COMMIT)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._commits.scan(self._commits.named(batch)).drop(COMMIT)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add rows, unless this batch is in the table already."""
+        self._commits.write(rows, ADDED, batch)
+
+    def replace(self, rows: DataFrame, batch: str) -> None:
+        """Make ``rows`` the whole table, unless this batch is in it already. They may be derived from it."""
+        self._commits.write(rows, WHOLE, batch)
+
+
 class KeyedTable:
     """A table with one row per key, where null is a key like any other.
 
@@ -120,34 +130,38 @@ class KeyedTable:
     ) -> None:
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._versions = StoredTable(spark, path, f"{schema}, {DELETED} boolean", partition_by)
-        self.columns = self._versions.schema.names[:-1]
+        self._commits = _CommitFolders(spark, path, StructType.fromDDL(f"{schema}, {DELETED} boolean"), partition_by)
+        self.columns = self._commits.schema.names[:-1]
 
     def batches(self) -> list[str]:
         """The batches applied so far, oldest first."""
-        return self._versions.batches()
-
-    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now or ``before`` a batch, optionally only the keys that ``matching`` holds, once each."""
-        rows = self._versions.read(before, with_commit=True)
-        if matching is not None:
-            rows = join_null_safe(rows, matching.select(*self.keys), self.keys, "left_semi")
-        if len(self._versions.current_batches(before)) > 1:
-            version = F.struct(*(name for name in self.columns if name not in self.keys), DELETED)
-            newest = rows.groupBy(*self.keys).agg(F.max_by(version, COMMIT).alias("_newest"))
-            rows = newest.select(*self.keys, "_newest.*")
-        return rows.where(~F.col(DELETED)).select(*self.columns)
+        return [commit.batch for commit in self._commits.all()]
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table now, or as it stood ``before`` a batch."""
+        commits = self._commits.current(before)
+        base, changes = commits[:1], commits[1:]
+        rows = self._newest(base)
+        if changes:
+            # The base is usually most of the table. This way it is not shuffled while the changes are few.
+            changed = self._commits.scan(changes).select(*self.keys)
+            rows = join_null_safe(rows, changed, self.keys, "left_anti").union(self._newest(changes))
+        return rows
+
+    def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows for the keys of ``wanted``, which holds each key once."""
+        return self._newest(self._commits.current(before), wanted)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch inserted or overwrote."""
-        return self._versions.read_batch(batch).where(~F.col(DELETED)).select(*self.columns)
+        return self._newest(self._commits.named(batch))
 
     def upsert(self, rows: DataFrame, batch: str, delete_where: Column | None = None) -> None:
         """Insert or overwrite one row per key. Rows that meet ``delete_where`` remove their key instead."""
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        self._versions.append(rows.withColumn(DELETED, deleted), batch)
-        if len(self._versions.current_batches()) > self.compact_after:
-            self._versions.replace(self.read().withColumn(DELETED, F.lit(False)), f"{batch}-compacted")
+        self._commits.write(rows.withColumn(DELETED, deleted), ADDED, batch)
+        if len(self._commits.current()) > self.compact_after:
+            self._commits.write(self.read().withColumn(DELETED, F.lit(False)), WHOLE, f"{batch}-compacted")
 
     def accumulate(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows``, one per key, into the stored rows of the same keys, reading only their partitions.
@@ -158,10 +172,20 @@ class KeyedTable:
         if batch in applied:
             return
         if applied:
-            partition_values = {name: F.collect_set(name) for name in self._versions.partition_by}
+            partition_values = {name: F.collect_set(name) for name in self._commits.partition_by}
             rows, touched = materialize_and_measure(rows, **partition_values)
-            stored = self.read(matching=rows)
+            stored = self.read_keys(rows)
             for name, values in touched.items():
                 stored = stored.where(F.col(name).isin(list(values)) | F.col(name).isNull())
             rows = combine(rows.unionByName(stored))
         self.upsert(rows, batch)
+
+    def _newest(self, commits: Sequence[_Commit], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._commits.scan(commits)
+        if wanted is not None:
+            rows = join_null_safe(rows, wanted.select(*self.keys), self.keys, "left_semi")
+        if len(commits) > 1:
+            number = F.substring_index(COMMIT, ".", 1).cast("bigint")
+            values = [name for name in [*self.columns, DELETED] if name not in self.keys]
+            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, number).alias(name) for name in values))
+        return rows.where(~F.col(DELETED)).select(*self.columns)

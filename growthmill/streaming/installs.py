@@ -42,7 +42,8 @@ class FirstInstalls(LiveTable):
             return lookup_join(installs, ids, ["install_id"], how, sample_from=history)
 
         claims = history.select("install_id", "user_id")
-        undecided = arrived.select("install_id").distinct().join(self._contested.read(batch), "install_id", "left_anti")
+        already_contested = self._contested.read(before=batch)
+        undecided = arrived.select("install_id").distinct().join(already_contested, "install_id", "left_anti")
         self._contested.append(contested_keys(by_id(claims, undecided, "left_semi"), "install_id", "user_id"), batch)
 
         withdrawn = by_id(claims, self._contested.read_batch(batch), "left_semi")
