@@ -1,8 +1,8 @@
 """Forecasting the level at which a cohort's LTV stops growing.
 
-The curve is ``ceiling * (1 - exp(-((p + 1) / pace) ** shape))``, the Weibull growth curve. It is S-shaped when
-``shape`` exceeds 1 and flattens from the start otherwise, as most subscription cohorts do. A cohort's whole history
-is used, not only its first six months, because a plateau shows late.
+The first month is a lump, since everyone in the cohort pays in it. Growth after it follows a log-logistic S-curve,
+so LTV in period ``p`` is ``first month + growth * p**steepness / (p**steepness + half_period**steepness)``. A
+cohort's whole history is used, not only its first six months, because a plateau shows late.
 """
 
 from __future__ import annotations
@@ -16,22 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions.dates import month_start, months_since
+from growthmill.functions.numbers import percent
 from growthmill.plans.ltv.cohorts import cohort_ltv
 from growthmill.plans.ltv.forecast import HORIZON
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MIN_POINTS = 4
+MIN_POINTS = 3
 
-# The search covers paces from half a month to ten years, and shapes from strongly concave to a steep S.
-PACE_RANGE = (0.5, 120.0)
-SHAPE_RANGE = (0.3, 5.0)
+# Half of the growth may take from half a month to two years. A steepness of 1 flattens from the very start.
+HALF_PERIOD_RANGE = (0.5, 24.0)
+STEEPNESS_RANGE = (1.0, 6.0)
 GRID_POINTS = 33
 GRID_REFINEMENTS = 10
 
-# A ceiling is mostly extrapolation until the cohort has reached this share of it.
-RELIABLE_SHARE = 0.5
+# A cohort counts as levelled off once it has made this share of its growth.
+PLATEAU_SHARE = 0.9
 
 
 def smooth(series: np.ndarray) -> np.ndarray:
@@ -41,23 +42,22 @@ def smooth(series: np.ndarray) -> np.ndarray:
 
 
 def fit_growth_curve(values: np.ndarray) -> tuple[float, float, float, float]:
-    """The ceiling, pace and shape that best fit one cohort's smoothed monthly LTV, and the root mean squared error.
+    """The growth, half period and steepness that best fit one cohort's smoothed LTV, and the root mean squared error.
 
-    The best ceiling for a pace and shape has a closed form, so only those two are searched, on a shrinking grid.
+    The best growth for the other two has a closed form, so only those are searched, on a shrinking grid.
     Candidate curves are smoothed like the data; otherwise smoothing would bias the fit wherever the curve bends.
     """
-    target, months = smooth(values), np.arange(1, len(values) + 1)
-    limits = np.log([PACE_RANGE, SHAPE_RANGE])
-    ranges = limits
+    target, periods = smooth(values - values[0]), np.arange(len(values))
+    ranges = limits = np.log([HALF_PERIOD_RANGE, STEEPNESS_RANGE])
     for _ in range(GRID_REFINEMENTS):
         grid = np.stack(np.meshgrid(*(np.linspace(*bounds, GRID_POINTS) for bounds in ranges))).reshape(2, -1, 1)
-        curves = smooth(-np.expm1(-((months / np.exp(grid[0])) ** np.exp(grid[1]))))
-        ceilings = curves @ target / (curves**2).sum(axis=1)
-        errors = ((ceilings[:, None] * curves - target) ** 2).mean(axis=1)
+        half_period, steepness = np.exp(grid)
+        curves = smooth(1 - 1 / (1 + (periods / half_period) ** steepness))
+        growth = curves @ target / (curves**2).sum(axis=1)
+        errors = ((growth[:, None] * curves - target) ** 2).mean(axis=1)
         best = errors.argmin()
         ranges = np.clip(grid[:, best] + np.diff(ranges) * [-0.25, 0.25], limits[:, :1], limits[:, 1:])
-    pace, shape = np.exp(grid[:, best, 0])
-    return ceilings[best], pace, shape, np.sqrt(errors[best])
+    return growth[best], half_period[best, 0], steepness[best, 0], np.sqrt(errors[best])
 
 
 def complete_months(events: DataFrame) -> DataFrame:
@@ -81,29 +81,34 @@ def complete_months(events: DataFrame) -> DataFrame:
 
 
 def saturation_forecast(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """One row per cohort with enough ``history``: its curve, its ceiling and when it will be nearly reached.
+    """One row per cohort with at least three months of ``history``: its curve and where that leads.
 
-    ``ltv_predicted`` is the curve ``horizon`` months after the history ends. ``period_at_95_pct`` is the first
-    period in which the curve reaches 95% of the ceiling.
+    ``ltv_ceiling`` is the level that the curve approaches, and ``reached_pct`` how much of it has been earned;
+    the lower that is, the more the ceiling rests on extrapolation. ``plateau_period`` is when 90% of the growth
+    is done, and ``ltv_predicted`` the curve ``horizon`` months after the history ends.
     """
 
-    @F.pandas_udf("ltv_ceiling double, pace double, shape double, rmse double")
+    @F.pandas_udf("growth double, half_period double, steepness double, rmse double")
     def fit(series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([fit_growth_curve(values) for values in series])
 
-    ceiling, pace, shape, points = (F.col(name) for name in ("ltv_ceiling", "pace", "shape", "points"))
-    reached = F.try_divide(F.col("ltv_latest"), ceiling)
+    history, points, latest = F.col("history"), F.size("history"), F.element_at("history", -1)
+    growth, half_period, steepness = F.col("fit.growth"), F.col("fit.half_period"), F.col("fit.steepness")
+    ceiling = history[0] + growth
+    plateau = F.ceil(half_period * (PLATEAU_SHARE / (1 - PLATEAU_SHARE)) ** (1 / steepness))
     return (
-        histories.where(F.size("history") >= MIN_POINTS)
-        .withColumn("fit", fit("history"))
-        .withColumns({"points": F.size("history"), "ltv_latest": F.element_at("history", -1)})
-        .select("cohort_month", "points", "ltv_latest", "fit.*")
-        .withColumns(
-            {
-                "ltv_predicted": -ceiling * F.expm1(-(((points + horizon) / pace) ** shape)),
-                "period_at_95_pct": (F.ceil(pace * F.log(F.lit(20.0)) ** (1 / shape)) - 1).cast("int"),
-                "reached_pct": 100 * reached,
-                "ceiling_is_reliable": F.coalesce(reached >= RELIABLE_SHARE, F.lit(False)),
-            }
+        histories.where(points >= MIN_POINTS)
+        .withColumn("fit", fit(history))
+        .select(
+            "cohort_month",
+            points.alias("points"),
+            latest.alias("ltv_latest"),
+            ceiling.alias("ltv_ceiling"),
+            percent(latest, ceiling).alias("reached_pct"),
+            F.when(growth == 0, 0).otherwise(plateau).cast("int").alias("plateau_period"),
+            (ceiling - growth / (1 + ((points - 1 + horizon) / half_period) ** steepness)).alias("ltv_predicted"),
+            half_period,
+            steepness,
+            "fit.rmse",
         )
     )

@@ -48,10 +48,13 @@ def test_a_horizon_must_be_positive(spark):
         forecast.linear_forecast(frame(spark, LTV, []), horizon=0)
 
 
-@pytest.mark.parametrize(("pace", "shape"), [(4.0, 0.8), (6.0, 2.5), (10.0, 1.0)])
-def test_the_growth_curve_recovers_a_known_ceiling(pace, shape):
-    values = 5_000 * (1 - np.exp(-((np.arange(1, 11) / pace) ** shape)))
-    assert saturation.fit_growth_curve(values)[:3] == pytest.approx((5_000, pace, shape), rel=0.01)
+@pytest.mark.parametrize(("half_period", "steepness"), [(2.0, 1.2), (6.0, 3.5), (8.0, 1.0)])
+def test_the_growth_curve_recovers_a_known_ceiling(spark, half_period, steepness):
+    rising = np.arange(16.0) ** steepness
+    curve = 1_000 + 4_000 * rising / (rising + half_period**steepness)
+    histories = frame(spark, "cohort_month date, history array<double>", [("2025-01-01", curve[:10].tolist())])
+    found = saturation.saturation_forecast(histories).select("ltv_ceiling", "ltv_predicted", "half_period", "steepness")
+    assert tuple(found.first()) == pytest.approx((5_000, curve[15], half_period, steepness), rel=0.01)
 
 
 def test_the_growth_curve_beats_a_line_on_held_out_months(spark):
