@@ -49,6 +49,7 @@ OPTIONS = {
     "output_dir": ("--output", {"required": True, "help": "folder for the results; give it again to resume"}),
     "today": ("--today", {"type": dt.date.fromisoformat, "default": dt.date.today(), "help": "as YYYY-MM-DD"}),
     "seed": ("--seed", {"type": int, "default": DEFAULT_SEED}),
+    "multiline": ("--single-line", {"action": "store_false", "help": "no value holds a line break; split big files"}),
     "genre": ("--genre", {"help": "the genre whose buyers are listed"}),
     "stop_words": ("--stop-words", {"nargs": "*", "help": "words to leave out of word counts"}),
     "files_per_batch": ("--files-per-batch", {"type": int}),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from growthmill.functions.numbers import finite, or_zero
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.ordered import running_sum, with_running
-from growthmill.operators.reshaping import count_rows
+from growthmill.operators.reshaping import count_rows, pack_keys, unpack_keys
 from growthmill.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -25,7 +25,7 @@ def describe(
     ranked by a running total that large groups compute in slices, and the wanted ranks are picked out.
     """
     value, rows, total = F.col("value"), F.col("rows"), F.col("value_count")
-    numbers = df.select(F.struct(F.lit(0), *keys).alias("group"), finite(F.col(column)).alias("value"))
+    numbers = df.select(pack_keys(keys), finite(F.col(column)).alias("value"))
     tally = materialize(numbers.groupBy("group", "value").agg(F.count(value).alias("rows")))
     totals = tally.groupBy("group").agg(
         F.sum(rows).alias("value_count"), F.try_divide(F.sum(value * rows), F.sum(rows)).alias("mean_value")
@@ -51,7 +51,7 @@ def describe(
             F.max(value).alias("max_value"),
         )
     )
-    return summary.select(*(F.col("group")[key].alias(key) for key in keys), *summary.columns[1:])
+    return summary.select(*unpack_keys(keys), *summary.columns[1:])
 
 
 def approximate_percentiles(

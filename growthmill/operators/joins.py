@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from growthmill.operators.skew import HotKeys, find_hot_keys, fits_broadcast
-from growthmill.workspace import shuffle_width
+from growthmill.operators.skew import HotKeys, find_hot_keys, fits_broadcast, piece_count
 
 SALT = "_salt"
-SALTS_PER_TASK = 4
 MAX_SALTS = 4_096
 
 
@@ -43,7 +41,7 @@ def lookup_join(
     keys = list(keys)
     hot = HotKeys() if fits_broadcast(lookup) else find_hot_keys(facts if sample_from is None else sample_from, keys)
     if hot:
-        salts = min(MAX_SALTS, SALTS_PER_TASK * shuffle_width(facts.sparkSession))
+        salts = min(MAX_SALTS, piece_count(facts))
         # The partition number separates exact copies. Unlike a random salt, both parts repeat when a task is retried.
         plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
         scatter = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(salts))

@@ -1,9 +1,9 @@
-"""Bootstrap intervals and permutation tests whose cost does not grow with the number of rows.
+"""Bootstrap intervals and permutation tests that read the rows once, however many resamples they take.
 
 A resample matters only through how often it takes each distinct value. So the table is first reduced to a tally
 of values, and those counts are drawn directly from their exact distribution: multinomial for the bootstrap,
 multivariate hypergeometric for a permutation. A long tally is split into blocks; a resample's size is shared out
-among the blocks and then drawn within each, so no task sees more than one block.
+among the blocks and then drawn within each, so a task needs one block at a time.
 
 Generators are seeded from the caller's seed and the group, block and replicate numbers. Results therefore do not
 depend on row order, partitioning or retried tasks.
@@ -22,11 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions.numbers import finite, or_zero
+from growthmill.operators.reshaping import pack_keys, unpack_keys
 from growthmill.workspace import materialize_and_measure, shuffle_width
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+REPLICATES = 5_000
+LEVEL = 0.95
+
 VALUES_PER_BLOCK = 1_000
 REPLICATES_PER_CHUNK = 250
 DRAWS_PER_TASK = 250_000
@@ -61,7 +65,7 @@ def _generator(*numbers: int) -> np.random.Generator:
     return np.random.default_rng([int(number) % 2**64 for number in numbers])
 
 
-def interval_ends(level: float) -> list[float]:
+def interval_ends(level: float = LEVEL) -> list[float]:
     """The two fractions between which a central interval lies."""
     return [(1 - level) / 2, (1 + level) / 2]
 
@@ -89,9 +93,9 @@ def with_rate_interval(
     keys: Sequence[str],
     trials: str,
     successes: str,
-    replicates: Column | int = 5_000,
+    replicates: Column | int = REPLICATES,
     seed: int = 0,
-    level: float = 0.95,
+    level: float = LEVEL,
 ) -> DataFrame:
     """Add ``ci_lower`` and ``ci_upper``, the percentile-bootstrap interval of each row's success rate."""
     draws = F.col("_draws")
@@ -107,7 +111,7 @@ def with_rate_interval(
 
 
 def bootstrap_mean_interval(
-    df: DataFrame, keys: Sequence[str], outcome: str, replicates: int = 5_000, seed: int = 0, level: float = 0.95
+    df: DataFrame, keys: Sequence[str], outcome: str, replicates: int = REPLICATES, seed: int = 0, level: float = LEVEL
 ) -> DataFrame:
     """Each group's ``row_count``, ``mean`` and its percentile-bootstrap interval, over the finite outcomes."""
     rows, value = F.col("rows"), F.col("value")
@@ -126,7 +130,7 @@ def bootstrap_mean_interval(
         return F.least(F.greatest(total / F.col("row_count"), "smallest"), "largest")
 
     return observed.join(bounds, "group").select(
-        *(F.col("group")[key].alias(key) for key in keys),
+        *unpack_keys(keys),
         "row_count",
         as_mean(F.col("total")).alias("mean"),
         as_mean(F.col("bounds")[0]).alias("ci_lower"),
@@ -135,7 +139,7 @@ def bootstrap_mean_interval(
 
 
 def permuted_differences(
-    df: DataFrame, is_treated: Column, outcome: str, replicates: int = 5_000, seed: int = 0
+    df: DataFrame, is_treated: Column, outcome: str, replicates: int = REPLICATES, seed: int = 0
 ) -> DataFrame:
     """Reassign the two arms at random, keeping their sizes; no rows if an arm has no finite outcome.
 
@@ -174,9 +178,8 @@ def permutation_p_value(differences: DataFrame) -> Column:
 
 def _tally(df: DataFrame, keys: Sequence[str], outcome: str, in_sample: Column) -> DataFrame:
     """``rows`` per ``group`` and finite ``value``; ``sampled`` of them count toward the size of a resample."""
-    group = F.struct(F.lit(0), *keys).alias("group")
     return (
-        df.select(group, finite(F.col(outcome)).alias("value"), in_sample.alias("in_sample"))
+        df.select(pack_keys(keys), finite(F.col(outcome)).alias("value"), in_sample.alias("in_sample"))
         .where(F.col("value").isNotNull())
         .groupBy("group", "value")
         .agg(F.count("*").alias("rows"), F.count_if("in_sample").alias("sampled"))

@@ -21,6 +21,16 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def pack_keys(keys: Sequence[str]) -> Column:
+    """The keys as one column, ``group``, on which null joins null. The constant field allows for no keys at all."""
+    return F.struct(F.lit(0), *keys).alias("group")
+
+
+def unpack_keys(keys: Sequence[str]) -> list[Column]:
+    """The columns that :func:`pack_keys` packed."""
+    return [F.col("group")[key].alias(key) for key in keys]
+
+
 def count_rows(df: DataFrame, keys: Sequence[Column | str], name: str = "row_count") -> DataFrame:
     """The number of rows for each combination of keys, null included."""
     return df.groupBy(*keys).agg(F.count("*").alias(name))

@@ -1,4 +1,4 @@
-"""Finding keys too large for one task, and cutting them into ordered slices.
+"""Dividing work evenly: judging a table's size, finding keys too large for one task, and cutting them into slices.
 
 Samples only decide how work is divided. Every row is processed and results are exact whatever a sample shows.
 """
@@ -17,27 +17,50 @@ from growthmill.workspace import shuffle_width
 
 SLICE = "_slice"
 
+# Work is divided into this many pieces per task, so that it evens out although hashing places them at random.
+PIECES_PER_TASK = 4
+
+# A key is hot if it is larger than one such piece and has enough rows to show clearly in the sample.
 KEY_SAMPLE_FRACTION = 0.01
-HOT_KEY_ROWS = 5_000
+MIN_HOT_KEY_ROWS = 5_000
 
 # A key outside the largest thousand holds under a thousandth of the table, which one task can take.
 MAX_HOT_KEYS = 1_000
 
 MIN_SLICE_ROWS = 500
 MAX_SLICES = 10_000
-SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 20
 
+# Text work is worth a task of its own from the first size on. From the second, files split well enough unaided.
+MIN_BYTES_PER_TASK = 256 * 2**10
+SPLITTABLE_BYTES = 32 * 2**20
+
 EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a table's size. It comes from file sizes, so no job runs."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit, so that it will broadcast the table in a join."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether a table is within the session's limit, so that Spark will broadcast it in a join."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def piece_count(df: DataFrame) -> int:
+    """Into how many pieces a shuffle of this session is best divided."""
+    return PIECES_PER_TASK * shuffle_width(df.sparkSession)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Before costly per-row work, share out a table whose few files would leave cores idle. A large one is left be."""
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return df.repartition(tasks) if tasks > 1 and size < cores * SPLITTABLE_BYTES else df
 
 
 @dataclass(frozen=True)
@@ -65,17 +88,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(rows=rows if rows >= 2 * MIN_SLICE_ROWS else 0)
     if fits_broadcast(df):
         return HotKeys()
-    largest = (
-        df.select(*keys)
-        .sample(KEY_SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * KEY_SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    sampled = dict(largest.collect())
-    return HotKeys(tuple(sampled), int(sum(sampled.values()) / KEY_SAMPLE_FRACTION))
+    hashes = df.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).limit(1 + MAX_HOT_KEYS).collect())
+    sample_size = counts.pop(None, 0)
+    threshold = max(sample_size / piece_count(df), MIN_HOT_KEY_ROWS * KEY_SAMPLE_FRACTION)
+    hot = {key: count for key, count in counts.items() if count >= threshold}
+    return HotKeys(tuple(hot), int(sum(hot.values()) / KEY_SAMPLE_FRACTION))
 
 
 @dataclass(frozen=True)
@@ -116,7 +134,7 @@ class Slicing:
 
 def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], hot: HotKeys) -> Slicing:
     """Choose cut points for the ``hot`` keys from a sample of bounded size."""
-    wanted = min(MAX_SLICES, SLICES_PER_TASK * shuffle_width(df.sparkSession), hot.rows // MIN_SLICE_ROWS)
+    wanted = min(MAX_SLICES, piece_count(df), hot.rows // MIN_SLICE_ROWS)
     sample_size = wanted * SAMPLES_PER_SLICE
     parts = (part.alias(f"_order{index}") for index, part in enumerate(order))
     position = F.when(hot.matches(keys), F.struct(*keys, *parts))

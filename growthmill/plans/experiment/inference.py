@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from growthmill.functions.numbers import chi_square_tail
 from growthmill.operators.distributions import histogram
 from growthmill.operators.resampling import (
+    REPLICATES,
     interval_ends,
     permutation_p_value,
     permuted_differences,
@@ -18,7 +19,6 @@ from growthmill.operators.resampling import (
 )
 from growthmill.plans.experiment.conversion import ARMS, TREATMENT, arms_side_by_side, conversion_counts, in_trial
 
-REPLICATES = 5_000
 STABILITY_REPLICATES = (100, 500, 1_000, 5_000, 10_000)
 SMALLEST_REPORTED_P_VALUE = 1e-12
 
@@ -54,7 +54,7 @@ def lift_interval(users: DataFrame, seed: int, target_pct: float = TARGET_LIFT_P
     bounds = (
         F.percentile(figure, fraction).alias(f"{name}_{end}")
         for name, figure in {"diff": "observed_diff", "lift_pct": "lift_pct"}.items()
-        for end, fraction in zip(("lower", "upper"), interval_ends(0.95))
+        for end, fraction in zip(("lower", "upper"), interval_ends())
     )
     on_target = F.avg((F.col("lift_pct") >= target_pct).cast("int")).alias("share_meeting_target")
     return arms_side_by_side(resamples, ["replicate"]).agg(*bounds, on_target)

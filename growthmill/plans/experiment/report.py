@@ -16,10 +16,15 @@ from growthmill.sources.tables import SCHEMAS
 PREVIEW_ROWS = 5
 
 
-def run(spark: SparkSession, input_csv: str, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Write the report for a CSV export of the experiment and return its final figures."""
+def run(
+    spark: SparkSession, input_csv: str, output_dir: str, seed: int = DEFAULT_SEED, multiline: bool = True
+) -> DataFrame:
+    """Write the report for a CSV export of the experiment and return its final figures.
+
+    Turn ``multiline`` off if no value holds a line break, so that even one huge file is read in parallel.
+    """
     report = ReportFolder(spark, output_dir, [input_csv], seed=seed)
-    users = report.write("users", lambda: read_csv(spark, input_csv, SCHEMAS["ab_users"]))
+    users = report.write("users", lambda: read_csv(spark, input_csv, SCHEMAS["ab_users"], multiline))
     measures = users.drop("row_index", "user_id")
 
     evidence = report.write_all(

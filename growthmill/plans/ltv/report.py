@@ -11,12 +11,15 @@ from growthmill.sources.tables import SCHEMAS
 from growthmill.workspace import materialize
 
 
-def run(spark: SparkSession, input_csv: str, output_dir: str) -> DataFrame:
-    """Write the report for a CSV file or folder of billing events, and return actuals and forecasts."""
+def run(spark: SparkSession, input_csv: str, output_dir: str, multiline: bool = True) -> DataFrame:
+    """Write the report for a CSV file or folder of billing events, and return actuals and forecasts.
+
+    Turn ``multiline`` off if no value holds a line break, so that even one huge file is read in parallel.
+    """
     report = ReportFolder(spark, output_dir, [input_csv])
 
     def actual_ltv() -> DataFrame:
-        events = read_csv(spark, input_csv, SCHEMAS["subscription_events"])
+        events = read_csv(spark, input_csv, SCHEMAS["subscription_events"], multiline)
         # The events are read several times, and text should be parsed only once.
         return cohorts.cohort_ltv(materialize(events.select(*cohorts.EVENT_COLUMNS, "event_name")))
 

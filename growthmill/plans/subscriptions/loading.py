@@ -74,6 +74,8 @@ class EventWarehouse:
     def load(self, inbox: str, deliveries: Sequence[str] | None = None) -> None:
         """Load the named deliveries, or all in the inbox, skipping those that are loaded already.
 
+        A delivery must be complete by the time its folder appears, since it is read only once.
+
         The ledger is written last and the steps before it can be repeated, so after a stop the next run may
         group the deliveries in any way.
         """

@@ -12,6 +12,7 @@ from growthmill.operators.ordered import running_sum, with_running
 from growthmill.operators.ranking import PLACE, top_k, top_k_per_group
 from growthmill.operators.reshaping import count_rows, crosstab, stack, value_counts
 from growthmill.operators.sketches import frequent_items
+from growthmill.operators.skew import spread_over_cores
 from growthmill.plans.titles.cleaning import DURATION_MARKER, UNKNOWN
 
 MOVIE, SHOW = "Movie", "TV Show"
@@ -126,7 +127,7 @@ def overview(types: DataFrame, genres: DataFrame, genres_by_type: DataFrame) ->
 
 
 def _one_row_per_word(titles: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    pieces = titles.withColumn("word", F.explode(text.split_words(F.col("description"))))
+    pieces = spread_over_cores(titles).withColumn("word", F.explode(text.split_words(F.col("description"))))
     return pieces.where(text.is_word(F.col("word"), stop_words))
 
 
@@ -147,5 +148,5 @@ def dominant_words(
     titles: DataFrame, stop_words: Collection[str] = STOP_WORDS, share: float = 0.002, error: float = 0.00035
 ) -> DataFrame:
     """The words that make up at least ``share`` of all descriptions, counted to within ``error`` of the total."""
-    words = frequent_items(_one_row_per_word(titles, stop_words), "word", share, error)
+    words = frequent_items(_one_row_per_word(titles.select("description"), stop_words), "word", share, error)
     return words.withColumnRenamed("total", "total_words")

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
+"""A Spark session for unattended jobs. Any other session gives the same results."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

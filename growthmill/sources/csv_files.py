@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from growthmill.operators.skew import spread_over_cores
 from growthmill.sources import files
 from growthmill.sources.tables import read_table
 from growthmill.workspace import scratch_folder
 
-DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# A quote inside a value is doubled. Without the last option, NUL would act as an escape and vanish from the text.
+DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file with line breaks inside values cannot be split, so files are kept small enough for one task each.
 ROWS_PER_FILE = 250_000
@@ -57,5 +59,5 @@ def read_csv(
 def export_table(spark: SparkSession, data_dir: str, name: str) -> str:
     """Export an input table to a scratch CSV folder, for a job that takes CSV, and return the folder."""
     path = f"{scratch_folder(spark, 'export')}/{name}"
-    write_csv(read_table(spark, data_dir, name), path)
+    write_csv(spread_over_cores(read_table(spark, data_dir, name)), path)
     return path

@@ -35,11 +35,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
-    """File count, size and modification time: enough to notice that an input has been replaced."""
+def signature(spark: SparkSession, path: str) -> list[tuple[int, int, int]]:
+    """File count, size and modification time of each match of a path: enough to notice that an input has changed."""
     system, location = locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime()
+    matches = system.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(f"No input at {path}")
+    summaries = ((system.getContentSummary(match.getPath()), match.getModificationTime()) for match in matches)
+    return [(summary.getFileCount(), summary.getLength(), modified) for summary, modified in summaries]
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

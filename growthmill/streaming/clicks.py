@@ -18,7 +18,10 @@ JOB_DAY = ["job_id", "click_date", "click_month"]
 
 
 class ClickRevenue(LiveTable):
-    """Clicks and revenue per job and day. A late click is priced as of its own time and corrects its own day."""
+    """Clicks and revenue per job and day. A late click is priced as of its own time and corrects its own day.
+
+    ``jobs`` and ``price_log`` must be complete for the clicks that arrive: a billed click is never repriced.
+    """
 
     def __init__(self, spark: SparkSession, path: str, jobs: DataFrame, price_log: DataFrame) -> None:
         super().__init__(spark, path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthmill.operators.joins import join_within_days, lookup_join, not_in
-from growthmill.operators.skew import find_hot_keys, fits_broadcast
+from growthmill.operators.skew import find_hot_keys, fits_broadcast, spread_over_cores
 from tests.support import assert_rows, frame, largest_task_share
 
 
@@ -49,6 +49,12 @@ def test_broadcasts_follow_the_sessions_limit(spark, at_scale):
     assert not fits_broadcast(at_scale.range(1_000))
 
 
+def test_only_middling_tables_are_spread_over_the_cores(spark):
+    tiny, middling, huge = (spark.range(rows, numPartitions=1) for rows in (10, 10**6, 10**12))
+    assert spread_over_cores(tiny) is tiny and spread_over_cores(huge) is huge
+    assert spread_over_cores(middling).rdd.getNumPartitions() == min(30, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("days", [0, 7])
 def test_join_within_days_equals_an_inequality_join(at_scale, days):
     starts = at_scale.range(60).selectExpr("nullif(id % 3, 2) AS key", "date_add(DATE'1969-12-10', int(id)) AS start")

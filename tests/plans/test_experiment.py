@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from growthmill.plans.experiment import conversion, models, queries, report
+from growthmill.plans.experiment import conversion, inference, models, queries, report
 from growthmill.plans.experiment.ingest import read_export
 from growthmill.sources.csv_files import export_table
 from growthmill.sources.tables import read_table
@@ -147,6 +147,21 @@ def test_an_experiment_without_users(spark, empty_data):
     assert_rows(queries.ab_uplift_scores(spark, empty_data), [])
 
 
+def test_a_missing_arm_leaves_only_its_own_figures_null(spark):
+    users = frame(spark, "test_group string, converted boolean", [("ad", True), ("ad", True), ("psa", None)])
+    permuted = inference.permuted_outcomes(users, "converted", seed=1)
+    figures = inference.verdict(inference.bootstrap_intervals(users, seed=1), permuted)
+    assert_rows(figures, [(2, 0, 1.0, None, 1.0, 1.0, *[None] * 5)])
+
+
+def test_when_nobody_converts_every_reassignment_ties(spark):
+    users = frame(spark, "test_group string, converted boolean", [("ad", False), ("ad", False), ("psa", False)])
+    assert_rows(inference.permutation_test(users, "converted", seed=1), [(2, 1, 0.0, 1.0)])
+    assert_rows(inference.chi_square_test(users), [(2, 0, 1, 0, None, None)])
+    bins = inference.null_histogram(inference.permuted_outcomes(users, "converted", seed=1))
+    assert_rows(bins.where("replicate_count > 0"), [(26, 0.0, 0.02, 5_000)])
+
+
 def test_the_conversion_model_equals_newtons_method_on_the_rows(spark):
     data_dir = sample_data("sf0.01")
     design = "SELECT 1, test_group = 'ad', ln(1 + total_ads), converted FROM ab_users"

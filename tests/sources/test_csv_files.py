@@ -11,7 +11,7 @@ from growthmill.sources import csv_files
 from growthmill.sources.csv_files import read_csv, write_csv
 from tests.support import assert_rows, frame
 
-TROUBLESOME = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "#", "NA", "null", "é", "😀", "\N{BOM}", "a"]
+TROUBLESOME = [*'a",\\\n\r\t\0 #é😀\N{BOM}', '""', '\\"', "\r\n", "NA", "null"]
 TEXT = st.none() | st.lists(st.sampled_from(TROUBLESOME), max_size=5).map("".join)
 
 

@@ -62,6 +62,11 @@ def largest_task_share(df: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def published(folder: Path | str) -> set[str]:
     """The names of the tables in a job's output folder."""
     return {name for name in os.listdir(folder) if name[0] not in "_."}

@@ -23,6 +23,7 @@ def test_options_become_the_jobs_parameters():
 
     assert parsed("acquisition --today 2025-02-20")["today"] == dt.date(2025, 2, 20)
     assert parsed("experiment --seed 7") == {"command": "experiment", "input_csv": "in", "output_dir": "out", "seed": 7}
+    assert parsed("ltv --single-line")["multiline"] is False
     assert "genre" not in parsed("store-sales")
     with pytest.raises(SystemExit):
         parsed("billing --seed 7")

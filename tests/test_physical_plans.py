@@ -11,21 +11,11 @@ from growthmill.plans.billing import queries as billing
 from growthmill.plans.store import queries as store
 from growthmill.plans.subscriptions import queries as subscriptions
 from growthmill.plans.titles import queries as titles
-from tests.statements import QUERIES
-from tests.support import sample_data
+from tests.support import physical_plan, sample_data
 
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-
-def plan_of(spark, query, scale="sf0.01") -> str:
-    execution = query(spark, sample_data(scale))._jdf.queryExecution()
-    return spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
-
-
-@pytest.mark.parametrize("query", QUERIES)
-def test_no_query_pairs_all_rows_or_calls_python_per_row(spark, query):
-    plan = plan_of(spark, query, "sf0.001")
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+def plan_of(spark, query) -> str:
+    return physical_plan(query(spark, sample_data("sf0.01")))
 
 
 def test_clicks_are_shuffled_once_and_joined_only_to_the_bounded_carry_table(at_scale):

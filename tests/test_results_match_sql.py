@@ -8,10 +8,13 @@ import pytest
 
 from growthmill.sources.tables import SCHEMAS, table_path
 from tests.statements import JOBS, QUERIES
-from tests.support import assert_matches_sql, database, sample_data
+from tests.support import assert_matches_sql, database, physical_plan, sample_data
 
 STATEMENTS = JOBS | QUERIES
 
+# No result may be reached by pairing all rows or by calling Python once per row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 # Queries with a join or window that has to split hot keys.
 SENSITIVE_TO_SKEW = {
     "first_touch_attribution",
@@ -67,6 +70,8 @@ def comparisons(request, spark, at_scale, awkward_data, empty_data, skewed_data)
 
     def compare(query, data):
         result = query(at_scale if data == "skewed" else spark, folders[data])
+        plan = physical_plan(result)
+        assert [operator for operator in UNSCALABLE if operator in plan] == []
         assert_matches_sql(result, folders[data], STATEMENTS[query])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
