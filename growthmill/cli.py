@@ -24,20 +24,20 @@ from growthmill.plans.titles import report as titles
 from growthmill.session import build_session
 from growthmill.streaming import jobs as live
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    "acquisition": acquisition.run,
-    "billing": billing.run,
-    "subscriptions": subscriptions.run,
-    "load-events": loading.run,
-    "ltv": ltv.run,
-    "experiment": experiment.run,
-    "quality": quality.run,
-    "clean-listings": listings.run,
-    "clean-titles": titles.run_cleaning,
-    "explore-titles": titles.run_exploration,
-    "store-sales": store.run,
-    "store-migration": migration.run,
-    "stream": live.run,
+JOBS: dict[str, tuple[Callable[..., DataFrame], str]] = {
+    "acquisition": (acquisition.run, "audit installs, cards and spend, and report conversion, cost and return"),
+    "billing": (billing.run, "price every click and roll the revenue up to root categories"),
+    "subscriptions": (subscriptions.run, "write the payment funnel and one summary per user"),
+    "load-events": (loading.run, "load new CSV deliveries of billing events into a monthly table"),
+    "ltv": (ltv.run, "compute and forecast the lifetime value of monthly cohorts"),
+    "experiment": (experiment.run, "profile an A/B export and test whether its arms differ"),
+    "quality": (quality.run, "run every data-quality audit"),
+    "clean-listings": (listings.run, "clean a CSV of scraped rentals"),
+    "clean-titles": (titles.run_cleaning, "clean a CSV of films and series"),
+    "explore-titles": (titles.run_exploration, "write the tables behind the charts of the cleaned titles"),
+    "store-sales": (store.run, "write the music store's standard reports"),
+    "store-migration": (migration.run, "store the music store's tables and migrate their schema"),
+    "stream": (live.run, "start or resume a live job on tables that keep receiving files"),
 }
 
 # The option behind each parameter that a job may have. One without a default here keeps the job's own.
@@ -60,9 +60,8 @@ OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands take the parameters of their jobs."""
     parser = argparse.ArgumentParser(prog="growthmill", description="Product and marketing analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in JOBS.items():
-        summary = inspect.getdoc(job).splitlines()[0]
+    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
+    for name, (job, summary) in JOBS.items():
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         for parameter in list(inspect.signature(job).parameters)[1:]:
             flag, settings = OPTIONS[parameter]
@@ -73,5 +72,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its main result."""
     arguments = vars(build_parser().parse_args(argv))
-    job = JOBS[arguments.pop("command")]
+    job, _ = JOBS[arguments.pop("command")]
     job(build_session(), **arguments).show(truncate=40)

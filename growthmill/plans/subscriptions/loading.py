@@ -80,7 +80,7 @@ class EventWarehouse:
         group the deliveries in any way.
         """
         offered = list_deliveries(self.spark, inbox) if deliveries is None else deliveries
-        pending = sorted(set(offered) - self._loaded_among(offered))
+        pending = _absent_from(self.ledger, offered)
         if not pending:
             return
         batch = hashlib.sha256("/".join(pending).encode()).hexdigest()[:16]
@@ -91,8 +91,8 @@ class EventWarehouse:
             self.events.accumulate(_first_arrivals(rows.where(is_good)), batch, _first_arrivals)
 
         def set_bad_rows_aside() -> None:
-            already_there = self.quarantine.read().select("delivery").distinct()
-            self.quarantine.append(rows.where(~is_good).join(already_there, "delivery", "left_anti"), batch)
+            is_new = F.col("delivery").isin(_absent_from(self.quarantine, pending))
+            self.quarantine.append(rows.where(~is_good & is_new), batch)
 
         run_concurrently(self.spark, [merge_events, set_bad_rows_aside])
         counts = rows.groupBy("delivery", "event_month").agg(
@@ -113,10 +113,6 @@ class EventWarehouse:
             )
         )
 
-    def _loaded_among(self, deliveries: Sequence[str]) -> set[str]:
-        loaded = self.ledger.read().where(F.col("delivery").isin(list(deliveries))).select("delivery").distinct()
-        return {row["delivery"] for row in loaded.collect()}
-
     def _read(self, inbox: str, deliveries: Sequence[str]) -> DataFrame:
         rows = read_csv(
             self.spark,
@@ -129,6 +125,11 @@ class EventWarehouse:
         return rows.withColumns({"event_month": month_start(F.col("event_timestamp")), "reason": rejection_reason()})
 
 
+def _absent_from(table: StoredTable, deliveries: Sequence[str]) -> list[str]:
+    present = table.read().where(F.col("delivery").isin(list(deliveries))).select("delivery").distinct()
+    return sorted(set(deliveries) - {row["delivery"] for row in present.collect()})
+
+
 def _first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
 

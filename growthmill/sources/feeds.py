@@ -15,6 +15,9 @@ from growthmill.workspace import scratch_folder
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
+# By default Spark silently skips a file whose time stamp is a week older than the newest that it has read.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,7 +31,7 @@ class Feed:
     def stream(self) -> DataFrame:
         """The files there now and all that arrive later, as a streaming DataFrame."""
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_AGE).parquet(self.path)
 
     def batches(self) -> Iterator[DataFrame]:
         """The files there now, in name order, one DataFrame per batch."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from growthmill.streaming.clicks import ClickRevenue, hourly_activity
 from growthmill.streaming.installs import FirstInstalls
 from tests.support import assert_matches_sql, assert_rows, frame, sample_data, write_tables
 
+YEARS_AGO = 1_000_000_000
+
 # Each job's result table, the statement that it must agree with, and the view of the table to compare.
 EXPECTED = {
     "click-revenue": ("revenue", DAILY_JOB_REVENUE, None),
@@ -44,6 +47,7 @@ def test_shuffled_arrival_and_restarts_change_nothing(spark, tmp_path, stopped_w
     def run():
         return jobs.run(spark, job, str(data_dir), str(output), files_per_batch=1)
 
+    settings = spark.conf.getAll
     deliver(tables, 0, of=1)
     deliver(feeds, 0, of=3)
     deliver(feeds, 1, of=3)
@@ -54,8 +58,11 @@ def test_shuffled_arrival_and_restarts_change_nothing(spark, tmp_path, stopped_w
     for record in (output / "checkpoint" / "commits").glob("*1*"):
         record.unlink()
     deliver(feeds, 2, of=3)
+    for late_file in data_dir.glob("*/2.parquet"):
+        os.utime(late_file, (YEARS_AGO, YEARS_AGO))
     result = run()
     assert_matches_sql(view(result) if view else result, str(data_dir), statement)
+    assert spark.conf.getAll == settings
 
 
 def test_a_contested_id_loses_its_attributions(spark, tmp_path):
