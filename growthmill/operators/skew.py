@@ -57,7 +57,7 @@ def piece_count(df: DataFrame) -> int:
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Before costly per-row work, share out a table whose few files would leave cores idle. A large one is left be."""
+    """Before costly per-row work, share out a table whose few files would leave cores idle. Large ones never move."""
     cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
     return df.repartition(tasks) if tasks > 1 and size < cores * SPLITTABLE_BYTES else df
@@ -90,6 +90,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys()
     hashes = df.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
     counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).limit(1 + MAX_HOT_KEYS).collect())
+    # A hash is never null, so the null entry is the roll-up's grand total.
     sample_size = counts.pop(None, 0)
     threshold = max(sample_size / piece_count(df), MIN_HOT_KEY_ROWS * KEY_SAMPLE_FRACTION)
     hot = {key: count for key, count in counts.items() if count >= threshold}

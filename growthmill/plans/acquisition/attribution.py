@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.functions.numbers import MONEY_TOTAL, money_sum, or_zero
+from growthmill.functions.numbers import money_sum, or_zero
 from growthmill.operators.audits import contested_keys
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.ranking import nulls_last
@@ -50,29 +50,20 @@ def with_cards(firsts: DataFrame, cards: DataFrame, days: int, count_earlier: bo
     """Add how many ``cards`` each user activated within ``days`` of the first install, and their ``credit_limits``.
 
     ``count_earlier`` also credits cards activated before the install. Every row of ``cards`` counts, so pass
-    them cleaned or raw as the metric requires.
+    them cleaned or raw as the metric requires. Every column of ``firsts`` is grouped on, so pass only those needed.
     """
-    # Summed per day first, so a user's list is no longer than the calendar however many cards they hold.
+    # Summed per day first, so a user brings no more rows to the join than the calendar has days.
     card_days = (
-        cards.dropna(subset=["user_id", "activated_card_date"])
-        .groupBy("user_id", F.col("activated_card_date").alias("day"))
-        .agg(F.count("*").alias("cards"), or_zero(money_sum("credit_limit_amount")).alias("limits"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("day", "cards", "limits")).alias("card_days"))
+        cards.where(F.col("user_id").isNotNull() & F.col("activated_card_date").isNotNull())
+        .groupBy(F.col("user_id").alias("holder"), "activated_card_date")
+        .agg(F.count("*").alias("cards"), money_sum("credit_limit_amount").alias("credit_limits"))
     )
-
-    def in_window(entry: Column) -> Column:
-        wait = F.datediff(entry["day"], "installed_date")
-        return wait <= days if count_earlier else wait.between(0, days)
-
-    def credited(field: str, data_type: str) -> Column:
-        amounts, zero = F.filter("card_days", in_window)[field], F.lit(0).cast(data_type)
-        return F.coalesce(F.aggregate(amounts, zero, lambda total, amount: (total + amount).cast(data_type)), zero)
-
-    return firsts.join(card_days, "user_id", "left").select(
-        *firsts.columns,
-        credited("cards", "bigint").alias("cards"),
-        credited("limits", MONEY_TOTAL).alias("credit_limits"),
+    wait = F.datediff("activated_card_date", "installed_date")
+    in_window = wait <= days if count_earlier else wait.between(0, days)
+    return (
+        firsts.join(card_days, (F.col("user_id") == F.col("holder")) & in_window, "left")
+        .groupBy(*firsts.columns)
+        .agg(or_zero(F.sum("cards")).alias("cards"), or_zero(money_sum("credit_limits")).alias("credit_limits"))
     )
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,15 @@ from pyspark.sql import functions as F
 from growthmill.functions.numbers import money_ratio, money_sum, or_zero, rounded_percent
 from growthmill.operators.reshaping import count_rows, stack
 from growthmill.operators.sketches import distinct_to_date
-from growthmill.plans.acquisition.attribution import ATTRIBUTION_DAYS, REVENUE, with_cards
+from growthmill.plans.acquisition.attribution import ATTRIBUTION_DAYS, REVENUE, REVENUE_SHARE, first_touch, with_cards
 
 TOTAL_LABEL = "total"
 
 
+def _new_users(firsts: DataFrame, *attributes: str) -> DataFrame:
+    return firsts.select(*dict.fromkeys(["user_id", "installed_date", *attributes]))
+
+
 def reinstall_rates(clean: DataFrame, firsts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The share of installs that are not their user's first.
 
@@ -61,7 +66,7 @@ def conversion_rates(firsts: DataFrame, cards: DataFrame, by: Sequence[str], day
     """
     total, activated = or_zero(F.sum(F.greatest("cards", F.lit(1)))), or_zero(F.sum("cards"))
     return (
-        with_cards(firsts, cards, days, count_earlier=True)
+        with_cards(_new_users(firsts, *by), cards, days, count_earlier=True)
         .groupBy(*by)
         .agg(
             total.alias("total_installs"),
@@ -111,7 +116,7 @@ def cac_by_cohort(
     """Each day's spend over the cards of that day's new users, cheapest first. Days without spend have no row."""
     spend = costs.groupBy(F.col("cost_date").alias("cohort_date")).agg(money_sum("cost_amount").alias("total_cost"))
     activations = (
-        with_cards(firsts, distinct_cards, days, count_earlier=True)
+        with_cards(_new_users(firsts), distinct_cards, days, count_earlier=True)
         .groupBy(F.col("installed_date").alias("cohort_date"))
         .agg(F.sum("cards").alias("activated_users"))
     )
@@ -140,12 +145,19 @@ def approval_rates(distinct_cards: DataFrame, thresholds: Sequence[int] = (0, 60
     return distinct_cards.agg(*figures)
 
 
-def roi_by_source(attributed: DataFrame, costs: DataFrame) -> DataFrame:
-    """Return on spend per traffic source and in total, from the ``first_touch`` table.
+def roi_by_source(
+    firsts: DataFrame,
+    distinct_cards: DataFrame,
+    costs: DataFrame,
+    days: int = ATTRIBUTION_DAYS,
+    share: Decimal = REVENUE_SHARE,
+) -> DataFrame:
+    """Return on spend per traffic source and in total, with revenue credited to the source of the first install.
 
     Spend and revenue of unknown source are separate rows, since nothing says that they belong together.
     """
     cost, revenue = F.col("total_cost"), F.col("total_revenue")
+    attributed = first_touch(_new_users(firsts, "traffic_source"), distinct_cards, days, share)
     spend = costs.groupBy("traffic_source").agg(money_sum("cost_amount").alias("total_cost"))
     earned = attributed.where(F.col("cards") > 0).groupBy("traffic_source").agg(F.sum("revenue").alias("total_revenue"))
     sources = spend.join(earned, "traffic_source", "full").withColumns(
@@ -161,8 +173,9 @@ def total_last(roi: DataFrame) -> DataFrame:
     return roi.orderBy(source.eqNullSafe(TOTAL_LABEL), source.asc_nulls_last(), "total_cost")
 
 
-def daily_scorecard(attributed: DataFrame, costs: DataFrame) -> DataFrame:
+def daily_scorecard(firsts: DataFrame, distinct_cards: DataFrame, costs: DataFrame) -> DataFrame:
     """Spend, new users, cards, revenue and cost per card for every day and source that has users or spend."""
+    attributed = first_touch(_new_users(firsts, "traffic_source"), distinct_cards)
     users = attributed.withColumns({"cohort_date": F.col("installed_date"), "new_user": F.lit(1)})
     return (
         stack([users, costs.withColumnRenamed("cost_date", "cohort_date")])

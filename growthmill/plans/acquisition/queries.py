@@ -24,8 +24,8 @@ def _distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.clean_cards(read_table(spark, data_dir, "cards"))
 
 
-def _attributed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.first_touch(_firsts(spark, data_dir), _distinct_cards(spark, data_dir))
+def _users_cards_and_costs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _firsts(spark, data_dir), _distinct_cards(spark, data_dir), read_table(spark, data_dir, "costs")
 
 
 def acquisition_report(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DAY) -> DataFrame:
@@ -101,8 +101,7 @@ def activation_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cac_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of one card for each daily cohort, cheapest first."""
-    costs = read_table(spark, data_dir, "costs")
-    return metrics.cac_by_cohort(_firsts(spark, data_dir), _distinct_cards(spark, data_dir), costs)
+    return metrics.cac_by_cohort(*_users_cards_and_costs(spark, data_dir))
 
 
 def recent_activations(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DAY) -> DataFrame:
@@ -117,17 +116,18 @@ def approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's first install, reinstalls, and the cards and revenue of the following seven days."""
-    return _attributed(spark, data_dir).withColumnRenamed("cards", "cards_7d")
+    attributed = attribution.first_touch(_firsts(spark, data_dir), _distinct_cards(spark, data_dir))
+    return attributed.withColumnRenamed("cards", "cards_7d")
 
 
 def roi_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on spend per traffic source and in total, without writing the rest of the report."""
-    return metrics.roi_by_source(_attributed(spark, data_dir), read_table(spark, data_dir, "costs"))
+    return metrics.roi_by_source(*_users_cards_and_costs(spark, data_dir))
 
 
 def acquisition_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, new users, cards, revenue and cost per card for each day and traffic source."""
-    scorecard = metrics.daily_scorecard(_attributed(spark, data_dir), read_table(spark, data_dir, "costs"))
+    scorecard = metrics.daily_scorecard(*_users_cards_and_costs(spark, data_dir))
     return scorecard.withColumnRenamed("cards", "cards_7d")
 
 

@@ -38,7 +38,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, today: dt.date = R
     firsts = report.write("first_installs", lambda: attribution.first_installs(clean))
 
     results = report.write_all(
-        roi_by_source=lambda: metrics.roi_by_source(attribution.first_touch(firsts, distinct_cards), costs),
+        roi_by_source=lambda: metrics.roi_by_source(firsts, distinct_cards, costs),
         cac_by_cohort=lambda: metrics.cac_by_cohort(firsts, distinct_cards, costs),
         conversion_daily=lambda: metrics.conversion_daily(firsts, cards),
         conversion_daily_by_os=lambda: metrics.conversion_daily_by_os(firsts, cards),

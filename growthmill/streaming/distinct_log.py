@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.operators.joins import join_null_safe
+from growthmill.operators.reshaping import stack
+from growthmill.operators.skew import fits_broadcast
 from growthmill.sources.stored import StoredTable
 
 WEEK = "week"
@@ -30,8 +32,12 @@ class DistinctLog:
         dated = rows.where(F.col(self.time).isNotNull()).withColumn(WEEK, F.trunc(F.to_date(self.time), "week"))
         rows = dated.select(*self.table.schema.names)
         weeks = [row[WEEK] for row in rows.select(WEEK).distinct().collect()]
-        seen = self.read(weeks, before=batch)
-        self.table.append(join_null_safe(rows.distinct(), seen, seen.columns, "left_anti"), batch)
+        seen = self.table.read(before=batch).where(F.col(WEEK).isin(weeks))
+        if fits_broadcast(rows) and not fits_broadcast(seen):
+            # A small batch should not shuffle whole weeks.
+            seen = join_null_safe(seen, rows, rows.columns, "left_semi")
+        sightings = stack([rows, seen.withColumn("_seen", F.lit(True))]).groupBy(*rows.columns)
+        self.table.append(sightings.agg(F.count("_seen").alias("_seen")).where(F.col("_seen") == 0), batch)
         return weeks
 
     def added_by(self, batch: str) -> DataFrame:

@@ -14,7 +14,7 @@ from growthmill.plans.billing.sql import DAILY_JOB_REVENUE
 from growthmill.plans.subscriptions.sql import SUBSCRIPTION_STATES
 from growthmill.sources.tables import read_tables, table_path
 from growthmill.streaming import jobs, sql
-from growthmill.streaming.clicks import ClickRevenue, hourly_activity
+from growthmill.streaming.clicks import ClickRevenue, DistinctClicks, hourly_activity
 from growthmill.streaming.installs import FirstInstalls
 from tests.support import assert_matches_sql, assert_rows, frame, sample_data, write_tables
 
@@ -81,6 +81,18 @@ def test_a_contested_id_loses_its_attributions(spark, tmp_path):
     assert_rows(third, [("a", 5), ("b", 4)])
 
 
+def test_a_small_batch_finds_its_copies_in_a_large_log(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    (clicks,) = read_tables(session, sample_data("sf0.01"), "job_clicks")
+    live = DistinctClicks(session, str(tmp_path))
+    live.apply(clicks, "history")
+    known = live.read().first()
+    stranger = (-1, known["date_time"])
+    live.apply(frame(session, "job_clicks", [tuple(known), stranger, stranger]), "small")
+    assert_rows(live.table.read_batch("small").drop("week"), [stranger])
+
+
 def test_a_small_batch_is_priced_from_its_own_jobs_only(spark, tmp_path):
     session, data_dir = spark.newSession(), write_tables(tmp_path / "data")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
