@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.dates import month_start, months_since
 from growthmill.functions.numbers import percent
+from growthmill.operators.reshaping import stack_labelled
 from growthmill.plans.ltv.cohorts import cohort_ltv
 from growthmill.plans.ltv.forecast import HORIZON
+from growthmill.workspace import materialize
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,35 +82,54 @@ def complete_months(events: DataFrame) -> DataFrame:
     return cohorts.select("cohort_month", history.cast("array<double>").alias("history"))
 
 
-def saturation_forecast(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """One row per cohort with at least three months of ``history``: its curve and where that leads.
+def growth_curves(histories: DataFrame) -> DataFrame:
+    """Add every cohort's ``growth``, ``half_period`` and ``steepness``, and the ``basis`` that they rest on.
 
-    ``ltv_ceiling`` is the level that the curve approaches, and ``reached_pct`` how much of it has been earned;
-    the lower that is, the more the ceiling rests on extrapolation. ``plateau_period`` is when 90% of the growth
-    is done, and ``ltv_predicted`` the curve ``horizon`` months after the history ends.
+    A cohort with at least three months of ``history`` has its ``own`` fit, with an ``rmse``. A younger one gets the
+    ``pooled`` curve: the medians of the fitted cohorts, with growth in proportion to the first month.
     """
 
     @F.pandas_udf("growth double, half_period double, steepness double, rmse double")
     def fit(series: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([fit_growth_curve(values) for values in series])
 
-    history, points, latest = F.col("history"), F.size("history"), F.element_at("history", -1)
-    growth, half_period, steepness = F.col("fit.growth"), F.col("fit.half_period"), F.col("fit.steepness")
-    ceiling = history[0] + growth
+    first_month, is_mature = F.col("history")[0], F.size("history") >= MIN_POINTS
+    fitted = histories.where(is_mature).withColumn("fit", fit("history")).select(*histories.columns, "fit.*")
+    medians = F.struct(
+        F.median(F.try_divide("growth", first_month)).alias("multiple"),
+        F.median("half_period").alias("half_period"),
+        F.median("steepness").alias("steepness"),
+    )
+    pooled = (
+        histories.where(~is_mature)
+        .withColumn("typical", fitted.where(first_month > 0).agg(medians).scalar())
+        .withColumn("growth", first_month * F.col("typical.multiple"))
+        .select(*histories.columns, "growth", "typical.half_period", "typical.steepness")
+    )
+    return stack_labelled({"own": fitted, "pooled": pooled}, "basis")
+
+
+def saturation_forecast(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """One row per cohort: its curve and where that leads.
+
+    ``ltv_ceiling`` is the level that the curve approaches, and ``reached_pct`` how much of it has been earned;
+    the lower that is, the more the ceiling rests on extrapolation. ``plateau_period`` is when 90% of the growth
+    is done, and ``ltv_predicted`` the curve ``horizon`` months after the history ends.
+    """
+    points, latest = F.size("history"), F.element_at("history", -1)
+    growth, half_period, steepness = F.col("growth"), F.col("half_period"), F.col("steepness")
+    ceiling = F.col("history")[0] + growth
     plateau = F.ceil(half_period * (PLATEAU_SHARE / (1 - PLATEAU_SHARE)) ** (1 / steepness))
-    return (
-        histories.where(points >= MIN_POINTS)
-        .withColumn("fit", fit(history))
-        .select(
-            "cohort_month",
-            points.alias("points"),
-            latest.alias("ltv_latest"),
-            ceiling.alias("ltv_ceiling"),
-            percent(latest, ceiling).alias("reached_pct"),
-            F.when(growth == 0, 0).otherwise(plateau).cast("int").alias("plateau_period"),
-            (ceiling - growth / (1 + ((points - 1 + horizon) / half_period) ** steepness)).alias("ltv_predicted"),
-            half_period,
-            steepness,
-            "fit.rmse",
-        )
+    return growth_curves(materialize(histories)).select(
+        "cohort_month",
+        points.alias("points"),
+        "basis",
+        latest.alias("ltv_latest"),
+        ceiling.alias("ltv_ceiling"),
+        percent(latest, ceiling).alias("reached_pct"),
+        F.when(growth == 0, 0).otherwise(plateau).cast("int").alias("plateau_period"),
+        (ceiling - growth / (1 + ((points - 1 + horizon) / half_period) ** steepness)).alias("ltv_predicted"),
+        half_period,
+        steepness,
+        "rmse",
     )

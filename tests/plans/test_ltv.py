@@ -57,6 +57,18 @@ def test_the_growth_curve_recovers_a_known_ceiling(spark, half_period, steepness
     assert tuple(found.first()) == pytest.approx((5_000, curve[15], half_period, steepness), rel=0.01)
 
 
+def test_a_young_cohort_borrows_the_curve_of_older_ones(spark):
+    schema, young = "cohort_month date, history array<double>", ("2025-01-01", [50.0])
+
+    def ceilings(*histories):
+        found = saturation.saturation_forecast(frame(spark, schema, histories))
+        return dict(found.select("basis", "ltv_ceiling").collect())
+
+    mature = ("2024-01-01", [100 + 200 * period / (period + 2) for period in range(8)])
+    assert ceilings(mature, young) == pytest.approx({"own": 300, "pooled": 150}, rel=0.01)
+    assert ceilings(young) == {"pooled": None}
+
+
 def test_the_growth_curve_beats_a_line_on_held_out_months(spark):
     histories = saturation.complete_months(read_table(spark, sample_data("sf0.1"), "subscription_events"))
     mature = histories.where(F.size("history") >= 13)
