@@ -85,7 +85,8 @@ class StoreTables:
         """Every stored row as ``table_name``, ``row_key``, ``label`` and the id it refers to, ``ref_id``."""
         tables = {"supplier": self.suppliers, "customer": self.customers, "genre": self.genres, "track": self.tracks}
         common = ("row_key", "label", "ref_id")
-        return stack_labelled({name: table.read().toDF(*common[: len(table.schema)]) for name, table in tables.items()})
+        shown = {name: table.read().toDF(*common[: len(table.columns)]) for name, table in tables.items()}
+        return stack_labelled(shown)
 
     def _numbered(self, names: Sequence[str], existing: DataFrame, id_column: str, name_column: str) -> DataFrame:
         highest = existing.agg(or_zero(F.max(id_column)).alias("highest"))

@@ -16,7 +16,7 @@ from growthmill.sources import files
 from growthmill.sources.csv_files import read_csv, write_csv
 from growthmill.sources.stored import KeyedTable, StoredTable
 from growthmill.sources.tables import SCHEMAS
-from growthmill.workspace import materialize, run_concurrently
+from growthmill.workspace import materialize, run_concurrently, scratch_scope
 
 EVENT_SCHEMA = SCHEMAS["subscription_events"]
 DELIVERY_PREFIX = "delivery="
@@ -71,6 +71,7 @@ class EventWarehouse:
             spark, f"{path}/ledger", "delivery string, event_month date, accepted_rows bigint, quarantined_rows bigint"
         )
 
+    @scratch_scope()
     def load(self, inbox: str, deliveries: Sequence[str] | None = None) -> None:
         """Load the named deliveries, or all in the inbox, skipping those that are loaded already.
 

@@ -26,7 +26,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined inside the JVM: asking for each name would take three calls into it per entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

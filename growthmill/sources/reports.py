@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.sources import files
-from growthmill.workspace import run_concurrently
+from growthmill.workspace import run_concurrently, scratch_scope
 
 RUN_MARKER = "_run-"
 
@@ -42,8 +42,9 @@ class ReportFolder:
         path = self.location(name)
         if files.exists(self.spark, path):
             return self.spark.read.parquet(path)
-        table = build()
-        files.publish(self.spark, path, table.write.parquet)
+        with scratch_scope():
+            table = build()
+            files.publish(self.spark, path, table.write.parquet)
         return self.spark.read.schema(table.schema).parquet(path)
 
     def write_all(self, **builds: Build) -> dict[str, DataFrame]:

@@ -1,95 +1,40 @@
 """Parquet tables that change batch by batch, exactly once.
 
 Plain Parquet has no transactions. Here every change is one folder, published whole and named for its batch, so a
-stop leaves the old or the new table and replaying a batch does nothing. One job writes to a table at a time.
+stop leaves the old or the new table and replaying a batch does nothing.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
 
 from growthmill.operators.joins import join_null_safe
-from growthmill.sources import files
-from growthmill.workspace import materialize_and_measure
+from growthmill.sources.commits import COMMIT, MERGE_FACTOR, Commit, CommitFolders, commit_number
+from growthmill.workspace import materialize_and_measure, scratch_scope
 
-COMMIT = "commit"
 DELETED = "_deleted"
-WHOLE, ADDED = "whole", "added"
-COMMIT_FOLDER = re.compile(rf"{COMMIT}=\d+\.(?P<kind>{WHOLE}|{ADDED})\.(?P<batch>[\w-]+)")
-
-# A keyed table is rewritten whole after this many upserts, which bounds the versions that a key can have.
-UPSERTS_BETWEEN_COMPACTIONS = 16
-
-
-class _Commit(NamedTuple):
-    folder: str
-    kind: str
-    batch: str
-
-
-class _CommitFolders:
-    """The numbered folders under one path, each holding the rows of one batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def all(self) -> list[_Commit]:
-        """Every commit, oldest first."""
-        matches = (COMMIT_FOLDER.fullmatch(name) for name in files.list_names(self.spark, self.path))
-        return [_Commit(f"{self.path}/{match[0]}", match["kind"], match["batch"]) for match in matches if match]
-
-    def current(self, before: str | None = None) -> list[_Commit]:
-        """The last commit of a whole table and those after it, stopping short of the batch ``before``."""
-        commits = list(itertools.takewhile(lambda commit: commit.batch != before, self.all()))
-        return commits[max((index for index, commit in enumerate(commits) if commit.kind == WHOLE), default=0) :]
-
-    def named(self, batch: str) -> list[_Commit]:
-        """The commit of one batch, if there is one."""
-        return [commit for commit in self.all() if commit.batch == batch]
-
-    def scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of some commits, with the name of each one's folder in the column ``commit``."""
-        schema = StructType([*self.schema, StructField(COMMIT, StringType())])
-        if not commits:
-            return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.folder for commit in commits)).to(schema)
-
-    def write(self, rows: DataFrame, kind: str, batch: str) -> None:
-        """Publish the next commit, unless the batch has one."""
-        commits = self.all()
-        if any(commit.batch == batch for commit in commits):
-            return
-        folder = f"{COMMIT}={len(commits):010d}.{kind}.{batch}"
-        if not COMMIT_FOLDER.fullmatch(folder):
-            raise ValueError(f"A batch name may hold only letters, digits, '_' and '-': {batch!r}")
-        rows = rows.to(self.schema)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        files.publish(self.spark, f"{self.path}/{folder}", rows.write.partitionBy(*self.partition_by).parquet)
 
 
 class StoredTable:
     """A table that batches append to or replace."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-        self.schema = StructType.fromDDL(schema)
-        self._commits = _CommitFolders(spark, path, self.schema, partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        merge_factor: int = MERGE_FACTOR,
+    ) -> None:
+        self._folders = CommitFolders(spark, path, schema, partition_by, merge_factor)
+        self.columns = self._folders.schema.names
 
     def batches(self) -> list[str]:
         """The batches applied so far, oldest first."""
-        return [commit.batch for commit in self._commits.all()]
+        return self._folders.batches()
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a batch.
@@ -97,19 +42,20 @@ class StoredTable:
         A job that changes several tables reads them as they stood before its batch, so a replay computes the
         same changes however far the first attempt got.
         """
-        return self._commits.scan(self._commits.current(before)).drop(COMMIT)
+        return self._folders.scan(self._folders.live(before)).drop(COMMIT)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._commits.scan(self._commits.named(batch)).drop(COMMIT)
+        return self._folders.scan(self._folders.of_batch(batch)).drop(COMMIT)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows, unless this batch is in the table already."""
-        self._commits.write(rows, ADDED, batch)
+        self._folders.commit(rows, batch)
+        self._folders.merge_small_commits(self._folders.scan)
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the whole table, unless this batch is in it already. They may be derived from it."""
-        self._commits.write(rows, WHOLE, batch)
+        self._folders.commit(rows, batch, replace=True)
 
 
 class KeyedTable:
@@ -126,43 +72,41 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = UPSERTS_BETWEEN_COMPACTIONS,
+        merge_factor: int = MERGE_FACTOR,
     ) -> None:
+        self._folders = CommitFolders(spark, path, f"{schema}, {DELETED} boolean", partition_by, merge_factor)
+        self.columns = self._folders.schema.names[:-1]
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self._commits = _CommitFolders(spark, path, StructType.fromDDL(f"{schema}, {DELETED} boolean"), partition_by)
-        self.columns = self._commits.schema.names[:-1]
 
     def batches(self) -> list[str]:
         """The batches applied so far, oldest first."""
-        return [commit.batch for commit in self._commits.all()]
+        return self._folders.batches()
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a batch."""
-        commits = self._commits.current(before)
-        base, changes = commits[:1], commits[1:]
-        rows = self._newest(base)
+        commits = self._folders.live(before)
+        rows, changes = self._newest(commits[:1]), commits[1:]
         if changes:
-            # The base is usually most of the table. This way it is not shuffled while the changes are few.
-            changed = self._commits.scan(changes).select(*self.keys)
+            # The oldest commit is usually the largest. This way it is not shuffled while the changes are few.
+            changed = self._folders.scan(changes).select(*self.keys)
             rows = join_null_safe(rows, changed, self.keys, "left_anti").union(self._newest(changes))
-        return rows
+        return _without_deleted(rows)
 
     def read_keys(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows for the keys of ``wanted``, which holds each key once."""
-        return self._newest(self._commits.current(before), wanted)
+        return _without_deleted(self._newest(self._folders.live(before), wanted))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch inserted or overwrote."""
-        return self._newest(self._commits.named(batch))
+        return _without_deleted(self._newest(self._folders.of_batch(batch)))
 
     def upsert(self, rows: DataFrame, batch: str, delete_where: Column | None = None) -> None:
         """Insert or overwrite one row per key. Rows that meet ``delete_where`` remove their key instead."""
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        self._commits.write(rows.withColumn(DELETED, deleted), ADDED, batch)
-        if len(self._commits.current()) > self.compact_after:
-            self._commits.write(self.read().withColumn(DELETED, F.lit(False)), WHOLE, f"{batch}-compacted")
+        self._folders.commit(rows.withColumn(DELETED, deleted), batch)
+        self._folders.merge_small_commits(self._newest)
 
+    @scratch_scope()
     def accumulate(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``rows``, one per key, into the stored rows of the same keys, reading only their partitions.
 
@@ -172,7 +116,7 @@ class KeyedTable:
         if batch in applied:
             return
         if applied:
-            partition_values = {name: F.collect_set(name) for name in self._commits.partition_by}
+            partition_values = {name: F.collect_set(name) for name in self._folders.partition_by}
             rows, touched = materialize_and_measure(rows, **partition_values)
             stored = self.read_keys(rows)
             for name, values in touched.items():
@@ -180,12 +124,16 @@ class KeyedTable:
             rows = combine(rows.unionByName(stored))
         self.upsert(rows, batch)
 
-    def _newest(self, commits: Sequence[_Commit], wanted: DataFrame | None = None) -> DataFrame:
-        rows = self._commits.scan(commits)
+    def _newest(self, commits: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
+        """The last version of each key in some commits, which may be the mark of its deletion."""
+        rows = self._folders.scan(commits)
         if wanted is not None:
             rows = join_null_safe(rows, wanted.select(*self.keys), self.keys, "left_semi")
         if len(commits) > 1:
-            number = F.substring_index(COMMIT, ".", 1).cast("bigint")
             values = [name for name in [*self.columns, DELETED] if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, number).alias(name) for name in values))
-        return rows.where(~F.col(DELETED)).select(*self.columns)
+            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, commit_number()).alias(name) for name in values))
+        return rows.select(*self.columns, DELETED)
+
+
+def _without_deleted(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col(DELETED)).drop(DELETED)

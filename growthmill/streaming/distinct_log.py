@@ -30,7 +30,7 @@ class DistinctLog:
     def add(self, rows: DataFrame, batch: str) -> list[dt.date]:
         """Append the rows that have a time and were not seen before. Return the weeks that the batch touches."""
         dated = rows.where(F.col(self.time).isNotNull()).withColumn(WEEK, F.trunc(F.to_date(self.time), "week"))
-        rows = dated.select(*self.table.schema.names)
+        rows = dated.select(*self.table.columns)
         weeks = [row[WEEK] for row in rows.select(WEEK).distinct().collect()]
         seen = self.table.read(before=batch).where(F.col(WEEK).isin(weeks))
         if fits_broadcast(rows) and not fits_broadcast(seen):

@@ -57,7 +57,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextlib.contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that an endless job does not pile them up."""
+    """Remove the scratch folders made inside a block or call when it ends, so that long jobs do not pile them up."""
     made: list[tuple[Any, Any]] = []
     token = _made_in_scope.set(made)
     try:

@@ -58,14 +58,26 @@ def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path, stopped_whi
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_upserts_deletes_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2)
-    batches = [[("a", 1), (None, 1), ("b", 1)], [("a", None), (None, 2)], [("b", -1)], [("c", 3)]]
+def test_many_appends_are_merged_into_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, merge_factor=3)
+    for number in range(13):
+        table.append(frame(spark, SCHEMA, [("a", number)]), f"batch-{number}")
+    assert table.batches() == [f"batch-{number}" for number in range(13)]
+    assert_rows(table.read().select("amount"), zip(range(13)))
+    assert_rows(table.read(before="batch-10").select("amount"), zip(range(10)))
+    folders = table.read().groupBy(F.regexp_extract(F.input_file_name(), "commit=[^/]*", 0)).count()
+    assert_rows(folders.select("count"), [(9,), (3,), (1,)])
+
+
+def test_upserts_and_deletions_survive_merging(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_factor=2)
+    batches = [[("a", 1), (None, 1), ("b", 1)], [("a", None), (None, 2)], [("c", 3)], [], [("b", -1)], [("c", 4)]]
     for number, rows in enumerate(batches * 2):
-        table.upsert(frame(spark, SCHEMA, rows), f"batch-{number % 4}", delete_where=F.col("amount") < 0)
-    assert_rows(table.read(), [("a", None), (None, 2), ("c", 3)])
+        table.upsert(frame(spark, SCHEMA, rows), f"batch-{number % 6}", delete_where=F.col("amount") < 0)
+    assert_rows(table.read(), [("a", None), (None, 2), ("c", 4)])
+    assert_rows(table.read_keys(frame(spark, "key string", [("b",), (None,)])), [(None, 2)])
     assert_rows(table.read(before="batch-2"), [("a", None), (None, 2), ("b", 1)])
-    assert not any("batch-0" in name for name in table.read().inputFiles())
+    assert not any("batch-" in name for name in table.read().inputFiles())
 
 
 def test_accumulating_into_partitions(spark, tmp_path):
