@@ -12,7 +12,7 @@ from growthmill.operators.cleaning import empty_columns, missing_to_null
 from growthmill.operators.profiling import column_profile, whitespace_profile
 from growthmill.plans import REPORTING_DAY
 from growthmill.plans.listings import cleaning
-from growthmill.sources.csv_files import read_csv, write_csv
+from growthmill.sources.csv_files import read_csv
 from growthmill.sources.reports import ReportFolder
 from growthmill.sources.tables import SCHEMAS
 from growthmill.workspace import materialize, run_concurrently
@@ -43,7 +43,7 @@ def run(spark: SparkSession, input_csv: str, output_dir: str, today: dt.date = R
     run_concurrently(
         spark,
         [
-            lambda: write_csv(kept, report.location("cleaned")),
+            lambda: report.write_csv("cleaned", kept),
             lambda: report.write("missing_after", lambda: column_profile(kept)),
             lambda: report.write("duplicates_after", lambda: duplicate_counts(kept)),
         ],

@@ -72,10 +72,11 @@ class EventWarehouse:
         )
 
     @scratch_scope()
-    def load(self, inbox: str, deliveries: Sequence[str] | None = None) -> None:
+    def load(self, inbox: str, deliveries: Sequence[str] | None = None, multiline: bool = True) -> None:
         """Load the named deliveries, or all in the inbox, skipping those that are loaded already.
 
-        A delivery must be complete by the time its folder appears, since it is read only once.
+        A delivery must be complete by the time its folder appears, since it is read only once. Turn ``multiline``
+        off if no value holds a line break, so that large files are read in parallel.
 
         The ledger is written last and the steps before it can be repeated, so after a stop the next run may
         group the deliveries in any way.
@@ -85,7 +86,7 @@ class EventWarehouse:
         if not pending:
             return
         batch = hashlib.sha256("/".join(pending).encode()).hexdigest()[:16]
-        rows = materialize(self._read(inbox, pending))
+        rows = materialize(self._read(inbox, pending, multiline))
         is_good = F.col("reason").isNull()
 
         def merge_events() -> None:
@@ -114,11 +115,12 @@ class EventWarehouse:
             )
         )
 
-    def _read(self, inbox: str, deliveries: Sequence[str]) -> DataFrame:
+    def _read(self, inbox: str, deliveries: Sequence[str], multiline: bool) -> DataFrame:
         rows = read_csv(
             self.spark,
             [f"{inbox}/{DELIVERY_PREFIX}{name}" for name in deliveries],
             f"{EVENT_SCHEMA}, unreadable_text string, delivery string",
+            multiline,
             basePath=inbox,
             mode="PERMISSIVE",
             columnNameOfCorruptRecord="unreadable_text",
@@ -135,8 +137,8 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run(spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = True) -> DataFrame:
     """Load every new delivery of the inbox ``input_dir`` and return the monthly summary."""
     warehouse = EventWarehouse(spark, output_dir)
-    warehouse.load(input_dir)
+    warehouse.load(input_dir, multiline=multiline)
     return warehouse.monthly_summary()

@@ -12,7 +12,7 @@ from growthmill.operators.audits import duplicate_counts
 from growthmill.operators.profiling import column_profile, numeric_summary, whitespace_profile
 from growthmill.plans import REPORTING_DAY
 from growthmill.plans.titles import catalogue, cleaning
-from growthmill.sources.csv_files import read_csv, write_csv
+from growthmill.sources.csv_files import read_csv
 from growthmill.sources.reports import ReportFolder
 from growthmill.sources.tables import SCHEMAS
 from growthmill.workspace import materialize, run_concurrently
@@ -49,7 +49,7 @@ def run_cleaning(
         padding = report.write("padding_check", lambda: whitespace_profile(repaired))
         if not padding.where(F.col("padded_values") > 0).isEmpty():
             raise RuntimeError(f"Padded text survived cleaning; see {report.location('padding_check')}.")
-        write_csv(cleaned, report.location("cleaned"))
+        report.write_csv("cleaned", cleaned)
 
     def describe_output() -> None:
         report.write_all(

@@ -25,7 +25,7 @@ WRITTEN_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Publish a folder of CSV files with headers. Null and empty text both become an empty field."""
+    """Publish a new folder of CSV files with headers. Null and empty text both become an empty field."""
     writer = df.write.partitionBy(*partition_by).options(
         **DIALECT,
         ignoreLeadingWhiteSpace=False,

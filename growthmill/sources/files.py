@@ -49,14 +49,14 @@ def signature(spark: SparkSession, path: str) -> list[tuple[int, int, int]]:
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Make the folder ``path`` appear whole or not at all, unless it is already there.
+    """Make the new folder ``path`` appear whole or not at all.
 
     ``write`` fills a hidden sibling, which is then renamed. A stop leaves at most that sibling, which readers
     ignore. Nothing is ever overwritten or deleted. The storage must rename folders atomically, as HDFS does.
     """
     system, target = locate(spark, path)
     if system.exists(target):
-        return
+        raise FileExistsError(f"{path} exists already, and is never overwritten.")
     staging = f"{target.getParent().toString() or '.'}/_staging-{uuid.uuid4().hex}"
     write(staging)
     if not system.rename(locate(spark, staging)[1], target):

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.sources import files
+from growthmill.sources.csv_files import write_csv
 from growthmill.workspace import run_concurrently, scratch_scope
 
 RUN_MARKER = "_run-"
@@ -21,7 +22,7 @@ class ReportFolder:
 
     Each table appears whole or not at all and is never rewritten, so a rerun computes only what is missing and
     doubles nothing. To keep that from serving stale figures, the folder remembers the ``inputs`` and ``settings``
-    it was started with and refuses any others.
+    it was started with and refuses any others. It must be empty the first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Iterable[str], **settings: object) -> None:
@@ -29,8 +30,9 @@ class ReportFolder:
         self.path = path
         run = [files.signature(spark, location) for location in inputs], sorted(settings.items())
         marker = RUN_MARKER + hashlib.sha256(repr(run).encode()).hexdigest()[:16]
-        if any(name.startswith(RUN_MARKER) and name != marker for name in files.list_names(spark, path)):
-            raise ValueError(f"{path} holds results for other inputs or settings; choose a new output folder.")
+        contents = files.list_names(spark, path)
+        if contents and marker not in contents:
+            raise ValueError(f"{path} holds files from other inputs or settings; choose a new output folder.")
         files.touch(spark, f"{path}/{marker}")
 
     def location(self, name: str) -> str:
@@ -47,6 +49,11 @@ class ReportFolder:
             files.publish(self.spark, path, table.write.parquet)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def write_csv(self, name: str, table: DataFrame) -> None:
+        """Store a table as CSV, unless it is stored already."""
+        if not files.exists(self.spark, self.location(name)):
+            write_csv(table, self.location(name))
+
     def write_all(self, **builds: Build) -> dict[str, DataFrame]:
         """Store independent tables concurrently."""
         writes = (functools.partial(self.write, name, build) for name, build in builds.items())

@@ -70,7 +70,8 @@ def test_deliveries_load_once_in_any_order_and_grouping(spark, awkward_data, tmp
     assert_rows(warehouse.quarantine.read().groupBy("reason").count(), reasons)
 
 
-def test_a_garbled_row_is_quarantined_with_its_text(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_garbled_row_is_quarantined_with_its_text(spark, tmp_path, multiline):
     # Made up for the test: one sound row and one whose amount is not a number.
     sound, garbled = (f"u,one,1,2025-01-01 00:00:00,purchase,{amount},30,2025-01-01 00:00:00" for amount in (5, "five"))
     header = "uuid,product_id,transaction_id,event_timestamp,event_name,revenue_usd,period_days,received_at"
@@ -78,6 +79,7 @@ def test_a_garbled_row_is_quarantined_with_its_text(spark, tmp_path):
     delivery.mkdir(parents=True)
     (delivery / "events.csv").write_text(f"{header}\n{garbled}\n{sound}\n")
     for _ in range(2):
-        assert_rows(loading.run(spark, f"{tmp_path}/inbox", f"{tmp_path}/out"), [("2025-01-01", 1, 0, 1, 5)])
+        summary = loading.run(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", multiline)
+        assert_rows(summary, [("2025-01-01", 1, 0, 1, 5)])
     (row,) = loading.EventWarehouse(spark, f"{tmp_path}/out").quarantine.read().collect()
     assert (row["delivery"], row["reason"], row["unreadable_text"]) == ("007", "unreadable_row", garbled)

@@ -37,6 +37,15 @@ def test_a_report_folder_refuses_other_inputs_and_settings(spark, tmp_path):
         ReportFolder(spark, output, [str(source)], seed=1)
 
 
+def test_existing_files_are_neither_adopted_nor_overwritten(spark, tmp_path):
+    (tmp_path / "precious").write_text("keep")
+    with pytest.raises(ValueError, match="choose a new output folder"):
+        ReportFolder(spark, str(tmp_path), [])
+    with pytest.raises(FileExistsError):
+        files.publish(spark, str(tmp_path / "precious"), spark.range(1).write.parquet)
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("precious", "keep")]
+
+
 def test_a_stored_table_applies_each_batch_once_and_keeps_its_past(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "with space"), SCHEMA)
     assert_rows(table.read(), [])
