@@ -1,6 +1,6 @@
 """Checks on keys, references and coverage. They report violations instead of rejecting writes.
 
-Each one counts rows per value before anything is joined, so repeated values never pile up in one task.
+Rows are counted per value before they are joined, or else salted, so repeated values never pile up in one task.
 """
 
 from __future__ import annotations
@@ -26,9 +26,14 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
     )
 
 
+def has_several_values(column: str) -> Column:
+    """Whether a group has more than one distinct non-null value. Unlike a distinct count it needs no extra shuffle."""
+    return F.min(column) != F.max(column)
+
+
 def contested_keys(df: DataFrame, key: str, owner: str) -> DataFrame:
     """The values of ``key`` that more than one non-null ``owner`` claims."""
-    return df.groupBy(key).agg((F.min(owner) != F.max(owner)).alias("_contested")).where("_contested").select(key)
+    return df.groupBy(key).agg(has_several_values(owner).alias("_contested")).where("_contested").select(key)
 
 
 def key_conflicts(df: DataFrame, key: str, owner: str, separator: str = ", ") -> DataFrame:

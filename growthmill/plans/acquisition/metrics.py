@@ -32,6 +32,13 @@ def _new_users(firsts: DataFrame, *attributes: str) -> DataFrame:
     return firsts.select(*dict.fromkeys(["user_id", "installed_date", *attributes]))
 
 
+def roll_up(rates: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Regroup reinstall or conversion rates by fewer keys. Their last columns are a total, a part and a percentage."""
+    total, part, rate = rates.columns[-3:]
+    sums = rates.groupBy(*by).agg(F.sum(total).alias(total), F.sum(part).alias(part))
+    return sums.withColumn(rate, rounded_percent(F.col(part), F.col(total)))
+
+
 def reinstall_rates(clean: DataFrame, firsts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The share of installs that are not their user's first.
 
@@ -53,9 +60,9 @@ def reinstall_rate_daily(clean: DataFrame, firsts: DataFrame) -> DataFrame:
     return rates.orderBy("installed_date", F.asc_nulls_last("traffic_source"))
 
 
-def reinstall_rate_by_source(clean: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Reinstall share per traffic source, highest first."""
-    rates = reinstall_rates(clean, firsts, ["traffic_source"])
+def reinstall_rate_by_source(daily: DataFrame) -> DataFrame:
+    """Reinstall share per traffic source, highest first, from :func:`reinstall_rate_daily`."""
+    rates = roll_up(daily, ["traffic_source"])
     return rates.orderBy(F.desc("reinstall_rate_percent"), F.asc_nulls_last("traffic_source"))
 
 
@@ -76,19 +83,24 @@ def conversion_rates(firsts: DataFrame, cards: DataFrame, by: Sequence[str], day
     )
 
 
-def conversion_daily(firsts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Seven-day conversion per install day."""
-    return conversion_rates(firsts, cards, ["installed_date"]).orderBy("installed_date")
+def conversion_detail(firsts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Seven-day conversion per install day and system, null included. The next three tables are views of it."""
+    return conversion_rates(firsts, cards, ["installed_date", "os"])
+
+
+def conversion_daily(detail: DataFrame) -> DataFrame:
+    """Conversion per install day."""
+    return roll_up(detail, ["installed_date"]).orderBy("installed_date")
 
 
-def conversion_daily_by_os(firsts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Seven-day conversion per install day and system, without users whose first install names no system."""
-    return conversion_rates(firsts.dropna(subset="os"), cards, ["installed_date", "os"]).orderBy("installed_date", "os")
+def conversion_daily_by_os(detail: DataFrame) -> DataFrame:
+    """Conversion per install day and system, without users whose first install names no system."""
+    return detail.where(F.col("os").isNotNull()).orderBy("installed_date", "os")
 
 
-def conversion_by_os(firsts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Seven-day conversion per system, highest first, without users whose first install names no system."""
-    return conversion_rates(firsts.dropna(subset="os"), cards, ["os"]).orderBy(F.desc("conversion_rate_percent"), "os")
+def conversion_by_os(detail: DataFrame) -> DataFrame:
+    """Conversion per system, highest first, without users whose first install names no system."""
+    return roll_up(detail.where(F.col("os").isNotNull()), ["os"]).orderBy(F.desc("conversion_rate_percent"), "os")
 
 
 def conversion_overall(firsts: DataFrame, cards: DataFrame, days: int = 3) -> DataFrame:

@@ -24,6 +24,10 @@ def _distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.clean_cards(read_table(spark, data_dir, "cards"))
 
 
+def _conversion_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.conversion_detail(_firsts(spark, data_dir), read_table(spark, data_dir, "cards"))
+
+
 def _users_cards_and_costs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return _firsts(spark, data_dir), _distinct_cards(spark, data_dir), read_table(spark, data_dir, "costs")
 
@@ -70,23 +74,22 @@ def reinstall_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reinstall_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic sources ranked by their share of reinstalls."""
-    clean = _clean(spark, data_dir)
-    return metrics.reinstall_rate_by_source(clean, attribution.first_installs(clean))
+    return metrics.reinstall_rate_by_source(reinstall_rate_daily(spark, data_dir))
 
 
 def conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day conversion to a card per install day."""
-    return metrics.conversion_daily(_firsts(spark, data_dir), read_table(spark, data_dir, "cards"))
+    return metrics.conversion_daily(_conversion_detail(spark, data_dir))
 
 
 def conversion_daily_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day conversion to a card per install day and operating system."""
-    return metrics.conversion_daily_by_os(_firsts(spark, data_dir), read_table(spark, data_dir, "cards"))
+    return metrics.conversion_daily_by_os(_conversion_detail(spark, data_dir))
 
 
 def conversion_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating systems ranked by seven-day conversion to a card."""
-    return metrics.conversion_by_os(_firsts(spark, data_dir), read_table(spark, data_dir, "cards"))
+    return metrics.conversion_by_os(_conversion_detail(spark, data_dir))
 
 
 def conversion_overall(spark: SparkSession, data_dir: str) -> DataFrame:

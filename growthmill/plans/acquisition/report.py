@@ -40,14 +40,17 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, today: dt.date = R
     results = report.write_all(
         roi_by_source=lambda: metrics.roi_by_source(firsts, distinct_cards, costs),
         cac_by_cohort=lambda: metrics.cac_by_cohort(firsts, distinct_cards, costs),
-        conversion_daily=lambda: metrics.conversion_daily(firsts, cards),
-        conversion_daily_by_os=lambda: metrics.conversion_daily_by_os(firsts, cards),
-        conversion_by_os=lambda: metrics.conversion_by_os(firsts, cards),
+        conversion_detail=lambda: metrics.conversion_detail(firsts, cards),
         conversion_overall=lambda: metrics.conversion_overall(firsts, cards),
         reinstall_rate_daily=lambda: metrics.reinstall_rate_daily(clean, firsts),
-        reinstall_rate_by_source=lambda: metrics.reinstall_rate_by_source(clean, firsts),
         missing_dates=lambda: feed_checks.missing_dates(clean, cards, costs),
         recent_activations=lambda: metrics.recent_activations(distinct_cards, today),
         approval_rates=lambda: metrics.approval_rates(distinct_cards),
     )
+    report.write_all(
+        conversion_daily=lambda: metrics.conversion_daily(results["conversion_detail"]),
+        conversion_daily_by_os=lambda: metrics.conversion_daily_by_os(results["conversion_detail"]),
+        conversion_by_os=lambda: metrics.conversion_by_os(results["conversion_detail"]),
+        reinstall_rate_by_source=lambda: metrics.reinstall_rate_by_source(results["reinstall_rate_daily"]),
+    )
     return metrics.total_last(results["roi_by_source"])

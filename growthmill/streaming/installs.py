@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthmill.operators.audits import contested_keys
+from growthmill.operators.audits import has_several_values
 from growthmill.operators.joins import join_null_safe, join_within_days, lookup_join
 from growthmill.operators.reshaping import stack
 from growthmill.plans.acquisition.attribution import ATTRIBUTION_DAYS, first_installs
@@ -30,29 +30,43 @@ class FirstInstalls(LiveTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         self._history = StoredTable(spark, f"{path}/installs", SCHEMAS["installs"])
-        self._contested = StoredTable(spark, f"{path}/contested_ids", "install_id bigint")
+        self._contested = StoredTable(spark, f"{path}/contested_ids", "install_id bigint, former_owner string")
         schema = "user_id string, install_id bigint, installed_date date, traffic_source string, os string"
         self.table = KeyedTable(spark, f"{path}/first_installs", schema, ["user_id"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self._history.append(rows.distinct(), batch)
-        arrived, history = self._history.read_batch(batch), self._history.read()
-
-        def by_id(installs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-            return lookup_join(installs, ids, ["install_id"], how, sample_from=history)
-
-        claims = history.select("install_id", "user_id")
-        already_contested = self._contested.read(before=batch)
-        undecided = arrived.select("install_id").distinct().join(already_contested, "install_id", "left_anti")
-        self._contested.append(contested_keys(by_id(claims, undecided, "left_semi"), "install_id", "user_id"), batch)
+        run_concurrently(
+            self.spark,
+            [
+                lambda: self._history.append(rows, batch),
+                lambda: self._contested.append(self._newly_contested(rows, batch), batch),
+            ],
+        )
+        # Rows without a user may have been credited under a contested id too.
+        former_users = F.explode(F.array("former_owner", F.lit(None))).alias("user_id")
+        mentioned = self._history.read_batch(batch).select("user_id")
+        users = materialize(mentioned.union(self._contested.read_batch(batch).select(former_users)).distinct())
 
-        withdrawn = by_id(claims, self._contested.read_batch(batch), "left_semi")
-        users = materialize(stack([arrived, withdrawn]).select("user_id").distinct())
+        history, contested = self._history.read(), self._contested.read().select("install_id")
         theirs = lookup_join(history, users, ["user_id"], "left_semi", null_safe=True)
-        firsts = first_installs(by_id(theirs, self._contested.read(), "left_anti"))
+        firsts = first_installs(lookup_join(theirs, contested, ["install_id"], "left_anti", sample_from=history))
         revised = join_null_safe(users, firsts, ["user_id"], "left")
         self.table.upsert(revised, batch, delete_where=F.col("install_id").isNull())
 
+    def _newly_contested(self, rows: DataFrame, batch: str) -> DataFrame:
+        """The ids that gain a second user in this batch, each with the one user, if any, that it had before."""
+        claims = rows.select("install_id", "user_id")
+        ids = claims.select("install_id").distinct()
+        earlier = self._history.read(before=batch).select("install_id", "user_id")
+        earlier = lookup_join(earlier, ids, ["install_id"], "left_semi")
+        return (
+            stack([claims, earlier.withColumn("former_owner", F.col("user_id"))])
+            .groupBy("install_id")
+            .agg(has_several_values("user_id").alias("contested"), F.max("former_owner").alias("former_owner"))
+            .where("contested")
+            .join(self._contested.read(before=batch), "install_id", "left_anti")
+        )
+
 
 class InstallActivations(LiveTable):
     """Every pairing of an install with a card that its user activates within ``days``, whichever arrives first.

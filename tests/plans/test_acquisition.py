@@ -94,8 +94,8 @@ def test_the_report_writes_every_table_once_despite_a_stop(spark, awkward_data,
     assert_matches_sql(spark.table("cards_clean"), awkward_data, sql.CLEAN_CARDS)
     duplicates = [("installs", 19, 2, 3), ("cards", 12, 1, 1), ("costs", 7, 1, 1)]
     assert_rows(spark.read.parquet(f"{tmp_path}/duplicates"), duplicates)
-    groundwork = {"installs_clean", "cards_clean", "first_installs", "duplicates", "install_id_conflicts"}
-    metrics = published(tmp_path) - groundwork
+    groundwork = {"installs_clean", "cards_clean", "first_installs", "conversion_detail"}
+    metrics = published(tmp_path) - groundwork - {"duplicates", "install_id_conflicts"}
     assert len(metrics) == 11
     for name in metrics:
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_data, getattr(sql, name.upper()))

@@ -116,11 +116,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark,
     assert files.exists(spark, kept) and len(published(tmp_path)) == 1
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_single_machine_may_leave_the_shared_folder_unset():
+    def session(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert workspace.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster({}))
+    assert workspace.shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert workspace.shared_folder(session("local[2]", {})).startswith("file:///")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            workspace.shared_folder(session(master, {}))
