@@ -20,9 +20,12 @@ SLICE = "_slice"
 # Work is divided into this many pieces per task, so that it evens out although hashing places them at random.
 PIECES_PER_TASK = 4
 
-# A key is hot if it is larger than one such piece and has enough rows to show clearly in the sample.
-KEY_SAMPLE_FRACTION = 0.01
-MIN_HOT_KEY_ROWS = 5_000
+# Keys are sampled at 1%, and more thinly, down to 0.01%, in tables of which that would exceed the size below.
+MIN_KEY_FRACTION, MAX_KEY_FRACTION = 0.0001, 0.01
+KEY_SAMPLE_BYTES = 10 * 2**30
+
+# A key is hot if it is larger than one piece and shows this often in the sample.
+MIN_HOT_KEY_SAMPLES = 50
 
 # A key outside the largest thousand holds under a thousandth of the table, which one task can take.
 MAX_HOT_KEYS = 1_000
@@ -88,13 +91,14 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(rows=rows if rows >= 2 * MIN_SLICE_ROWS else 0)
     if fits_broadcast(df):
         return HotKeys()
-    hashes = df.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count")).limit(1 + MAX_HOT_KEYS).collect())
+    fraction = min(max(KEY_SAMPLE_BYTES / (1 + estimated_bytes(df)), MIN_KEY_FRACTION), MAX_KEY_FRACTION)
+    hashes = df.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    frequent = hashes.rollup("hash").count().where(F.col("count") >= MIN_HOT_KEY_SAMPLES)
+    counts = dict(frequent.orderBy(F.desc("count")).limit(1 + MAX_HOT_KEYS).collect())
     # A hash is never null, so the null entry is the roll-up's grand total.
-    sample_size = counts.pop(None, 0)
-    threshold = max(sample_size / piece_count(df), MIN_HOT_KEY_ROWS * KEY_SAMPLE_FRACTION)
-    hot = {key: count for key, count in counts.items() if count >= threshold}
-    return HotKeys(tuple(hot), int(sum(hot.values()) / KEY_SAMPLE_FRACTION))
+    one_piece = counts.pop(None, 0) / piece_count(df)
+    hot = {key: count for key, count in counts.items() if count >= one_piece}
+    return HotKeys(tuple(hot), int(sum(hot.values()) / fraction))
 
 
 @dataclass(frozen=True)

@@ -65,7 +65,7 @@ def fit_growth_curve(values: np.ndarray) -> tuple[float, float, float, float]:
 def complete_months(events: DataFrame) -> DataFrame:
     """Each cohort's ``history``: its LTV at the end of every month but the latest, which may be unfinished.
 
-    A month without events repeats the total before it.
+    A month without events repeats the total before it. A history has one entry per month, so it stays short.
     """
     latest_month = events.agg(month_start(F.max("event_timestamp"))).scalar()
     cohorts = (

@@ -138,6 +138,7 @@ def genre_word_frequencies(
 
     A description is split into words once, and counts once for each of those genres that its title lists.
     """
+    # The top genres are a handful of rows. As a constant they filter titles before any word is split off.
     wanted = F.lit([row["genre"] for row in genres.select("genre").collect()]).cast("array<string>")
     relevant = titles.select("description", F.array_intersect(_genres(), wanted).alias("genres"))
     words = _one_row_per_word(relevant.where(F.size("genres") > 0), stop_words)
