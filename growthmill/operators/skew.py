@@ -49,6 +49,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that a table is computed from. Unlike the estimate, it is not multiplied up by joins."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table is within the session's limit, so that Spark will broadcast it in a join."""
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -91,7 +97,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
         return HotKeys(rows=rows if rows >= 2 * MIN_SLICE_ROWS else 0)
     if fits_broadcast(df):
         return HotKeys()
-    fraction = min(max(KEY_SAMPLE_BYTES / (1 + estimated_bytes(df)), MIN_KEY_FRACTION), MAX_KEY_FRACTION)
+    fraction = min(max(KEY_SAMPLE_BYTES / (1 + input_bytes(df)), MIN_KEY_FRACTION), MAX_KEY_FRACTION)
     hashes = df.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
     frequent = hashes.rollup("hash").count().where(F.col("count") >= MIN_HOT_KEY_SAMPLES)
     counts = dict(frequent.orderBy(F.desc("count")).limit(1 + MAX_HOT_KEYS).collect())

@@ -43,6 +43,11 @@ def test_only_large_keys_are_hot(facts):
     assert hot.rows == pytest.approx(28_000, rel=0.2)
 
 
+def test_hot_keys_are_found_behind_a_join_whose_size_is_overestimated(facts, at_scale):
+    joined = facts.join(at_scale.range(10**6).selectExpr("id AS fact", "id"), "fact")
+    assert len(find_hot_keys(joined, ["key"]).hashes) == 2
+
+
 def test_broadcasts_follow_the_sessions_limit(spark, at_scale):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10**10))
