@@ -7,6 +7,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthmill.operators.skew import spread_over_cores
 from growthmill.plans import REPORTING_DAY
 from growthmill.plans.titles import catalogue, cleaning, report
 from growthmill.plans.titles.catalogue import STOP_WORDS
@@ -29,7 +30,8 @@ def catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the cleaned titles to the exploration job as CSV, and return the type split and leading genres."""
     folder = scratch_folder(spark, "catalogue")
     titles, corrections = read_tables(spark, data_dir, "titles", "title_corrections")
-    write_csv(cleaning.correct_titles(cleaning.repair_titles(titles), corrections), f"{folder}/cleaned")
+    repaired = cleaning.repair_titles(spread_over_cores(titles))
+    write_csv(cleaning.correct_titles(repaired, corrections), f"{folder}/cleaned")
     return report.run_exploration(spark, f"{folder}/cleaned", f"{folder}/report")
 
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from growthmill.sources import files
 from growthmill.sources.stored import KeyedTable, StoredTable
 from growthmill.workspace import scratch_scope
 
@@ -49,10 +50,14 @@ class LiveTable(abc.ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With ``every``, such as ``"1 minute"``, run for good; else stop once caught up."""
+        checkpoint = f"{self.path}/checkpoint"
+        if self.table.batches() and not files.exists(self.spark, checkpoint):
+            # Batch numbers would start again, and new rows would be skipped as replays.
+            raise RuntimeError(f"{checkpoint} is gone but its tables are not; start afresh under a new path.")
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._apply_once)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

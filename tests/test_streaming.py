@@ -12,6 +12,7 @@ import pytest
 from growthmill.plans.acquisition.sql import FIRST_INSTALLS
 from growthmill.plans.billing.sql import DAILY_JOB_REVENUE
 from growthmill.plans.subscriptions.sql import SUBSCRIPTION_STATES
+from growthmill.sources.feeds import Feed
 from growthmill.sources.tables import read_tables, table_path
 from growthmill.streaming import jobs, sql
 from growthmill.streaming.clicks import ClickRevenue, DistinctClicks, hourly_activity
@@ -81,6 +82,13 @@ def test_a_contested_id_loses_its_attributions(spark, tmp_path):
     assert_rows(third, [("a", 5), ("b", 4)])
 
 
+def test_a_table_without_its_checkpoint_refuses_to_resume(spark, tmp_path):
+    live = DistinctClicks(spark, str(tmp_path))
+    live.apply(frame(spark, "job_clicks", [(1, "2025-01-01")]), "batch-0")
+    with pytest.raises(RuntimeError, match="start afresh"):
+        live.start(Feed(spark, str(tmp_path), "job_clicks").stream())
+
+
 def test_a_small_batch_finds_its_copies_in_a_large_log(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
