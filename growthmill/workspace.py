@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from growthmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 6
 
 T = TypeVar("T")
@@ -69,11 +70,14 @@ def scratch_scope() -> Iterator[None]:
             system.cancelDeleteOnExit(location)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return that table, which cuts the lineage."""
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch table and return that table, which cuts the lineage.
+
+    ``compression`` names a Parquet codec other than the session's.
+    """
     spark = df.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -86,6 +90,20 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
     return table, observation.get
 
 
+@contextlib.contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, instead of at some later garbage collection.
+
+    In a chain of stored steps they are never read again. The setting is the session's, but changes no result or plan.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
