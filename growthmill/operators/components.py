@@ -1,8 +1,8 @@
 """Connected components of a graph with hubs and long chains.
 
 The method alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014), neither of which adds edges. In place of the small star, each task collapses all the edges of its own
-partition, which does at least as much and saves most passes.
+(2014), neither of which adds edges. In place of the small star, each task collapses the edges of its own
+partition, a bounded number at a time, which does at least as much and saves most passes.
 """
 
 from __future__ import annotations
@@ -23,32 +23,46 @@ from growthmill.workspace import materialize
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_AT_ONCE = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Label the ends of two-column ``edges``: ``node``, its ``component`` (the smallest node in it) and its ``size``.
 
-    Edges with a null end or from a node to itself link nothing and are ignored.
+    Edges with a null end or from a node to itself link nothing and are ignored. A task holds about
+    ``edges_at_once`` edges in memory, however large its partition is.
     """
     one, other = (F.col(name) for name in edges.columns)
     links = edges.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
     while True:
         # Collapsing before the shuffle leaves a hub one edge per partition to send.
-        links = materialize(_collapse_partitions(_collapse_partitions(links).repartition("node")))
+        by_node = _collapse_partitions(links, edges_at_once).repartition("node").sortWithinPartitions("node")
+        links = materialize(_collapse_partitions(by_node, edges_at_once))
         if _only_stars(links):
             return _label_stars(links)
         links = _skip_a_level(links)
 
 
-def _collapse_partitions(links: DataFrame) -> DataFrame:
-    return links.mapInArrow(_collapse, links.schema)
+def _collapse_partitions(links: DataFrame, edges_at_once: int) -> DataFrame:
+    return links.mapInArrow(lambda batches: _collapse_in_stretches(batches, edges_at_once), links.schema)
+
+
+def _collapse_in_stretches(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    """The greatest node's edge is carried into the next stretch, so that sorted edges of one node always meet."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count > edges_at_once:
+            stars = _collapse(pa.Table.from_batches(held))
+            yield stars[:-1]
+            held, count = [stars[-1:]], 1
+    if count:
+        yield _collapse(pa.Table.from_batches(held))
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one partition's edges by an edge from every node to the smallest node they connect it with."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
+def _collapse(links: pa.Table) -> pa.RecordBatch:
+    """Replace edges by an edge from every node to the smallest node they connect it with, in the order of nodes."""
     nodes = pc.unique(pa.chunked_array([*links["node"].chunks, *links["target"].chunks])).sort()
     ends = np.stack([pc.index_in(column, value_set=nodes).to_numpy() for column in links.columns])
     smallest = np.arange(len(nodes))
@@ -57,7 +71,7 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (smallest[smallest] != smallest).any():
             smallest = smallest[smallest]
     members = np.flatnonzero(smallest != np.arange(len(nodes)))
-    yield pa.record_batch([nodes.take(members), nodes.take(smallest[members])], schema=links.schema)
+    return pa.record_batch([nodes.take(members), nodes.take(smallest[members])], schema=links.schema)
 
 
 def _skip_a_level(links: DataFrame) -> DataFrame:
