@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthmill.llm.sparse_join import sparse_join
 from growthmill.sources.tables import table_path
 from growthmill.workspace import materialize
 
@@ -18,6 +19,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+DOCUMENT = ["doc_id", "content_key"]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one corpus table with its declared schema."""
@@ -35,14 +38,9 @@ def content_key(names: Sequence[str] = ("text",)) -> Column:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, whose ``doc_id`` and ``content_key`` are not among ``unwanted``.
-
-    The list is stored first, so that Spark knows its size and leaves the texts unshuffled if it fits a broadcast.
-    """
-    listed = materialize(unwanted.select("doc_id", "content_key")).toDF("listed_id", "listed_key")
+    """The rows of ``docs``, columns unchanged, whose ``doc_id`` and ``content_key`` are not among ``unwanted``."""
     rows = docs.select(F.struct("*").alias("row"), "doc_id", content_key(content).alias("content_key"))
-    is_listed = F.col("doc_id").eqNullSafe(F.col("listed_id")) & (F.col("content_key") == F.col("listed_key"))
-    return rows.join(listed, is_listed, "left_anti").select("row.*")
+    return sparse_join(rows, unwanted.select(*DOCUMENT), DOCUMENT, "left_anti").select("row.*")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from growthmill.llm.corpus import one_row_per_id
 from growthmill.llm.parity_sketch import BLOCK_SURPLUS, SPARE_BLOCKS, Similarity, verified_links
+from growthmill.llm.sparse_join import sparse_join
 from growthmill.llm.words import text_slices
 from growthmill.operators.components import connected_components
 from growthmill.operators.joins import lookup_join
@@ -77,8 +78,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     docs = one_row_per_id(docs)
     groups = _groups(docs.select(F.col("doc_id").cast("bigint"), "text"), similarity, CHUNK_BYTES)
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    rows, copies = docs.select(F.struct("*").alias("row"), "doc_id"), groups.where("doc_id != component_id")
+    return sparse_join(rows, copies.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.llm.arrays import indexes, let, total
-from growthmill.llm.corpus import content_key
+from growthmill.llm.corpus import DOCUMENT, content_key
 from growthmill.llm.spans import gaps, merge_ranges
-from growthmill.operators.joins import join_null_safe, lookup_join
-from growthmill.workspace import materialize
+from growthmill.llm.sparse_join import sparse_join
+from growthmill.operators.joins import lookup_join
+from growthmill.workspace import materialize, releasing_shuffles
 
 WINDOW_LINES = 3
 PADDING = " \t\r\f\v"
 
-DOCUMENT = ["doc_id", "content_key"]
-
 # A window is known by 128 bits, since 64 would collide among the windows of a large corpus.
 WINDOW = ["window_high", "window_low"]
 
@@ -66,15 +65,20 @@ def _with_removed_ranges(docs: DataFrame, window_lines: int) -> DataFrame:
     if window_lines < 1:
         raise ValueError("A window needs at least one line.")
     keyed = docs.select("doc_id", content_key().alias("content_key"), F.struct("*").alias("row"))
-    windows = materialize(keyed.select(*DOCUMENT, F.inline(_windows(F.col("row.text"), window_lines))))
+    with releasing_shuffles(docs.sparkSession):
+        windows = materialize(keyed.select(*DOCUMENT, F.inline(_windows(F.col("row.text"), window_lines))))
+        joined = sparse_join(keyed, _covered_by_repeats(windows), DOCUMENT, "left")
+    return joined.withColumn("removed", F.coalesce("removed", F.array()))
+
 
+def _covered_by_repeats(windows: DataFrame) -> DataFrame:
+    """For the documents that have any, the ranges of lines in windows that occur earlier in the corpus."""
     place = F.struct(*DOCUMENT, "start")
     occurrences = windows.groupBy(*WINDOW).agg(F.min(place).alias("first"), F.count("*").alias("count"))
     repeated = materialize(occurrences.where("count > 1").drop("count"))
     later = lookup_join(windows, repeated, WINDOW).where(place != F.col("first"))
     covered = later.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
-    removed = materialize(covered.select(*DOCUMENT, merge_ranges(F.col("covered")).alias("removed")))
-    return join_null_safe(keyed, removed, DOCUMENT, "left").withColumn("removed", F.coalesce("removed", F.array()))
+    return covered.select(*DOCUMENT, merge_ranges(F.col("covered")).alias("removed"))
 
 
 def _windows(text: Column, width: int) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from growthmill.llm.arrays import let, total
 from growthmill.llm.corpus import or_empty
 from growthmill.llm.spans import Detector, detect, no_spans, placeholder, replace_spans, span
+from growthmill.llm.sparse_join import sparse_join
 from growthmill.operators.joins import lookup_join
 from growthmill.workspace import materialize
 
@@ -89,13 +90,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.unhex(F.md5(or_empty("text"))).alias("text_key"))
     exposed = _exposed_texts(keyed, policy)
-    added = materialize(_term_spans(exposed, _revealing_terms(keyed, exposed, policy), policy))
+    added = _term_spans(exposed, _revealing_terms(keyed, exposed, policy), policy)
     spans = F.sort_array(F.concat(detect(or_empty("text"), policy.detectors), F.coalesce("term_spans", no_spans())))
 
     def replacement(found: Column) -> Column:
         return F.when(found["kind"] == GENERALISED, policy.generalise(found["value"])).otherwise(placeholder(found))
 
-    marked = lookup_join(keyed, added, ["text_key"], "left").select("doc_id", "text", spans.alias("spans"))
+    marked = sparse_join(keyed, added, ["text_key"], "left", lookup_join).select("doc_id", "text", spans.alias("spans"))
     return marked.withColumn("text", replace_spans(F.col("text"), F.col("spans"), replacement))
 
 
