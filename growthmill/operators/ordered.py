@@ -90,7 +90,7 @@ def with_running(
     any other, and with no ``keys`` the computation runs down the whole table.
     """
     order = [F.col(part) if isinstance(part, str) else part for part in order]
-    hot = find_hot_keys(df, keys)
+    hot = find_hot_keys(df, keys, order)
     if not hot:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({name: each.over(whole_key) for name, each in columns.items()})
@@ -148,11 +148,10 @@ def forward_fill(df: DataFrame, column: str, order: Sequence[str], keys: Sequenc
 
     Only the rows with a gap are shuffled whole; the others send just their position and value.
     """
-    complete = df.where(F.col(column).isNotNull())
-    gaps = df.where(F.col(column).isNull()).withColumn(IS_GAP, F.lit(True))
-    timeline = gaps.unionByName(complete.select(*keys, *order, column), allowMissingColumns=True)
-    filled = with_running(timeline, keys, order, {column: latest(F.col(column))})
-    return complete.unionByName(filled.where(IS_GAP).drop(IS_GAP))
+    is_gap, placing = F.col(column).isNull(), {*keys, *order, column}
+    timeline = df.withColumns({name: F.when(is_gap, df[name]) for name in df.columns if name not in placing})
+    filled = with_running(timeline.withColumn(IS_GAP, is_gap), keys, order, {column: latest(F.col(column))})
+    return df.where(~is_gap).unionByName(filled.where(IS_GAP).drop(IS_GAP))
 
 
 def asof_join(

@@ -13,23 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from growthmill.workspace import shuffle_width
+from growthmill.workspace import materialize, shuffle_width
 
 SLICE = "_slice"
 
 # Work is divided into this many pieces per task, so that it evens out although hashing places them at random.
 PIECES_PER_TASK = 4
 
-# Keys are sampled at 1%, and more thinly, down to 0.01%, in tables of which that would exceed the size below.
-MIN_KEY_FRACTION, MAX_KEY_FRACTION = 0.0001, 0.01
-KEY_SAMPLE_BYTES = 10 * 2**30
+# A sample of keys is the geometric mean of the table's size and this one: 1% of 10 GB, and 0.01% of 100 TB.
+KEY_SAMPLE_BYTES = 2**20
+MIN_KEY_FRACTION, MAX_KEY_FRACTION = 0.0001, 0.1
 
 # A key is hot if it is larger than one piece and shows this often in the sample.
 MIN_HOT_KEY_SAMPLES = 50
 
-# A key outside the largest thousand holds under a thousandth of the table, which one task can take.
-MAX_HOT_KEYS = 1_000
-
 MIN_SLICE_ROWS = 500
 MAX_SLICES = 10_000
 SAMPLES_PER_SLICE = 20
@@ -74,10 +71,15 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of a table's largest keys, and roughly how many rows they hold together."""
+    """Hashes of a table's largest keys, and roughly how many rows they hold together.
+
+    A ``sample`` is the stored keys and order of the ``fraction`` of all rows in which they were found.
+    """
 
     hashes: tuple[int, ...] = ()
     rows: int = 0
+    sample: DataFrame | None = None
+    fraction: float = 1.0
 
     def __bool__(self) -> bool:
         return self.rows > 0
@@ -87,24 +89,32 @@ class HotKeys:
         return F.xxhash64(*keys).isin(*self.hashes) if keys else F.lit(True)
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> HotKeys:
     """Estimate the largest keys from a sample. With no ``keys``, any table that fills two slices is hot.
 
-    A table that the session would broadcast fits one task whole, so it is not sampled and has no hot keys.
+    A table that the session would broadcast fits one task whole, so it is not sampled and has no hot keys. Given
+    the ``order`` that hot keys are to be sliced along, the sample is kept, which saves :func:`plan_slices` a scan.
     """
     if not keys:
         rows = df.count()
         return HotKeys(rows=rows if rows >= 2 * MIN_SLICE_ROWS else 0)
     if fits_broadcast(df):
         return HotKeys()
-    fraction = min(max(KEY_SAMPLE_BYTES / (1 + input_bytes(df)), MIN_KEY_FRACTION), MAX_KEY_FRACTION)
-    hashes = df.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    fraction = min(max((KEY_SAMPLE_BYTES / (1 + input_bytes(df))) ** 0.5, MIN_KEY_FRACTION), MAX_KEY_FRACTION)
+    sample = df.select(*keys, *_named(order)).sample(fraction, seed=0)
+    sample = materialize(sample) if order else sample
+    hashes = sample.select(F.xxhash64(*keys).alias("hash"))
     frequent = hashes.rollup("hash").count().where(F.col("count") >= MIN_HOT_KEY_SAMPLES)
-    counts = dict(frequent.orderBy(F.desc("count")).limit(1 + MAX_HOT_KEYS).collect())
+    # No more keys than there are pieces can each fill one.
+    counts = dict(frequent.orderBy(F.desc("count")).limit(1 + piece_count(df)).collect())
     # A hash is never null, so the null entry is the roll-up's grand total.
     one_piece = counts.pop(None, 0) / piece_count(df)
     hot = {key: count for key, count in counts.items() if count >= one_piece}
-    return HotKeys(tuple(hot), int(sum(hot.values()) / fraction))
+    return HotKeys(tuple(hot), int(sum(hot.values()) / fraction), sample if order else None, fraction)
+
+
+def _named(order: Sequence[Column]) -> list[Column]:
+    return [part.alias(f"_order{index}") for index, part in enumerate(order)]
 
 
 @dataclass(frozen=True)
@@ -147,14 +157,18 @@ def plan_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], hot
     """Choose cut points for the ``hot`` keys from a sample of bounded size."""
     wanted = min(MAX_SLICES, piece_count(df), hot.rows // MIN_SLICE_ROWS)
     sample_size = wanted * SAMPLES_PER_SLICE
-    parts = (part.alias(f"_order{index}") for index, part in enumerate(order))
-    position = F.when(hot.matches(keys), F.struct(*keys, *parts))
-    positions = df.where(hot.matches(keys)).sample(sample_size / hot.rows, seed=0).select(position.alias("position"))
+    position = F.when(hot.matches(keys), F.struct(*keys, *_named(order)))
+    source, rows = df.select(*keys, *_named(order)), hot.rows
+    if hot.sample is not None and hot.sample.columns == source.columns:
+        source, rows = hot.sample, hot.rows * hot.fraction
+    drawn = source.where(hot.matches(keys)).sample(min(1.0, sample_size / rows), seed=1)
+    positions = drawn.select(F.struct("*").alias("position"))
     sample = positions.orderBy("position").limit(2 * sample_size).select(F.to_json("position", EXACT_TIMES))
     sampled = [text for (text,) in sample.collect()]
+    per_slice = max(1, len(sampled) // max(wanted, 1))
     return Slicing(
         position,
         positions.schema["position"].dataType.toNullable(),
-        cuts=list(dict.fromkeys(sampled[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])),
-        has_heavy_ties=max(Counter(sampled).values(), default=0) > 2 * SAMPLES_PER_SLICE,
+        cuts=list(dict.fromkeys(sampled[per_slice::per_slice])),
+        has_heavy_ties=max(Counter(sampled).values(), default=0) > 2 * per_slice,
     )

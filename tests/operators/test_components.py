@@ -6,6 +6,10 @@ import itertools
 import random
 from collections import defaultdict
 
+import pyarrow as pa
+import pytest
+
+from growthmill.operators import components
 from growthmill.operators.components import connected_components
 from tests.support import assert_rows, frame
 
@@ -39,6 +43,24 @@ def test_a_long_chain_and_a_hub_spread_over_many_partitions(at_scale):
     assert_rows(found, components_by_search(edges))
 
 
+def test_partitions_far_larger_than_what_a_task_holds_at_once(spark):
+    session, chance = spark.newSession(), random.Random(6)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    edges = [(chance.randrange(900), chance.randrange(900)) for _ in range(500)]
+    edges += [(9_999, spoke) for spoke in range(800, 1_300)]
+    found = connected_components(frame(session, "one bigint, other bigint", edges), edges_at_once=200)
+    assert_rows(found, components_by_search(edges))
+
+
+@pytest.mark.parametrize("batches", [10, 1_000])
+def test_a_task_holds_no_more_edges_as_its_partition_grows(batches, monkeypatch):
+    held, collapse = [], components._collapse
+    monkeypatch.setattr(components, "_collapse", lambda links: held.append(len(links)) or collapse(links))
+    hub = (pa.record_batch({"node": [10**6] * 10, "target": range(10 * n, 10 * n + 10)}) for n in range(batches))
+    assert sum(map(len, components._collapse_in_stretches(hub, 25))) == 10 * batches
+    assert max(held) <= 25 + 10
+
+
 def test_text_is_ordered_by_code_point_and_odd_edges_link_nothing(spark):
     edges = [("é", "z"), ("z", "Z"), ("z", "é"), ("😀", "\N{FULLWIDTH TILDE}"), ("", "a"), ("x", "x"), ("y", None)]
     assert_rows(connected_components(frame(spark, "one string, other string", edges)), components_by_search(edges))

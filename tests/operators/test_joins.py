@@ -43,6 +43,12 @@ def test_only_large_keys_are_hot(facts):
     assert hot.rows == pytest.approx(28_000, rel=0.2)
 
 
+def test_a_wider_shuffle_splits_more_keys(spark, monkeypatch):
+    monkeypatch.setattr("growthmill.operators.skew.shuffle_width", lambda _: 1_000)
+    rows = spark.range(3_000_000).selectExpr("id % 1500 AS key")
+    assert len(find_hot_keys(rows, ["key"]).hashes) == 1_500
+
+
 def test_hot_keys_are_found_behind_a_join_whose_size_is_overestimated(facts, at_scale):
     joined = facts.join(at_scale.range(10**6).selectExpr("id AS fact", "id"), "fact")
     assert len(find_hot_keys(joined, ["key"]).hashes) == 2
