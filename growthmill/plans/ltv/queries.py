@@ -63,9 +63,9 @@ def ltv_pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.pooled_forecast(cohort_ltv(spark, data_dir))
 
 
-def ltv_saturation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_saturation_forecast(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_DAY) -> DataFrame:
     """The level at which each cohort's LTV will stop growing."""
-    return saturation.saturation_forecast(saturation.complete_months(_events(spark, data_dir)))
+    return saturation.saturation_forecast(saturation.cohort_histories(_events(spark, data_dir), today))
 
 
 def ltv_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

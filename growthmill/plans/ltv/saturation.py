@@ -1,135 +1,92 @@
 """Forecasting the level at which a cohort's LTV stops growing.
 
-The first month is a lump, since everyone in the cohort pays in it. Growth after it follows a log-logistic S-curve,
-so LTV in period ``p`` is ``first month + growth * p**steepness / (p**steepness + half_period**steepness)``. A
-cohort's whole history is used, not only its first six months, because a plateau shows late.
+A cohort's whole history is used, not only its first six months, because a plateau shows late. Every cohort is fitted
+in the same way, drawn toward the curve of all cohorts together: wholly when it is new, and less with every month.
 """
 
 from __future__ import annotations
 
-import sys
+import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.functions.dates import month_start, months_since
+from growthmill.functions.dates import midnight, months_since
 from growthmill.functions.numbers import percent
-from growthmill.operators.reshaping import stack_labelled
 from growthmill.plans.ltv.cohorts import cohort_ltv
 from growthmill.plans.ltv.forecast import HORIZON
+from growthmill.plans.ltv.growth_curve import Curve, Expectation, expectation_from, fit_curve
 from growthmill.workspace import materialize
 
-# Tasks carry this module's helpers with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MIN_POINTS = 3
-
-# Half of the growth may take from half a month to two years. A steepness of 1 flattens from the very start.
-HALF_PERIOD_RANGE = (0.5, 24.0)
-STEEPNESS_RANGE = (1.0, 6.0)
-GRID_POINTS = 33
-GRID_REFINEMENTS = 10
-
 # A cohort counts as levelled off once it has made this share of its growth.
 PLATEAU_SHARE = 0.9
 
-
-def smooth(series: np.ndarray) -> np.ndarray:
-    """A centred three-month moving average along the last axis. The two ends have no neighbours and stay."""
-    inner = (series[..., :-2] + series[..., 1:-1] + series[..., 2:]) / 3
-    return np.concatenate([series[..., :1], inner, series[..., -1:]], axis=-1)
+# A ceiling is settled once the cohort's own months fix it to this standard error.
+SETTLED_ERROR_PCT = 10.0
 
 
-def fit_growth_curve(values: np.ndarray) -> tuple[float, float, float, float]:
-    """The growth, half period and steepness that best fit one cohort's smoothed LTV, and the root mean squared error.
+def cohort_histories(events: DataFrame, today: dt.date) -> DataFrame:
+    """Each cohort's ``history``: its LTV at the end of every month before that of ``today``.
 
-    The best growth for the other two has a closed form, so only those are searched, on a shrinking grid.
-    Candidate curves are smoothed like the data; otherwise smoothing would bias the fit wherever the curve bends.
+    Events after ``today`` are ignored, and a month without events repeats the total before it. The cohort of the
+    current month has no such month yet; its one entry is what its buyers so far have paid.
     """
-    target, periods = smooth(values - values[0]), np.arange(len(values))
-    ranges = limits = np.log([HALF_PERIOD_RANGE, STEEPNESS_RANGE])
-    for _ in range(GRID_REFINEMENTS):
-        grid = np.stack(np.meshgrid(*(np.linspace(*bounds, GRID_POINTS) for bounds in ranges))).reshape(2, -1, 1)
-        half_period, steepness = np.exp(grid)
-        curves = smooth(1 - 1 / (1 + (periods / half_period) ** steepness))
-        growth = curves @ target / (curves**2).sum(axis=1)
-        errors = ((growth[:, None] * curves - target) ** 2).mean(axis=1)
-        best = errors.argmin()
-        ranges = np.clip(grid[:, best] + np.diff(ranges) * [-0.25, 0.25], limits[:, :1], limits[:, 1:])
-    return growth[best], half_period[best, 0], steepness[best, 0], np.sqrt(errors[best])
-
-
-def complete_months(events: DataFrame) -> DataFrame:
-    """Each cohort's ``history``: its LTV at the end of every month but the latest, which may be unfinished.
-
-    A month without events repeats the total before it. A history has one entry per month, so it stays short.
-    """
-    latest_month = events.agg(month_start(F.max("event_timestamp"))).scalar()
     cohorts = (
-        cohort_ltv(events, periods=None)
+        cohort_ltv(events.where(F.col("event_timestamp") < midnight(today + dt.timedelta(1))), periods=None)
         .groupBy("cohort_month")
         .agg(F.collect_list(F.struct("period_index", "ltv_actual")).alias("cells"))
-        .withColumn("points", months_since(latest_month, F.col("cohort_month")))
-        .where(F.col("points") > 0)
     )
+    last_period = F.greatest(months_since(F.lit(today), F.col("cohort_month")) - 1, F.lit(0))
     history = F.transform(
-        F.sequence(F.lit(0), F.col("points") - 1),
+        F.sequence(F.lit(0), last_period),
         lambda period: F.array_max(F.filter("cells", lambda cell: cell["period_index"] <= period))["ltv_actual"],
     )
     return cohorts.select("cohort_month", history.cast("array<double>").alias("history"))
 
 
-def growth_curves(histories: DataFrame) -> DataFrame:
-    """Add every cohort's ``growth``, ``half_period`` and ``steepness``, and the ``basis`` that they rest on.
-
-    A cohort with at least three months of ``history`` has its ``own`` fit, with an ``rmse``. A younger one gets the
-    ``pooled`` curve: the medians of the fitted cohorts, with growth in proportion to the first month.
-    """
-
-    @F.pandas_udf("growth double, half_period double, steepness double, rmse double")
-    def fit(series: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([fit_growth_curve(values) for values in series])
-
-    first_month, is_mature = F.col("history")[0], F.size("history") >= MIN_POINTS
-    fitted = histories.where(is_mature).withColumn("fit", fit("history")).select(*histories.columns, "fit.*")
-    medians = F.struct(
-        F.median(F.try_divide("growth", first_month)).alias("multiple"),
-        F.median("half_period").alias("half_period"),
-        F.median("steepness").alias("steepness"),
-    )
-    pooled = (
-        histories.where(~is_mature)
-        .withColumn("typical", fitted.where(first_month > 0).agg(medians).scalar())
-        .withColumn("growth", first_month * F.col("typical.multiple"))
-        .select(*histories.columns, "growth", "typical.half_period", "typical.steepness")
-    )
-    return stack_labelled({"own": fitted, "pooled": pooled}, "basis")
+def pooled_curve(histories: DataFrame) -> Expectation:
+    """The curve of a typical cohort: in each period, the median revenue as a share of the cohort's first month."""
+    history, period = F.col("history"), F.col("period")
+    steps = histories.where(history[0] > 0).select(history, F.posexplode(history).alias("period", "ltv"))
+    gain = F.median((F.col("ltv") - history[period - 1]) / history[0])
+    # One row per month of the oldest cohort's age.
+    gains = [value for _, value in sorted(steps.where(period > 0).groupBy(period).agg(gain).collect())]
+    return expectation_from(np.cumsum([1.0, *gains]))
 
 
 def saturation_forecast(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One row per cohort: its curve and where that leads.
 
-    ``ltv_ceiling`` is the level that the curve approaches, and ``reached_pct`` how much of it has been earned;
-    the lower that is, the more the ceiling rests on extrapolation. ``plateau_period`` is when 90% of the growth
-    is done, and ``ltv_predicted`` the curve ``horizon`` months after the history ends.
+    ``ltv_ceiling`` is the level that the curve approaches, and ``reached_pct`` how much of it has been earned.
+    ``ceiling_error_pct`` is how loosely the cohort's own months fix that level; unless it ``is_settled``, the ceiling
+    rests on the other cohorts. ``plateau_period`` is when 90% of the growth is done, and ``ltv_predicted`` the curve
+    ``horizon`` months after the history ends.
     """
+    histories = materialize(histories)
+    expected = pooled_curve(histories)
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in Curve._fields))
+    def fit(series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([fit_curve(values, expected) for values in series])
+
     points, latest = F.size("history"), F.element_at("history", -1)
-    growth, half_period, steepness = F.col("growth"), F.col("half_period"), F.col("steepness")
+    growth, half_period, steepness, rmse, error = (F.col("fit")[name].alias(name) for name in Curve._fields)
     ceiling = F.col("history")[0] + growth
     plateau = F.ceil(half_period * (PLATEAU_SHARE / (1 - PLATEAU_SHARE)) ** (1 / steepness))
-    return growth_curves(materialize(histories)).select(
+    error_pct = percent(error, F.abs(ceiling))
+    return histories.withColumn("fit", fit("history")).select(
         "cohort_month",
         points.alias("points"),
-        "basis",
         latest.alias("ltv_latest"),
-        ceiling.alias("ltv_ceiling"),
+        F.round(ceiling, 2).alias("ltv_ceiling"),
+        error_pct.alias("ceiling_error_pct"),
+        F.coalesce(error_pct <= SETTLED_ERROR_PCT, F.lit(False)).alias("is_settled"),
         percent(latest, ceiling).alias("reached_pct"),
-        F.when(growth == 0, 0).otherwise(plateau).cast("int").alias("plateau_period"),
+        F.when(growth == 0, 0).otherwise(plateau).try_cast("int").alias("plateau_period"),
         (ceiling - growth / (1 + ((points - 1 + horizon) / half_period) ** steepness)).alias("ltv_predicted"),
         half_period,
         steepness,
-        "rmse",
+        rmse,
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from growthmill.plans import REPORTING_DAY
 from growthmill.plans.ltv import cohorts, forecast, matrices, queries, report, saturation
 from growthmill.plans.ltv.incremental import LtvStore
 from growthmill.sources.csv_files import export_table
@@ -15,6 +16,7 @@ from growthmill.sources.tables import read_table
 from tests.support import assert_rows, frame, sample_data, write_tables
 
 LTV = "cohort_month date, period_index int, ltv_actual decimal(22,2)"
+HISTORY = "cohort_month date, history array<double>"
 
 
 def test_the_report_on_one_buyer(spark, tmp_path, stopped_while_writing):
@@ -48,29 +50,53 @@ def test_a_horizon_must_be_positive(spark):
         forecast.linear_forecast(frame(spark, LTV, []), horizon=0)
 
 
-@pytest.mark.parametrize(("half_period", "steepness"), [(2.0, 1.2), (6.0, 3.5), (8.0, 1.0)])
-def test_the_growth_curve_recovers_a_known_ceiling(spark, half_period, steepness):
-    rising = np.arange(16.0) ** steepness
+@pytest.mark.parametrize(
+    ("half_period", "steepness", "months"),
+    [(2.0, 1.2, 10), (6.0, 3.5, 10), (8.0, 1.0, 10), (0.3, 1.0, 12), (40.0, 2.0, 60), (3.0, 0.6, 24), (5.0, 9.0, 12)],
+)
+def test_the_growth_curve_recovers_a_known_ceiling_of_any_shape(spark, half_period, steepness, months):
+    rising = np.arange(months + 6.0) ** steepness
     curve = 1_000 + 4_000 * rising / (rising + half_period**steepness)
-    histories = frame(spark, "cohort_month date, history array<double>", [("2025-01-01", curve[:10].tolist())])
+    histories = frame(spark, HISTORY, [("2025-01-01", curve[:months].tolist())])
     found = saturation.saturation_forecast(histories).select("ltv_ceiling", "ltv_predicted", "half_period", "steepness")
-    assert tuple(found.first()) == pytest.approx((5_000, curve[15], half_period, steepness), rel=0.01)
+    assert tuple(found.first()) == pytest.approx((5_000, curve[-1], half_period, steepness), rel=0.01)
 
 
-def test_a_young_cohort_borrows_the_curve_of_older_ones(spark):
-    schema, young = "cohort_month date, history array<double>", ("2025-01-01", [50.0])
+def test_a_young_cohort_borrows_the_curve_of_older_ones_and_is_not_settled(spark):
+    history = [100 + 200 * period / (period + 2) for period in range(12)]
+    cohorts_of_three_ages = [("2024-01-01", history), ("2024-11-01", history[:3]), ("2025-01-01", [50.0])]
+    found = sorted(saturation.saturation_forecast(frame(spark, HISTORY, cohorts_of_three_ages)).collect())
+    assert [row["ltv_ceiling"] for row in found] == pytest.approx([300, 300, 150], rel=0.01)
+    assert [row["is_settled"] for row in found] == [True, False, False]
 
-    def ceilings(*histories):
-        found = saturation.saturation_forecast(frame(spark, schema, histories))
-        return dict(found.select("basis", "ltv_ceiling").collect())
 
-    mature = ("2024-01-01", [100 + 200 * period / (period + 2) for period in range(8)])
-    assert ceilings(mature, young) == pytest.approx({"own": 300, "pooled": 150}, rel=0.01)
-    assert ceilings(young) == {"pooled": None}
+def test_every_cohort_has_a_forecast_that_a_future_dated_row_does_not_change(spark):
+    events = read_table(spark, sample_data("sf0.01"), "subscription_events")
+    strays = [(user, "p", 1, "2027-01-01", "purchase", 5, 30, "2025-01-01") for user in (None, "someone")]
+    plain, with_strays = (
+        saturation.saturation_forecast(saturation.cohort_histories(rows, REPORTING_DAY)).collect()
+        for rows in (events, events.union(frame(spark, "subscription_events", strays)))
+    )
+    assert_rows(with_strays, plain)
+    assert_rows(cohorts.cohort_ltv(events).select("cohort_month").distinct(), [row[:1] for row in plain])
+    assert str(max(plain)["cohort_month"]) == "2025-02-01" and all(row["ltv_ceiling"] > 0 for row in plain)
+
+
+@pytest.mark.parametrize("months", [3, 4, 5])
+def test_a_few_months_predict_half_a_year_ahead_to_within_a_fifth(spark, months):
+    events = read_table(spark, sample_data("sf0.1"), "subscription_events")
+    histories = dict(saturation.cohort_histories(events, REPORTING_DAY).collect())
+    held_out = {cohort: history[months + 5] for cohort, history in histories.items() if months + 6 <= len(history) < 15}
+    known = [(cohort, history[:months] if cohort in held_out else history) for cohort, history in histories.items()]
+    forecasts = saturation.saturation_forecast(frame(spark, HISTORY, known))
+    predicted = forecasts.where(F.col("cohort_month").isin(*held_out))
+    assert len(held_out) >= 4
+    assert dict(predicted.select("cohort_month", "ltv_predicted").collect()) == pytest.approx(held_out, rel=0.2)
 
 
 def test_the_growth_curve_beats_a_line_on_held_out_months(spark):
-    histories = saturation.complete_months(read_table(spark, sample_data("sf0.1"), "subscription_events"))
+    events = read_table(spark, sample_data("sf0.1"), "subscription_events")
+    histories = saturation.cohort_histories(events, REPORTING_DAY)
     mature = histories.where(F.size("history") >= 13)
     shortened = mature.withColumn("history", F.slice("history", 1, F.size("history") - 6))
     predicted = dict(saturation.saturation_forecast(shortened).select("cohort_month", "ltv_predicted").collect())
@@ -84,10 +110,10 @@ def test_the_growth_curve_beats_a_line_on_held_out_months(spark):
 
 
 def test_saturation_fills_quiet_months_and_survives_a_cohort_without_revenue(spark, awkward_data):
-    histories = saturation.complete_months(read_table(spark, awkward_data, "subscription_events"))
+    histories = saturation.cohort_histories(read_table(spark, awkward_data, "subscription_events"), REPORTING_DAY)
     january = [20.0, 10.0, 22.5, 22.5, 22.5, 22.0, *[25.0] * 7]
     later = [("2024-05-01", [0.0] * 9), ("2024-09-01", [2.0] * 5), ("2024-10-01", [6.0, 7.0, 23.0, 23.0])]
-    assert_rows(histories, [("2024-01-01", january), *later])
+    assert_rows(histories.where("cohort_month < '2025-02-01'"), [("2024-01-01", january), *later])
     fits = {str(row["cohort_month"]): row for row in queries.ltv_saturation_forecast(spark, awkward_data).collect()}
     assert (fits["2024-05-01"]["ltv_ceiling"], fits["2024-05-01"]["reached_pct"]) == (0.0, None)
     assert fits["2024-09-01"]["ltv_ceiling"] == pytest.approx(2.0)
