@@ -143,8 +143,8 @@ def permuted_differences(
 ) -> DataFrame:
     """Reassign the two arms at random, keeping their sizes; no rows if an arm has no finite outcome.
 
-    Each ``replicate`` has its ``difference`` in means, treated minus control, and ``as_extreme``: whether that is
-    at least as far from zero as the observed difference.
+    Each ``replicate`` has its ``difference`` in means, treated minus control. ``as_extreme`` says that it is at
+    least as far from zero as the observed difference, and ``as_high`` that it is at least as high.
     """
     rows, treated, value = F.col("rows"), F.col("sampled"), F.col("value").cast(EXACT)
     tally, found = materialize_and_measure(
@@ -163,17 +163,21 @@ def permuted_differences(
         """The difference in means times both arm sizes, which needs no division."""
         return treated_total.cast(EXACT) * found["rows"] - F.lit(found["total"]).cast(EXACT) * found["treated"]
 
-    permuted = contrast(F.col("total"))
+    permuted, observed = contrast(F.col("total")), contrast(F.lit(found["treated_total"]))
     return _resampled_sums(tally, found["values"], draw_without_replacement, replicates, seed).select(
         "replicate",
         F.try_divide(permuted.cast("double"), F.lit(float(found["treated"] * controls))).alias("difference"),
-        (F.abs(permuted) >= F.abs(contrast(F.lit(found["treated_total"])))).alias("as_extreme"),
+        (F.abs(permuted) >= F.abs(observed)).alias("as_extreme"),
+        (permuted >= observed).alias("as_high"),
     )
 
 
-def permutation_p_value(differences: DataFrame) -> Column:
-    """The two-sided p-value of :func:`permuted_differences`, ties included, as a value to use in any query."""
-    return differences.agg(F.avg(F.col("as_extreme").cast("int"))).scalar()
+def permutation_p_value(differences: DataFrame, one_sided: bool = False) -> Column:
+    """The p-value of :func:`permuted_differences`, ties included, as a value to use in any query.
+
+    The test is of any difference between the arms or, if ``one_sided``, of the treated arm being higher.
+    """
+    return differences.agg(F.avg(F.col("as_high" if one_sided else "as_extreme").cast("int"))).scalar()
 
 
 def _tally(df: DataFrame, keys: Sequence[str], outcome: str, in_sample: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,8 +43,8 @@ def bootstrap_intervals(users: DataFrame, seed: int, replicates: Sequence[int] =
 def lift_interval(users: DataFrame, seed: int, target_pct: float = TARGET_LIFT_PCT) -> DataFrame:
     """One row: 95% bootstrap intervals of the difference and the lift, and how often the lift meets its target.
 
-    Each arm is resampled by itself. A resample in which the control never converts has no lift and is left out
-    of the lift's figures.
+    Each arm is resampled by itself, and all ``replicates`` count. One in which only the adverts convert has an
+    infinite lift and meets any target; ``unbounded_lifts`` is their number. One without conversions has no lift: 0.
     """
     draws = resampled_successes(["test_group"], "users", "converted_users", REPLICATES, seed)
     resamples = (
@@ -57,7 +58,10 @@ def lift_interval(users: DataFrame, seed: int, target_pct: float = TARGET_LIFT_P
         for end, fraction in zip(("lower", "upper"), interval_ends())
     )
     on_target = F.avg((F.col("lift_pct") >= target_pct).cast("int")).alias("share_meeting_target")
-    return arms_side_by_side(resamples, ["replicate"]).agg(*bounds, on_target)
+    difference = F.col("observed_diff")
+    lift = F.coalesce("lift_pct", F.when(difference > 0, math.inf).when(difference == 0, 0.0))
+    counts = F.count("lift_pct").alias("replicates"), F.count_if(F.col("lift_pct") == math.inf).alias("unbounded_lifts")
+    return arms_side_by_side(resamples, ["replicate"]).withColumn("lift_pct", lift).agg(*bounds, on_target, *counts)
 
 
 def permuted_outcomes(users: DataFrame, outcome: str, seed: int, replicates: int = REPLICATES) -> DataFrame:

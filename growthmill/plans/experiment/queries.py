@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.plans import DEFAULT_SEED
-from growthmill.plans.experiment import conversion, inference, models, report
+from growthmill.plans.experiment import conversion, decision, inference, models, report
 from growthmill.sources.csv_files import export_table
 from growthmill.sources.tables import read_table
 from growthmill.workspace import materialize, scratch_folder
@@ -20,6 +20,11 @@ def ab_test_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return report.run(spark, export_table(spark, data_dir, "ab_users"), scratch_folder(spark, "experiment"), seed)
 
 
+def ab_campaign_decision(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether adverts convert more, how many conversions are due to them, and the adverts that each one took."""
+    return decision.run(spark, data_dir, scratch_folder(spark, "decision"), seed)
+
+
 def ab_conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, share and conversion rate of each arm."""
     return conversion.conversion_summary(_users(spark, data_dir))

@@ -8,11 +8,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from growthmill.plans.experiment import conversion, inference, models, queries, report
+from growthmill.plans.experiment import conversion, decision, inference, models, queries, report
 from growthmill.plans.experiment.ingest import read_export
 from growthmill.sources.csv_files import export_table
 from growthmill.sources.tables import read_table
-from tests.support import assert_rows, frame, published, run_sql, sample_data
+from tests.support import assert_rows, frame, published, run_sql, sample_data, write_tables
 
 IN_TRIAL = "test_group IN ('ad', 'psa') AND converted IS NOT NULL"
 
@@ -105,8 +105,39 @@ def test_the_lift_interval_agrees_with_resampling_rows(spark):
     assert found["share_meeting_target"] == pytest.approx((lifts >= 10).mean(), abs=0.03)
 
 
-def test_there_is_no_lift_over_a_control_that_never_converts(spark, awkward_data):
-    assert_rows(queries.ab_lift_interval(spark, awkward_data), [(0.0, 1.0, None, None, None)])
+def test_resamples_in_which_the_control_never_converts_count_too(spark):
+    arms = [("ad", number < 20) for number in range(100)] + [("psa", number < 1) for number in range(50)]
+    users = frame(spark, "test_group string, converted boolean", arms)
+    found = inference.lift_interval(users, seed=0).first()
+    assert (found["replicates"], found["lift_pct_upper"]) == (5_000, math.inf)
+    assert found["unbounded_lifts"] / 5_000 == pytest.approx(0.98**50, abs=0.03)
+    assert found["share_meeting_target"] > 0.999
+
+
+def test_the_campaign_decision_agrees_with_the_exact_distributions(spark, data, tmp_path):
+    (ad, ad_wins), (psa, psa_wins) = arm_counts(data)
+    found = decision.run(spark, data, str(tmp_path), revenue_per_conversion=40.0, cost_per_advert=0.01).first()
+    shown = f"SELECT sum(greatest(total_ads, 0)) FROM ab_users WHERE {IN_TRIAL} AND test_group = 'ad'"
+    ((adverts,),) = run_sql(data, shown)
+    extra = ad_wins - ad * psa_wins / psa
+    assert (*found[:3], *found[5:7]) == pytest.approx((ad, adverts, extra, extra / ad_wins, adverts / extra))
+
+    generator = np.random.default_rng(0)
+    draws = generator.binomial(ad, ad_wins / ad, 200_000) - ad * generator.binomial(psa, psa_wins / psa, 200_000) / psa
+    for end, shares in {"lower": (0.01, 0.04), "upper": (0.96, 0.99)}.items():
+        low, high = np.quantile(draws, shares)
+        assert low - 1e-9 <= found[f"attributable_{end}"] <= high + 1e-9
+    exact = sum(p for difference, p in exact_null_distribution(data).items() if difference >= extra / ad - 1e-12)
+    assert found["p_value"] == pytest.approx(exact, abs=0.03)
+    assert spark.read.parquet(f"{tmp_path}/verdict").first()["adverts_convert_more"] == (exact < 0.05)
+    revenue, spend = 40 * extra, 0.01 * adverts
+    economics = spark.read.parquet(f"{tmp_path}/economics").first()
+    assert economics[:3] == pytest.approx((revenue, spend, revenue / spend - 1))
+
+
+def test_there_is_no_decision_without_a_control(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ab_users=[(0, 0, "ad", True, 5, None, None), (1, 1, "ad", False, -2, None, None)])
+    assert_rows(queries.ab_campaign_decision(spark, data_dir), [(2, 5, *[None] * 6)])
 
 
 def test_the_null_histogram_follows_the_exact_distribution(spark, data):
