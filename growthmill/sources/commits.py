@@ -7,10 +7,13 @@ which has no batch name, lies in between. Folders are published whole and never
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+import datetime as dt
 import itertools
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +41,19 @@ class Commit(NamedTuple):
     batch: str | None
 
 
+_listed_in_scope: contextvars.ContextVar[dict[str, list[Commit]]] = contextvars.ContextVar("listed commits")
+
+
+@contextlib.contextmanager
+def listing_once() -> Iterator[None]:
+    """Within a block or call, list each table's folder only once. For a writer, who knows of every change."""
+    token = _listed_in_scope.set({})
+    try:
+        yield
+    finally:
+        _listed_in_scope.reset(token)
+
+
 def commit_number() -> Column:
     """For scanned rows, the number of the commit that each came from."""
     return F.substring_index(COMMIT, ".", 1).cast("bigint")
@@ -47,13 +63,20 @@ class CommitFolders:
     """The commits under one path."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str], merge_factor: int
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        merge_factor: int,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.merge_factor = merge_factor
+        self.sort_by = list(sort_by)
 
     def batches(self) -> list[str]:
         """The batches committed so far, oldest first."""
@@ -70,13 +93,18 @@ class CommitFolders:
             live = [*(older for older in live if older.number < commit.first), commit]
         return live
 
-    def scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of some commits, with a last column ``commit``."""
-        schema = StructType([*self.schema, StructField(COMMIT, StringType())])
-        if not commits:
+    def scan(self, commits: Sequence[Commit], dates: Collection[dt.date] | None = None) -> DataFrame:
+        """The rows of some commits, with a last column ``commit``.
+
+        In a table partitioned by a date, ``dates`` selects partitions without listing the files of the others.
+        """
+        schema, paths = StructType([*self.schema, StructField(COMMIT, StringType())]), [each.path for each in commits]
+        if dates is not None:
+            wanted = {f"{self.partition_by[0]}={date}" for date in dates}
+            paths = [f"{top}/{name}" for top in paths for name in files.list_names(self.spark, top) if name in wanted]
+        if not paths:
             return self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.path for commit in commits)).to(schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).to(schema)
 
     def commit(self, rows: DataFrame, batch: str, replace: bool = False) -> None:
         """Publish a batch, unless it has been."""
@@ -94,12 +122,21 @@ class CommitFolders:
             self._publish(merged_rows(newest), newest[-1].number + 1, newest[0].first)
 
     def _all(self) -> list[Commit]:
-        names = filter(None, map(FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        return [Commit(f"{self.path}/{name[0]}", int(name[1]), int(name[2]), name[3]) for name in names]
+        listed = _listed_in_scope.get({})
+        if self.path not in listed:
+            listed[self.path] = self._parse(files.list_names(self.spark, self.path))
+        return listed[self.path]
+
+    def _parse(self, names: Sequence[str]) -> list[Commit]:
+        matches = filter(None, map(FOLDER_NAME.fullmatch, names))
+        return [Commit(f"{self.path}/{name[0]}", int(name[1]), int(name[2]), name[3]) for name in matches]
 
     def _publish(self, rows: DataFrame, number: int, first: int, suffix: str = "") -> None:
         rows = rows.to(self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        folder = f"{self.path}/{COMMIT}={number:010d}.{first:010d}{suffix}"
-        files.publish(self.spark, folder, rows.write.partitionBy(*self.partition_by).parquet)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        name = f"{COMMIT}={number:010d}.{first:010d}{suffix}"
+        files.publish(self.spark, f"{self.path}/{name}", rows.write.partitionBy(*self.partition_by).parquet)
+        _listed_in_scope.get({}).get(self.path, []).extend(self._parse([name]))

@@ -6,7 +6,8 @@ stop leaves the old or the new table and replaying a batch does nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import datetime as dt
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ DELETED = "_deleted"
 
 
 class StoredTable:
-    """A table that batches append to or replace."""
+    """A table that batches append to or replace. Filters on ``sort_by`` can skip most of each file."""
 
     def __init__(
         self,
@@ -28,21 +29,22 @@ class StoredTable:
         schema: str,
         partition_by: Sequence[str] = (),
         merge_factor: int = MERGE_FACTOR,
+        sort_by: Sequence[str] = (),
     ) -> None:
-        self._folders = CommitFolders(spark, path, schema, partition_by, merge_factor)
+        self._folders = CommitFolders(spark, path, schema, partition_by, merge_factor, sort_by)
         self.columns = self._folders.schema.names
 
     def batches(self) -> list[str]:
         """The batches applied so far, oldest first."""
         return self._folders.batches()
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table now, or as it stood ``before`` a batch.
+    def read(self, before: str | None = None, dates: Collection[dt.date] | None = None) -> DataFrame:
+        """The table now, or as it stood ``before`` a batch; all of it, or the partitions of some ``dates``.
 
         A job that changes several tables reads them as they stood before its batch, so a replay computes the
         same changes however far the first attempt got.
         """
-        return self._folders.scan(self._folders.live(before)).drop(COMMIT)
+        return self._folders.scan(self._folders.live(before), dates).drop(COMMIT)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -58,6 +60,43 @@ class StoredTable:
         self._folders.commit(rows, batch, replace=True)
 
 
+class AggregateTable:
+    """A table with one row per key, whose rows are sums, extremes or other aggregates that can be taken in parts.
+
+    An upsert stores the batch's own aggregates and reads nothing. ``combine`` reduces any rows of the table's schema
+    to one per key; it is applied on reading, and for good when small commits are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        merge_factor: int = MERGE_FACTOR,
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        self._folders = CommitFolders(spark, path, schema, (), merge_factor, sort_by)
+        self._combine = combine
+        self.columns = self._folders.schema.names
+
+    def batches(self) -> list[str]:
+        """The batches applied so far, oldest first."""
+        return self._folders.batches()
+
+    def read(self) -> DataFrame:
+        """The table now."""
+        return self._combined(self._folders.live())
+
+    def upsert(self, rows: DataFrame, batch: str) -> None:
+        """Combine ``rows`` with the stored rows of their keys, unless this batch is in the table already."""
+        self._folders.commit(self._combine(rows), batch)
+        self._folders.merge_small_commits(self._combined)
+
+    def _combined(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._combine(self._folders.scan(commits).drop(COMMIT)).to(self._folders.schema)
+
+
 class KeyedTable:
     """A table with one row per key, where null is a key like any other.
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from growthmill import workspace
 from growthmill.sources import files
+from growthmill.sources.commits import listing_once
 from growthmill.sources.feeds import replay_table
 from growthmill.sources.reports import ReportFolder
-from growthmill.sources.stored import KeyedTable, StoredTable
+from growthmill.sources.stored import AggregateTable, KeyedTable, StoredTable
 from growthmill.sources.tables import read_table, table_path
 from tests.support import assert_rows, frame, published
 
@@ -96,6 +97,18 @@ def test_accumulating_into_partitions(spark, tmp_path):
     assert_rows(table.read(), [("a", 3), ("b", 1), (None, 5)])
 
 
+def test_aggregates_are_combined_on_reading_and_when_commits_merge(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    table = AggregateTable(spark, str(tmp_path), SCHEMA, add_up, merge_factor=2)
+    with listing_once():
+        for number in [0, 1, 1, 2, 3, 4]:
+            table.upsert(frame(spark, SCHEMA, [("a", number), ("a", 1), (None, 10)]), f"batch-{number}")
+    assert_rows(table.read(), [("a", 15), (None, 50)])
+    assert len({name.split("/")[-2] for name in table.read().inputFiles()}) == 2
+
+
 def test_a_replay_delivers_every_row_once_and_copies_only_if_it_must(spark, awkward_data, tmp_path):
     cards = read_table(spark, awkward_data, "cards")
     many_files = str(tmp_path / "many files")
