@@ -48,6 +48,11 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def week_start(time: Column) -> Column:
+    """The Monday of the week."""
+    return F.trunc(time.cast("date"), "week")
+
+
 def hour_start(time: Column) -> Column:
     """The start of the hour. ``date_trunc`` would pass through the session's zone and its clock changes."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthmill.functions.dates import week_start
 from growthmill.functions.numbers import money_sum, or_zero
 from growthmill.operators.ordered import asof_join, latest, with_running
 from growthmill.operators.reshaping import stack
@@ -67,6 +68,18 @@ def daily_category_outcomes(all_clicks: DataFrame) -> DataFrame:
     return revenue(all_clicks, [F.to_date("date_time").alias("click_date"), "category_id", unbilled.alias("unbilled")])
 
 
+def with_ending_week(price_log: DataFrame) -> DataFrame:
+    """The log with the week in which each price ``ends``, or null if it still holds.
+
+    Every change is listed as ending in its own week. The last of a job's week is listed again, as ending with the
+    job's next change; so the window has only one row per week, however often a price changes.
+    """
+    own_week = price_log.withColumn("ends", week_start(F.col("date_time")))
+    closing = own_week.groupBy("job_id", "ends").agg(F.max(F.struct("date_time", "click_price")).alias("last"))
+    next_week = F.lead("ends").over(Window.partitionBy("job_id").orderBy("ends"))
+    return stack([own_week, closing.select("job_id", "last.*", next_week.alias("ends"))])
+
+
 def price_history(price_log: DataFrame, clicks: DataFrame) -> DataFrame:
     """Turn price changes into intervals ``[valid_from, valid_to)``, each with its price and its clicks.
 

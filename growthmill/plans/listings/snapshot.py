@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.numbers import nan_to_null
 from growthmill.plans.listings.cleaning import modified_at
-from growthmill.sources.stored import KeyedTable, StoredTable
+from growthmill.sources.commits import listing_once
+from growthmill.sources.stored import AggregateTable, StoredTable
 from growthmill.sources.tables import SCHEMAS
 from growthmill.workspace import run_concurrently
 
@@ -26,9 +27,10 @@ class ListingSnapshot:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.rooms = KeyedTable(spark, f"{path}/rooms", ROOM_SCHEMA, keys=["room_id"])
+        self.rooms = AggregateTable(spark, f"{path}/rooms", ROOM_SCHEMA, _latest_per_room)
         self.quarantine = StoredTable(spark, f"{path}/quarantine", SCHEMAS["listings"])
 
+    @listing_once()
     def merge(self, scrape: DataFrame, batch: str) -> None:
         """Upsert a scrape. An older sighting never replaces a newer one, and replaying a batch changes nothing."""
         sightings = scrape.withColumns(
@@ -37,7 +39,7 @@ class ListingSnapshot:
         run_concurrently(
             self.spark,
             [
-                lambda: self.rooms.accumulate(_latest_per_room(sightings), batch, _latest_per_room),
+                lambda: self.rooms.upsert(sightings, batch),
                 lambda: self.quarantine.append(scrape.where(modified_at().isNull()), batch),
             ],
         )

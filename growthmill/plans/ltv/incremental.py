@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthmill.functions.dates import month_start
 from growthmill.functions.numbers import MONEY_TOTAL, money_sum, or_zero
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.reshaping import stack
 from growthmill.plans.ltv import cohorts
-from growthmill.plans.ltv.cohorts import CELL, EVENT_COLUMNS
+from growthmill.plans.ltv.cohorts import CELL, EVENT_COLUMNS, OBSERVED_PERIODS
+from growthmill.plans.subscriptions.events import PURCHASE, only_for
+from growthmill.sources.commits import listing_once
 from growthmill.sources.stored import KeyedTable, StoredTable
-from growthmill.workspace import run_concurrently
+from growthmill.workspace import materialize, run_concurrently, scratch_scope
 
 
 class LtvStore:
@@ -19,19 +22,15 @@ class LtvStore:
 
     New events are simply added to their cells. Older events are revisited only for users whose first purchase
     the batch reveals or moves earlier: their revenue leaves the old cohort's cells and enters the new one's.
+    Events are divided by month, so only the months that those users' cohorts observe are opened. The buyers, one
+    narrow row each, are scanned once per batch.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._events = StoredTable(
-            spark, f"{path}/events", "uuid string, event_timestamp timestamp_ntz, revenue_usd decimal(12,2)"
-        )
-        self._buyers = KeyedTable(
-            spark,
-            f"{path}/buyers",
-            "uuid string, first_purchase_ts timestamp_ntz, replaced_ts timestamp_ntz",
-            keys=["uuid"],
-        )
+        events = "uuid string, event_timestamp timestamp_ntz, revenue_usd decimal(12,2), event_month date"
+        self._events = StoredTable(spark, f"{path}/events", events, ["event_month"], sort_by=["event_timestamp"])
+        self._buyers = KeyedTable(spark, f"{path}/buyers", "uuid string, first_purchase_ts timestamp_ntz", ["uuid"])
         self._ltv = StoredTable(
             spark,
             f"{path}/ltv",
@@ -43,6 +42,8 @@ class LtvStore:
         """The LTV table now, or as it stood before a batch."""
         return self._ltv.read(before)
 
+    @listing_once()
+    @scratch_scope()
     def refresh(self, new_events: DataFrame, batch: str) -> None:
         """Merge newly received events. Repeating a batch changes nothing; a stopped one must be repeated first."""
         finished = self._ltv.batches()
@@ -51,9 +52,19 @@ class LtvStore:
         if stopped := set(self._events.batches()) - {*finished, batch}:
             raise RuntimeError(f"Finish the stopped refresh {stopped.pop()!r} before starting another.")
 
-        self._events.append(new_events.dropna(subset="uuid"), batch)
-        self._buyers.upsert(self._earlier_first_purchases(new_events, batch), batch)
-        changes = run_concurrently(self.spark, [lambda: self._additions(batch), lambda: self._moves(batch)])
+        events = new_events.dropna(subset="uuid").withColumn("event_month", month_start(F.col("event_timestamp")))
+        buyers, _ = run_concurrently(
+            self.spark, [lambda: self._buyers_among(events, batch), lambda: self._events.append(events, batch)]
+        )
+        moved = buyers.where(~F.col("first_purchase_ts").eqNullSafe(F.col("replaced_ts")))
+        *changes, _ = run_concurrently(
+            self.spark,
+            [
+                lambda: _additions(events, buyers),
+                lambda: self._moves(moved, batch),
+                lambda: self._buyers.upsert(moved, batch),
+            ],
+        )
         cells = (
             stack([self.read(before=batch), *changes])
             .groupBy(*CELL)
@@ -62,24 +73,27 @@ class LtvStore:
         )
         self._ltv.replace(cohorts.with_running_value(cells), batch)
 
-    def _earlier_first_purchases(self, new_events: DataFrame, batch: str) -> DataFrame:
-        offered = cohorts.first_purchases(new_events)
-        known = self._buyers.read_keys(offered, before=batch).select("uuid", "first_purchase_ts")
-        candidates = offered.join(known.toDF("uuid", "replaced_ts"), "uuid", "left")
-        return candidates.where(F.col("replaced_ts").isNull() | (F.col("first_purchase_ts") < F.col("replaced_ts")))
-
-    def _additions(self, batch: str) -> DataFrame:
-        events = self._events.read_batch(batch)
-        placed = cohorts.assign_cohorts(events, self._buyers.read_keys(events.select("uuid").distinct()))
-        return placed.select(*CELL, F.lit(1).alias("events"), F.col("revenue_usd").alias("period_revenue"))
+    def _buyers_among(self, events: DataFrame, batch: str) -> DataFrame:
+        """The batch's users who have ever bought, with their first purchase as now known and as known before."""
+        users = materialize(events.groupBy("uuid").agg(F.min(only_for("event_timestamp", PURCHASE)).alias("offered")))
+        known = self._buyers.read_keys(users, before=batch).toDF("uuid", "replaced_ts")
+        first = F.least("offered", "replaced_ts").alias("first_purchase_ts")
+        buyers = users.join(known, "uuid", "left").select("uuid", first, "replaced_ts")
+        return materialize(buyers.dropna(subset="first_purchase_ts"))
 
-    def _moves(self, batch: str) -> DataFrame:
-        moved = self._buyers.read_batch(batch)
-        # Nothing before the earliest new first purchase can matter, which lets the scan skip older files.
-        recent_enough = F.col("event_timestamp") >= moved.agg(F.min("first_purchase_ts")).scalar()
-        history = lookup_join(self._events.read(before=batch).where(recent_enough), moved, ["uuid"])
+    def _moves(self, moved: DataFrame, batch: str) -> DataFrame:
+        starts = moved.select(F.explode(F.array("first_purchase_ts", "replaced_ts")).alias("start")).dropna()
+        observed = F.array(*(F.add_months(month_start(F.col("start")), period) for period in range(OBSERVED_PERIODS)))
+        months, earliest = starts.agg(F.flatten(F.collect_set(observed)), F.min("start").cast("string")).first()
+        is_recent = F.col("event_timestamp") >= F.lit(earliest).cast("timestamp_ntz")
+        history = lookup_join(self._events.read(batch, months).where(is_recent).select(*EVENT_COLUMNS), moved, ["uuid"])
         out_and_in = F.create_map(F.lit(-1), "replaced_ts", F.lit(1), "first_purchase_ts")
         placed = cohorts.place_in_cohorts(
             history.select(*EVENT_COLUMNS, F.explode(out_and_in).alias("events", "first_purchase_ts"))
         )
         return placed.select(*CELL, "events", (F.col("events") * F.col("revenue_usd")).alias("period_revenue"))
+
+
+def _additions(events: DataFrame, buyers: DataFrame) -> DataFrame:
+    placed = cohorts.assign_cohorts(events.select(*EVENT_COLUMNS), buyers)
+    return placed.select(*CELL, F.lit(1).alias("events"), F.col("revenue_usd").alias("period_revenue"))

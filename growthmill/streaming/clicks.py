@@ -5,42 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthmill.functions.dates import hour_start, month_start
+from growthmill.functions.dates import hour_start, week_start
 from growthmill.functions.numbers import MONEY_TOTAL, money_sum
 from growthmill.operators.skew import fits_broadcast
 from growthmill.plans.billing import pricing
-from growthmill.sources.stored import KeyedTable
+from growthmill.sources.stored import AggregateTable, StoredTable
 from growthmill.sources.tables import SCHEMAS
 from growthmill.streaming.distinct_log import DistinctLog
 from growthmill.streaming.live_table import LiveTable
+from growthmill.workspace import scratch_folder
 
-JOB_DAY = ["job_id", "click_date", "click_month"]
+JOB_DAY = ["job_id", "click_date"]
 
 
 class ClickRevenue(LiveTable):
     """Clicks and revenue per job and day. A late click is priced as of its own time and corrects its own day.
 
-    ``jobs`` and ``price_log`` must be complete for the clicks that arrive: a billed click is never repriced.
+    ``jobs`` and ``price_log`` must be complete for the clicks that arrive: a billed click is never repriced. The log
+    is divided once by the week in which each price ends, so a batch reads none that ended before its earliest click.
     """
 
     def __init__(self, spark: SparkSession, path: str, jobs: DataFrame, price_log: DataFrame) -> None:
         super().__init__(spark, path)
         self.jobs = jobs
-        self.price_log = price_log
-        schema = f"job_id bigint, click_date date, click_count bigint, revenue {MONEY_TOTAL}, click_month date"
-        self.table = KeyedTable(spark, f"{path}/revenue", schema, JOB_DAY, partition_by=["click_month"])
+        by_end = StoredTable(spark, scratch_folder(spark, "prices"), f"{SCHEMAS['price_log']}, ends date", ["ends"])
+        by_end.replace(pricing.with_ending_week(price_log), "log")
+        self._prices = by_end.read()
+        schema = f"job_id bigint, click_date date, click_count bigint, revenue {MONEY_TOTAL}"
+        self.table = AggregateTable(spark, f"{path}/revenue", schema, _add_up, sort_by=["click_date"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        jobs, price_log, clicked = self.jobs, self.price_log, rows.select("job_id").distinct()
+        (first_week,) = rows.agg(week_start(F.min("date_time"))).first()
+        price_log = self._prices.where(F.col("ends").isNull() | (F.col("ends") >= first_week))
+        jobs, clicked = self.jobs, rows.select("job_id").distinct()
         if not fits_broadcast(price_log) and fits_broadcast(clicked):
             # A small batch should not shuffle the prices of every job there is.
             jobs = jobs.join(clicked.toDF("id"), "id", "left_semi")
             price_log = price_log.join(clicked, "job_id", "left_semi")
-        totals = pricing.daily_job_revenue(pricing.priced_clicks(rows, jobs, price_log))
-        self.table.accumulate(totals.withColumn("click_month", month_start(F.col("click_date"))), batch, _add_up)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("click_month")
+        self.table.upsert(pricing.daily_job_revenue(pricing.priced_clicks(rows, jobs, price_log)), batch)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,38 +13,39 @@ from growthmill.operators.reshaping import stack
 from growthmill.operators.skew import fits_broadcast
 from growthmill.sources.stored import StoredTable
 
-WEEK = "week"
+DAY = "day"
 
 
 class DistinctLog:
-    """A stored table that holds each distinct row once, divided by the week of its ``time`` column.
+    """A stored table that holds each distinct row once, divided by day and sorted by its ``time`` column.
 
     Streaming ``dropDuplicates`` would either keep every row in executor state for ever or miss copies that come
-    after a watermark. Here the table is its own memory, and a batch reads back only the weeks that it touches.
+    after a watermark. Here the table is its own memory. A batch opens only the days that it touches, and within
+    them skips what lies outside its range of times.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str) -> None:
-        self.table = StoredTable(spark, path, f"{schema}, {WEEK} date", partition_by=[WEEK])
+        self.table = StoredTable(spark, path, f"{schema}, {DAY} date", partition_by=[DAY], sort_by=[time])
         self.time = time
 
     def add(self, rows: DataFrame, batch: str) -> list[dt.date]:
-        """Append the rows that have a time and were not seen before. Return the weeks that the batch touches."""
-        dated = rows.where(F.col(self.time).isNotNull()).withColumn(WEEK, F.trunc(F.to_date(self.time), "week"))
-        rows = dated.select(*self.table.columns)
-        weeks = [row[WEEK] for row in rows.select(WEEK).distinct().collect()]
-        seen = self.table.read(before=batch).where(F.col(WEEK).isin(weeks))
+        """Append the rows that have a time and were not seen before. Return the days that the batch touches."""
+        time, kind = F.col(self.time), rows.schema[self.time].dataType
+        rows = rows.where(time.isNotNull()).withColumn(DAY, F.to_date(time)).select(*self.table.columns)
+        # As text, times pass through Python without meeting its time zone.
+        days, first, last = rows.agg(F.collect_set(DAY), F.min(time).cast("string"), F.max(time).cast("string")).first()
+        seen = self.table.read(batch, days).where(time.between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
         if fits_broadcast(rows) and not fits_broadcast(seen):
-            # A small batch should not shuffle whole weeks.
+            # A small batch should not shuffle whole days.
             seen = join_null_safe(seen, rows, rows.columns, "left_semi")
         sightings = stack([rows, seen.withColumn("_seen", F.lit(True))]).groupBy(*rows.columns)
         self.table.append(sightings.agg(F.count("_seen").alias("_seen")).where(F.col("_seen") == 0), batch)
-        return weeks
+        return days
 
     def added_by(self, batch: str) -> DataFrame:
         """The rows that were new in a batch."""
-        return self.table.read_batch(batch).drop(WEEK)
+        return self.table.read_batch(batch).drop(DAY)
 
-    def read(self, weeks: Iterable[dt.date] | None = None, before: str | None = None) -> DataFrame:
-        """The stored rows, optionally only those of some weeks or from before a batch."""
-        rows = self.table.read(before)
-        return (rows if weeks is None else rows.where(F.col(WEEK).isin(list(weeks)))).drop(WEEK)
+    def read(self, days: Collection[dt.date] | None = None, before: str | None = None) -> DataFrame:
+        """The stored rows, optionally only those of some days or from before a batch."""
+        return self.table.read(before, days).drop(DAY)

@@ -3,76 +3,89 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.operators.audits import has_several_values
-from growthmill.operators.joins import join_null_safe, join_within_days, lookup_join
-from growthmill.operators.reshaping import stack
+from growthmill.operators.joins import join_within_days, lookup_join
+from growthmill.operators.reshaping import count_rows, stack
 from growthmill.plans.acquisition.attribution import ATTRIBUTION_DAYS, first_installs
-from growthmill.sources.stored import KeyedTable, StoredTable
+from growthmill.sources.stored import AggregateTable, StoredTable
 from growthmill.sources.tables import SCHEMAS
 from growthmill.streaming.distinct_log import DistinctLog
-from growthmill.streaming.live_table import LiveTable
-from growthmill.workspace import materialize, run_concurrently
+from growthmill.streaming.live_table import LiveTable, state_on_disk
+from growthmill.workspace import materialize, materialize_and_measure, run_concurrently
 
 
 class FirstInstalls(LiveTable):
     """Each user's first install among the ids that no second user claims.
 
-    An id can become contested long after it was credited, and its users then fall back to their next install.
-    So all installs are kept, and a batch re-derives only the users that it mentions or whose ids it contests.
+    The stream's state knows whether each id is contested, and the table keeps the minimum of what it is given, so an
+    ordinary batch reads no stored installs. An id can become contested long after it was credited, though. Then its
+    installs stop counting, and its users' next ones are looked up in the history from that id's first day on.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._history = StoredTable(spark, f"{path}/installs", SCHEMAS["installs"])
-        self._contested = StoredTable(spark, f"{path}/contested_ids", "install_id bigint, former_owner string")
+        self._history = StoredTable(spark, f"{path}/installs", SCHEMAS["installs"], sort_by=["installed_date"])
+        self._contested = StoredTable(spark, f"{path}/contested_ids", "install_id bigint")
         schema = "user_id string, install_id bigint, installed_date date, traffic_source string, os string"
-        self.table = KeyedTable(spark, f"{path}/first_installs", schema, ["user_id"])
+        self.table = AggregateTable(spark, f"{path}/first_installs", schema, self._earliest_uncontested)
+
+    def stream_settings(self) -> Mapping[str, str]:
+        return state_on_disk(self.spark)
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """A batch's installs, and for each of their ids a row with its standing over the whole feed."""
+        (installs,) = streams
+        standing = installs.groupBy("install_id").agg(
+            has_several_values("user_id").alias("is_contested"),
+            F.count("*").alias("rows_so_far"),
+            F.min("installed_date").alias("installed_date"),
+        )
+        return stack([installs, standing])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        run_concurrently(
-            self.spark,
-            [
-                lambda: self._history.append(rows, batch),
-                lambda: self._contested.append(self._newly_contested(rows, batch), batch),
-            ],
+        rows = materialize(rows)
+        installs = rows.where(F.col("rows_so_far").isNull()).select(*self._history.columns)
+        contested = rows.where("is_contested").select("install_id", "rows_so_far", "installed_date")
+        in_batch = count_rows(installs, ["install_id"], "rows_in_batch")
+        was_stored = F.col("rows_so_far") > F.col("rows_in_batch")
+        new, found = materialize_and_measure(
+            contested.join(self._contested.read(before=batch), "install_id", "left_anti").join(in_batch, "install_id"),
+            since=F.min(F.when(was_stored, F.col("installed_date"))),
         )
-        # Rows without a user may have been credited under a contested id too.
-        former_users = F.explode(F.array("former_owner", F.lit(None))).alias("user_id")
-        mentioned = self._history.read_batch(batch).select("user_id")
-        users = materialize(mentioned.union(self._contested.read_batch(batch).select(former_users)).distinct())
-
-        history, contested = self._history.read(), self._contested.read().select("install_id")
-        theirs = lookup_join(history, users, ["user_id"], "left_semi", null_safe=True)
-        firsts = first_installs(lookup_join(theirs, contested, ["install_id"], "left_anti", sample_from=history))
-        revised = join_null_safe(users, firsts, ["user_id"], "left")
-        self.table.upsert(revised, batch, delete_where=F.col("install_id").isNull())
-
-    def _newly_contested(self, rows: DataFrame, batch: str) -> DataFrame:
-        """The ids that gain a second user in this batch, each with the one user, if any, that it had before."""
-        claims = rows.select("install_id", "user_id")
-        ids = claims.select("install_id").distinct()
-        earlier = self._history.read(before=batch).select("install_id", "user_id")
-        earlier = lookup_join(earlier, ids, ["install_id"], "left_semi")
-        return (
-            stack([claims, earlier.withColumn("former_owner", F.col("user_id"))])
-            .groupBy("install_id")
-            .agg(has_several_values("user_id").alias("contested"), F.max("former_owner").alias("former_owner"))
-            .where("contested")
-            .join(self._contested.read(before=batch), "install_id", "left_anti")
+        clean = lookup_join(installs, contested.select("install_id"), ["install_id"], "left_anti")
+        run_concurrently(
+            self.spark, [lambda: self._history.append(clean, batch), lambda: self._contested.append(new, batch)]
         )
+        fallbacks = [self._fallbacks(new, found["since"], batch)] if found["since"] else []
+        self.table.upsert(stack([self._history.read_batch(batch), *fallbacks]), batch)
+
+    def _fallbacks(self, newly_contested: DataFrame, since: dt.date, batch: str) -> DataFrame:
+        """The other installs of those who lose an id. One that is earlier still was their first already."""
+        recent = self._history.read(before=batch).where(F.col("installed_date") >= since)
+        lost = lookup_join(recent.select("install_id", "user_id"), newly_contested, ["install_id"], "left_semi")
+        users = materialize(lost.select("user_id").distinct())
+        theirs = lookup_join(recent, users, ["user_id"], "left_semi", null_safe=True)
+        return lookup_join(theirs, self._contested.read(), ["install_id"], "left_anti", sample_from=recent)
+
+    def _earliest_uncontested(self, installs: DataFrame) -> DataFrame:
+        """An id is withdrawn only once its batch is complete, since the fallbacks come with the last write."""
+        unfinished = set(self._contested.batches()) - set(self.table.batches())
+        withdrawn = self._contested.read(before=min(unfinished, default=None))
+        return first_installs(lookup_join(installs, withdrawn, ["install_id"], "left_anti"))
 
 
 class InstallActivations(LiveTable):
     """Every pairing of an install with a card that its user activates within ``days``, whichever arrives first.
 
     Start it with the install stream and then the card stream. Each side's new rows are matched with the other
-    side's stored rows of neighbouring weeks, so a match is found in exactly one batch and no state is held.
+    side's stored rows of neighbouring days, so a match is found in exactly one batch and no state is held.
     """
 
     def __init__(self, spark: SparkSession, path: str, days: int = ATTRIBUTION_DAYS) -> None:
@@ -94,11 +107,11 @@ class InstallActivations(LiveTable):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         # A log takes only the rows that have its date, which tells the two feeds apart again.
-        install_weeks, card_weeks = run_concurrently(
+        install_days, card_days = run_concurrently(
             self.spark, [lambda: self._installs.add(rows, batch), lambda: self._cards.add(rows, batch)]
         )
-        cards_so_far = self._cards.read(self._within_reach(install_weeks, direction=1))
-        earlier_installs = self._installs.read(self._within_reach(card_weeks, direction=-1), before=batch)
+        cards_so_far = self._cards.read(self._within_reach(install_days, direction=1))
+        earlier_installs = self._installs.read(self._within_reach(card_days, direction=-1), before=batch)
         matches = run_concurrently(
             self.spark,
             [
@@ -108,9 +121,9 @@ class InstallActivations(LiveTable):
         )
         self.table.append(stack(matches), batch)
 
-    def _within_reach(self, weeks: Iterable[dt.date], direction: int) -> set[dt.date]:
-        steps = range(math.ceil(self.days / 7) + 1)
-        return {week + dt.timedelta(weeks=direction * step) for week in weeks for step in steps}
+    def _within_reach(self, days: Iterable[dt.date], direction: int) -> set[dt.date]:
+        ordinals = {day.toordinal() + direction * step for day in days for step in range(self.days + 1)}
+        return {dt.date.fromordinal(each) for each in ordinals if 1 <= each <= dt.date.max.toordinal()}
 
     def _match(self, installs: DataFrame, cards: DataFrame) -> DataFrame:
         pairs = join_within_days(installs, cards, ["user_id"], "installed_date", "activated_card_date", self.days)

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import abc
-import contextlib
-import threading
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from growthmill.sources import files
-from growthmill.sources.stored import KeyedTable, StoredTable
+from growthmill.sources.commits import listing_once
+from growthmill.sources.stored import AggregateTable, KeyedTable, StoredTable
 from growthmill.workspace import scratch_scope
 
-_STARTING = threading.Lock()
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def state_on_disk(spark: SparkSession) -> Mapping[str, str]:
+    """Settings for state that grows with the feed and would not fit the heap, as far as the session has not chosen."""
+    return {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
 
 
 class LiveTable(abc.ABC):
@@ -24,7 +34,7 @@ class LiveTable(abc.ABC):
     each batch once. ``table`` is the last thing a batch writes, so it also records which batches are complete.
     """
 
-    table: StoredTable | KeyedTable
+    table: StoredTable | AggregateTable | KeyedTable
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -55,20 +65,19 @@ class LiveTable(abc.ABC):
             # Batch numbers would start again, and new rows would be skipped as replays.
             raise RuntimeError(f"{checkpoint} is gone but its tables are not; start afresh under a new path.")
         writer = (
-            self.prepare(*streams)
+            _in_own_session(self.prepare(*streams), self.stream_settings())
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .foreachBatch(self._apply_once)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _configured(self.spark, self.stream_settings()):
-            return writer.start()
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
         self.start(*streams).awaitTermination()
         return self.read()
 
+    @listing_once()
     def _apply_once(self, rows: DataFrame, number: int) -> None:
         batch = f"batch-{number}"
         if batch in self.table.batches():
@@ -79,18 +88,16 @@ class LiveTable(abc.ABC):
             self.apply(rows, batch)
 
 
-@contextlib.contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just long enough for one starting stream to copy them."""
-    with _STARTING:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a copy of its session that has further ``settings``, so that no other query meets them."""
+    if not settings:
+        return stream
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

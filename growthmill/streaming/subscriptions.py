@@ -10,20 +10,13 @@ from growthmill.functions.numbers import MONEY_TOTAL
 from growthmill.plans.subscriptions.events import SUBSCRIPTION
 from growthmill.plans.subscriptions.state import subscription_state
 from growthmill.sources.stored import KeyedTable
-from growthmill.streaming.live_table import LiveTable
+from growthmill.streaming.live_table import LiveTable, state_on_disk
 
 STATE_SCHEMA = (
     "uuid string, product_id string, original_transaction_id bigint, purchases bigint, "
     f"net_revenue_usd {MONEY_TOTAL}, expiration_time timestamp_ntz, cancellation_time timestamp_ntz"
 )
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class SubscriptionStates(LiveTable):
     """Every subscription's purchases, revenue, expiry and cancellation.
@@ -39,9 +32,7 @@ class SubscriptionStates(LiveTable):
         self.table = KeyedTable(spark, f"{path}/subscriptions", STATE_SCHEMA, SUBSCRIPTION)
 
     def stream_settings(self) -> Mapping[str, str]:
-        """One state store per core, on disk, as far as the session has not chosen otherwise."""
-        preferred = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        return {key: value for key, value in preferred.items() if self.spark.conf.get(key, None) is None}
+        return state_on_disk(self.spark)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         return subscription_state(*streams).select(*self.table.columns)

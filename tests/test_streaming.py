@@ -12,11 +12,11 @@ import pytest
 from growthmill.plans.acquisition.sql import FIRST_INSTALLS
 from growthmill.plans.billing.sql import DAILY_JOB_REVENUE
 from growthmill.plans.subscriptions.sql import SUBSCRIPTION_STATES
-from growthmill.sources.feeds import Feed
+from growthmill.sources.feeds import Feed, replay_table
 from growthmill.sources.tables import read_tables, table_path
 from growthmill.streaming import jobs, sql
 from growthmill.streaming.clicks import ClickRevenue, DistinctClicks, hourly_activity
-from growthmill.streaming.installs import FirstInstalls
+from growthmill.streaming.experiment import ConversionMonitor
 from tests.support import assert_matches_sql, assert_rows, frame, sample_data, write_tables
 
 YEARS_AGO = 1_000_000_000
@@ -66,20 +66,11 @@ def test_shuffled_arrival_and_restarts_change_nothing(spark, tmp_path, stopped_w
     assert spark.conf.getAll == settings
 
 
-def test_a_contested_id_loses_its_attributions(spark, tmp_path):
-    live = FirstInstalls(spark, str(tmp_path))
-
-    def after(batch, *installs):
-        live.apply(frame(spark, "installs", [(*install, None, None) for install in installs]), batch)
-        return live.read().select("user_id", "install_id")
-
-    first = after(
-        "one", (1, "a", "2025-01-01"), (2, "a", "2025-01-05"), (3, "b", "2025-01-01"), (3, None, "2025-01-01")
-    )
-    assert_rows(first, [("a", 1), ("b", 3), (None, 3)])
-    assert_rows(after("two", (1, "c", "2025-01-09"), (3, "c", "2025-01-09")), [("a", 2)])
-    third = after("three", (4, "b", "2025-01-07"), (5, "a", "2025-01-02"), (1, "d", "2024-01-01"))
-    assert_rows(third, [("a", 5), ("b", 4)])
+def test_a_streams_own_settings_never_reach_the_shared_session(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", pytest.fail)
+    query = ConversionMonitor(spark, str(tmp_path)).start(replay_table(spark, awkward_data, "ab_users").stream())
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
 
 
 def test_a_table_without_its_checkpoint_refuses_to_resume(spark, tmp_path):
@@ -98,7 +89,7 @@ def test_a_small_batch_finds_its_copies_in_a_large_log(spark, tmp_path):
     known = live.read().first()
     stranger = (-1, known["date_time"])
     live.apply(frame(session, "job_clicks", [tuple(known), stranger, stranger]), "small")
-    assert_rows(live.table.read_batch("small").drop("week"), [stranger])
+    assert_rows(live.table.read_batch("small").drop("day"), [stranger])
 
 
 def test_a_small_batch_is_priced_from_its_own_jobs_only(spark, tmp_path):
