@@ -32,7 +32,7 @@ FINAL_TABLES = ("invoice", "music_track", *NEW_TABLES)
 
 
 def open_database(spark: SparkSession, path: str) -> Database:
-    """The catalog database of the store under ``path``. Its name follows from the path, so reruns find it."""
+    """The store under ``path`` as last migrated. The database's name follows from the path, so reruns find it."""
     return Database(spark, f"store_{hashlib.sha256(path.encode()).hexdigest()[:12]}", path)
 
 
@@ -43,6 +43,7 @@ def migrate(database: Database) -> None:
     database.add_column("invoice", DISCOUNT, "decimal(5,2)", default_sql="0.00")
     database.rename_table("track", "music_track")
     database.drop_table("album")
+    database.save_definitions("suppliers-and-discounts")
 
 
 def describe_tables(database: Database) -> DataFrame:

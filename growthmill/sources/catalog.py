@@ -1,14 +1,22 @@
 """Schema changes on catalog tables. Each step does nothing if it has been taken, so a migration can be rerun.
 
 Tables are external: the catalog holds their definitions, and dropping or renaming one never touches its files.
+A catalog may last no longer than the application, so the definitions can also be saved beside the data.
 """
 
 from __future__ import annotations
 
+import json
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from growthmill.sources import files
+from growthmill.sources.stored import StoredTable
+
+DEFINITIONS = "table_name string, folder string, columns string"
 
 
 def _quoted(identifier: str) -> str:
@@ -24,8 +32,16 @@ def declared_type(field: StructField) -> str:
     return field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", field.dataType.simpleString())
 
 
+def _declaration(field: StructField) -> str:
+    default = field.metadata.get("CURRENT_DEFAULT")
+    return f"{_quoted(field.name)} {declared_type(field)}" + (f" DEFAULT {default}" if default else "")
+
+
 class Database:
-    """A catalog database whose Parquet tables lie under one folder."""
+    """A catalog database whose Parquet tables lie under one folder.
+
+    If the catalog knows none of the tables whose definitions were last saved there, they are defined again.
+    """
 
     def __init__(self, spark: SparkSession, name: str, path: str) -> None:
         self.spark = spark
@@ -33,6 +49,26 @@ class Database:
         system, location = files.locate(spark, path)
         self.path = system.makeQualified(location).toString()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {_text_literal(self.path)}")
+        self._definitions = StoredTable(spark, f"{self.path}/table_definitions", DEFINITIONS)
+        saved = self._definitions.read().collect()
+        if not any(self.has_table(table) for table, _, _ in saved):
+            for table, folder, columns in saved:
+                self.create_table(table, columns, folder)
+
+    def save_definitions(self, version: str) -> None:
+        """Record all tables' definitions under a version's name, unless that version is recorded already."""
+        listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.name)}").where("NOT isTemporary")
+        tables = [row["tableName"] for row in listed.collect()]
+        definitions = {
+            "table_name": tables,
+            "folder": [self._folder_of(table) for table in tables],
+            "columns": [", ".join(map(_declaration, self.read(table).schema)) for table in tables],
+        }
+        self._definitions.replace(self.spark.createDataFrame(pa.table(definitions), DEFINITIONS), version)
+
+    def _folder_of(self, table: str) -> str:
+        (described,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()
+        return unquote(json.loads(described)["location"].rpartition("/")[2])
 
     def qualified(self, table: str) -> str:
         """The table's full name, for use in SQL."""
@@ -46,9 +82,9 @@ class Database:
         """The table's rows under its current definition."""
         return self.spark.table(self.qualified(table))
 
-    def create_table(self, table: str, columns: str) -> None:
-        """Define a table with columns such as ``id int, name varchar(100)`` over the folder of the same name."""
-        path = f"{self.path}/{table}"
+    def create_table(self, table: str, columns: str, folder: str | None = None) -> None:
+        """Define a table with columns such as ``id int, name varchar(100)`` over a folder, by default of its name."""
+        path = f"{self.path}/{folder or table}"
         system, location = files.locate(self.spark, path)
         system.mkdirs(location)
         self.spark.sql(

@@ -47,9 +47,12 @@ def test_the_migration_reaches_one_state_however_it_is_interrupted(spark, awkwar
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         spark.sql(f"INSERT INTO {database.qualified('store_supplier')} (phone) VALUES (repeat('5', 21))")
 
-    # A new application without a lasting metastore finds the files but not the definitions.
+    # A new application without a lasting metastore starts with an empty catalog.
     for table in migration.FINAL_TABLES:
         database.drop_table(table)
+    reopened = migration.open_database(spark, output)
+    assert_rows(migration.describe_tables(reopened), described)
+    assert not reopened.has_table("album") and "discount" not in spark.read.parquet(f"{output}/invoice").columns
     assert_rows(migration.run(spark, awkward_data, output), described)
 
 
