@@ -166,7 +166,8 @@ def roi_by_source(
 ) -> DataFrame:
     """Return on spend per traffic source and in total, with revenue credited to the source of the first install.
 
-    Spend and revenue of unknown source are separate rows, since nothing says that they belong together.
+    Spend and revenue of unknown source are separate rows, since nothing says that they belong together. A source
+    may be called ``total`` too, so the row of all sources is marked by ``is_total``.
     """
     cost, revenue = F.col("total_cost"), F.col("total_revenue")
     attributed = first_touch(_new_users(firsts, "traffic_source"), distinct_cards, days, share)
@@ -175,14 +176,14 @@ def roi_by_source(
     sources = spend.join(earned, "traffic_source", "full").withColumns(
         {"total_cost": or_zero(cost), "total_revenue": or_zero(revenue).cast(REVENUE)}
     )
-    total = sources.agg(F.lit(TOTAL_LABEL), money_sum(cost), F.sum(revenue).cast(REVENUE))
-    return total_last(sources.union(total).withColumn("roi", money_ratio(revenue - cost, cost)))
+    total = sources.agg(F.lit(TOTAL_LABEL), money_sum(cost), F.sum(revenue).cast(REVENUE), F.lit(True))
+    marked = sources.withColumn("is_total", F.lit(False)).union(total)
+    return marked.withColumn("roi", money_ratio(revenue - cost, cost))
 
 
 def total_last(roi: DataFrame) -> DataFrame:
-    """Sort an ROI table by source, with the total at the end."""
-    source = F.col("traffic_source")
-    return roi.orderBy(source.eqNullSafe(TOTAL_LABEL), source.asc_nulls_last(), "total_cost")
+    """An ROI table for display: sorted by source, with the total at the end in place of its mark."""
+    return roi.orderBy("is_total", F.asc_nulls_last("traffic_source"), "total_cost").drop("is_total")
 
 
 def daily_scorecard(firsts: DataFrame, distinct_cards: DataFrame, costs: DataFrame) -> DataFrame:

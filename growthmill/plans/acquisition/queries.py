@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthmill.operators.audits import key_claims
 from growthmill.plans import REPORTING_DAY
 from growthmill.plans.acquisition import attribution, feed_checks, metrics, report
 from growthmill.sources.tables import read_table, read_tables
@@ -56,6 +57,11 @@ def install_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.install_id_conflicts(read_table(spark, data_dir, "installs"))
 
 
+def install_id_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same conflicts as one row per id and user, which no number of claims can make too large."""
+    return key_claims(read_table(spark, data_dir, "installs"), "install_id", "user_id")
+
+
 def install_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users tied together by shared install ids."""
     return feed_checks.identity_clusters(read_table(spark, data_dir, "installs"))
@@ -125,7 +131,7 @@ def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roi_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on spend per traffic source and in total, without writing the rest of the report."""
-    return metrics.roi_by_source(*_users_cards_and_costs(spark, data_dir))
+    return metrics.total_last(metrics.roi_by_source(*_users_cards_and_costs(spark, data_dir)))
 
 
 def acquisition_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,11 @@ SELECT coalesce(spend.day, gains.day) AS cohort_date, coalesce(spend.source, gai
 FROM spend FULL JOIN gains ON spend.day = gains.day AND spend.source IS NOT DISTINCT FROM gains.source
 """
 
+INSTALL_ID_CLAIMS = """
+SELECT install_id, user_id, count(*) AS row_count FROM installs WHERE user_id IS NOT NULL
+GROUP BY install_id, user_id QUALIFY count(*) OVER (PARTITION BY install_id) > 1
+"""
+
 INSTALL_ID_CONFLICTS = """
 SELECT install_id, len(list_distinct(users)) AS user_count, array_to_string(list_sort(users), ', ') AS user_ids
 FROM (SELECT install_id, list(user_id) AS users FROM installs WHERE user_id IS NOT NULL GROUP BY ALL)

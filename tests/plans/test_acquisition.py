@@ -98,4 +98,5 @@ def test_the_report_writes_every_table_once_despite_a_stop(spark, awkward_data,
     metrics = published(tmp_path) - groundwork - {"duplicates", "install_id_conflicts"}
     assert len(metrics) == 11
     for name in metrics:
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_data, getattr(sql, name.upper()))
+        stored = spark.read.parquet(f"{tmp_path}/{name}").drop("is_total")
+        assert_matches_sql(stored, awkward_data, getattr(sql, name.upper()))
