@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from growthmill.functions import text
 from growthmill.functions.numbers import nan_to_null, percent, rounded_percent
 from growthmill.operators.distributions import describe
 from growthmill.operators.reshaping import count_rows, stack_labelled
+from growthmill.workspace import materialize_and_measure
+
+Measure = Callable[[StructField], list[Column]]
 
 
 def columns_of_type(df: DataFrame, kind: type[DataType]) -> list[str]:
@@ -33,40 +37,71 @@ def _no_text(df: DataFrame) -> DataFrame:
     return df.select(F.lit("").alias("text")).limit(0)
 
 
-def per_column(df: DataFrame, measure: Callable[[StructField], list[Column]]) -> DataFrame:
+def per_column(df: DataFrame, measure: Measure) -> DataFrame:
     """One row for each column, with ``column_name`` and the named aggregates that ``measure`` gives for it."""
-    rows = (F.struct(F.lit(field.name).alias("column_name"), *measure(field)) for field in df.schema)
-    return df.agg(F.array(*rows).alias("profile")).select(F.inline("profile"))
+    return df.agg(_measures(df, measure).alias("profile")).select(F.inline("profile"))
+
+
+def column_profile(df: DataFrame, only_missing: bool = False) -> DataFrame:
+    """The type of every column, or only of those that miss values, and how many values are filled and missing."""
+    profile = _with_missing(per_column(df, _filling))
+    return profile.where(F.col("missing_values") > 0) if only_missing else profile
+
+
+def whitespace_profile(df: DataFrame) -> DataFrame:
+    """How many values of every text column are blank, and how many are padded with white space."""
+    names = columns_of_type(df, StringType)
+    return per_column(df.select(*names), _spacing) if names else per_column(_no_text(df), _spacing).limit(0)
+
+
+class Profiled(NamedTuple):
+    """A scratch table with its :func:`column_profile` and its :func:`whitespace_profile`."""
+
+    rows: DataFrame
+    columns: DataFrame
+    whitespace: DataFrame
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """The type of every column and how many of its values are filled and missing."""
+def materialize_and_profile(df: DataFrame) -> Profiled:
+    """Store a table that has some text column. Both profiles are gathered during the write, without any scan."""
+    aggregates = {
+        "filling": _measures(df, _filling),
+        "spacing": _measures(df.select(*columns_of_type(df, StringType)), _spacing),
+    }
+    rows, found = materialize_and_measure(df, **{name: F.to_json(each) for name, each in aggregates.items()})
 
-    def measure(field: StructField) -> list[Column]:
-        return [
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("total_rows"),
-            F.count(present_value(field)).alias("filled_values"),
-        ]
+    def as_table(name: str) -> DataFrame:
+        kind = df.agg(aggregates[name]).schema[0].dataType
+        return df.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(found[name]), kind)))
 
+    return Profiled(rows, _with_missing(as_table("filling")), as_table("spacing"))
+
+
+def _measures(df: DataFrame, measure: Measure) -> Column:
+    return F.array(*(F.struct(F.lit(field.name).alias("column_name"), *measure(field)) for field in df.schema))
+
+
+def _filling(field: StructField) -> list[Column]:
+    return [
+        F.lit(field.dataType.simpleString()).alias("data_type"),
+        F.count("*").alias("total_rows"),
+        F.count(present_value(field)).alias("filled_values"),
+    ]
+
+
+def _with_missing(filling: DataFrame) -> DataFrame:
     total = F.col("total_rows")
     missing = total - F.col("filled_values")
-    return per_column(df, measure).withColumns(
+    return filling.withColumns(
         {"missing_values": missing, "missing_pct": rounded_percent(missing, total, places=2, half_even=True)}
     )
 
 
-def whitespace_profile(df: DataFrame) -> DataFrame:
-    """How many values of every text column are blank, and how many are padded with white space."""
-
-    def measure(field: StructField) -> list[Column]:
-        return [
-            F.count_if(text.is_blank(F.col(field.name))).alias("blank_values"),
-            F.count_if(text.is_padded(F.col(field.name))).alias("padded_values"),
-        ]
-
-    names = columns_of_type(df, StringType)
-    return per_column(df.select(*names), measure) if names else per_column(_no_text(df), measure).limit(0)
+def _spacing(field: StructField) -> list[Column]:
+    return [
+        F.count_if(text.is_blank(F.col(field.name))).alias("blank_values"),
+        F.count_if(text.is_padded(F.col(field.name))).alias("padded_values"),
+    ]
 
 
 def category_domains(df: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.operators.audits import duplicate_counts
-from growthmill.operators.cleaning import empty_columns, missing_to_null
-from growthmill.operators.profiling import column_profile, whitespace_profile
+from growthmill.operators.cleaning import missing_to_null
+from growthmill.operators.profiling import materialize_and_profile
 from growthmill.plans import REPORTING_DAY
 from growthmill.plans.listings import cleaning
 from growthmill.sources.csv_files import read_csv
 from growthmill.sources.reports import ReportFolder
 from growthmill.sources.tables import SCHEMAS
-from growthmill.workspace import materialize, run_concurrently
+from growthmill.workspace import run_concurrently
 
 
 def run(spark: SparkSession, input_csv: str, output_dir: str, today: dt.date = REPORTING_DAY) -> DataFrame:
@@ -25,26 +25,32 @@ def run(spark: SparkSession, input_csv: str, output_dir: str, today: dt.date = R
     and name those columns in ``dropped_columns``.
     """
     report = ReportFolder(spark, output_dir, [input_csv], today=today)
-    raw = materialize(missing_to_null(read_csv(spark, input_csv, SCHEMAS["listings"])))
+    raw, missing, spacing = materialize_and_profile(missing_to_null(read_csv(spark, input_csv, SCHEMAS["listings"])))
 
     def check_input() -> None:
         report.write_all(
-            missing_before=lambda: column_profile(raw),
+            missing_before=lambda: missing,
             duplicates_before=lambda: duplicate_counts(raw),
-            blank_text=lambda: whitespace_profile(raw),
+            blank_text=lambda: spacing,
             quarantine=lambda: raw.where(cleaning.has_unreadable_time()),
             anomalies=lambda: cleaning.listing_anomalies(raw, today),
         )
 
-    cleaned, dropped, _ = run_concurrently(
-        spark, [lambda: materialize(cleaning.clean_listings(raw)), lambda: empty_columns(raw), check_input]
+    (cleaned, still_missing, _), empty, _ = run_concurrently(
+        spark,
+        [
+            lambda: materialize_and_profile(cleaning.clean_listings(raw)),
+            missing.where(F.col("filled_values") == 0).collect,
+            check_input,
+        ],
     )
+    dropped = sorted(row["column_name"] for row in empty)
     kept = cleaned.drop(*dropped)
     run_concurrently(
         spark,
         [
             lambda: report.write_csv("cleaned", kept),
-            lambda: report.write("missing_after", lambda: column_profile(kept)),
+            lambda: report.write("missing_after", lambda: still_missing.where(~F.col("column_name").isin(dropped))),
             lambda: report.write("duplicates_after", lambda: duplicate_counts(kept)),
         ],
     )

@@ -2,7 +2,7 @@
 
 from growthmill.plans.quality.sql import COLUMN_PROFILE
 
-_TIMED = r"""
+WITH_TIMES = r"""
 WITH timed AS (
     SELECT *, if(isnan(price), NULL, price) AS known_price, if(
         regexp_full_match(last_modified, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
@@ -12,7 +12,7 @@ WITH timed AS (
     FROM listings
 )"""
 
-CLEAN_LISTINGS = f"""{_TIMED}
+CLEAN_LISTINGS = f"""{WITH_TIMES}
 SELECT room_id, lower(nullif(room_type, '')) AS room_type, lower(nullif(city, '')) AS city,
        lower(nullif(neighborhood, '')) AS neighborhood,
        coalesce(array_to_string(
@@ -26,7 +26,7 @@ SELECT room_id, lower(nullif(room_type, '')) AS room_type, lower(nullif(city, ''
 FROM timed WHERE time IS NOT NULL OR coalesce(timed.last_modified, '') = ''
 """
 
-LISTING_ANOMALIES = f"""{_TIMED}
+LISTING_ANOMALIES = f"""{WITH_TIMES}
 SELECT room_id, problem, price, bedrooms, reviews, overall_satisfaction, accommodates, last_modified
 FROM (
     SELECT *, 'negative' AS problem FROM timed
@@ -36,7 +36,7 @@ FROM (
 )
 """
 
-CURRENT_ROOMS = f"""{_TIMED}
+CURRENT_ROOMS = f"""{WITH_TIMES}
 SELECT room_id, time AS last_modified, min(time) OVER (PARTITION BY room_id) AS first_seen, known_price AS price,
        reviews
 FROM timed WHERE time IS NOT NULL

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+from growthmill.operators.profiling import column_profile, whitespace_profile
 from growthmill.plans import REPORTING_DAY
-from growthmill.plans.listings import queries, report, sql
+from growthmill.plans.listings import queries, report, sql, strict_load
 from growthmill.plans.listings.snapshot import ListingSnapshot
-from growthmill.sources.csv_files import export_table, read_csv
+from growthmill.sources.csv_files import export_table, read_csv, write_csv
+from growthmill.sources.tables import SCHEMAS
 from tests.awkward_rows import LISTINGS
 from tests.support import assert_matches_sql, assert_rows, frame, published, run_sql, sample_data
 
@@ -27,6 +29,35 @@ def test_the_job_accounts_for_every_row_and_drops_empty_columns(spark, awkward_d
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(LISTINGS) - len(names)
     assert_rows(spark.read.parquet(f"{tmp_path}/duplicates_after"), [(len(names), 1, 1)])
     assert published(tmp_path) >= {"missing_before", "duplicates_before", "blank_text", "anomalies", "missing_after"}
+    exported = read_csv(spark, export, SCHEMAS["listings"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/missing_before"), column_profile(exported).collect())
+    assert_rows(spark.read.parquet(f"{tmp_path}/blank_text"), whitespace_profile(exported).collect())
+
+
+def test_a_profile_can_be_limited_to_columns_that_miss_values(spark):
+    profile = column_profile(frame(spark, "full int, holed string", [(1, ""), (2, "x")]), only_missing=True)
+    assert_rows(profile, [("holed", "string", 2, 1, 1, 50)])
+
+
+def test_a_delivery_is_loaded_whole_or_not_at_all(spark, tmp_path, stopped_while_writing):
+    good, later, bad = "2025-01-01 08:00:00", "2025-01-02 08:00:00", "2025-01-01"
+    attempts = {1: [("A", good), ("A", bad), (None, good), (None, None), ("C", bad)], 2: [("A", good), (None, later)]}
+    for attempt, rows in attempts.items():
+        listings = frame(spark, "listings", [{"room_id": 1, "city": city, "last_modified": at} for city, at in rows])
+        write_csv(listings, f"{tmp_path}/in/attempt={attempt}/rows")
+        manifest = frame(spark, strict_load.MANIFEST_SCHEMA, [(attempt, city) for city in ("A", None, "C")])
+        write_csv(manifest, f"{tmp_path}/in/attempt={attempt}/manifest")
+    with stopped_while_writing("/ledger/", "attempt-2"):
+        strict_load.run(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    outcomes = strict_load.run(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    expected = [("A", 1, 2, 1, False, 0, None), (None, 1, 2, 0, True, 2, good), ("C", 1, 1, 1, False, 0, None)]
+    expected += [("A", 2, 1, 0, True, 1, good), (None, 2, 1, 0, True, 3, later), ("C", 2, 0, 0, True, 0, None)]
+    assert_rows(outcomes.drop("missing_columns"), expected)
+    warehouse = strict_load.ListingWarehouse(spark, f"{tmp_path}/out")
+    assert_rows(warehouse.rejections.read().select("city", "last_modified"), [("A", bad), ("C", bad)])
+    missing = warehouse.missing_values.read().where("column_name IN ('room_id', 'last_modified')")
+    assert_rows(missing, [(1, None, "last_modified", 1)])
 
 
 def test_scrapes_merge_the_same_newest_first_and_when_replayed(spark, awkward_data, tmp_path, stopped_while_writing):
