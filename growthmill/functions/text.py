@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,6 +79,12 @@ def is_word(piece: Column, stop_words: Iterable[str] = ()) -> Column:
     return ~piece.isin("", *(word.lower() for word in stop_words))
 
 
+def english_stop_words() -> list[str]:
+    """The full English list that Spark ships, and the pieces that :func:`split_words` makes of its contractions."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    return sorted({*listed, *(piece for word in listed for piece in word.split("'"))})
+
+
 def label_for(code: Column, labels: Mapping[str, str], default: str) -> Column:
     """Translate a code with a small fixed dictionary."""
     if not labels:

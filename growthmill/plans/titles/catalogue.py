@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.functions import text
+from growthmill.functions.numbers import or_zero
+from growthmill.operators.joins import lookup_join
 from growthmill.operators.ordered import running_sum, with_running
 from growthmill.operators.ranking import PLACE, top_k, top_k_per_group
 from growthmill.operators.reshaping import count_rows, crosstab, stack, value_counts
 from growthmill.operators.sketches import frequent_items
 from growthmill.operators.skew import spread_over_cores
 from growthmill.plans.titles.cleaning import DURATION_MARKER, UNKNOWN
+from growthmill.workspace import materialize, materialize_and_measure
 
 MOVIE, SHOW = "Movie", "TV Show"
 TITLE_COUNT = "title_count"
@@ -41,6 +44,9 @@ STOP_WORDS = tuple(
     "a after an and as at by for from her his in into is of on s the their this to when who with".split()
 )
 
+# The log-likelihood ratio that is significant at the level 0.001.
+MIN_KEYNESS = 10.83
+
 
 def _tidy(column: str) -> Column:
     return text.strip_to_null(F.col(column)).alias(column)
@@ -145,6 +151,51 @@ def genre_word_frequencies(
     return count_rows(words.withColumn("genre", F.explode("genres")), ["genre", "word"], "frequency")
 
 
+def genre_keywords(
+    titles: DataFrame, stop_words: Collection[str] | None = None, min_keyness: float = MIN_KEYNESS
+) -> DataFrame:
+    """The words that a genre's descriptions use significantly more often than those of all other titles.
+
+    ``keyness`` is Dunning's log-likelihood ratio. Stop words, by default a full English list, count like any others
+    and are only marked.
+    """
+    genre, frequency = F.col("genre"), F.col("frequency")
+    # Under the null genre every title counts once, which gives each word's total in the same pass.
+    genres = F.array_append(F.coalesce(F.array_remove(F.array_distinct(_genres()), ""), F.array()), None)
+    words = _one_row_per_word(titles.select("description", genres.alias("genres")), ())
+    counts, found = materialize_and_measure(
+        count_rows(words.withColumn("genre", F.explode("genres")), ["genre", "word"], "frequency"),
+        everything=or_zero(F.sum(F.when(genre.isNull(), frequency))),
+    )
+    cells = counts.where(genre.isNotNull())
+    genre_totals = materialize(cells.groupBy("genre").agg(F.sum(frequency).alias("in_genre")))
+    word_totals = counts.where(genre.isNull()).select("word", frequency.alias("of_word"))
+    tables = lookup_join(lookup_join(cells, word_totals, ["word"]), genre_totals, ["genre"], sample_from=cells)
+
+    total, in_genre, of_word = F.lit(found["everything"]).cast("bigint"), F.col("in_genre"), F.col("of_word")
+    # By how much the genre's count exceeds the expected one, times the total. The other cells differ by as much.
+    excess = frequency.cast("decimal(18,0)") * total - in_genre.cast("decimal(18,0)") * of_word
+
+    def term(observed: Column, sign: int, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log1p(sign * excess / (row.cast("double") * column))).otherwise(0.0)
+
+    keyness = 2 * (
+        term(frequency, 1, in_genre, of_word)
+        + term(of_word - frequency, -1, total - in_genre, of_word)
+        + term(in_genre - frequency, -1, in_genre, total - of_word)
+        + term(total - in_genre - of_word + frequency, 1, total - in_genre, total - of_word)
+    )
+    is_stop_word = ~text.is_word(F.col("word"), text.english_stop_words() if stop_words is None else stop_words)
+    return tables.where((excess > 0) & (keyness >= min_keyness)).select(
+        genre,
+        "word",
+        frequency,
+        (of_word - frequency).alias("other_frequency"),
+        keyness.alias("keyness"),
+        is_stop_word.alias("is_stop_word"),
+    )
+
+
 def dominant_words(
     titles: DataFrame, stop_words: Collection[str] = STOP_WORDS, share: float = 0.002, error: float = 0.00035
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from growthmill.functions import text
 from growthmill.functions.dates import parse_date
 from growthmill.operators.cleaning import apply_corrections, flag_problems, map_text, missing_to_null, move_misplaced
 from growthmill.operators.ordered import forward_fill
+from growthmill.workspace import materialize
 
 UNKNOWN = "Unknown"
 DEFAULTS = {"director": UNKNOWN, "cast_list": UNKNOWN, "country": UNKNOWN, "rating": UNKNOWN, "duration": "0 min"}
@@ -59,10 +60,11 @@ def newest_corrections(corrections: DataFrame) -> DataFrame:
     return given.groupBy("show_id").agg(F.max_by("duration_minutes", "correction_id").alias("duration_minutes"))
 
 
-def correct_titles(repaired: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Finish cleaning: apply the editors' corrections, which change ``duration_minutes`` only."""
-    titles = repaired.drop("misplaced_duration")
-    return apply_corrections(titles, newest_corrections(corrections), "show_id", "duration_minutes")
+def with_corrections(repaired: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add ``corrected_minutes``: the editors' figure for a title if they gave one, else its ``duration_minutes``."""
+    titles = repaired.withColumn("corrected_minutes", F.col("duration_minutes"))
+    newest = newest_corrections(corrections).toDF("show_id", "corrected_minutes")
+    return apply_corrections(titles, materialize(newest), "show_id", "corrected_minutes")
 
 
 def title_anomalies(repaired: DataFrame, today: dt.date) -> DataFrame:

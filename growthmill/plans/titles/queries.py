@@ -12,7 +12,7 @@ from growthmill.plans import REPORTING_DAY
 from growthmill.plans.titles import catalogue, cleaning, report
 from growthmill.plans.titles.catalogue import STOP_WORDS
 from growthmill.sources.csv_files import export_table, read_csv, write_csv
-from growthmill.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from growthmill.sources.tables import SCHEMAS, read_table, table_path
 from growthmill.workspace import scratch_folder
 
 
@@ -29,9 +29,9 @@ def clean_titles(spark: SparkSession, data_dir: str, today: dt.date = REPORTING_
 def catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the cleaned titles to the exploration job as CSV, and return the type split and leading genres."""
     folder = scratch_folder(spark, "catalogue")
-    titles, corrections = read_tables(spark, data_dir, "titles", "title_corrections")
-    repaired = cleaning.repair_titles(spread_over_cores(titles))
-    write_csv(cleaning.correct_titles(repaired, corrections), f"{folder}/cleaned")
+    # The editors' corrections change only running times, which no table of this report uses.
+    repaired = cleaning.repair_titles(spread_over_cores(_titles(spark, data_dir)))
+    write_csv(repaired.drop("misplaced_duration"), f"{folder}/cleaned")
     return report.run_exploration(spark, f"{folder}/cleaned", f"{folder}/report")
 
 
@@ -91,6 +91,11 @@ def genre_word_frequencies(spark: SparkSession, data_dir: str, stop_words: Colle
     return catalogue.genre_word_frequencies(titles, catalogue.top_genres(titles), stop_words)
 
 
+def genre_keywords(spark: SparkSession, data_dir: str, stop_words: Collection[str] | None = None) -> DataFrame:
+    """The words that set each genre's descriptions apart from the rest of the catalogue."""
+    return catalogue.genre_keywords(_titles(spark, data_dir), stop_words)
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """The dominant words of all descriptions, with approximate counts."""
     return catalogue.dominant_words(_titles(spark, data_dir), stop_words)

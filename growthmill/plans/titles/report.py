@@ -7,9 +7,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from growthmill.operators.audits import duplicate_counts
-from growthmill.operators.profiling import column_profile, numeric_summary, whitespace_profile
+from growthmill.operators.profiling import materialize_and_profile, numeric_summary
 from growthmill.plans import REPORTING_DAY
 from growthmill.plans.titles import catalogue, cleaning
 from growthmill.sources.csv_files import read_csv
@@ -32,21 +33,21 @@ def run_cleaning(
     ``corrections`` is the location of the editors' Parquet table. Nothing is published if padded text is left.
     """
     report = ReportFolder(spark, output_dir, [input_csv, corrections], today=today)
-    raw = materialize(read_csv(spark, input_csv, SCHEMAS["titles"]))
+    raw, missing, _ = materialize_and_profile(read_csv(spark, input_csv, SCHEMAS["titles"]))
     edits = spark.read.schema(SCHEMAS["title_corrections"]).parquet(corrections)
 
-    repaired, *_ = run_concurrently(
+    (repaired, _, spacing), *_ = run_concurrently(
         spark,
         [
-            lambda: materialize(cleaning.repair_titles(raw)),
+            lambda: materialize_and_profile(cleaning.with_corrections(cleaning.repair_titles(raw), edits)),
             lambda: report.write("duplicates", lambda: duplicate_counts(raw.drop("row_id"))),
-            lambda: report.write("missing_values", lambda: column_profile(raw)),
+            lambda: report.write("missing_values", lambda: missing),
         ],
     )
-    cleaned = cleaning.correct_titles(repaired, edits)
+    cleaned = repaired.withColumn("duration_minutes", F.col("corrected_minutes")).to(StructType.fromDDL(CLEANED_SCHEMA))
 
     def check_and_publish() -> None:
-        padding = report.write("padding_check", lambda: whitespace_profile(repaired))
+        padding = report.write("padding_check", lambda: spacing)
         if not padding.where(F.col("padded_values") > 0).isEmpty():
             raise RuntimeError(f"Padded text survived cleaning; see {report.location('padding_check')}.")
         report.write_csv("cleaned", cleaned)

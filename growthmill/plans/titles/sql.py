@@ -131,3 +131,20 @@ WORD_FREQUENCIES = f"""
 SELECT word, count(*) AS frequency FROM (SELECT {_WORDS} AS word FROM titles)
 WHERE word NOT IN {STOP_WORDS} GROUP BY ALL
 """
+
+# Without the mark of stop words, whose full list lies in Spark.
+GENRE_KEYNESS = f"""{_TIDY}, words AS (
+    SELECT row_id, {_WORDS} AS word FROM titles
+), cells AS (
+    SELECT genre, word, count(*) AS a, sum(count(*)) OVER (PARTITION BY genre) - a AS b, any_value(of_word) - a AS c,
+           (SELECT count(*) FROM words) AS n
+    FROM words JOIN (SELECT DISTINCT row_id, genre FROM genres WHERE genre <> '') USING (row_id)
+    JOIN (SELECT word, count(*) AS of_word FROM words GROUP BY word) USING (word)
+    GROUP BY genre, word
+)
+SELECT genre, word, a AS frequency, c AS other_frequency, 2 * list_sum([
+    cell[1] * ln(cell[1] * n / (cell[2] * cell[3]))
+    FOR cell IN [[a, a + b, a + c], [b, a + b, b + d], [c, c + d, a + c], [d, c + d, b + d]] IF cell[1] > 0
+]) AS keyness
+FROM (SELECT *, n - a - b - c AS d FROM cells) WHERE a * d > b * c AND keyness >= 10.83
+"""

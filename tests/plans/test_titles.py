@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+
+from growthmill.functions.text import english_stop_words
 from growthmill.plans import REPORTING_DAY
 from growthmill.plans.titles import cleaning, queries, report, sql
 from growthmill.sources.csv_files import export_table
@@ -54,3 +57,14 @@ def test_dominant_words_agree_with_exact_counts(spark, awkward_data):
         for word, frequency, total_words in found:
             assert total_words == total and exact[word] >= 0.001 * total
             assert abs(frequency - exact[word]) <= 0.00035 * total
+
+
+def test_the_catalogue_report_needs_only_the_titles(spark, awkward_data, tmp_path):
+    shutil.copy(table_path(awkward_data, "titles"), tmp_path)
+    assert_matches_sql(queries.catalogue_report(spark, str(tmp_path)), awkward_data, sql.CATALOGUE_OVERVIEW)
+
+
+def test_genre_keywords_match_their_statement(spark, at_scale, awkward_data, empty_data):
+    for session, data_dir in [(at_scale, sample_data("sf0.01")), (spark, awkward_data), (spark, empty_data)]:
+        assert_matches_sql(queries.genre_keywords(session, data_dir).drop("is_stop_word"), data_dir, sql.GENRE_KEYNESS)
+    assert len(english_stop_words()) >= 150 and {"a", "the", "it", "that", "he"} <= set(english_stop_words())
