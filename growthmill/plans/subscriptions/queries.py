@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from growthmill.plans import DEFAULT_SEED, REPORTING_DAY
-from growthmill.plans.subscriptions import funnel, loading, report, state
+from growthmill.plans.subscriptions import funnel, lateness, loading, recurring, refunds, report, state
 from growthmill.sources.tables import read_table
 from growthmill.workspace import scratch_folder
 
+LAST_FULL_MONTH = REPORTING_DAY.replace(day=1) - dt.timedelta(1)
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscription_events")
@@ -56,6 +58,21 @@ def user_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.user_summary(_events(spark, data_dir))
 
 
+def recurring_revenue_report(spark: SparkSession, data_dir: str, last_month: dt.date = LAST_FULL_MONTH) -> DataFrame:
+    """Run the recurring-revenue report in scratch space and return its monthly movements."""
+    return recurring.run(spark, data_dir, scratch_folder(spark, "recurring"), last_month)
+
+
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refunded transaction set against its purchase."""
+    return refunds.reconcile(_events(spark, data_dir))
+
+
+def billing_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and revenue of each day of arrival that a limit on lateness would lose."""
+    return lateness.losses_by_allowance(_events(spark, data_dir))
+
+
 def subscription_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the events as monthly deliveries, load them in two runs, and return the monthly summary."""
     folder = scratch_folder(spark, "event-load")

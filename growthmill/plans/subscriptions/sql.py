@@ -1,6 +1,6 @@
 """The subscription results in plain DuckDB SQL, written for clarity and not for scale."""
 
-from growthmill.plans.sql_fragments import rounded_percent
+from growthmill.plans.sql_fragments import rounded_percent, rounded_ratio
 
 _STEPS = """
 WITH flagged AS (
@@ -79,3 +79,68 @@ SELECT date_trunc('month', event_timestamp)::DATE AS event_month, count(*) FILTE
        coalesce(sum(revenue_usd) FILTER (good), 0)::DECIMAL(22,2) AS revenue_usd
 FROM events GROUP BY ALL
 """
+
+REFUND_RECONCILIATION = """
+WITH events AS (
+    SELECT DISTINCT * EXCLUDE (received_at), event_name = 'refund' AS back
+    FROM subscription_events WHERE event_name IN ('purchase', 'refund')
+)
+SELECT transaction_id, count(*) FILTER (NOT back) AS purchases, count(*) FILTER (back) AS refunds,
+       min(event_timestamp) FILTER (NOT back) AS purchased_at, min(event_timestamp) FILTER (back) AS refunded_at,
+       coalesce(sum(revenue_usd) FILTER (NOT back), 0)::DECIMAL(22,2) AS paid_usd,
+       coalesce(sum(revenue_usd) FILTER (back), 0)::DECIMAL(22,2) AS refunded_usd,
+       (paid_usd + refunded_usd)::DECIMAL(22,2) AS net_usd,
+       CASE WHEN purchases = 0 THEN 'no_purchase' WHEN refunded_at < purchased_at THEN 'before_purchase'
+            WHEN count(revenue_usd) < count(*) THEN 'unknown_amount' WHEN net_usd < 0 THEN 'excess'
+            WHEN net_usd = 0 THEN 'full' ELSE 'partial' END AS status
+FROM events GROUP BY transaction_id HAVING refunds > 0
+"""
+
+LOSSES_BY_ALLOWANCE = """
+WITH instants AS (
+    SELECT received_at, max(max(event_timestamp)) OVER (
+        ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS newest
+    FROM subscription_events GROUP BY received_at
+), timed AS (
+    SELECT *, greatest(epoch_us(newest) - epoch_us(event_timestamp), 0) AS micros
+    FROM subscription_events JOIN instants USING (received_at)
+)
+SELECT received_at::DATE AS received_date, days AS allowance_days, count(*) AS received_rows,
+       count(*) FILTER (micros > days * 86400000000) AS late_rows,
+       coalesce(sum(revenue_usd) FILTER (micros > days * 86400000000), 0)::DECIMAL(22,2) AS late_revenue_usd,
+       max(micros) // 1000000 AS max_lateness_seconds
+FROM timed, unnest([0, 1, 7, 30, 90]) AS allowances(days) GROUP BY ALL
+"""
+
+
+def _mrr(amount: str, condition: str = "true") -> str:
+    return f"coalesce(sum({amount}) FILTER ({condition}), 0)::DECIMAL(22,2)"
+
+
+MONTHLY_MRR_MOVEMENTS = f"""
+WITH purchases AS (
+    SELECT *, {rounded_ratio("revenue_usd * 30", "period_days::BIGINT", 2, "DECIMAL(22,2)")} AS rate
+    FROM subscription_events WHERE event_name = 'purchase' AND uuid IS NOT NULL AND revenue_usd > 0 AND period_days > 0
+), months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(event_timestamp)), DATE '2025-02-01', INTERVAL 1 MONTH)) AS m
+    FROM purchases
+), rates AS (
+    SELECT uuid, m, first(rate ORDER BY event_timestamp DESC, rate DESC) AS rate
+    FROM purchases JOIN months ON m >= event_timestamp AND epoch(m) - epoch(event_timestamp) < period_days * 86400.0
+    GROUP BY uuid, product_id, m
+), levels AS (
+    SELECT uuid, m, coalesce(sum(rate), 0) AS was
+    FROM (SELECT DISTINCT uuid FROM purchases) CROSS JOIN months LEFT JOIN rates USING (uuid, m) GROUP BY ALL
+), changes AS (
+    SELECT *, lead(was) OVER own AS now, max(was) OVER own > 0 AS known
+    FROM levels WINDOW own AS (PARTITION BY uuid ORDER BY m)
+)
+SELECT m::DATE AS report_month, {_mrr("was")} AS opening_mrr, {_mrr("now", "NOT known")} AS new_mrr,
+       {_mrr("now", "was = 0 AND known")} AS reactivated_mrr,
+       {_mrr("now - was", "now > was AND was > 0")} AS expansion_mrr,
+       {_mrr("was - now", "now < was AND now > 0")} AS contraction_mrr,
+       {_mrr("was", "now = 0")} AS churned_mrr, {_mrr("now")} AS closing_mrr,
+       count(*) FILTER (now > 0) AS subscribers, count(*) FILTER (now = 0 AND was > 0) AS churned_users
+FROM changes WHERE now IS NOT NULL GROUP BY m
+"""

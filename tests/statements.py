@@ -26,6 +26,7 @@ QUERIES = {
     acquisition.clean_installs: acquisition_sql.CLEAN_INSTALLS,
     acquisition.clean_cards: acquisition_sql.CLEAN_CARDS,
     acquisition.install_id_conflicts: acquisition_sql.INSTALL_ID_CONFLICTS,
+    acquisition.install_id_claims: acquisition_sql.INSTALL_ID_CLAIMS,
     acquisition.missing_dates: acquisition_sql.MISSING_DATES,
     acquisition.reinstall_rate_daily: acquisition_sql.REINSTALL_RATE_DAILY,
     acquisition.reinstall_rate_by_source: acquisition_sql.REINSTALL_RATE_BY_SOURCE,
@@ -55,6 +56,8 @@ QUERIES = {
     subscriptions.subscription_bounds: subscriptions_sql.SUBSCRIPTION_BOUNDS,
     subscriptions.active_subscriptions: subscriptions_sql.ACTIVE_SUBSCRIPTIONS,
     subscriptions.user_purchase_summary: subscriptions_sql.USER_SUMMARY,
+    subscriptions.refund_reconciliation: subscriptions_sql.REFUND_RECONCILIATION,
+    subscriptions.billing_feed_lateness: subscriptions_sql.LOSSES_BY_ALLOWANCE,
     ltv.cohort_assign: ltv_sql.COHORT_EVENTS,
     ltv.cohort_ltv: ltv_sql.COHORT_LTV,
     ltv.ltv_forecast: ltv_sql.LINEAR_FORECAST,
@@ -106,6 +109,7 @@ JOBS = {
     billing.job_price_merge: billing_sql.JOBS_AFTER_PRICE_MERGE,
     subscriptions.subscription_report: subscriptions_sql.USER_SUMMARY,
     subscriptions.subscription_events_load: subscriptions_sql.MONTHLY_LOAD_SUMMARY,
+    subscriptions.recurring_revenue_report: subscriptions_sql.MONTHLY_MRR_MOVEMENTS,
     ltv.ltv_forecast_report: ltv_sql.ACTUAL_AND_FORECAST,
     ltv.cohort_ltv_incremental: ltv_sql.LTV_BEFORE_AND_AFTER_REFRESH,
     listings.clean_listings: listings_sql.CLEAN_LISTINGS,

@@ -24,6 +24,7 @@ SENSITIVE_TO_SKEW = {
     "price_history",
     "payment_funnel",
     "renewal_retention",
+    "billing_feed_lateness",
     "cohort_ltv",
     "title_anomalies",
     "store_catalogue_listing",
