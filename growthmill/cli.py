@@ -12,27 +12,33 @@ from pyspark.sql import DataFrame
 from growthmill.plans import DEFAULT_SEED
 from growthmill.plans.acquisition import report as acquisition
 from growthmill.plans.billing import report as billing
+from growthmill.plans.experiment import decision
 from growthmill.plans.experiment import report as experiment
 from growthmill.plans.listings import report as listings
+from growthmill.plans.listings import strict_load
 from growthmill.plans.ltv import report as ltv
 from growthmill.plans.quality import report as quality
 from growthmill.plans.store import migration
 from growthmill.plans.store import report as store
-from growthmill.plans.subscriptions import loading
+from growthmill.plans.subscriptions import loading, recurring
 from growthmill.plans.subscriptions import report as subscriptions
 from growthmill.plans.titles import report as titles
 from growthmill.session import build_session
+from growthmill.sources.reports import day_of_run
 from growthmill.streaming import jobs as live
 
 JOBS: dict[str, tuple[Callable[..., DataFrame], str]] = {
     "acquisition": (acquisition.run, "audit installs, cards and spend, and report conversion, cost and return"),
     "billing": (billing.run, "price every click and roll the revenue up to root categories"),
     "subscriptions": (subscriptions.run, "write the payment funnel and one summary per user"),
+    "recurring-revenue": (recurring.run, "write each subscriber's MRR and explain every month's change"),
     "load-events": (loading.run, "load new CSV deliveries of billing events into a monthly table"),
     "ltv": (ltv.run, "compute and forecast the lifetime value of monthly cohorts"),
     "experiment": (experiment.run, "profile an A/B export and test whether its arms differ"),
+    "campaign-decision": (decision.run, "decide whether the adverts worked and whether they pay"),
     "quality": (quality.run, "run every data-quality audit"),
     "clean-listings": (listings.run, "clean a CSV of scraped rentals"),
+    "load-listings": (strict_load.run, "load each city's CSV delivery of rentals whole or not at all"),
     "clean-titles": (titles.run_cleaning, "clean a CSV of films and series"),
     "explore-titles": (titles.run_exploration, "write the tables behind the charts of the cleaned titles"),
     "store-sales": (store.run, "write the music store's standard reports"),
@@ -47,7 +53,10 @@ OPTIONS = {
     "input_csv": ("--input", {"required": True, "help": "CSV file or folder"}),
     "corrections": ("--corrections", {"required": True, "help": "Parquet table of editors' corrections"}),
     "output_dir": ("--output", {"required": True, "help": "folder for the results; give it again to resume"}),
-    "today": ("--today", {"type": dt.date.fromisoformat, "default": dt.date.today(), "help": "as YYYY-MM-DD"}),
+    "today": ("--today", {"type": dt.date.fromisoformat, "help": "YYYY-MM-DD; by default the day the run began"}),
+    "last_month": ("--last-month", {"type": dt.date.fromisoformat, "required": True, "help": "any day of it"}),
+    "revenue_per_conversion": ("--revenue-per-conversion", {"type": float}),
+    "cost_per_advert": ("--cost-per-advert", {"type": float}),
     "seed": ("--seed", {"type": int, "default": DEFAULT_SEED}),
     "multiline": ("--single-line", {"action": "store_false", "help": "no value holds a line break; split big files"}),
     "genre": ("--genre", {"help": "the genre whose buyers are listed"}),
@@ -73,4 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its main result."""
     arguments = vars(build_parser().parse_args(argv))
     job, _ = JOBS[arguments.pop("command")]
-    job(build_session(), **arguments).show(truncate=40)
+    spark = build_session()
+    if "today" in inspect.signature(job).parameters and "today" not in arguments:
+        arguments["today"] = day_of_run(spark, arguments["output_dir"]) or dt.date.today()
+    job(spark, **arguments).show(truncate=40)

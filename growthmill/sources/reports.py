@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import hashlib
 from collections.abc import Callable, Iterable
@@ -13,10 +14,17 @@ from growthmill.sources.csv_files import write_csv
 from growthmill.workspace import run_concurrently, scratch_scope
 
 RUN_MARKER = "_run-"
+DAY_LABEL = "-today="
 
 Build = Callable[[], DataFrame]
 
 
+def day_of_run(spark: SparkSession, path: str) -> dt.date | None:
+    """The ``today`` that an output folder was started with, if any, so that its job can be resumed on a later day."""
+    markers = (name for name in files.list_names(spark, path) if name.startswith(RUN_MARKER) and DAY_LABEL in name)
+    return next((dt.date.fromisoformat(marker.partition(DAY_LABEL)[2]) for marker in markers), None)
+
+
 class ReportFolder:
     """Holds the results of one job over one state of its inputs.
 
@@ -30,6 +38,8 @@ class ReportFolder:
         self.path = path
         run = [files.signature(spark, location) for location in inputs], sorted(settings.items())
         marker = RUN_MARKER + hashlib.sha256(repr(run).encode()).hexdigest()[:16]
+        if "today" in settings:
+            marker += f"{DAY_LABEL}{settings['today']}"
         contents = files.list_names(spark, path)
         if contents and marker not in contents:
             raise ValueError(f"{path} holds files from other inputs or settings; choose a new output folder.")

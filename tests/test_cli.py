@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from growthmill import cli
+from growthmill.sources.reports import ReportFolder
 from tests.support import published
 
 
@@ -27,3 +28,17 @@ def test_options_become_the_jobs_parameters():
     assert "genre" not in parsed("store-sales")
     with pytest.raises(SystemExit):
         parsed("billing --seed 7")
+
+
+def test_a_job_begun_on_an_earlier_day_resumes_as_of_that_day(spark, tmp_path, monkeypatch):
+    days = []
+
+    def job(spark, input_dir, output_dir, today):
+        days.append(today)
+        return ReportFolder(spark, output_dir, [], today=today).write("table", lambda: spark.range(1))
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setitem(cli.JOBS, "dated", (job, "a job that depends on the day"))
+    for output, options in [("old", ["--today", "2025-02-19"]), ("old", []), ("new", [])]:
+        cli.main(["dated", "--input", "in", "--output", f"{tmp_path}/{output}", *options])
+    assert days[0] == days[1] == dt.date(2025, 2, 19) < days[2]
