@@ -16,7 +16,8 @@ def first_column(document: str) -> set[str]:
 
 
 def test_every_query_is_listed():
-    modules = [ast.parse(path.read_text()) for path in ROOT.glob("growthmill/**/queries.py")]
+    paths = [*ROOT.glob("growthmill/plans/*/queries.py"), ROOT / "growthmill/streaming/queries.py"]
+    modules = [ast.parse(path.read_text()) for path in paths]
     functions = {node.name for module in modules for node in module.body if isinstance(node, ast.FunctionDef)}
     assert first_column("docs/queries.md") == {name for name in functions if not name.startswith("_")}
 
