@@ -110,7 +110,9 @@ def _trim(line: Column) -> Column:
 
 def _without_lines(text: Column, removed: Column) -> Column:
     def keep(lines: Column) -> Column:
-        kept = F.transform(gaps(removed, F.size(lines)), lambda at: F.slice(lines, at["start"] + 1, at["end"] - at["start"]))
-        return F.array_join(F.flatten(kept), "\n")
+        def lines_in(gap: Column) -> Column:
+            return F.slice(lines, gap["start"] + 1, gap["end"] - gap["start"])
+
+        return F.array_join(F.flatten(F.transform(gaps(removed, F.size(lines)), lines_in)), "\n")
 
     return F.when(F.size(removed) > 0, let(F.split(text, "\n"), keep)).otherwise(text)

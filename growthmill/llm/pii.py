@@ -151,7 +151,7 @@ def _revealing_terms(keyed: DataFrame, exposed: DataFrame, policy: Policy) -> Da
 
 def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Per text, the ``term_spans`` of the words outside its entities that reveal one of them."""
-    blanked = replace_spans(F.col("text"), F.col("spans"), lambda each: F.repeat(F.lit(" "), each["end"] - each["start"]))
+    blanked = replace_spans(F.col("text"), F.col("spans"), lambda at: F.repeat(F.lit(" "), at["end"] - at["start"]))
     words = exposed.select("text_key", "subjects", F.inline(let(blanked, lambda text: detect(text, [TERM]))))
     word = F.lower("value")
     # A word without a generalisation stands in for it, and so is removed.

@@ -58,7 +58,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it meets the thresholds of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality.assess_quality(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "reasons")
+    assessed = quality.assess_quality(_documents(spark, data_dir))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "reasons")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

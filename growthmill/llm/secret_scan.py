@@ -78,7 +78,7 @@ def find_secrets(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
 def score_cutoffs(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
     """The ``cutoff`` of each ``stratum``, an encoding and a length band, in which anything can be reported."""
     text = or_empty("text")
-    tokens = let(F.regexp_extract_all(text, F.lit(scan.token_pattern), 0), lambda found: _with_decoys(text, found, scan))
+    tokens = let(F.regexp_extract_all(text, F.lit(scan.token_pattern), 0), lambda own: _with_decoys(text, own, scan))
     graded = docs.select(F.inline(tokens)).select("is_decoy", F.inline(F.array(_graded(F.col("token"), scan))))
     tallies = (
         graded.where(F.col("score").isNotNull())

@@ -21,7 +21,9 @@ MAX_WORDS, MAX_KEYS_PER_WORD = 2**22, 24
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
-def sparse_join(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str, join: Join = join_null_safe) -> DataFrame:
+def sparse_join(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str, join: Join = join_null_safe
+) -> DataFrame:
     """A left, semi or anti ``join`` of wide ``rows`` to a table that matches only a ``few`` of them.
 
     That table is stored and measured first. Within the session's limit, Spark broadcasts it. Beyond, a Bloom filter

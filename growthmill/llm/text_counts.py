@@ -60,7 +60,7 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(repeats: Column) -> Column:
-        return total(F.transform(repeats, lambda start, i: F.least(F.get(repeats, i + 1) - start, F.lit(REPEAT_WINDOW))))
+        return total(F.transform(repeats, lambda at, i: F.least(F.get(repeats, i + 1) - at, F.lit(REPEAT_WINDOW))))
 
     hashes = functools.reduce(_doubled_runs, (1, 2, 4), words)
     exact = let(let(F.sort_array(F.transform(starts, spelt_out)), repeated_starts), covered)
@@ -69,4 +69,8 @@ def _repeat_words(words: Column) -> Column:
 
 def _doubled_runs(runs: Column, width: int) -> Column:
     """From the runs of ``width`` words that start at each word, hashes of the runs twice as long."""
-    return let(runs, lambda each: F.zip_with(each, F.slice(each, width + 1, F.size(each)), lambda a, b: F.xxhash64(a, b)))
+
+    def pair_up(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, width + 1, F.size(halves)), lambda one, other: F.xxhash64(one, other))
+
+    return let(runs, pair_up)

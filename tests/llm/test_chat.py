@@ -48,7 +48,7 @@ def test_a_worked_example(spark, assert_native):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[SEP]", "</s>", ["[/INST]"])])
 def test_hostile_texts_and_roles_come_back_exactly(spark, template):
     controls = [template.block_start, template.turn_break, template.block_end, *template.reserved]
-    parts, draw = [*controls, *"<|[&#;\n\\$é😀", "&#60;", "&#38;", "&#10;", "im_end|>", "﻿"], random.Random(0)
+    parts, draw = [*controls, *"<|[&#;\n\\$é😀", "&#60;", "&#38;", "&#10;", "im_end|>", "\ufeff"], random.Random(0)
 
     def hostile() -> str:
         return "".join(draw.choices(parts, k=draw.randint(0, 8)))
@@ -79,10 +79,10 @@ def test_no_turns_give_no_rows(spark):
     assert audit_formatting(format_conversations(turns_of(spark, []))).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>", "<b>"), ("<a>", "||", "<b>"), ("<a>", "<b>", "<a><c>"), ("#", "a", "b")])
+@pytest.mark.parametrize("markers", ["<a> <a> <b>", "<a> || <b>", "<a> <b> <a><c>", "# a b"])
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
-        ChatTemplate(*markers)
+        ChatTemplate(*markers.split())
 
 
 def test_the_sample_comes_back_exactly(spark):

@@ -117,7 +117,8 @@ def test_hot_blocks_lose_no_link(at_scale, monkeypatch):
 
 def test_odd_rows(spark):
     long = prose(5, 60_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (None, "two words"), (6, "É"), (7, "é")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (None, "two words")]
+    rows += [(6, "É"), (7, "é")]
     rows += [(8, "repeated"), (8, "repeated"), (9, "a"), (9, "two words"), (10, long), (11, long + " more")]
     docs = with_clashing_columns(documents(spark, rows))
     expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (None, 1, None), (6, 1, 6), (7, 1, 7), (8, 1, 8)]

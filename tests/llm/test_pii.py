@@ -60,8 +60,8 @@ def test_patterns_find_what_the_plain_ones_do(spark, assert_native):
 
 
 def test_overlapping_spans_are_replaced_together(spark):
-    texts = ["😀 4111111111111111@example.com﻿, 10.0.0.1+1 (555) 010-0000 é"]
-    assert sanitised_texts(spark, texts) == ["😀 [EMAIL]﻿, [IP][PHONE] é"]
+    texts = ["😀 4111111111111111@example.com\ufeff, 10.0.0.1+1 (555) 010-0000 é"]
+    assert sanitised_texts(spark, texts) == ["😀 [EMAIL]\ufeff, [IP][PHONE] é"]
 
 
 def test_revealing_terms_are_generalised_or_removed(at_scale):
@@ -89,7 +89,8 @@ def test_the_threshold_follows_the_formula(spark):
     others = [" ".join(terms[number + 1 :]) for number in range(95)]
     first = sanitise(documents(spark, letters + others), Policy(max_disclosure=0.6)).where("doc_id = 0").first()
     disclosure = {term: math.log(5 / (5 + n) / 0.05) / -math.log(0.05) for n, term in enumerate(terms)}
-    assert [each.value for each in first.spans[:-1]] == [term for term in terms if disclosure[term] >= 0.6] == terms[:12]
+    revealing = [term for term in terms if disclosure[term] >= 0.6]
+    assert [each.value for each in first.spans[:-1]] == revealing == terms[:12]
 
 
 def test_odd_rows(spark):

@@ -87,7 +87,7 @@ def test_each_test_rejects_random_tokens_about_as_often_as_it_says(spark, encodi
 
 
 def test_each_test_sees_its_own_kind_of_pattern(spark):
-    patterned = {"symbols": "1ff111f1f1" * 4, "classes": "afbecdfdbace" * 3, "runs": "78695a4b" * 5, "serial": "0f1e" * 9}
+    patterned = dict(symbols="1ff111f1f1" * 4, classes="afbecdfdbace" * 3, runs="78695a4b" * 5, serial="0f1e" * 9)
     for name, tests in zip(patterned, p_values(spark, list(patterned.values()), "hex")):
         assert tests[name] < 1e-6
 

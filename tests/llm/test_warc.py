@@ -20,7 +20,7 @@ from growthmill.llm.warc.source import WarcReader, read_warc
 from tests.llm.support import SAMPLE, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan, sample_data
 
-CHUNKED = b"HTTP/1.1 404 Gone\r\nContent-Type: text/plain\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nno\r\n1\r\n!\r\n0\r\n\r\n"
+CHUNKED = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nno\r\n1\r\n!\r\n0\r\n\r\n"
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (headers, len(block), block)
     for headers, block in [
