@@ -97,7 +97,7 @@ def _groups(texts: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataF
 
 
 def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
-    candidates = materialize(texts.join(members, "doc_id", "left_semi"))
+    candidates = materialize(sparse_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi"))
 
     # Within chunks first. That settles all but the largest neighbourhoods, and connects most of each of those.
     chunk_counts = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / chunk_bytes).alias("chunks"))
