@@ -47,7 +47,7 @@ def lookup_join(
         scatter = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(salts))
         facts = facts.withColumn(SALT, F.when(hot.matches(keys), scatter).otherwise(0))
 
-        lookup_is_hot = hot.matches([F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+        lookup_is_hot = hot.matches([F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys])
         last_salt = F.when(lookup_is_hot, salts - 1).otherwise(0)
         lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
         keys.append(SALT)

@@ -32,6 +32,11 @@ def test_salting_changes_no_row(facts, lookup, how, null_safe):
     assert_rows(joined.groupBy(*joined.columns).count(), plain.groupBy(*joined.columns).count().collect())
 
 
+def test_a_struct_key_is_salted_whatever_the_nullability_of_its_fields(facts, lookup):
+    strict, loose = facts.selectExpr("struct(coalesce(key, 1) AS key) AS key"), lookup.selectExpr("struct(key) AS key")
+    assert lookup_join(strict, loose, ["key"]).count() == strict.join(loose, "key").count()
+
+
 def test_a_hot_key_is_spread_over_tasks(facts, lookup):
     assert largest_task_share(facts.join(lookup, "key", "left")) >= 0.5
     assert largest_task_share(lookup_join(facts, lookup, ["key"], "left")) < 0.3
