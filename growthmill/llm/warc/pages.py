@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from growthmill.llm.arrays import let
 from growthmill.llm.corpus import or_empty
 from growthmill.llm.warc.records import encode_record
-from growthmill.llm.warc.source import open_location, read_warc
+from growthmill.llm.warc.source import full_uri, open_location, read_warc
 from growthmill.operators.joins import lookup_join
 from growthmill.sources import files
 from growthmill.workspace import materialize
@@ -44,7 +44,8 @@ def write_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, archive
     records = _with_originals(pages, min_revisit_bytes)
     date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(folder: str) -> None:
+    def write(staging: str) -> None:
+        folder = full_uri(pages.sparkSession, staging)
         system, root = open_location(folder)
         system.create_dir(root)
         written = records.mapInArrow(lambda batches: _write_task(batches, folder, date, archive_bytes), "name string")
@@ -62,9 +63,9 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
     response is missing. Revisits are found from headers alone.
     """
     page_id = F.col("page_id").cast("bigint")
-    stored = read_warc(spark, path, ["record_type", "record_id", "page_id", "payload"])
+    stored = read_warc(spark, path, ["record_type", "record_id", "page_id", "payload"], "record_type = 'response'")
     responses = materialize(
-        stored.where("record_type = 'response'").select(
+        stored.select(
             page_id,
             F.length("payload").cast("bigint").alias("payload_bytes"),
             base32_sha1(F.col("payload")).alias("payload_digest"),
@@ -72,7 +73,7 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
             "record_id",
         )
     )
-    headers = read_warc(spark, path, ["record_type", "refers_to", "page_id"]).where("record_type = 'revisit'")
+    headers = read_warc(spark, path, ["record_type", "refers_to", "page_id"], "record_type = 'revisit'")
     revisits = materialize(headers.select(page_id, "record_type", F.col("refers_to").alias("record_id")))
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = lookup_join(revisits, originals, ["record_id"], "left")

@@ -17,12 +17,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from growthmill.llm.warc.records import read_records, split_http
+from growthmill.sources import files
 
 SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 PARTITION_BYTES = 128 * 2**20
@@ -61,9 +63,12 @@ COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), partition_bytes: int | None = None
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), where: Column | str = "true"
 ) -> DataFrame:
-    """The records of an archive, or of all archives under a folder. This switches on the session's filter pushdown.
+    """The records of an archive, or of all archives under a folder, that meet the condition ``where``.
+
+    Its tests of header columns are pushed down, for which this switches on the session's filter pushdown. Filters
+    that are applied to the result are not, so it can safely be used in several queries.
 
     ``payload`` is the body of a record that holds an HTTP message, and the whole block of any other. Absent headers
     are null, repeated records are all returned, and payloads of any size are whole. Hidden files are skipped, a
@@ -71,13 +76,20 @@ def read_warc(
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    largest = partition_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return (
-        spark.read.format(WarcDataSource.name())
-        .schema(_schema(columns))
-        .options(partitionBytes=largest, minPartitions=spark.sparkContext.defaultParallelism)
-        .load(path)
-    )
+    options = {
+        "partitionBytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
+        "minPartitions": spark.sparkContext.defaultParallelism,
+        "pushFilters": True,
+    }
+    records = spark.read.format(WarcDataSource.name()).schema(_schema(columns)).load(full_uri(spark, path), **options)
+    # Spark moves no filter past one that it takes to be non-deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark would take a path to mean, so that no task mistakes it for one on its own disk."""
+    system, location = files.locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
@@ -86,7 +98,11 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
 
 
 class WarcDataSource(api.DataSource):
-    """Options: ``path``, and ``partitionBytes`` and ``minPartitions`` for the planning of partitions."""
+    """Options: ``path``, ``partitionBytes`` and ``minPartitions`` for the planning of partitions, and ``pushFilters``.
+
+    Spark 4.1 keeps one reader per loaded DataFrame, so filters pushed for one query would also act in the next. They
+    are therefore taken only on request; :func:`read_warc` makes sure that they never vary.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -115,10 +131,13 @@ class WarcReader(api.DataSourceReader):
         self._schema, self._location = schema, options["path"]
         self._partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
         self._min_partitions = int(options.get("minPartitions", 1))
+        self._takes_filters = options.get("pushFilters", "false").lower() == "true"
         self._filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
         """Take the filters that the headers decide, and leave the rest to Spark."""
+        if not self._takes_filters:
+            return filters
         self._filters = [each for each in filters if _header_column(each)]
         return [each for each in filters if not _header_column(each)]
 

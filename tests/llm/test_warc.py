@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -43,7 +44,7 @@ def expected_listing(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tupl
 
 
 def read_directly(path: Path, columns: str, *filters) -> list[tuple]:
-    reader = WarcReader(StructType.fromDDL(columns), {"path": str(path)})
+    reader = WarcReader(StructType.fromDDL(columns), {"path": str(path), "pushFilters": "true"})
     assert list(reader.pushFilters(list(filters))) == []
     batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -55,9 +56,9 @@ def test_odd_pages_come_back_with_each_payload_stored_once(spark, tmp_path, min_
     rows += [(None, "u", "<p>é😀</p>"), (4, "u", "twice"), (4, "u", "twice"), (0, "u", "twice")]
     rows += [(5, "u", "\r\n\r\nWARC/1.1\r\n\x00"), (6, "u", prose(0, 400_000))]
     pages = with_clashing_columns(frame(spark, SCHEMAS["pages"], rows))
-    write_pages(pages, f"{tmp_path}/out", min_revisit_bytes)
-    assert_rows(list_pages(spark, f"{tmp_path}/out"), expected_listing(rows, min_revisit_bytes))
-    plain = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz"))
+    write_pages(pages, f"{tmp_path}/é 1%", min_revisit_bytes)
+    assert_rows(list_pages(spark, f"{tmp_path}/é 1%"), expected_listing(rows, min_revisit_bytes))
+    plain = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("é 1%/*.warc.gz"))
     assert plain.count("<p>é😀</p>".encode()) == 1 and plain.count(b"\r\nWARC-Type: ") == len(rows)
 
 
@@ -91,8 +92,8 @@ def test_archives_of_other_writers(spark, tmp_path):
 
 def test_pushed_filters_keep_the_rows_that_spark_would(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN_RECORDS))
-    records = read_warc(spark, str(tmp_path), ["record_type", "target_uri", "content_length", "x_note", "http_status"])
-    in_memory = spark.createDataFrame(records.toArrow())
+    columns = ["record_type", "target_uri", "content_length", "x_note", "http_status"]
+    in_memory = spark.createDataFrame(read_warc(spark, str(tmp_path), columns).toArrow())
     pushed = [
         "record_type IN ('response', 'resource') AND content_length < 20",
         "NOT target_uri LIKE 'http%'",
@@ -101,9 +102,18 @@ def test_pushed_filters_keep_the_rows_that_spark_would(spark, tmp_path):
         "NOT x_note <=> 'other'",
     ]
     for condition in [*pushed, "http_status = 404", "record_type = 'warcinfo' OR content_length > 50"]:
-        assert_rows(records.where(condition), in_memory.where(condition).collect())
-        assert (") Filter" in physical_plan(records.where(condition))) == (condition not in pushed)
-    assert records.select("record_type").count() == 3
+        records = read_warc(spark, str(tmp_path), columns, condition)
+        assert_rows(records, in_memory.where(condition).collect())
+        left_to_spark = " ".join(re.findall("Condition : .*", physical_plan(records)))
+        assert any(name in left_to_spark for name in columns) == (condition not in pushed)
+
+
+def test_one_querys_filters_do_not_act_in_another(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN_RECORDS))
+    for records in (read_warc(spark, str(tmp_path)), spark.read.format("warc").load(str(tmp_path))):
+        responses, resources = (records.where(f"record_type = '{kind}'") for kind in ("response", "resource"))
+        assert_rows(responses.union(resources).select("record_type"), [("response",), ("resource",)])
+        assert records.count() == 3
 
 
 def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
