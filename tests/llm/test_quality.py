@@ -74,6 +74,12 @@ def test_thresholds_follow_the_source_then_the_language_then_the_corpus(at_scale
     assert_rows(verdicts, enumerate([True, True, False, True, True, False, False]))
 
 
+def test_one_huge_source_among_thousands_of_tiny_ones(at_scale):
+    rows = [(seed, prose(seed % 100, 20), "en", f"site {seed % 2 * seed}") for seed in range(6_000)]
+    rows += [(-1, prose(0).upper(), "en", "site 0"), (-2, prose(0).upper(), "en", "site 1")]
+    assert_rows(assess_quality(documents(at_scale, rows)).where("NOT kept").select("doc_id"), [(-1,), (-2,)])
+
+
 def test_sketches_of_two_deliveries_give_the_thresholds_of_both(spark):
     measured = measure(documents(spark, [prose(seed, 30, (2, 3 + seed % 17)) for seed in range(200)]))
     stacked = sketch_signals(measured.where("doc_id < 30")).union(sketch_signals(measured.where("doc_id >= 30")))
