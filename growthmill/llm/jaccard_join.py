@@ -247,4 +247,4 @@ def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity, every_l
         return pa.table({"doc_id": ends.min(axis=1), "other_id": ends.max(axis=1)})
 
     by_tile = tiles.join(texts, "doc_id").groupBy("pivot", "chunk", "other_chunk")
-    return by_tile.applyInArrow(compare, "doc_id long, other_id long")
+    return materialize(by_tile.applyInArrow(compare, "doc_id long, other_id long"))
