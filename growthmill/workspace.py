@@ -22,9 +22,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from growthmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 6
 
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
 T = TypeVar("T")
 
 _made_in_scope: contextvars.ContextVar[list[tuple[Any, Any]]] = contextvars.ContextVar("scratch folders")
@@ -91,17 +95,23 @@ def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFr
 
 
 @contextlib.contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, instead of at some later garbage collection.
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run a chain of stored steps over wide rows with little disk and memory.
 
-    In a chain of stored steps they are never read again. The setting is the session's, but changes no result or plan.
+    Each action's shuffle files are freed when it ends, not at some later garbage collection, and Python gets small
+    batches, which lie outside the heap several times over. These session settings change no result or plan.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    before = {key: spark.conf.get(key, None) for key in FRUGAL_SETTINGS}
+    for key, value in FRUGAL_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shuffle_width(spark: SparkSession) -> int:
