@@ -24,7 +24,7 @@ from growthmill.llm.arrays import total
 from growthmill.llm.corpus import content_key, without_documents
 from growthmill.llm.spans import merge_ranges
 from growthmill.llm.words import ASCII_NON_ALPHANUMERIC, SPACE, Words, offsets, split_words, text_slices
-from growthmill.workspace import materialize
+from growthmill.workspace import frugally, materialize
 
 WINDOW_WORDS = 10
 
@@ -94,7 +94,8 @@ def _scan(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
             found = _hits(split_words(batch["text"], ASCII_NON_ALPHANUMERIC), Matcher(*matcher.value))
             yield pa.record_batch({"doc_id": batch["doc_id"], "content_key": batch["content_key"], **found})
 
-    hits = materialize(texts.mapInArrow(scan, HITS))
+    with frugally(texts.sparkSession):
+        hits = materialize(texts.mapInArrow(scan, HITS))
     matcher.destroy()
     return hits
 

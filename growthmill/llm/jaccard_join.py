@@ -29,7 +29,7 @@ from growthmill.llm.words import text_slices
 from growthmill.operators.components import connected_components
 from growthmill.operators.joins import lookup_join
 from growthmill.operators.skew import find_hot_keys
-from growthmill.workspace import materialize, materialize_and_measure, releasing_shuffles
+from growthmill.workspace import frugally, materialize, materialize_and_measure
 
 # A tile compares two chunks of a neighbourhood, each with about this much text. Every text counts for some bytes
 # more, which also bounds the number of texts in a chunk.
@@ -87,7 +87,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _groups(texts: DataFrame, similarity: Similarity, chunk_bytes: int) -> DataFrame:
-    with releasing_shuffles(texts.sparkSession):
+    with frugally(texts.sparkSession):
         classes = _classes(texts, similarity)
         components = _components(texts, _neighbourhoods(texts, classes, similarity), similarity, chunk_bytes)
         roots = materialize(components.select(F.col("node").alias("representative"), "component"))

@@ -14,7 +14,7 @@ from growthmill.llm.corpus import DOCUMENT, content_key
 from growthmill.llm.spans import gaps, merge_ranges
 from growthmill.llm.sparse_join import sparse_join
 from growthmill.operators.joins import lookup_join
-from growthmill.workspace import materialize, releasing_shuffles
+from growthmill.workspace import frugally, materialize
 
 WINDOW_LINES = 3
 PADDING = " \t\r\f\v"
@@ -65,7 +65,7 @@ def _with_removed_ranges(docs: DataFrame, window_lines: int) -> DataFrame:
     if window_lines < 1:
         raise ValueError("A window needs at least one line.")
     keyed = docs.select("doc_id", content_key().alias("content_key"), F.struct("*").alias("row"))
-    with releasing_shuffles(docs.sparkSession):
+    with frugally(docs.sparkSession):
         windows = materialize(keyed.select(*DOCUMENT, F.inline(_windows(F.col("row.text"), window_lines))))
         joined = sparse_join(keyed, _covered_by_repeats(windows), DOCUMENT, "left")
     return joined.withColumn("removed", F.coalesce("removed", F.array()))

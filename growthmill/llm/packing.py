@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import json
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -20,25 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthmill.llm.arrays import let
 from growthmill.llm.corpus import or_empty
 from growthmill.llm.hilbert import MAX_DIMENSIONS, curve_keys
-from growthmill.llm.tokenizing import ID_TYPE, Encoder, binary_array, buffers, byte_ranks
-from growthmill.llm.words import offsets, owners, places, text_slices
-from growthmill.workspace import materialize, shuffle_width
+from growthmill.llm.tokenizing import ID_TYPE, Encoder, byte_ranks
+from growthmill.llm.words import offsets, text_slices
+from growthmill.workspace import frugally, materialize, shuffle_width
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
 
 # The larger a batch of texts, the more often its words repeat, and a repeated word is not encoded again.
-ENCODING_BYTES = 6 * 2**20
+ENCODING_BYTES = 4 * 2**20
 
 SAMPLES_PER_STRETCH = 50
 
 ENCODED = "doc_id bigint, curve_key bigint, tokens_before bigint, doc_tokens bigint, ids binary"
-PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
-    "curve_key bigint, ids binary"
-)
 
 
 def pack_documents(
@@ -63,13 +61,15 @@ def pack_documents(
     if sequence_length < 1 or not 2 <= dimensions <= MAX_DIMENSIONS:
         raise ValueError(f"Sequences need at least one token, and the curve 2 to {MAX_DIMENSIONS} dimensions.")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    encoded = _encode(_along_curve(docs, dimensions), path.read_text("utf-8"), end_id, special_tokens_as_text)
-    encoded = materialize(encoded.withColumn("stretch", F.spark_partition_id()), compression="zstd")
+    with frugally(docs.sparkSession):
+        encoded = _encode(_along_curve(docs, dimensions), path.read_text("utf-8"), end_id, special_tokens_as_text)
+        encoded = materialize(encoded.withColumn("stretch", F.spark_partition_id()), compression="zstd")
 
     # One row per shuffle partition.
-    sizes = dict(sorted(encoded.groupBy("stretch").sum("doc_tokens").collect()))
-    stretch_starts = dict(zip(sizes, itertools.accumulate(sizes.values(), initial=0)))
-    return _cut(encoded, stretch_starts, sequence_length)
+    sizes = dict(encoded.groupBy("stretch").sum("doc_tokens").collect())
+    starts = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    stretch_start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("stretch")]
+    return _cut(encoded.withColumn("begin", stretch_start + F.col("tokens_before")), sequence_length)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -154,31 +154,21 @@ def _encode(ordered: DataFrame, definition: str, end_id: int, special_tokens_as_
     return ordered.mapInArrow(encode, ENCODED)
 
 
-def _cut(encoded: DataFrame, stretch_starts: Mapping[int, int], sequence_length: int) -> DataFrame:
-    """Cut documents where sequences end. The pieces are new bounds on the same bytes, so nothing is copied."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["doc_tokens"].to_numpy()
-            begins = batch["tokens_before"].to_numpy() + [stretch_starts[each] for each in batch["stretch"].to_pylist()]
-            first, last = begins // sequence_length, (begins + sizes - 1) // sequence_length
-            bounds = offsets(last - first + 1)
-            doc = owners(bounds)
-            sequence = first[doc] + places(bounds)
-            start = np.maximum(sequence * sequence_length - begins[doc], 0)
-            cuts = np.append(offsets(sizes)[doc] + start, sizes.sum())
-            data, _ = buffers(batch["ids"].cast(pa.large_binary()))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(doc),
-                    "start": start,
-                    "length": np.diff(cuts),
-                    "doc_tokens": sizes[doc],
-                    "sequence_id": sequence,
-                    "offset": (begins[doc] + start) % sequence_length,
-                    "curve_key": batch["curve_key"].take(doc),
-                    "ids": binary_array(data, cuts * ID_TYPE.itemsize).cast(pa.binary()),
-                }
-            )
-
-    return encoded.mapInArrow(cut, PIECES)
+def _cut(placed: DataFrame, sequence_length: int) -> DataFrame:
+    """Cut documents, which ``begin`` at known places in the stream of tokens, wherever a sequence ends."""
+    begin, end = F.col("begin"), F.col("begin") + F.col("doc_tokens")
+
+    def piece(ids: Column, sequence_begin: Column) -> Column:
+        first = F.greatest(begin, sequence_begin)
+        start, length = first - begin, F.least(end, sequence_begin + sequence_length) - first
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            (sequence_begin / sequence_length).cast("bigint").alias("sequence_id"),
+            (first - sequence_begin).alias("offset"),
+            F.substring(ids, start * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize).alias("ids"),
+        )
+
+    touched = F.sequence(begin - begin % sequence_length, end - 1, F.lit(sequence_length))
+    pieces = let(F.col("ids"), lambda ids: F.transform(touched, lambda sequence_begin: piece(ids, sequence_begin)))
+    return placed.select("doc_id", "doc_tokens", "curve_key", F.inline(pieces))

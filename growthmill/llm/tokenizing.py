@@ -51,7 +51,7 @@ class Encoder:
         texts = texts.fill_null("")
         if self._merger is None:
             return pa.array([self._encode_plainly(text).tobytes() for text in texts.to_pylist()], pa.large_binary())
-        data, text_bounds = buffers(texts.cast(pa.large_binary()))
+        data, text_bounds = _buffers(texts.cast(pa.large_binary()))
         spaces = np.flatnonzero(data[:-1] == SPACE)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
@@ -59,19 +59,19 @@ class Encoder:
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, word_bounds = buffers(self._encode_words(words.dictionary).take(words.indices))
-        return binary_array(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
+        words = _binary_array(data, cuts).dictionary_encode()
+        ids, word_bounds = _buffers(self._encode_words(words.dictionary).take(words.indices))
+        return _binary_array(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and divide the ids among them by the bytes that each token stands for."""
-        data, bounds = buffers(words)
+        data, bounds = _buffers(words)
         starts = bounds[:-1]
         second = data[np.minimum(starts + 1, bounds[1:] - 1)]
         opens_call = (data[starts] != SPACE) | ~self._opens_word[second] | (starts == 0)
-        calls = binary_array(data, np.append(starts[opens_call], len(data))).cast(pa.large_string())
+        calls = _binary_array(data, np.append(starts[opens_call], len(data))).cast(pa.large_string())
         ids = np.concatenate([np.empty(0, ID_TYPE), *map(self._merge, calls.to_pylist())], dtype=ID_TYPE)
-        return binary_array(ids, ID_TYPE.itemsize * np.searchsorted(offsets(self._token_bytes[ids]), bounds))
+        return _binary_array(ids, ID_TYPE.itemsize * np.searchsorted(offsets(self._token_bytes[ids]), bounds))
 
     def _merge(self, text: str) -> np.ndarray:
         try:
@@ -122,13 +122,13 @@ def _is_plain_marker(token: dict, added_tokens: list[dict]) -> bool:
     return rivals == 1 and not (token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"])
 
 
-def buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values and the bounds of each, without copying the bytes."""
     _, bounds, data = values.buffers()
     bounds = np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
-    """The reverse of :func:`buffers`."""
+def _binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The reverse of :func:`_buffers`."""
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
