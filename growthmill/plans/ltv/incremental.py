@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthmill.functions.dates import month_start
@@ -14,7 +18,7 @@ from growthmill.plans.ltv.cohorts import CELL, EVENT_COLUMNS, OBSERVED_PERIODS
 from growthmill.plans.subscriptions.events import PURCHASE, only_for
 from growthmill.sources.commits import listing_once
 from growthmill.sources.stored import KeyedTable, StoredTable
-from growthmill.workspace import materialize, run_concurrently, scratch_scope
+from growthmill.workspace import materialize_and_measure, run_concurrently, scratch_scope
 
 
 class LtvStore:
@@ -53,18 +57,14 @@ class LtvStore:
             raise RuntimeError(f"Finish the stopped refresh {stopped.pop()!r} before starting another.")
 
         events = new_events.dropna(subset="uuid").withColumn("event_month", month_start(F.col("event_timestamp")))
-        buyers, _ = run_concurrently(
+        (buyers, reach), _ = run_concurrently(
             self.spark, [lambda: self._buyers_among(events, batch), lambda: self._events.append(events, batch)]
         )
-        moved = buyers.where(~F.col("first_purchase_ts").eqNullSafe(F.col("replaced_ts")))
-        *changes, _ = run_concurrently(
-            self.spark,
-            [
-                lambda: _additions(events, buyers),
-                lambda: self._moves(moved, batch),
-                lambda: self._buyers.upsert(moved, batch),
-            ],
-        )
+        moved = buyers.where(_has_moved())
+        steps = [lambda: self._buyers.upsert(moved, batch), lambda: _additions(events, buyers)]
+        if finished:
+            steps.append(lambda: self._moves(moved, batch, **reach))
+        _, *changes = run_concurrently(self.spark, steps)
         cells = (
             stack([self.read(before=batch), *changes])
             .groupBy(*CELL)
@@ -73,18 +73,24 @@ class LtvStore:
         )
         self._ltv.replace(cohorts.with_running_value(cells), batch)
 
-    def _buyers_among(self, events: DataFrame, batch: str) -> DataFrame:
-        """The batch's users who have ever bought, with their first purchase as now known and as known before."""
-        users = materialize(events.groupBy("uuid").agg(F.min(only_for("event_timestamp", PURCHASE)).alias("offered")))
+    def _buyers_among(self, events: DataFrame, batch: str) -> tuple[DataFrame, dict[str, Any]]:
+        """The batch's users who have ever bought, with their first purchase as now known and as known before.
+
+        With them come the ``months`` that the cohorts of the moved ones observe, and their ``earliest`` purchase.
+        """
+        users = events.groupBy("uuid").agg(F.min(only_for("event_timestamp", PURCHASE)).alias("offered"))
         known = self._buyers.read_keys(users, before=batch).toDF("uuid", "replaced_ts")
         first = F.least("offered", "replaced_ts").alias("first_purchase_ts")
         buyers = users.join(known, "uuid", "left").select("uuid", first, "replaced_ts")
-        return materialize(buyers.dropna(subset="first_purchase_ts"))
+        starts = (month_start(F.col(name)) for name in ("first_purchase_ts", "replaced_ts"))
+        observed = F.array(*(F.add_months(start, period) for start in starts for period in range(OBSERVED_PERIODS)))
+        return materialize_and_measure(
+            buyers.dropna(subset="first_purchase_ts"),
+            months=F.array_compact(F.array_distinct(F.flatten(F.collect_set(F.when(_has_moved(), observed))))),
+            earliest=F.min(F.when(_has_moved(), F.col("first_purchase_ts"))).cast("string"),
+        )
 
-    def _moves(self, moved: DataFrame, batch: str) -> DataFrame:
-        starts = moved.select(F.explode(F.array("first_purchase_ts", "replaced_ts")).alias("start")).dropna()
-        observed = F.array(*(F.add_months(month_start(F.col("start")), period) for period in range(OBSERVED_PERIODS)))
-        months, earliest = starts.agg(F.flatten(F.collect_set(observed)), F.min("start").cast("string")).first()
+    def _moves(self, moved: DataFrame, batch: str, months: Collection[dt.date], earliest: str | None) -> DataFrame:
         is_recent = F.col("event_timestamp") >= F.lit(earliest).cast("timestamp_ntz")
         history = lookup_join(self._events.read(batch, months).where(is_recent).select(*EVENT_COLUMNS), moved, ["uuid"])
         out_and_in = F.create_map(F.lit(-1), "replaced_ts", F.lit(1), "first_purchase_ts")
@@ -94,6 +100,10 @@ class LtvStore:
         return placed.select(*CELL, "events", (F.col("events") * F.col("revenue_usd")).alias("period_revenue"))
 
 
+def _has_moved() -> Column:
+    return ~F.col("first_purchase_ts").eqNullSafe(F.col("replaced_ts"))
+
+
 def _additions(events: DataFrame, buyers: DataFrame) -> DataFrame:
     placed = cohorts.assign_cohorts(events.select(*EVENT_COLUMNS), buyers)
     return placed.select(*CELL, F.lit(1).alias("events"), F.col("revenue_usd").alias("period_revenue"))
