@@ -27,7 +27,7 @@ VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (VOCABULARIES / DEFAULT_VOCABULARY).read_text()
 RANKS = byte_ranks(DEFINITION)
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION, RANKS)
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "'s", "'", "the", "é", "42", "…", "😀", "<|endoftext|>", "<"]
+FRAGMENTS = [*" \n\t\xa0\u2003\x85'é…😀<", "  ", "'s", "the", "42", "<|endoftext|>"]
 
 
 def ids_of(text: str | None) -> list[int]:
