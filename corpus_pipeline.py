@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return the columns of the documents; the last
-returns the pieces of the packed sequences. To run it as a job that resumes after its last finished stage::
+returns the pieces of the packed sequences. Every stage reads texts of any length whole and gives no rows for no rows,
+and all but the last pass on further columns whatever their names.
+
+To run it as a job that resumes after its last finished stage::
 
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -25,27 +28,42 @@ from growthmill.workspace import scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules or the thresholds of their language and source."""
+    """Drop documents that fail the base rules or the thresholds of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, and repeated rows are judged alike.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of every run of three lines, and drop the documents that this empties."""
+    """Remove later occurrences of every run of three lines, and drop the documents that this empties.
+
+    The first occurrence is under the smallest id, null lowest. Null and empty texts stay, as do repeated rows.
+    """
     return remove_repeated_lines(docs)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80% Jaccard similarity of five-word shingles."""
+    """Keep one document of each group linked by 80% Jaccard similarity of five-word shingles.
+
+    The smallest id stays, and one of the rows that share an id. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and each row is judged by its own text, whether its id is null or repeated.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and cut related documents into sequences of 2,048 tokens."""
+    """Tokenize, and cut related documents into sequences of 2,048 tokens.
+
+    A null or empty text is the end token alone. Repeated rows are each packed, and ties on the curve go by id.
+    """
     return pack_documents(docs)
 
 
