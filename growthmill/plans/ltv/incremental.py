@@ -18,7 +18,7 @@ from growthmill.plans.ltv.cohorts import CELL, EVENT_COLUMNS, OBSERVED_PERIODS
 from growthmill.plans.subscriptions.events import PURCHASE, only_for
 from growthmill.sources.commits import listing_once
 from growthmill.sources.stored import KeyedTable, StoredTable
-from growthmill.workspace import materialize_and_measure, run_concurrently, scratch_scope
+from growthmill.workspace import materialize, materialize_and_measure, run_concurrently, scratch_scope
 
 
 class LtvStore:
@@ -78,7 +78,7 @@ class LtvStore:
 
         With them come the ``months`` that the cohorts of the moved ones observe, and their ``earliest`` purchase.
         """
-        users = events.groupBy("uuid").agg(F.min(only_for("event_timestamp", PURCHASE)).alias("offered"))
+        users = materialize(events.groupBy("uuid").agg(F.min(only_for("event_timestamp", PURCHASE)).alias("offered")))
         known = self._buyers.read_keys(users, before=batch).toDF("uuid", "replaced_ts")
         first = F.least("offered", "replaced_ts").alias("first_purchase_ts")
         buyers = users.join(known, "uuid", "left").select("uuid", first, "replaced_ts")
