@@ -61,7 +61,7 @@ def test_hostile_texts_and_roles_come_back_exactly(spark, template):
 
 def test_a_huge_conversation_is_formatted_in_bounded_segments(at_scale):
     rows = [(0, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(20_000)]
-    segments = format_conversations(turns_of(at_scale, rows), segment_turns=100)
+    segments = format_conversations(turns_of(at_scale, rows).repartition(4, "turn"), segment_turns=100)
     assert_rows(segments.select(F.size(parse_turns(F.col("formatted")))), [(100,)] * 200)
     assert largest_task_share(segments) < 0.25
     assert_rows(audit_formatting(segments).drop("formatted_chars"), expected_audit(rows))
