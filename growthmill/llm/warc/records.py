@@ -55,12 +55,17 @@ def read_records(archive: io.BufferedReader) -> Iterator[Record]:
         if not MEMBER_HEADER_BYTES < packed_size <= size - position:
             raise EOFError("The archive ends inside a record.")
         archive.seek(position)
-        member = io.BufferedReader(_Member(archive), HEADER_BYTES)
+        member = io.BufferedReader(GzipMember(archive), HEADER_BYTES)
         headers, read_block = next(_records_of(member))
         yield headers, lambda: _checked(read_block(), member)
         position = archive.seek(position + packed_size)
 
 
+def starts_with_record(stream: BinaryIO) -> bool:
+    """Whether uncompressed bytes begin with a version line and headers that state a length."""
+    return stream.readline(HEADER_BYTES).startswith(b"WARC/") and "content-length" in _read_fields(stream)
+
+
 def split_http(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
     """An HTTP message's status (null for a request), headers and payload.
 
@@ -124,8 +129,8 @@ def _checked(block: bytes, member: BinaryIO) -> bytes:
     return block
 
 
-class _Member(io.RawIOBase):
-    """One gzip member, inflated only as far as it is read."""
+class GzipMember(io.RawIOBase):
+    """The gzip member at an archive's position, inflated only as far as it is read."""
 
     def __init__(self, archive: BinaryIO) -> None:
         self._archive, self._position = archive, 0
@@ -147,3 +152,9 @@ class _Member(io.RawIOBase):
         buffer[: len(plain)] = plain
         self._position += len(plain)
         return len(plain)
+
+    def skip(self) -> int:
+        """Verify the rest of the member, and move the archive to where it ends. Returns that position."""
+        while self.read(io.DEFAULT_BUFFER_SIZE):
+            pass
+        return self._archive.seek(-len(self._inflater.unused_data), io.SEEK_CUR)

@@ -1,19 +1,23 @@
 """The ``warc`` data source: one row per record of plain or gzip-compressed archives.
 
-Files are packed into partitions of about equal size. Filters on the header columns are pushed down, so a record
-that fails them has its block passed over unread. Python data sources are not told which columns a query uses, so
-a schema without ``http_status``, ``http_content_type`` and ``payload`` does the same for every record.
+Large compressed files are cut into ranges, and ranges and small files are packed into partitions of about equal size.
+Filters on the header columns are pushed down, so a record that fails them has its block passed over unread. Python
+data sources are not told which columns a query uses, so a schema without ``http_status``, ``http_content_type`` and
+``payload`` does the same for every record.
 """
 
 from __future__ import annotations
 
+import contextlib
 import io
+import itertools
+import math
 import operator
 import os
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
 from growthmill.llm.warc.records import read_records, split_http
+from growthmill.llm.warc.splits import SEARCH_BYTES, whole_records
 from growthmill.sources import files
 
 SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
@@ -31,6 +36,9 @@ PARTITION_BYTES = 128 * 2**20
 READ_BYTES = 2**20
 BATCH_BYTES, BATCH_ROWS = 8 * 2**20, 10_000
 
+# No file is cut finer than this merely to keep more cores busy.
+MIN_RANGE_BYTES = 16 * 2**20
+
 # Any other string column holds the header of its name, with hyphens for underscores.
 HEADER_OF_COLUMN = {
     "record_type": "warc-type",
@@ -75,13 +83,14 @@ def read_warc(
     folder without archives gives no rows, and a damaged archive fails the read.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
     options = {
         "partitionBytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
         "minPartitions": spark.sparkContext.defaultParallelism,
         "pushFilters": True,
     }
-    records = spark.read.format(WarcDataSource.name()).schema(_schema(columns)).load(full_uri(spark, path), **options)
+    with _active(spark):
+        spark.dataSource.register(WarcDataSource)
+        records = spark.read.load(full_uri(spark, path), WarcDataSource.name(), _schema(columns), **options)
     # Spark moves no filter past one that it takes to be non-deterministic.
     return records.where(where).where(F.spark_partition_id() >= 0)
 
@@ -115,11 +124,19 @@ class WarcDataSource(api.DataSource):
         return WarcReader(schema, self.options)
 
 
+class FileRange(NamedTuple):
+    """The bytes ``start`` up to ``end`` of a file."""
+
+    path: str
+    start: int
+    end: int
+
+
 @dataclass
 class Archives(api.InputPartition):
-    """The files of one task."""
+    """The files, or parts of files, of one task."""
 
-    paths: list[str]
+    ranges: list[FileRange]
 
 
 class WarcReader(api.DataSourceReader):
@@ -142,24 +159,26 @@ class WarcReader(api.DataSourceReader):
         return [each for each in filters if not _header_column(each)]
 
     def partitions(self) -> Sequence[Archives]:
-        """Fill partitions with whole files, the largest first. Archives have no marks at which to enter them."""
-        archives = sorted(_list_archives(self._location), key=lambda info: (-info.size, info.path))
+        """Fill partitions with ranges of files, the largest first. Only names and sizes are needed for that."""
+        archives = _list_archives(self._location)
         target = min(self._partition_bytes, sum(info.size for info in archives) / self._min_partitions)
+        longest = min(self._partition_bytes, max(target, MIN_RANGE_BYTES))
+        ranges = (each for info in archives for each in _ranges(info, longest))
         partitions, filled = [Archives([])], 0
-        for info in archives:
-            if filled and filled + info.size > target:
+        for each in sorted(ranges, key=lambda each: (each.start - each.end, each)):
+            if filled and filled + each.end - each.start > target:
                 partitions.append(Archives([]))
                 filled = 0
-            partitions[-1].paths.append(info.path)
-            filled += info.size
+            partitions[-1].ranges.append(each)
+            filled += each.end - each.start
         return partitions
 
     def read(self, partition: Archives) -> Iterator[pa.RecordBatch]:
         """The wanted records of a partition, in batches of bounded size."""
         system, _ = open_location(self._location)
         schema, rows, size = to_arrow_schema(self._schema), [], 0
-        for path in partition.paths:
-            for row in self._rows(system, path):
+        for each in partition.ranges:
+            for row in self._rows(system, *each):
                 rows.append(row)
                 size += len(row.get("payload", b""))
                 if size >= BATCH_BYTES or len(rows) >= BATCH_ROWS:
@@ -168,11 +187,12 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, system: fs.FileSystem, path: str) -> Iterator[dict[str, Any]]:
+    def _rows(self, system: fs.FileSystem, path: str, start: int, end: int) -> Iterator[dict[str, Any]]:
         names = [name for name in self._schema.names if name not in BLOCK_COLUMNS]
         header_of = {name: HEADER_OF_COLUMN.get(name, name.lower().replace("_", "-")) for name in names}
         needs_block = len(names) < len(self._schema)
-        with io.BufferedReader(system.open_input_file(path), READ_BYTES) as archive:
+        with system.open_input_file(path) as file:
+            archive = io.BufferedReader(whole_records(io.BufferedReader(file, SEARCH_BYTES), start, end), READ_BYTES)
             try:
                 for headers, read_block in read_records(archive):
                     row = {name: headers.get(header) for name, header in header_of.items()}
@@ -183,6 +203,18 @@ class WarcReader(api.DataSourceReader):
                 raise ValueError(f"{path} is damaged: {error}") from error
 
 
+@contextlib.contextmanager
+def _active(spark: SparkSession) -> Iterator[None]:
+    """Spark looks up Python data sources in the thread's active session, not in the one that reads."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def _schema(columns: Iterable[str]) -> str:
     return ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in columns)
 
@@ -199,6 +231,13 @@ def _list_archives(location: str) -> list[fs.FileInfo]:
     return list(filter(is_archive, system.get_file_info(fs.FileSelector(path, recursive=True))))
 
 
+def _ranges(archive: fs.FileInfo, longest: float) -> list[FileRange]:
+    """A compressed file in even parts. A plain one stays whole: nothing in it tells a record from a quoted one."""
+    parts = max(1, math.ceil(archive.size / longest)) if archive.path.endswith(".gz") else 1
+    cuts = (archive.size * part // parts for part in range(parts + 1))
+    return [FileRange(archive.path, start, end) for start, end in itertools.pairwise(cuts)]
+
+
 def _block_columns(headers: Mapping[str, str], block: bytes) -> dict[str, Any]:
     if not headers.get("content-type", "").lower().startswith("application/http"):
         return {"payload": block}

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -43,8 +44,8 @@ def expected_listing(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tupl
     return results
 
 
-def read_directly(path: Path, columns: str, *filters) -> list[tuple]:
-    reader = WarcReader(StructType.fromDDL(columns), {"path": str(path), "pushFilters": "true"})
+def read_directly(path: Path, columns: str, *filters, **options) -> list[tuple]:
+    reader = WarcReader(StructType.fromDDL(columns), {"path": str(path), "pushFilters": "true", **options})
     assert list(reader.pushFilters(list(filters))) == []
     batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -116,6 +117,12 @@ def test_one_querys_filters_do_not_act_in_another(spark, tmp_path):
         assert records.count() == 3
 
 
+def test_any_session_can_read(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN_RECORDS))
+    for session in (spark, spark.newSession()):
+        assert read_warc(session, str(tmp_path), where="record_type = 'response'").count() == 1
+
+
 def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
     # The first record's payload is corrupted on purpose, so inflating it fails.
     damaged = bytearray(encode_record({"WARC-Type": "resource"}, random.Random(0).randbytes(50_000), 1))
@@ -139,9 +146,58 @@ def test_files_are_packed_into_partitions_by_size(spark, tmp_path):
     for size in (250, 60, 40, 30, 20, 10):
         (tmp_path / f"{size}.warc").write_bytes(b"\n" * size)
     reader = WarcReader(StructType.fromDDL("file string"), {"path": str(tmp_path), "partitionBytes": "100"})
-    planned = [[int(Path(path).stem) for path in partition.paths] for partition in reader.partitions()]
+    planned = [[int(Path(each.path).stem) for each in partition.ranges] for partition in reader.partitions()]
     assert planned == [[250], [60, 40], [30, 20, 10]]
 
 
+def in_blocks(plain: bytes) -> bytes:
+    return b"".join(gzip.compress(plain[first : first + 9_000]) for first in range(0, len(plain), 9_000))
+
+
+LAYOUTS = {
+    "members with lengths": b"".join,
+    "members": lambda members: b"".join(gzip.compress(gzip.decompress(each)) for each in members),
+    "stored members": lambda members: b"".join(gzip.compress(gzip.decompress(each), 0) for each in members),
+    "one member": lambda members: gzip.compress(gzip.decompress(b"".join(members))),
+    "members that ignore records": lambda members: in_blocks(gzip.decompress(b"".join(members))),
+    "not compressed after all": lambda members: gzip.decompress(b"".join(members)),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_any_cuts_give_each_record_once_even_if_payloads_are_archives(spark, tmp_path, layout):
+    draw = random.Random(0)
+
+    def quoted_archive(records: int) -> bytes:
+        return b"".join(encode_record({"Page-ID": "quoted"}, draw.randbytes(4_000), 1) for _ in range(records))
+
+    blocks = [draw.randbytes(draw.choice([0, 10, 3_000, 20_000])) for _ in range(40)]
+    blocks[5], blocks[20], blocks[21], blocks[-1] = map(quoted_archive, (1, 60, 10, 3))
+    members = [encode_record({"Page-ID": str(number)}, block, 1) for number, block in enumerate(blocks)]
+    (tmp_path / "a.warc.gz").write_bytes(LAYOUTS[layout](members))
+    for size in (2_999, 30_000, 200_000):
+        found = read_directly(tmp_path, "page_id string, payload binary", partitionBytes=size)
+        assert sorted(found) == sorted((str(number), block) for number, block in enumerate(blocks))
+
+
+def test_a_large_file_is_shared_evenly_among_tasks(spark, tmp_path):
+    draw, session = random.Random(0), spark.newSession()
+    members = (encode_record({"Page-ID": str(number)}, draw.randbytes(900), 1) for number in range(1_000))
+    size = (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    session.conf.set("spark.sql.files.maxPartitionBytes", size // 4 + 1)
+    records = read_warc(session, str(tmp_path), ["page_id"]).selectExpr("page_id", "spark_partition_id()").collect()
+    assert sorted(int(page_id) for page_id, _ in records) == list(range(1_000))
+    assert list(Counter(task for _, task in records).values()) == pytest.approx([250] * 4, abs=2)
+
+
+def test_damage_just_after_a_cut_is_not_passed_over(spark, tmp_path):
+    members = [encode_record({}, random.Random(0).randbytes(900), 0) for _ in range(9)]
+    # The first member of the second range is corrupted on purpose.
+    members[5] = bytes(4) + members[5][4:]
+    size = (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    with pytest.raises(ValueError, match="damaged"):
+        read_directly(tmp_path, "record_type string", partitionBytes=size // 2 + 1)
+
+
 def test_the_query_lists_every_page_of_the_sample(spark):
     assert_rows(queries.archived_pages(spark, sample_data(SAMPLE)), expected_listing(sample_rows("pages")))
