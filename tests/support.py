@@ -115,11 +115,9 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 @functools.cache
 def _open_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{pattern}')")
     return connection
 
 
