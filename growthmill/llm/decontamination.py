@@ -17,12 +17,14 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthmill.llm.arrays import total
 from growthmill.llm.corpus import content_key, without_documents
 from growthmill.llm.spans import merge_ranges
+from growthmill.llm.window_sieve import WindowSieve
 from growthmill.llm.words import ASCII_NON_ALPHANUMERIC, SPACE, Words, offsets, split_words, text_slices
 from growthmill.workspace import frugally, materialize
 
@@ -58,7 +60,8 @@ def find_contamination(
     take, both from 0 with exclusive ends. ``items`` are the sorted ids, as text, of the items that were found.
 
     The benchmark is measured before it is broadcast. One above ``automaton_text_bytes`` is divided among several
-    automata, which takes a scan each and gives the same result.
+    automata. The corpus is still read once: a sieve of bounded size sets aside the texts that cannot hold a window,
+    and the automata scan the rest. The result is the same.
 
     Null and empty texts, in either table, have no words, and long ones are read whole. Repeated documents each get
     their row. Repeated items count once, and one without an id hits but is not listed. Other columns are ignored. No
@@ -69,13 +72,15 @@ def find_contamination(
     texts = docs.select(F.col("doc_id").cast("bigint"), content_key().alias("content_key"), "text")
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
-    parts = math.ceil(size / automaton_text_bytes)
-    scans = [
-        _scan(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part), window_words)
-        for part in range(parts)
-    ]
+    if size <= automaton_text_bytes:
+        hits = _scan(texts, items, window_words)
+    else:
+        count = math.ceil(size / automaton_text_bytes)
+        parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
+        cleared, suspects = _sift(texts, parts, WindowSieve.sized_for(size, window_words))
+        hits = _combine([_scan(suspects, part, window_words) for part in parts]).unionByName(cleared)
     n_hit = total(F.transform("word_ranges", lambda words: words["end"] - words["start"]))
-    return _combine(scans).withColumn("n_hit", n_hit).withColumn("contaminated", F.col("n_hit") > 0)
+    return hits.withColumn("n_hit", n_hit).withColumn("contaminated", F.col("n_hit") > 0)
 
 
 def drop_contaminated(
@@ -100,10 +105,28 @@ def _scan(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
     return hits
 
 
+def _sift(texts: DataFrame, parts: Sequence[DataFrame], sieve: WindowSieve) -> tuple[DataFrame, DataFrame]:
+    """The finished rows of the texts that hold no window of any part of the benchmark, and the other texts."""
+    for part in parts:
+        sieve.add(split_words(part.toArrow()["text"], ASCII_NON_ALPHANUMERIC))
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(sieve))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)
+            suspect = pc.if_else(WindowSieve(*shared.value).suspects(words), batch["text"], None)
+            columns = [batch["doc_id"], batch["content_key"], np.diff(words.bounds), suspect]
+            yield pa.record_batch(columns, ["doc_id", "content_key", "n_words", "text"])
+
+    with frugally(texts.sparkSession):
+        sifted = materialize(texts.mapInArrow(sift, "doc_id bigint, content_key bigint, n_words bigint, text string"))
+    shared.destroy()
+    no_hits = dict.fromkeys(["word_ranges", "spans", "items"], F.array())
+    return sifted.where("text IS NULL").drop("text").withColumns(no_hits), materialize(sifted.where("text IS NOT NULL"))
+
+
 def _combine(scans: Sequence[DataFrame]) -> DataFrame:
     """The rows of the first scan, with the hits of all scans."""
-    if len(scans) == 1:
-        return scans[0]
 
     def gathered(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name))))

@@ -7,11 +7,14 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from growthmill.llm import queries
 from growthmill.llm.corpus import SCHEMAS
 from growthmill.llm.decontamination import drop_contaminated, find_contamination
+from growthmill.llm.window_sieve import WindowSieve
+from growthmill.llm.words import ASCII_NON_ALPHANUMERIC, split_words
 from tests.llm.support import SAMPLE, assert_columns_survive, documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, frame, sample_data
 
@@ -62,6 +65,34 @@ def test_random_texts_equal_brute_force_with_one_automaton_or_several(spark, aut
     assert_rows(found.select("doc_id", "n_words", "n_hit", "items"), brute_force(rows, benchmark, 4))
 
 
+def test_a_divided_benchmark_reads_the_corpus_once(spark):
+    benchmark = [(item, prose(item, 30)) for item in range(12)] + [(12, "Red fox"), (13, None)]
+    rows = [(number, prose(100 + number)) for number in range(50)]
+    rows += [(50, None), (51, ""), (None, "a red-fox"), (52, prose(3, 20) + " and " + prose(8, 10)), (53, prose(3, 9))]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows).mapInArrow(counted, SCHEMAS["documents"])
+    found = find_contamination(docs, frame(spark, SCHEMAS["benchmark"], benchmark), automaton_text_bytes=800)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "items"), brute_force(rows, benchmark))
+    assert reads.value == len(rows)
+
+
+@pytest.mark.parametrize(("room", "most_mistaken"), [(100_000, 0.01), (10, 1)])
+def test_the_sieve_keeps_every_text_with_a_window_however_full_it_is(room, most_mistaken):
+    def words(texts):
+        return split_words(pa.array(texts), ASCII_NON_ALPHANUMERIC)
+
+    sieve, items = WindowSieve.sized_for(room, 10), [prose(item, 2 + item % 60) for item in range(500)]
+    sieve.add(words(items))
+    assert sieve.suspects(words(f"Before {' '.join(item.upper().split()[-10:])}, after" for item in items)).all()
+    assert sieve.suspects(words(prose(seed, 300) for seed in range(1_000, 1_500))).mean() <= most_mistaken
+
+
 def test_odd_rows(spark):
     items = [(1, "red fox"), (1, "red fox"), (2, None), (3, "?!"), (None, "grey wolf")]
     benchmark = with_clashing_columns(frame(spark, SCHEMAS["benchmark"], items))
