@@ -74,7 +74,8 @@ def format_conversations(
 
     The mask lists the code points, ``start`` up to ``end``, of each text of the ``trained_roles``. A conversation
     has one row, ``segment`` 0, unless it exceeds ``segment_turns``; then it goes on in further segments, which read
-    as one when joined in order. So no task gathers more turns than that, however long a conversation is.
+    as one when joined in order. So no task gathers more turns than that, however long a conversation is. ``is_whole``
+    marks a first segment with room to spare, which is therefore the only one.
 
     A null text or role is empty, and long texts are kept whole. Turns without a number come last, and turns that tie
     go by role and text. Repeated rows are separate turns, and rows without an id are one conversation. Other columns
@@ -85,10 +86,11 @@ def format_conversations(
     numbered = with_running(rows, ["conv_id"], order, {"number": running_sum(F.lit(1))})
     segment = F.floor((F.col("number") - 1) / segment_turns).alias("segment")
     in_order = F.sort_array(F.collect_list(F.struct("number", "role", template.escape(F.col("text")).alias("text"))))
-    collected = numbered.groupBy("conv_id", segment).agg(in_order.alias("turns"))
+    is_whole = F.max("number") < segment_turns
+    collected = numbered.groupBy("conv_id", segment).agg(in_order.alias("turns"), is_whole.alias("is_whole"))
 
     pieces = F.flatten(F.transform(_blocks(F.col("turns")), lambda block: _pieces(block, template, trained_roles)))
-    return collected.select("conv_id", "segment", F.inline(F.array(let(pieces, _concatenate))))
+    return collected.select("conv_id", "segment", F.inline(F.array(let(pieces, _concatenate))), "is_whole")
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -113,34 +115,6 @@ def masked_texts(formatted: Column, loss_mask: Column, template: ChatTemplate =
     return F.transform(excerpts(formatted, loss_mask), lambda text: template.unescape(text))
 
 
-def audit_formatting(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests of the turns and the trained text, read back from the output.
-
-    They equal those of the source rows exactly if nothing was lost. A digest is taken in one go, so here, unlike in
-    formatting, a conversation must fit a single value.
-    """
-    formatted = F.col("formatted")
-    read_back = segments.select(
-        "conv_id",
-        "segment",
-        F.length(formatted).alias("chars"),
-        parse_turns(formatted, template).alias("turns"),
-        masked_texts(formatted, F.col("loss_mask"), template).alias("trained"),
-    )
-    parts = F.sort_array(F.collect_list(F.struct("segment", "turns", "trained")))
-    whole = read_back.groupBy("conv_id").agg(parts.alias("parts"), F.sum("chars").alias("formatted_chars"))
-    turns, trained = F.flatten("parts.turns"), F.array_join(F.flatten("parts.trained"), "")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("bigint").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def _blocks(turns: Column) -> Column:
     """Fold sorted turns into blocks of one ``role`` and its consecutive ``texts``."""
 

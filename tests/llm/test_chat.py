@@ -9,7 +9,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from growthmill.llm.chat import ChatTemplate, audit_formatting, format_conversations, parse_turns
+from growthmill.llm.chat import ChatTemplate, format_conversations, parse_turns
+from growthmill.llm.chat_audit import audit_formatting
 from growthmill.llm.corpus import SCHEMAS
 from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import assert_rows, frame, largest_task_share
@@ -67,6 +68,14 @@ def test_a_huge_conversation_is_formatted_in_bounded_segments(at_scale):
     assert_rows(audit_formatting(segments).drop("formatted_chars"), expected_audit(rows))
 
 
+def test_conversations_around_the_length_of_a_segment(spark):
+    lengths = {1: 2, 2: 3, 3: 4, 4: 6, None: 7}
+    rows = [(conv_id, turn, "assistant", f"é{turn}") for conv_id, length in lengths.items() for turn in range(length)]
+    segments = format_conversations(turns_of(spark, rows), segment_turns=3)
+    assert_rows(segments.where("is_whole").select("conv_id"), [(1,)])
+    assert_rows(audit_formatting(segments).drop("formatted_chars"), expected_audit(rows))
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", None), (1, 1, "assistant", ""), (1, None, "user", "last"), (1, 2, None, "no role")]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 1, "assistant", "twice"), (2, 1, "assistant", "twice")]
