@@ -23,7 +23,7 @@ from growthmill.llm.corpus import or_empty
 from growthmill.llm.counterfactuals import IDENTITY_TERMS, swapped_sentences
 from growthmill.llm.toxicity_model import Rows, ToxicityModel, fit_weights, text_features, vectorise
 from growthmill.llm.words import offsets, owners, text_slices
-from growthmill.workspace import materialize_and_measure
+from growthmill.workspace import frugally, materialize, materialize_and_measure
 
 THRESHOLD = 0.3
 
@@ -61,9 +61,10 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     labelled = _texts(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
     sample, totals = materialize_and_measure(labelled, texts=F.count("*"), toxic=F.count_if(F.col("toxic") == 1))
 
-    features, evidence = _choose_features(sample, totals["texts"], totals["toxic"], training.max_features)
-    rows, outcomes = _labelled_vectors(sample, features)
-    swaps = _swap_vectors(sample, features, training)
+    with frugally(docs.sparkSession):
+        features, evidence = _choose_features(sample, totals["texts"], totals["toxic"], training.max_features)
+        rows, outcomes = _labelled_vectors(sample, features)
+        swaps = _swap_vectors(sample, features, training)
     # The clearer a feature's association, the larger the weight that the prior allows it.
     prior_spread = training.prior_spread * np.sqrt(evidence / MIN_EVIDENCE)
     weights, bias = fit_weights(rows, outcomes, swaps, prior_spread, training.fairness, training.steps)
@@ -81,7 +82,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
         for batch in text_slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
 
-    scored = _texts(docs).mapInArrow(score, "doc_id bigint, score double")
+    with frugally(docs.sparkSession):
+        scored = materialize(_texts(docs).mapInArrow(score, "doc_id bigint, score double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
