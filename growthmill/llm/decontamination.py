@@ -17,7 +17,6 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,8 +113,8 @@ def _sift(texts: DataFrame, parts: Sequence[DataFrame], sieve: WindowSieve) -> t
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)
-            suspect = pc.if_else(WindowSieve(*shared.value).suspects(words), batch["text"], None)
-            columns = [batch["doc_id"], batch["content_key"], np.diff(words.bounds), suspect]
+            suspects = pa.array(np.arange(len(batch)), mask=~WindowSieve(*shared.value).suspects(words))
+            columns = [batch["doc_id"], batch["content_key"], np.diff(words.bounds), batch["text"].take(suspects)]
             yield pa.record_batch(columns, ["doc_id", "content_key", "n_words", "text"])
 
     with frugally(texts.sparkSession):

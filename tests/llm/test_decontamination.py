@@ -67,7 +67,7 @@ def test_random_texts_equal_brute_force_with_one_automaton_or_several(spark, aut
 
 def test_a_divided_benchmark_reads_the_corpus_once(spark):
     benchmark = [(item, prose(item, 30)) for item in range(12)] + [(12, "Red fox"), (13, None)]
-    rows = [(number, prose(100 + number)) for number in range(50)]
+    rows = [(number, prose(100 + number, 60 if number else 200_000)) for number in range(50)]
     rows += [(50, None), (51, ""), (None, "a red-fox"), (52, prose(3, 20) + " and " + prose(8, 10)), (53, prose(3, 9))]
     reads = spark.sparkContext.accumulator(0)
 
@@ -76,7 +76,7 @@ def test_a_divided_benchmark_reads_the_corpus_once(spark):
             reads.add(len(batch))
             yield batch
 
-    docs = documents(spark, rows).mapInArrow(counted, SCHEMAS["documents"])
+    docs = documents(spark, rows).coalesce(1).mapInArrow(counted, SCHEMAS["documents"])
     found = find_contamination(docs, frame(spark, SCHEMAS["benchmark"], benchmark), automaton_text_bytes=800)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "items"), brute_force(rows, benchmark))
     assert reads.value == len(rows)
