@@ -7,9 +7,18 @@ share of the entity's information content::
 
     disclosure = log(p(entity | term) / p(entity)) / -log(p(entity))
 
-It is 0 for a term that says nothing about the entity and 1 for a term that occurs only with it. In documents that
-hold the entity, a term that reaches the threshold is generalised, or removed if its generalisation reaches it too.
-All of it is Spark expressions, and every count covers the whole corpus.
+It is 0 for a term that says nothing about the entity and 1 for a term that occurs only with it. That goes for every
+rare word of a page that alone holds an address, so the estimate is shrunk by the chance that the two met by accident::
+
+    smoothed = disclosure * (1 - (1 - nearness) * chance ** (texts - 1))
+
+``nearness`` is 1 where they touch, and falls with the least gap between them. ``texts`` counts the different texts in
+which they meet, and ``chance`` is the entity's different texts as a share of all documents. One meeting thus counts
+as much as it is close, and repeated ones count at any distance.
+
+In documents that hold the entity, a term that reaches the threshold is generalised wherever it stands, or removed if
+its generalisation reaches it too. All of it is Spark expressions, every entity is measured against every term of its
+texts, and every count covers the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,9 +29,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthmill.llm.arrays import let, total
+from growthmill.llm.arrays import POWERS_OF_TWO, let, total
 from growthmill.llm.corpus import or_empty
-from growthmill.llm.spans import Detector, detect, no_spans, placeholder, replace_spans, span
+from growthmill.llm.spans import Detector, detect, merge_ranges, no_spans, placeholder, replace_spans, span
 from growthmill.llm.sparse_join import sparse_join
 from growthmill.operators.joins import lookup_join
 from growthmill.workspace import materialize
@@ -68,13 +77,13 @@ def initials(term: Column) -> Column:
 class Policy:
     """What is protected, and how much a term may disclose of it.
 
-    A term and an entity must meet in ``min_texts`` different texts for the estimate to count; otherwise every rare
-    word of one much-copied page would seem to reveal the address on it. ``generalise`` maps a lower-case term to a
-    broader one, for instance by a taxonomy, or to null if there is none.
+    A term's nearness to an entity halves with every ``half_gap`` characters between them. By default, a term that
+    occurs in one text only is hidden if it comes within about a line of an entity. ``generalise`` maps a lower-case
+    term to a broader one, for instance by a taxonomy, or to null if there is none.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    half_gap: float = 500.0
     generalise: Callable[[Column], Column] = initials
     detectors: Sequence[Detector] = DETECTORS
 
@@ -101,10 +110,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _exposed_texts(keyed: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct texts with an entity that enough texts hold: ``text``, ``spans``, ``copies`` and ``subjects``.
+    """The distinct texts with an entity: ``text``, ``spans``, ``copies`` and ``subjects``.
 
     Entities that occur in exactly the same texts have the same statistics, so they are one *subject*. That keeps a
-    directory of a thousand addresses from pairing each of them with each of its words.
+    directory of a thousand addresses from pairing each of them with each of its words. A subject comes with its
+    counts and its sorted ``places`` in the text.
     """
     found = F.filter(F.array(detect(or_empty("text"), policy.detectors)), lambda spans: F.size(spans) > 0)
     holders = materialize(
@@ -119,10 +129,23 @@ def _exposed_texts(keyed: DataFrame, policy: Policy) -> DataFrame:
 
     entities = F.explode(F.array_distinct(F.transform("spans", entity)))
     mentions = holders.select("text_key", "copies", entities.alias("entity"))
-    subject = F.struct(F.bit_xor(F.xxhash64("text_key")).alias("subject"), F.sum("copies").alias("with_subject"))
-    counted = mentions.groupBy("entity").agg(subject.alias("about"), F.count("*").alias("texts"))
-    supported = lookup_join(mentions, counted.where(F.col("texts") >= policy.min_texts), ["entity"])
-    subjects = supported.groupBy("text_key").agg(F.collect_set("about").alias("subjects"))
+    counted = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("subject"),
+        F.sum("copies").alias("with_subject"),
+        F.count("*").alias("subject_texts"),
+    )
+    located = holders.select("text_key", F.explode("spans").alias("at")).select(
+        "text_key", "at.start", "at.end", entity(F.col("at")).alias("entity")
+    )
+    about = ["subject", "with_subject", "subject_texts"]
+    subjects = (
+        lookup_join(located, counted, ["entity"])
+        .groupBy("text_key", *about)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("places"))
+        .withColumn("places", merge_ranges(F.col("places")))
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct(*about, "places")).alias("subjects"))
+    )
     return materialize(holders.join(subjects, "text_key"))
 
 
@@ -135,24 +158,65 @@ def _revealing_terms(keyed: DataFrame, exposed: DataFrame, policy: Policy) -> Da
     words = F.array_distinct(F.regexp_extract_all(or_empty("text"), F.lit(TERM.pattern), 0))
     term = F.explode(let(F.transform(words, lambda word: F.lower(word)), with_generalisations)).alias("term")
     frequencies = keyed.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    documents = keyed.count()
+    nearness = F.pow(0.5, F.col("gap") / policy.half_gap)
+    certainty = 1 - (1 - nearness) * F.pow(F.col("subject_texts") / documents, F.col("texts") - 1)
     together = materialize(
         exposed.select("text", "copies", F.inline("subjects"))
-        .select("subject", "with_subject", "copies", term)
-        .groupBy("subject", "with_subject", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .select("subject", "with_subject", "subject_texts", "copies", F.inline(_least_gaps(policy)))
+        .groupBy("subject", "with_subject", "subject_texts", "term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"), F.min("gap").alias("gap"))
+        # Disclosure is at most 1, so the other pairs cannot reach the threshold whatever the term's frequency.
+        .where(certainty >= policy.max_disclosure)
     )
-    prior = F.col("with_subject") / keyed.count()
+    prior = F.col("with_subject") / documents
     # An entity in every document carries no information, and nothing discloses it.
     disclosure = 1 - F.try_divide(F.log(F.col("with_both") / F.col("with_term")), F.log(prior))
     measured = lookup_join(together, frequencies, ["term"])
-    return materialize(measured.where(disclosure >= policy.max_disclosure).select("subject", "term"))
+    return measured.where(disclosure * certainty >= policy.max_disclosure).select("subject", "term")
+
+
+def _least_gaps(policy: Policy) -> Column:
+    """Each ``term`` of a row's ``text`` once, generalisations too, with its least ``gap`` to the row's ``places``."""
+
+    def terms(steps: Column) -> Column:
+        def of_word(found: Column) -> Column:
+            def both(own: Column) -> Column:
+                return F.array(own, own.withField("term", policy.generalise(own["term"])))
+
+            gap = _gap(found, F.col("places"), steps)
+            return let(F.struct(F.lower(found["value"]).alias("term"), gap.alias("gap")), both)
+
+        return F.sort_array(F.flatten(F.transform(detect(F.col("text"), [TERM]), of_word)))
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, i: ~each["term"].eqNullSafe(F.get(ordered, i - 1)["term"]))
+
+    halving = F.reverse(F.filter(F.expr(POWERS_OF_TWO), lambda step: step < F.size("places")))
+    return let(let(halving, terms), firsts)
+
+
+def _gap(word: Column, places: Column, steps: Column) -> Column:
+    """The characters between a word and the nearest of the merged ``places``, by a binary search in ``steps``."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(places, at + step)["start"] <= word["start"], at + step).otherwise(at)
+
+    def gap_to(place: Column) -> Column:
+        return F.greatest(place["start"] - word["end"], word["start"] - place["end"])
+
+    def nearest(at: Column) -> Column:
+        return F.greatest(F.least(gap_to(places[at]), gap_to(F.get(places, at + 1))), F.lit(0))
+
+    return F.aggregate(steps, F.lit(0), advance, nearest)
 
 
 def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Per text, the ``term_spans`` of the words outside its entities that reveal one of them."""
     blanked = replace_spans(F.col("text"), F.col("spans"), lambda at: F.repeat(F.lit(" "), at["end"] - at["start"]))
-    words = exposed.select("text_key", "subjects", F.inline(let(blanked, lambda text: detect(text, [TERM]))))
+    subjects = F.col("subjects.subject").alias("subjects")
+    texts = exposed.select("text_key", "text", "spans", subjects)
+    words = texts.select("text_key", "subjects", F.inline(let(blanked, lambda text: detect(text, [TERM]))))
     word = F.lower("value")
     # A word without a generalisation stands in for it, and so is removed.
     ladder = F.array(word, F.coalesce(policy.generalise(word), word))
@@ -161,11 +225,11 @@ def _term_spans(exposed: DataFrame, revealing: DataFrame, policy: Policy) -> Dat
         "start",
         "end",
         word.alias("word"),
-        F.explode("subjects.subject").alias("subject"),
+        F.explode("subjects").alias("subject"),
         F.posexplode(ladder).alias("level", "term"),
     )
     judged = (
-        lookup_join(occurrences, revealing, ["subject", "term"], "left_semi")
+        sparse_join(occurrences, revealing, ["subject", "term"], "left_semi", lookup_join)
         .groupBy("text_key", "start", "end", "word")
         .agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
         .where("lowest = 0")

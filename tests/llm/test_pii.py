@@ -10,6 +10,7 @@ import math
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from growthmill.llm import queries
@@ -77,9 +78,27 @@ def test_a_taxonomy_can_generalise(spark):
     assert sanitised_texts(spark, texts, towns)[0] == "0 [REMOVED] in a town: [EMAIL]"
 
 
-def test_copies_of_one_text_are_no_evidence(spark):
-    texts = ["Quillfeather: ann@example.com"] * 10 + [prose(seed) for seed in range(30)]
-    assert sanitised_texts(spark, texts)[:10] == ["Quillfeather: [EMAIL]"] * 10
+@pytest.mark.parametrize("copies", [1, 10, 2_000])
+def test_an_entity_of_one_text_is_protected_however_often_it_is_copied(spark, copies):
+    texts = ["Quillfeather: ann@example.com"] * copies + [prose(seed) for seed in range(30)]
+    assert sanitised_texts(spark, texts) == ["[REMOVED]: [EMAIL]"] * copies + texts[copies:]
+
+
+def test_one_meeting_counts_by_its_nearness_and_two_at_any_distance(at_scale):
+    filler = " and so on" * 60
+    once = f"Quillfeather{filler} zymurgy{filler} Quillfeather ann@example.com"
+    twice = [f"Marlowe{filler} 4111 1111 1111 1111{end}" for end in ".!"]
+    assert sanitised_texts(at_scale, [once, *twice, *[filler] * 60])[:3] == [
+        f"[REMOVED]{filler} zymurgy{filler} [REMOVED] [EMAIL]",
+        *(f"[REMOVED]{filler} [CARD]{end}" for end in ".!"),
+    ]
+
+
+def test_nearness_is_to_the_closest_of_many_entities(spark):
+    filler = " and so on" * 20
+    directory = "".join(f"name{n} u{n}@example.com town{n}{filler} aside{n}{filler} " for n in range(11))
+    expected = "".join(f"[REMOVED] [EMAIL] [REMOVED]{filler} aside{n}{filler} " for n in range(11))
+    assert sanitised_texts(spark, [directory, *[filler] * 30])[0] == expected
 
 
 def test_the_threshold_follows_the_formula(spark):
@@ -97,8 +116,9 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a@b.cd"), (3, "a@b.cd"), (3, "plain"), (None, "at 10.1.2.3")]
     long = ["a" * 500_000, "7" * 500_000, "1 " * 200_000, "x@" + "y." * 100_000 + "z", "é u@example.com " * 30_000]
     docs = with_clashing_columns(documents(spark, rows + list(enumerate(long, 10))))
-    expected = [(1, None), (2, ""), (3, "[EMAIL]"), (3, "[EMAIL]"), (3, "plain"), (None, "at [IP]")]
-    expected += enumerate([*long[:3], "[EMAIL]", "é [EMAIL] " * 30_000], 10)
+    expected = [(1, None), (2, ""), (3, "[EMAIL]"), (3, "[EMAIL]"), (3, "plain"), (None, "[REMOVED] [IP]")]
+    # In these rows "at" and "é" occur only beside an address, so they are hidden too.
+    expected += enumerate([*long[:3], "[EMAIL]", "… [EMAIL] " * 30_000], 10)
     assert_rows(sanitise(docs).select("doc_id", "text"), expected)
 
 
