@@ -1,24 +1,26 @@
 """Finding credentials: by their known forms, and by looking random where nothing marks them.
 
 Every long token takes the tests of :mod:`growthmill.llm.randomness`. Passing them is weak evidence, the more so the
-shorter the token, so the corpus itself shows how often ordinary text passes. Each candidate gets a *decoy* of its
-own length, cut from the words around it written as one identifier. Within each encoding and length band, the
-decoys above a score estimate the false discoveries among the candidates above it, and the lowest score at which
-their share is within the false-discovery rate becomes the cutoff: the step-up rule of Benjamini and Hochberg with
-an empirical null (Elias and Gygi, 2007). The texts are scanned twice and never shuffled, by Spark expressions only.
+shorter the token, so the corpus itself shows how often ordinary text passes. Each distinct token gets *decoys*: the
+words around it, written as an identifier of its length, shape and alphabet, and tested in its encoding. Within each
+encoding and length band, the decoys above a score estimate the false discoveries among the candidates above it, and
+the lowest score at which their share is within the false-discovery rate becomes the cutoff: the step-up rule of
+Benjamini and Hochberg with an empirical null (Elias and Gygi, 2007). The texts are scanned twice, by Spark expressions
+only, and just the tokens and the letters for their decoys are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_letters
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthmill.llm.arrays import let
+from growthmill.llm.arrays import indexes, let
 from growthmill.llm.corpus import or_empty
-from growthmill.llm.randomness import infer_encoding, randomness
+from growthmill.llm.randomness import ENCODINGS, infer_encoding, randomness
 from growthmill.llm.spans import Detector, detect, placeholder, replace_spans
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
@@ -28,12 +30,21 @@ DETECTORS = (
     Detector("hex", r"[0-9a-f]{24,}"),
 )
 
-# Scores are the logarithm of the battery's p-value in steps of this many per factor of ten, so they can be tallied.
+# Scores are logarithms, in steps of this many per factor of ten so that they can be tallied.
 SCORE_STEPS = 20
 
 # Lengths are banded in steps of this many per factor of two.
 BAND_STEPS = 2
 
+# A token's decoys fill this many characters together, so short tokens, which ordinary text passes for, get the most.
+DECOY_CHARS = 400
+
+# The parts of a token: letters with digits strewn among them, letters alone, a number, or a separator.
+PART = r"[A-Za-z]*+[0-9]++[A-Za-z]++[0-9][A-Za-z0-9]*+|[A-Za-z]++|[0-9]++|."
+
+# Words and numbers, as changes of case and class divide them. One of under three characters is a fragment.
+WORD, WORD_CHARS = r"[A-Z]?+[a-z]++|[A-Z]+(?![a-z])|[0-9]++", 3
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -60,7 +71,7 @@ def find_secrets(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
     A span's kind is a detector's or ``random``. One secret may be of several kinds, and is then replaced once.
 
     A null text stays null and, like an empty one, has no spans; long texts and tokens are read whole. Ids play no
-    part, so they may be null or repeated. Copies of a text all count and get the same result, and tokens that tie on
+    part, so they may be null or repeated. A token counts once however often it occurs, and tokens that tie on
     the cutoff are all reported. Other columns are ignored, and no documents give no rows.
     """
     # At most one row per encoding and length band: a few hundred.
@@ -68,7 +79,10 @@ def find_secrets(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
     cutoffs = F.create_map(*entries).cast("map<string,bigint>")
 
     def is_discovery(token: Column) -> Column:
-        return let(_graded(token, scan), lambda grade: grade["score"] >= F.try_element_at(cutoffs, grade["stratum"]))
+        def reaches_cutoff(encoding: Column) -> Column:
+            return _score(token, encoding, scan) >= F.try_element_at(cutoffs, _stratum(token, encoding))
+
+        return let(infer_encoding(token), reaches_cutoff)
 
     spans = detect(or_empty("text"), [*scan.detectors, Detector("random", scan.token_pattern, is_discovery)])
     marked = docs.select("doc_id", "text", spans.alias("spans"))
@@ -76,48 +90,112 @@ def find_secrets(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
 
 
 def score_cutoffs(docs: DataFrame, scan: Scan = Scan()) -> DataFrame:
-    """The ``cutoff`` of each ``stratum``, an encoding and a length band, in which anything can be reported."""
-    text = or_empty("text")
-    tokens = let(F.regexp_extract_all(text, F.lit(scan.token_pattern), 0), lambda own: _with_decoys(text, own, scan))
-    graded = docs.select(F.inline(tokens)).select("is_decoy", F.inline(F.array(_graded(F.col("token"), scan))))
-    tallies = (
-        graded.where(F.col("score").isNotNull())
-        .groupBy("stratum", "score")
-        .agg(F.count_if("is_decoy").alias("decoys"), F.count_if(~F.col("is_decoy")).alias("candidates"))
+    """The ``cutoff`` of each ``stratum``, an encoding and a length band, in which anything can be reported.
+
+    Tokens with too few words around them for a decoy are judged by the decoys of the others in their stratum. If
+    there are none at all, the battery alone decides.
+    """
+    text, token, encoding = or_empty("text"), F.col("token"), F.col("encoding")
+    found = let(F.regexp_extract_all(text, F.lit(scan.token_pattern), 0), lambda own: _with_prose(text, own, scan))
+    tokens = docs.select(F.inline(found)).groupBy("token").agg(F.min("prose").alias("prose"))
+    graded = (
+        tokens.withColumn("encoding", infer_encoding(token))
+        .select("encoding", F.inline(_with_decoys(token, encoding, F.col("prose"))))
+        .select(_stratum(token, encoding).alias("stratum"), _score(token, encoding, scan).alias("score"), "weight")
+    )
+    tallies = graded.groupBy("stratum", "score").agg(
+        F.sum("weight").alias("decoys"), F.count_if(F.col("weight") == 0).alias("tokens")
     )
-    at_or_above = Window.partitionBy("stratum").orderBy(F.desc("score"))
-    rate = F.try_divide(F.sum("decoys").over(at_or_above), F.sum("candidates").over(at_or_above))
-    controlled = tallies.withColumn("rate", rate).where(F.col("rate") <= scan.false_discovery_rate)
+    whole = Window.partitionBy("stratum")
+    at_or_above = whole.orderBy(F.desc_nulls_last("score"))
+
+    def share(name: str) -> Column:
+        return F.try_divide(F.sum(name).over(at_or_above).cast("double"), F.sum(name).over(whole))
+
+    rated = tallies.withColumn("rate", F.try_divide(F.zeroifnull(share("decoys")), share("tokens")))
+    controlled = rated.where(F.col("score").isNotNull() & (F.col("rate") <= scan.false_discovery_rate))
     return controlled.groupBy("stratum").agg(F.min("score").alias("cutoff"))
 
 
-def _graded(token: Column, scan: Scan) -> Column:
-    """A token's ``stratum``, and its ``score`` unless the battery rejects it."""
+def _stratum(token: Column, encoding: Column) -> Column:
+    return F.concat_ws("/", encoding, F.floor(BAND_STEPS * F.log2(F.octet_length(token))))
+
+
+def _score(token: Column, encoding: Column, scan: Scan) -> Column:
+    """The battery's p-value, tenfold for each fragment in the token; null if the battery rejects it.
+
+    On short tokens the p-value alone ranks many keys below identifiers, but keys fall into far more fragments.
+    """
+    words = F.regexp_extract_all(token, F.lit(WORD), 0)
+    fragments = F.size(F.filter(words, lambda word: F.octet_length(word) < WORD_CHARS))
 
     def score(p_value: Column) -> Column:
-        return F.when(p_value >= scan.significance, F.floor(SCORE_STEPS * F.log10(p_value)))
+        return F.when(p_value >= scan.significance, F.floor(SCORE_STEPS * (F.log10(p_value) + fragments)))
 
-    def grade(encoding: Column) -> Column:
-        stratum = F.concat_ws("/", encoding, F.floor(BAND_STEPS * F.log2(F.octet_length(token))))
-        return F.struct(stratum.alias("stratum"), let(randomness(token, encoding), score).alias("score"))
+    return let(randomness(token, encoding), score)
 
-    return let(infer_encoding(token), grade)
 
+def _with_prose(text: Column, tokens: Column, scan: Scan) -> Column:
+    """Each ``token`` of a text with the ``prose`` for its decoys, null if it is longer than the text's other words."""
 
-def _with_decoys(text: Column, tokens: Column, scan: Scan) -> Column:
-    """A text's tokens, and a decoy for each one that is no longer than the rest of the text."""
+    def of_letters(letters: Column) -> Column:
+        size = F.octet_length(letters)
 
-    def marked(token: Column, is_decoy: bool) -> Column:
-        return F.struct(token.alias("token"), F.lit(is_decoy).alias("is_decoy"))
+        def paired(token: Column, ring: Column) -> Column:
+            length = F.octet_length(token)
+            wanted = (length * F.ceil(DECOY_CHARS / length)).cast("int")
+            prose = F.when(length <= size, F.substring(ring, F.pmod(F.hash(token), size) + 1, wanted))
+            return F.struct(token.alias("token"), prose.cast("string").alias("prose"))
 
-    def decoys(prose: Column) -> Column:
-        def decoy(token: Column) -> Column:
-            start = F.pmod(F.hash(token), F.length(prose) - F.octet_length(token) + 1)
-            return marked(F.substring(prose, start + 1, F.octet_length(token)).cast("string"), True)
+        # Repeated, so that a cut may run past the end. As bytes, a position is found without reading up to it.
+        repeated = F.repeat(letters, 2 + F.ceil(F.try_divide(F.lit(DECOY_CHARS), size)).cast("int")).cast("binary")
+        return let(repeated, lambda ring: F.transform(tokens, lambda token: paired(token, ring)))
+
+    identifier = F.regexp_replace(F.initcap(F.regexp_replace(text, scan.token_pattern, "")), "[^A-Za-z]+", "")
+    return F.when(F.size(tokens) > 0, let(identifier, of_letters))
+
+
+def _with_decoys(token: Column, encoding: Column, prose: Column) -> Column:
+    """A ``token`` with the ``weight`` 0, and its decoys, which weigh 1 together."""
+    length = F.octet_length(token)
+    count = (F.octet_length(prose) / length).cast("int")
+    spellings = F.create_map(*(F.lit(part) for name in ENCODINGS for part in (name, _spelling(ENCODINGS[name]))))
+
+    def weighted(value: Column, weight: Column) -> Column:
+        # Decimals add up alike in any order.
+        return F.struct(value.alias("token"), weight.cast("decimal(10,9)").alias("weight"))
+
+    def fill(slot: Column, letter: Column) -> Column:
+        cased = F.when(slot == "A", F.upper(letter)).when(slot == "a", F.lower(letter))
+        return cased.when(slot == "?", letter).otherwise(slot)
+
+    def decoys(slots: Column) -> Column:
+        def decoy(number: Column) -> Column:
+            letters = F.split(F.substring(prose, number * length + 1, length), "")
+            shaped = F.array_join(F.zip_with(slots, letters, fill), "")
+            spelt = F.call_function("translate", shaped, F.lit(ascii_letters), F.try_element_at(spellings, encoding))
+            return weighted(spelt, 1 / count)
+
+        return F.transform(indexes(F.when(encoding.isNotNull(), count)), decoy)
+
+    return F.concat(F.array(weighted(token, F.lit(0))), let(F.split(_shape(token), ""), decoys))
+
+
+def _shape(token: Column) -> Column:
+    """What a token shares with its decoys. One made of words, numbers and separators lends them all but its letters,
+    which become ``A`` and ``a``.
+
+    In any other token, the mix of cases and digits may be what marks a key. It lends only its separators and a number
+    that is its only one, and the rest becomes ``?``, for words run together.
+    """
+    parts = F.regexp_extract_all(token, F.lit(PART), 0)
+    is_plain = F.forall(parts, lambda part: part.rlike(r"\A(?:[A-Z]?+[a-z]++|[A-Z]++|[^A-Za-z]++)\z"))
+    cases = F.regexp_replace(F.regexp_replace(token, "[A-Z]", "A"), "[a-z]", "a")
+    withheld = F.when(F.regexp_count(token, F.lit("[0-9]+")) > 1, "[A-Za-z0-9]").otherwise("[A-Za-z]")
+    return F.when(is_plain, cases).otherwise(F.regexp_replace(token, withheld, F.lit("?")))
 
-        return F.transform(F.filter(tokens, lambda token: F.octet_length(token) <= F.length(prose)), decoy)
 
-    # As bytes, in which a position is found without reading up to it.
-    identifier = F.regexp_replace(F.initcap(F.regexp_replace(text, scan.token_pattern, "")), "[^A-Za-z0-9]+", "")
-    both = F.concat(F.transform(tokens, lambda token: marked(token, False)), let(identifier.cast("binary"), decoys))
-    return F.when(F.size(tokens) > 0, both)
+def _spelling(alphabet: str) -> str:
+    """What stands for each ASCII letter in an alphabet: itself, or else the alphabet's letters in turn."""
+    letters = [symbol for symbol in alphabet if symbol.isalpha()]
+    return "".join(own if own in letters else letters[i % 26 % len(letters)] for i, own in enumerate(ascii_letters))

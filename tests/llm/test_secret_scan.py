@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from growthmill.llm import queries
 from growthmill.llm.randomness import ENCODINGS, battery, infer_encoding
-from growthmill.llm.secret_scan import Scan, find_secrets
-from tests.llm.support import SAMPLE, documents, prose, sample_rows, with_clashing_columns
+from growthmill.llm.secret_scan import Scan, find_secrets, score_cutoffs
+from tests.llm.support import SAMPLE, documents, invented_words, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows, frame, sample_data
 
 PLAIN_PATTERNS = {
@@ -112,6 +112,36 @@ def test_the_cutoff_rises_only_at_lengths_where_ordinary_text_passes(spark):
     assert found >= set(keys) and len(found - set(keys)) <= 5
 
 
+def among_prose(tokens: list[str]) -> list[str]:
+    return [f"{prose(1_000 + seed)} {token}" for seed, token in enumerate(tokens)]
+
+
+def test_lone_identifiers_with_separators_are_no_secrets(spark):
+    names = ["Content-Security-Policy", "Annual_Report_2024_Final", "Users/Shared/Photos/2019"]
+    docs = documents(spark, [*among_prose(names), "Budget_Review_2023_Draft"])
+    assert reported(find_secrets(docs, Scan(false_discovery_rate=float("inf")))) > set(names)
+    assert reported(find_secrets(docs)) == set()
+
+
+def test_false_discoveries_are_controlled_in_the_encodings_of_identifiers(spark):
+    forms = ["{}-{}-{}-{}", "{}_{}_2024_{}", "{}/{}/{}/{}"]
+    words = [[word.title() for word in invented_words(seed, 4, (6, 7))] for seed in range(40)]
+    names = [form.format(*each) for form in forms for each in words]
+    numbered = [(str.lower, 2024), (str.upper, 2024), (str.upper, 365)]
+    names += [case(f"{a}{b}{number}{c}") for case, number in numbered for a, b, c, _ in words]
+    keys = random_keys("base64url", 28, 100) + random_keys("base64", 28, 100)
+    found = reported(find_secrets(documents(spark, among_prose(names + keys))))
+    assert len(found - set(keys)) <= 0.05 * len(found) and len(found & set(keys)) >= 0.9 * len(set(keys))
+
+
+def test_a_large_group_of_copies_moves_no_cutoff(spark):
+    keys = random_keys("base64url", 24, 30)
+    texts = among_prose(["Annual_Report_2024_Final", "AsItIsToBeOrNotToBeSo", *keys])
+    once, copied = documents(spark, texts), documents(spark, texts + texts[:4] * 1_000)
+    assert sorted(score_cutoffs(copied).collect()) == sorted(score_cutoffs(once).collect())
+    assert "Annual_Report_2024_Final" not in reported(find_secrets(copied))
+
+
 def test_odd_rows(spark):
     (blob,), (key,) = random_keys("base64", 300_000, 1), random_keys("base62", 40, 1)
     rows = [(1, None), (2, ""), (3, "é token=abcdef!"), (3, "é token=abcdef!"), (3, "token=abc"), (None, f"({key})")]
