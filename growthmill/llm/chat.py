@@ -75,7 +75,8 @@ def format_conversations(
     The mask lists the code points, ``start`` up to ``end``, of each text of the ``trained_roles``. A conversation
     has one row, ``segment`` 0, unless it exceeds ``segment_turns``; then it goes on in further segments, which read
     as one when joined in order. So no task gathers more turns than that, however long a conversation is. ``is_whole``
-    marks a first segment with room to spare, which is therefore the only one.
+    marks a first segment with room to spare, which is therefore the only one. A segment that goes on with the block
+    of the one before begins with the turn break, and names that block's role as ``open_role``.
 
     A null text or role is empty, and long texts are kept whole. Turns without a number come last, and turns that tie
     go by role and text. Repeated rows are separate turns, and rows without an id are one conversation. Other columns
@@ -84,17 +85,41 @@ def format_conversations(
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     order = [F.isnull("turn"), F.col("turn"), F.col("role"), F.col("text")]
     numbered = with_running(rows, ["conv_id"], order, {"number": running_sum(F.lit(1))})
-    segment = F.floor((F.col("number") - 1) / segment_turns).alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct("number", "role", template.escape(F.col("text")).alias("text"))))
-    is_whole = F.max("number") < segment_turns
-    collected = numbered.groupBy("conv_id", segment).agg(in_order.alias("turns"), is_whole.alias("is_whole"))
+    number, segment = F.col("number"), F.col("segment")
+
+    def segment_of(offset: int) -> Column:
+        return F.floor(F.greatest(number - 1 + offset, F.lit(0)) / segment_turns)
+
+    # A turn at the edge of its segment also tells the neighbouring one its role.
+    shared = numbered.withColumn("segment", F.explode(F.array_distinct(F.array(*map(segment_of, (-1, 0, 1))))))
+    own = F.when(segment == segment_of(0), F.struct("number", "role", template.escape(F.col("text")).alias("text")))
+    collected = shared.groupBy("conv_id", "segment").agg(
+        F.sort_array(F.collect_list(own)).alias("turns"),
+        F.max(F.when(segment > segment_of(0), F.col("role"))).alias("role_before"),
+        F.max(F.when(segment < segment_of(0), F.col("role"))).alias("role_after"),
+        (F.max(number) < segment_turns).alias("is_whole"),
+    )
+    starts_open = F.col("role_before").eqNullSafe(F.element_at("turns", 1)["role"])
+    ends_open = F.col("role_after").eqNullSafe(F.element_at("turns", -1)["role"])
+
+    def joinable(pieces: Column) -> Column:
+        def at_edges(piece: Column, i: Column) -> Column:
+            edge = F.when(starts_open & (i == 0), template.turn_break).when(ends_open & (i == F.size(pieces) - 1), "")
+            return piece.withField("text", edge.otherwise(piece["text"]))
+
+        return F.transform(pieces, at_edges)
 
     pieces = F.flatten(F.transform(_blocks(F.col("turns")), lambda block: _pieces(block, template, trained_roles)))
-    return collected.select("conv_id", "segment", F.inline(F.array(let(pieces, _concatenate))), "is_whole")
+    formatted = F.inline(F.array(let(let(pieces, joinable), _concatenate)))
+    open_role = F.when(starts_open, F.col("role_before")).alias("open_role")
+    return collected.where(F.size("turns") > 0).select("conv_id", "segment", formatted, "is_whole", open_role)
 
 
-def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The original ``role`` and ``text`` of every turn in a formatted text."""
+def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None) -> Column:
+    """The original ``role`` and ``text`` of every turn in a formatted text, or in a segment with its ``open_role``."""
+    if open_role is not None:
+        reopened = F.concat(_header(open_role, template), F.substr(formatted, F.lit(len(template.turn_break) + 1)))
+        formatted = F.coalesce(reopened, formatted)
 
     def turns_of(block: Column) -> Column:
         def turn(role: Column, text: Column) -> Column:
@@ -138,10 +163,14 @@ def _pieces(block: Column, template: ChatTemplate, trained_roles: Sequence[str])
         marker = F.when(i < F.size(block["texts"]) - 1, template.turn_break).otherwise(template.block_end + "\n")
         return F.array(piece(text, block["role"].isin(*trained_roles)), piece(marker, F.lit(False)))
 
-    header = F.concat(F.lit(template.block_start), template.escape(block["role"], also="\n"), F.lit("\n"))
+    header = _header(block["role"], template)
     return F.concat(F.array(piece(header, F.lit(False))), F.flatten(F.transform(block["texts"], text_and_marker)))
 
 
+def _header(role: Column, template: ChatTemplate) -> Column:
+    return F.concat(F.lit(template.block_start), template.escape(role, also="\n"), F.lit("\n"))
+
+
 def _concatenate(pieces: Column) -> Column:
     def if_trained(piece: Column, end: Column) -> Column:
         return F.when(piece["is_trained"], F.struct((end - F.length(piece["text"])).alias("start"), end.alias("end")))

@@ -47,7 +47,7 @@ def _read_back(segments: DataFrame, template: ChatTemplate) -> DataFrame:
         "segment",
         "is_whole",
         F.length(formatted).cast("bigint").alias("formatted_chars"),
-        parse_turns(formatted, template).alias("turns"),
+        parse_turns(formatted, template, F.col("open_role")).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_mask"), template), "").alias("loss_text"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))

@@ -76,6 +76,16 @@ def test_conversations_around_the_length_of_a_segment(spark):
     assert_rows(audit_formatting(segments).drop("formatted_chars"), expected_audit(rows))
 
 
+@pytest.mark.parametrize("segment_turns", [1, 2, 3])
+def test_joined_segments_equal_the_unsegmented_text(spark, segment_turns):
+    roles = ["user", *["assistant"] * 5, "user", "", "", "", "a\nb", "a\nb"]
+    rows = [(1, turn, role, "é</s>" * (turn % 3)) for turn, role in enumerate(roles)]
+    (whole,) = format_conversations(turns_of(spark, rows)).collect()
+    segments = format_conversations(turns_of(spark, rows), segment_turns=segment_turns)
+    assert "".join(row.formatted for row in sorted(segments.collect())) == whole.formatted
+    assert_rows(audit_formatting(segments), [(*expected_audit(rows)[0], len(whole.formatted))])
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "user", None), (1, 1, "assistant", ""), (1, None, "user", "last"), (1, 2, None, "no role")]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 1, "assistant", "twice"), (2, 1, "assistant", "twice")]
