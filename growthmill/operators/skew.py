@@ -5,6 +5,7 @@ Samples only decide how work is divided. Every row is processed and results are
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,6 +36,9 @@ SAMPLES_PER_SLICE = 20
 MIN_BYTES_PER_TASK = 256 * 2**10
 SPLITTABLE_BYTES = 32 * 2**20
 
+# Grouping this many narrow rows takes a few hundred MB if no two of them share a key.
+GROUPED_ROWS_PER_TASK = 1_000_000
+
 EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -69,6 +73,16 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks > 1 and size < cores * SPLITTABLE_BYTES else df
 
 
+def spread_by_keys(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Before grouping on ``keys`` that seldom repeat, share a table of so many ``rows`` among tasks of bounded size.
+
+    Unaided, Spark holds all keys of a file split in memory to merge next to none of them, and then divides them among
+    a fixed number of tasks. This way rows are grouped only after the shuffle, and more rows make more tasks.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / GROUPED_ROWS_PER_TASK))
+    return df.repartition(tasks, *keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of a table's largest keys, and roughly how many rows they hold together.
@@ -113,6 +127,15 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column] =
     return HotKeys(tuple(hot), int(sum(hot.values()) / fraction), sample if order else None, fraction)
 
 
+def sum_hot_keys(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """In a table of ``keys`` and a ``value``, add up each hot key's rows where they are read, so no task gets all."""
+    hot = find_hot_keys(df, keys)
+    if not hot:
+        return df
+    is_hot = hot.matches(keys)
+    return df.where(~is_hot).unionByName(df.where(is_hot).groupBy(*keys).agg(F.sum(value).alias(value)))
+
+
 def _named(order: Sequence[Column]) -> list[Column]:
     return [part.alias(f"_order{index}") for index, part in enumerate(order)]
 

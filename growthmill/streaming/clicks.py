@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from growthmill.functions.dates import hour_start, week_start
 from growthmill.functions.numbers import MONEY_TOTAL, money_sum
-from growthmill.operators.skew import fits_broadcast
+from growthmill.operators.skew import fits_broadcast, spread_by_keys, sum_hot_keys
 from growthmill.plans.billing import pricing
 from growthmill.sources.stored import AggregateTable, StoredTable
 from growthmill.sources.tables import SCHEMAS
@@ -16,6 +16,7 @@ from growthmill.streaming.live_table import LiveTable
 from growthmill.workspace import scratch_folder
 
 JOB_DAY = ["job_id", "click_date"]
+JOB_HOUR = ["job_id", "click_hour"]
 
 
 class ClickRevenue(LiveTable):
@@ -68,6 +69,9 @@ class DistinctClicks(LiveTable):
 
 def hourly_activity(clicks: DataFrame) -> DataFrame:
     """The number of clicks and of distinct clicked jobs in each hour."""
-    return clicks.groupBy(hour_start(F.col("date_time")).alias("click_hour")).agg(
-        F.count("*").alias("click_count"), F.count_distinct("job_id").alias("job_count")
+    counts = clicks.select("job_id", hour_start(F.col("date_time")).alias("click_hour"), F.lit(1).alias("click_count"))
+    if not fits_broadcast(clicks):
+        counts = spread_by_keys(sum_hot_keys(counts, JOB_HOUR, "click_count"), JOB_HOUR, clicks.count())
+    return counts.groupBy("click_hour").agg(
+        F.sum("click_count").alias("click_count"), F.count_distinct("job_id").alias("job_count")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from growthmill.operators.joins import join_null_safe
 from growthmill.operators.reshaping import stack
-from growthmill.operators.skew import fits_broadcast
+from growthmill.operators.skew import fits_broadcast, spread_by_keys, sum_hot_keys
 from growthmill.sources.stored import StoredTable
 
 DAY = "day"
@@ -21,7 +21,7 @@ class DistinctLog:
 
     Streaming ``dropDuplicates`` would either keep every row in executor state for ever or miss copies that come
     after a watermark. Here the table is its own memory. A batch opens only the days that it touches, and within
-    them skips what lies outside its range of times.
+    them skips what lies outside its range of times. A larger batch or history takes more tasks, not larger ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str) -> None:
@@ -33,13 +33,19 @@ class DistinctLog:
         time, kind = F.col(self.time), rows.schema[self.time].dataType
         rows = rows.where(time.isNotNull()).withColumn(DAY, F.to_date(time)).select(*self.table.columns)
         # As text, times pass through Python without meeting its time zone.
-        days, first, last = rows.agg(F.collect_set(DAY), F.min(time).cast("string"), F.max(time).cast("string")).first()
+        span = F.min(time).cast("string"), F.max(time).cast("string")
+        size, days, first, last = rows.agg(F.count("*"), F.collect_set(DAY), *span).first()
         seen = self.table.read(batch, days).where(time.between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
-        if fits_broadcast(rows) and not fits_broadcast(seen):
+        is_small = fits_broadcast(rows)
+        if is_small and not fits_broadcast(seen):
             # A small batch should not shuffle whole days.
             seen = join_null_safe(seen, rows, rows.columns, "left_semi")
-        sightings = stack([rows, seen.withColumn("_seen", F.lit(True))]).groupBy(*rows.columns)
-        self.table.append(sightings.agg(F.count("_seen").alias("_seen")).where(F.col("_seen") == 0), batch)
+        arrived = sum_hot_keys(rows.withColumn("_seen", F.lit(0)), rows.columns, "_seen")
+        sightings = stack([arrived, seen.withColumn("_seen", F.lit(1))])
+        if not is_small:
+            sightings = spread_by_keys(sightings, rows.columns, size + seen.count())
+        distinct = sightings.groupBy(*rows.columns).agg(F.sum("_seen").alias("_seen"))
+        self.table.append(distinct.where(F.col("_seen") == 0), batch)
         return days
 
     def added_by(self, batch: str) -> DataFrame:
